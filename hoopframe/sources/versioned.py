@@ -1,0 +1,109 @@
+"""Appends and upserts on plain Parquet that are safe to stop and to repeat."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hoopframe.sources.workspace import matching_paths, subfolder
+
+
+class Commit(NamedTuple):
+    """A completely written folder. A full copy sorts after the changes of the same version."""
+
+    version: int
+    is_full: bool
+    path: str
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A full copy of a table followed by folders of changes, so that a write costs as much as it changes.
+
+    Every write goes to a new folder that counts only once Spark has marked it complete, and nothing is
+    deleted, so a reader sees the old or the new table whenever a job stops. A version that is written
+    again is ignored, which makes a replayed streaming batch harmless. One job writes at a time.
+
+    A table without a ``key`` is only appended to. Otherwise the last row written for a key wins or, with
+    ``newest``, the row that is highest in those columns, so that rows can arrive late or twice.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    key: Sequence[str] = ()
+    newest: Sequence[str] = ()
+    compact_after: int = 32
+
+    def read(self) -> DataFrame:
+        """The table as of its latest complete version."""
+        full, changes = self._current()
+        if not self.key or not changes:
+            return self._scan(full + changes, self.schema)
+        key, stored = list(self.key), self._scan(full, self.schema)
+        changed = self._scan(changes, StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean"))
+        rivals, precedence = changed, "_version"
+        if self.newest:
+            contested = stored.join(changed, key, "left_semi")
+            rivals = changed.unionByName(contested.selectExpr("*", "-1L AS _version", "false AS _deleted"))
+            precedence = f"struct({', '.join(self.newest)}, -_version)"
+        winners = rivals.groupBy(*key).agg(F.expr(f"max_by(struct(*), {precedence}) AS winner"))
+        kept = winners.select("winner.*").where("NOT _deleted").drop("_version", "_deleted")
+        return kept.unionByName(stored.join(changed, key, "left_anti"))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, self._next() if version is None else version, "full")
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` to a table without a key."""
+        self._commit(rows, self._next() if version is None else version, "added")
+
+    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: str = "false") -> None:
+        """Add or replace rows by their non-null key. Those that meet ``delete_where`` remove it instead."""
+        version = self._next() if version is None else version
+        marks = (f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
+        self._commit(rows.selectExpr(*self.schema.names, *marks), version, "changed")
+        if len(self._current()[1]) >= self.compact_after:
+            self.read().write.parquet(self._new_path(self._next() - 1, "full"))
+
+    def is_new(self) -> bool:
+        return not self._commits()
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        if version >= self._next():
+            rows.write.parquet(self._new_path(version, kind))
+        else:
+            # A stream saves the state behind a replayed batch only if the batch is computed.
+            rows.write.save(format="noop", mode="append")
+
+    def _new_path(self, version: int, kind: str) -> str:
+        return subfolder(self.folder, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
+
+    def _next(self) -> int:
+        return max((commit.version + 1 for commit in self._commits()), default=0)
+
+    def _current(self) -> tuple[list[Commit], list[Commit]]:
+        """The latest full copy, if there is one, and the changes made since."""
+        commits = sorted(self._commits())
+        full = [commit for commit in commits if commit.is_full][-1:]
+        return full, commits[commits.index(full[0]) + 1 :] if full else commits
+
+    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+
+    def _commits(self) -> list[Commit]:
+        commits = []
+        for marker in matching_paths(self.spark, subfolder(self.folder, "[0-9]*-*-*/_SUCCESS")):
+            path = marker.removesuffix("/_SUCCESS")
+            version, kind, _ = path.rsplit("/", 1)[1].split("-", 2)
+            commits.append(Commit(int(version), kind == "full", path))
+        return commits
