@@ -38,6 +38,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES.value(rows.sparkSession) else rows.hint("merge")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for a step that costs far more than the size of its input suggests.
+
+    Adaptive execution would merge such small partitions into a few long tasks; a stated number stops it.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"16L + coalesce(octet_length({field.name}), 0)"

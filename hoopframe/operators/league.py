@@ -1,9 +1,7 @@
-"""League-wide context: averages, percentiles, correlations and head counts."""
+"""League-wide context: averages, percentiles and head counts."""
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ QUALITY_PERCENTILES = (10, 50, 90, 99)
 SUBTOTAL = "(all)"
 # 2**14 registers give a relative standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Few enough that the aggregation buffers fit whole-stage code generation.
-PAIRS_PER_ROW = 4
 
 
 def season_averages(stats: DataFrame) -> DataFrame:
@@ -81,36 +77,6 @@ def distinct_players(stats: DataFrame, bios: DataFrame) -> DataFrame:
     return totals.fillna(SUBTOTAL)
 
 
-def metric_correlations(stats: DataFrame) -> DataFrame:
-    """Pearson's coefficient for every pair of metrics, each over the rows that have both, in one scan."""
-    pairs = list(combinations(METRICS, 2))
-    slots = range(PAIRS_PER_ROW)
-    # Row n of the stack holds the pairs from n * PAIRS_PER_ROW on, so one set of aggregates serves them all.
-    cells = []
-    for first in range(0, len(pairs), PAIRS_PER_ROW):
-        cells += [str(first), *(f"double({name})" for pair in pairs[first : first + PAIRS_PER_ROW] for name in pair)]
-    columns = ", ".join(f"x{slot}, y{slot}" for slot in slots)
-    height = -(-len(pairs) // PAIRS_PER_ROW)
-    # A blank row gives every pair its result, even for an empty table.
-    rows = stats.select(*METRICS).unionByName(stats.sparkSession.range(1).drop("id"), allowMissingColumns=True)
-    stacked = rows.selectExpr(f"stack({height}, {', '.join(cells)}) AS (first, {columns})")
-    measured = stacked.groupBy("first").agg(F.expr(f"array({', '.join(map(_pearson, slots))}) AS results"))
-    names = F.lit([list(pair) for pair in pairs])
-    by_pair = measured.selectExpr("first", "posexplode(results) AS (slot, result)")
-    named = by_pair.withColumn("pair", F.get(names, F.expr("first + slot"))).where("pair IS NOT NULL")
-    return named.selectExpr("pair[0] AS metric_a", "pair[1] AS metric_b", "result.*")
-
-
-def _pearson(slot: int) -> str:
-    """Like ``corr``, but null instead of an error or of noise when a column is constant."""
-    x, y = f"x{slot}", f"y{slot}"
-    varies = " AND ".join(
-        f"min(nvl2({other}, {own}, NULL)) < max(nvl2({other}, {own}, NULL))" for own, other in ((x, y), (y, x))
-    )
-    coefficient = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x})))"
-    return f"struct(count({x}, {y}) AS stat_rows, if({varies}, {coefficient}, NULL) AS correlation)"
-
-
 def birthplace_summary(origins: DataFrame, bios: DataFrame, stats: DataFrame) -> DataFrame:
     """Per birth state: its players, their colleges, their mean scoring and the best scorer among them."""
     born = origins.select("birth_state", "player").dropna().distinct()

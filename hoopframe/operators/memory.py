@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.text import words
-from hoopframe.operators.joins import join_skewed
+from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
 from hoopframe.operators.ranking import look_back, top_rows
 from hoopframe.sources.workspace import materialize
 
 BUFFER_MESSAGES = 10
 RECALLED_MESSAGES = 3
-LONGEST_PHRASE = 3
+MESSAGE = ("conv_id", "message_id", "sent_at", "is_question")
 
 # English function words, which say nothing about what a message is about.
 STOP_WORDS = """a about an and any are as at be by can could did do does for from had has have here how i in is
@@ -45,24 +45,11 @@ def history_at_calls(calls: DataFrame, messages: DataFrame, size: int = BUFFER_M
 
 
 def message_phrases(messages: DataFrame) -> DataFrame:
-    """The distinct runs of one to three content words (``phrase``, ``length``) in each distinct message."""
-    stop = ", ".join(f"'{word}'" for word in STOP_WORDS)
-    said = messages.where("content IS NOT NULL").select("conv_id", "message_id", "sent_at", "role", "content")
-    worded = said.distinct().withColumn("words", words("content")).selectExpr(
-        "conv_id",
-        "message_id",
-        "sent_at",
-        "role <=> 'user' AS is_question",
-        f"filter(words, word -> word NOT IN ({stop})) AS words",
-    )
-    return (
-        worded.selectExpr("*", f"explode(sequence(1, {LONGEST_PHRASE})) AS length")
-        .where("size(words) >= length")
-        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS start")
-        .selectExpr("*", "array_join(slice(words, start, length), ' ') AS phrase")
-        .drop("words", "start")
-        .distinct()
-    )
+    """Each distinct content word, and pair of neighbouring ones, of distinct messages, as a ``phrase``."""
+    content_words = f"filter(words, word -> word NOT IN {tuple(STOP_WORDS)}) AS words"
+    worded = messages.withColumn("words", words("content")).selectExpr(*MESSAGE, content_words)
+    pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
+    return worded.selectExpr(*MESSAGE, f"explode(array_union(words, {pairs})) AS phrase")
 
 
 def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES) -> DataFrame:
@@ -73,14 +60,16 @@ def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES) -> Data
     the more recent message. Only the latest ``limit`` holders of each phrase can therefore be among the
     best, which makes the search exact without pairing the messages of a conversation.
     """
-    total = messages.where("content IS NOT NULL").select("message_id").distinct().count()
-    phrases = materialize(message_phrases(messages))
+    said = messages.where("content IS NOT NULL").selectExpr("*", "role <=> 'user' AS is_question")
+    said = materialize(spread(said.select(*MESSAGE, "content").distinct(), "message_id"))
+    asked = materialize(message_phrases(said.where("is_question")).select("phrase").distinct())
+    phrases = materialize(join_skewed(message_phrases(said), broadcast_if_small(asked), "phrase", "left_semi"))
+
     topic = ["conv_id", "phrase"]
-    topics = phrases.groupBy(*topic).agg(F.expr("count(*) AS holders"), F.expr("max(is_question) AS asked"))
-    topics = materialize(topics)
-    rarity = topics.groupBy("phrase").agg(F.expr(f"ln(1 + {total}L / sum(holders)) AS rarity"))
-    shared = join_skewed(topics.where("asked AND holders > 1").select(*topic), rarity, "phrase")
-    held = materialize(join_skewed(phrases, shared, topic).selectExpr("*", "length * rarity AS score"))
+    score = F.expr(f"size(split(phrase, ' ')) * ln(1 + {said.count()}L / count(*)) AS score")
+    topics = phrases.groupBy(*topic).agg(F.expr("count(*) > 1 AND max(is_question) AS is_shared"))
+    held = join_skewed(phrases, topics.where("is_shared"), topic, "left_semi")
+    held = materialize(join_skewed(held, phrases.groupBy("phrase").agg(score), "phrase"))
 
     # A question looks back just before it takes its own place among the holders of the phrase.
     timeline = held.selectExpr("*", "explode(if(is_question, array(false, true), array(true))) AS holds")

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.operators.joins import broadcast_if_small, join_skewed
+from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
 from hoopframe.operators.requests import mentions, select_players
 from hoopframe.session import ship_with_tasks
 from hoopframe.sources.workspace import materialize
@@ -59,16 +59,17 @@ def close_pairs(asked: DataFrame, stored: DataFrame) -> DataFrame:
     Where very many stored texts share an outline, they are matched by deleting up to two characters on
     both sides instead, which costs more keys but tells apart texts that differ anywhere.
     """
-    probes = materialize(_outlines(asked, "folded", _damage_patterns()).distinct())
     intact = [(first, second, 0, 0) for first, second in combinations(range(SEGMENTS), 2)]
-    outlines = _outlines(stored, "stored", intact)
-    outlines = materialize(join_skewed(outlines, broadcast_if_small(probes.select("key")), "key", "left_semi"))
+    # Spark's size estimates do not see how many keys a text turns into, so broadcasts are ruled out.
+    outlines = _outlines(stored, "stored", intact).hint("merge")
+    probes = _outlines(asked, "folded", _damage_patterns())
 
     crowded = materialize(outlines.groupBy("key").count().where(f"count > {CROWDED_OUTLINE}").select("key"))
     if crowded.isEmpty():
         pairs = join_skewed(probes, outlines, "key")
     else:
-        sparse = join_skewed(probes, join_skewed(outlines, crowded, "key", "left_anti"), "key")
+        crowded = broadcast_if_small(crowded)
+        sparse = join_skewed(probes, join_skewed(outlines, crowded, "key", "left_anti").hint("merge"), "key")
         asked_in_crowd = _deletions(join_skewed(probes, crowded, "key", "left_semi"), "folded")
         stored_in_crowd = _deletions(join_skewed(outlines, crowded, "key", "left_semi"), "stored")
         pairs = sparse.unionByName(join_skewed(asked_in_crowd, stored_in_crowd.hint("merge"), "key"))
@@ -95,7 +96,8 @@ def _outlines(texts: DataFrame, text: str, patterns: list[tuple[int, int, int, i
     between = f"substr({text}, {edge('one + 1')} + grown_one + 1, {edge('two')} - {edge('one + 1')})"
     after = f"substr({text}, {edge('two + 1')} + grown_one + grown_two + 1)"
     return (
-        texts.selectExpr(text, f"length({text}) AS length")
+        spread(texts, text)
+        .selectExpr(text, f"length({text}) AS length")
         .selectExpr("*", f"inline(array({table}))")
         .selectExpr("*", "length - grown_one - grown_two AS size")
         .where("size >= 0")
@@ -105,7 +107,7 @@ def _outlines(texts: DataFrame, text: str, patterns: list[tuple[int, int, int, i
 
 def _deletions(texts: DataFrame, text: str) -> DataFrame:
     """A ``key`` for each distinct result of deleting at most two characters."""
-    shortened = texts.selectExpr(text, f"{text} AS rest", "1 AS cut").distinct()
+    shortened = spread(texts, text).selectExpr(text, f"{text} AS rest", "1 AS cut").distinct()
     for _ in range(MAX_EDITS):
         # Cuts run from left to right, and one just past the end deletes nothing.
         shortened = shortened.selectExpr(text, "rest", "explode(sequence(cut, length(rest) + 1)) AS cut")

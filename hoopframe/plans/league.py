@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopframe.operators import league, teams
+from hoopframe.operators import correlations, league, teams
 from hoopframe.sources.tables import read_table, read_tables
 
 
@@ -30,7 +30,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of statistics moves together."""
-    return league.metric_correlations(read_table(spark, data_dir, "season_stats"))
+    return correlations.metric_correlations(read_table(spark, data_dir, "season_stats"))
 
 
 def birthplace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
