@@ -1 +1,6 @@
 """Basketball player analytics and chat assistant evaluation on Apache Spark."""
+
+from hoopframe.analyst import Analyst
+from hoopframe.session import build_session
+
+__all__ = ["Analyst", "build_session"]

@@ -9,14 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from hoopframe.operators.case_parsing import case_rows, parse_case_files
-from hoopframe.operators.csv_parsing import (
-    BIOS_LAYOUT,
-    LAYOUTS,
-    CsvLayout,
-    accepted_rows,
-    rejected_lines,
-    with_row_ids,
-)
+from hoopframe.operators.csv_parsing import LAYOUTS, CsvLayout, accepted_rows, rejected_lines
 from hoopframe.operators.quality import with_problems
 from hoopframe.sources.catalog import Namespace
 from hoopframe.sources.tables import run_together, write_table
@@ -33,8 +26,6 @@ class Sorted(NamedTuple):
 def load_csv(lines: DataFrame, layout: CsvLayout, output: str, namespace: Namespace | None = None) -> Sorted:
     """Write the layout's table, by name if there is a namespace, and bad lines to ``<table>_rejected``."""
     rows = accepted_rows(lines, layout)
-    if layout is BIOS_LAYOUT:
-        rows = with_row_ids(rows, lines, "bio_id")
     store = partial(namespace.write, rows) if namespace else partial(write_table, rows, output)
     set_aside = partial(write_table, rejected_lines(lines, layout), output, f"{layout.table}_rejected")
     return Sorted(*run_together(lines.sparkSession, partial(store, layout.table), set_aside))

@@ -19,17 +19,22 @@ from hoopframe.sources.schemas import BIO_FIELDS, MEASURES, ORIGIN_FIELDS, STAT_
 from hoopframe.sources.workspace import materialize
 
 FILE = ["file_id", "source"]
+LINE_BITS = 32
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A kind of file: its table, that table's columns, and the headers that are not spelled like theirs."""
+    """A kind of file: its table, that table's columns, the headers that differ from them, and any id to add."""
 
     source: str
     table: str
     fields: Mapping[str, str]
     headers: Mapping[str, str]
+    id_column: str | None = None
+
+    def header(self, column: str) -> str:
+        return self.headers.get(column, column)
 
 
 # The three kinds of delivered file, with the header under which each column arrives.
@@ -49,8 +54,9 @@ STATS_LAYOUT = CsvLayout(
         "ts_pct": "TS%",
         "ws_48": "WS/48",
     },
+    "stat_id",
 )
-BIOS_LAYOUT = CsvLayout("player_data", "player_bios", BIO_FIELDS, {"player": "name"})
+BIOS_LAYOUT = CsvLayout("player_data", "player_bios", BIO_FIELDS, {"player": "name"}, "bio_id")
 ORIGINS_LAYOUT = CsvLayout("players", "player_origins", ORIGIN_FIELDS, {"player": "Player"})
 LAYOUTS = (STATS_LAYOUT, BIOS_LAYOUT, ORIGINS_LAYOUT)
 
@@ -69,24 +75,39 @@ def _reason() -> Column:
     )
 
 
-def _data_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def _data_lines(lines: DataFrame, layout: CsvLayout, rank_files: bool = False) -> DataFrame:
     """The non-empty data lines with their ``fields``, the ``places`` of the columns, and any ``reason``."""
     lines = lines.where(F.col("source") == layout.source)
-    wanted = F.lit([layout.headers.get(column, column) for column in layout.fields])
+    wanted = F.lit([layout.header(column) for column in layout.fields])
     places = F.transform(wanted, lambda header: (F.array_position("names", header) - 1).cast("int"))
     headers = _headers(lines).select(*FILE, "header_fields", places.alias("places"))
+    if rank_files:
+        headers = number_rows(headers, ["source"], ["file_id"], "file_rank")
     joined = join_skewed(lines.where("line_no <> 0 AND line <> ''"), headers, FILE, "left")
     # Generating the fields, instead of projecting them, keeps later filters from splitting a line again.
     split = joined.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
     return split.withColumn("reason", _reason())
 
 
-def accepted_rows(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """A typed row with ``file_id`` and ``line_no`` for every well-formed data line. Bad values become null."""
+def accepted_rows(lines: DataFrame, layout: CsvLayout, earlier_files: int = 0) -> DataFrame:
+    """A typed row with ``file_id`` and ``line_no`` for every well-formed data line. Bad values become null.
+
+    The layout's id holds the file's rank in its upper half and the line number in its lower one, so it
+    rises with both and no rows need sorting. The ranks start after ``earlier_files``.
+    """
+    ids = [layout.id_column] if layout.id_column else []
+    numbers = [f"shiftleft(file_rank + {int(earlier_files)}L, {LINE_BITS}) + line_no AS {name}" for name in ids]
     picked = [f"get(fields, places[{index}]) AS {column}" for index, column in enumerate(layout.fields)]
-    texts = _data_lines(lines, layout).where("reason IS NULL").selectExpr("file_id", "line_no", *picked)
+    accepted = _data_lines(lines, layout, rank_files=bool(ids)).where("reason IS NULL")
     typed = [typed_field(column, kind).alias(column) for column, kind in layout.fields.items()]
-    return texts.select("file_id", "line_no", *typed)
+    return accepted.selectExpr("file_id", "line_no", *numbers, *picked).select("file_id", "line_no", *ids, *typed)
+
+
+def ranked_files(rows: DataFrame, layout: CsvLayout) -> int:
+    """The highest file rank among the ids of loaded rows, to pass on as ``earlier_files``."""
+    if layout.id_column is None:
+        return 0
+    return rows.selectExpr(f"coalesce(max({layout.id_column}) >> {LINE_BITS}, 0)").first()[0]
 
 
 def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -94,12 +115,16 @@ def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return _data_lines(lines, layout).where("reason IS NOT NULL").select(*FILE, "line_no", "reason", "line")
 
 
-def with_row_ids(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
-    """Add an id that rises with ``file_id``, then ``line_no``. Only the files are ranked, never the rows."""
-    files = running_total(lines.where("line_no = 0").select("file_id"), [], ["file_id"], "1", "file_rank")
-    others = [column for column in rows.columns if column not in ("file_id", "line_no")]
-    row_id = f"shiftleft(file_rank, 32) + line_no AS {name}"
-    return join_skewed(rows, files, "file_id").selectExpr("file_id", "line_no", row_id, *others)
+def from_header_names(table: DataFrame, layout: CsvLayout) -> DataFrame:
+    """A table that was loaded elsewhere under the files' own headers, with this package's columns and ids."""
+    columns = []
+    for column, kind in layout.fields.items():
+        value = f"`{layout.header(column)}`" if layout.header(column) in table.columns else "NULL"
+        number = f"nanvl(try_cast({value} AS double), NULL)"
+        columns.append(f"try_cast({value if kind == 'string' else number} AS {kind}) AS {column}")
+    if layout.id_column is None:
+        return table.selectExpr(*columns)
+    return materialize(table.selectExpr(f"monotonically_increasing_id() AS {layout.id_column}", *columns))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

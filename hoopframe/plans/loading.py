@@ -19,7 +19,7 @@ def _load(spark: SparkSession, data_dir: str, layout: csv_parsing.CsvLayout, out
 
 def load_season_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered statistics files into a typed table."""
-    return _load(spark, data_dir, csv_parsing.STATS_LAYOUT, output)
+    return _load(spark, data_dir, csv_parsing.STATS_LAYOUT, output).drop("stat_id")
 
 
 def load_player_bios(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +35,8 @@ def load_player_origins(spark: SparkSession, data_dir: str, output: str | None =
 def ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a whole delivery, and show how well each column of each table came out filled."""
     loaded = loading.load_delivery(read_table(spark, data_dir, "csv_lines"), output or new_folder(spark, "load"))
-    return describe.column_counts({table: result.accepted for table, result in loaded.items()})
+    tables = {layout.table: loaded[layout.table].accepted.select(*layout.fields) for layout in csv_parsing.LAYOUTS}
+    return describe.column_counts(tables)
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

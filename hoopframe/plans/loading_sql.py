@@ -52,7 +52,8 @@ LOAD_PLAYER_BIOS = f"""
            {_text("'position'")} AS position, {_text("'height'")} AS height, {_whole("'weight'")} AS weight,
            {_text("'college'")} AS college
     FROM {_JUDGED_LINES}
-    JOIN (SELECT file_id, rank() OVER (ORDER BY file_id) AS file_rank FROM csv_lines WHERE line_no = 0) USING (file_id)
+    JOIN (SELECT file_id, source, rank() OVER (PARTITION BY source ORDER BY file_id) AS file_rank
+          FROM csv_lines WHERE line_no = 0) USING (file_id, source)
     WHERE accepted AND source = 'player_data'"""
 
 LOAD_PLAYER_ORIGINS = f"""
@@ -61,9 +62,9 @@ LOAD_PLAYER_ORIGINS = f"""
     FROM {_JUDGED_LINES} WHERE accepted AND source = 'players'"""
 
 INGEST_CSV = f"""
-    {_column_counts("season_stats", f"({LOAD_SEASON_STATS})", f"file_id line_no {STAT_COLUMNS}")} UNION ALL
-    {_column_counts("player_bios", f"({LOAD_PLAYER_BIOS})", f"file_id line_no bio_id player {_BIO_DETAILS}")} UNION ALL
-    {_column_counts("player_origins", f"({LOAD_PLAYER_ORIGINS})", "file_id line_no player birth_city birth_state")}"""
+    {_column_counts("season_stats", f"({LOAD_SEASON_STATS})", STAT_COLUMNS)} UNION ALL
+    {_column_counts("player_bios", f"({LOAD_PLAYER_BIOS})", f"player {_BIO_DETAILS}")} UNION ALL
+    {_column_counts("player_origins", f"({LOAD_PLAYER_ORIGINS})", "player birth_city birth_state")}"""
 
 CSV_LOAD_AUDIT = f"""
     SELECT file_id, source, max(len(names))::INT AS header_fields, count(*) FILTER (WHERE line_no <> 0) AS data_lines,

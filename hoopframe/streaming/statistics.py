@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.jobs.corrections import merge_updates, open_stats_table
 from hoopframe.operators.careers import CAREER_MEASURES, displayed
-from hoopframe.operators.csv_parsing import STATS_LAYOUT, CsvLayout, accepted_rows, rejected_lines
+from hoopframe.operators.csv_parsing import STATS_LAYOUT, CsvLayout, accepted_rows, ranked_files, rejected_lines
 from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_scorers
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.files import number_lines, stream_csv_text
@@ -22,14 +22,14 @@ from hoopframe.streaming.runner import LiveTable, no_rows, start, upsert_changes
 
 def loaded_tables(spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT) -> tuple[VersionedTable, VersionedTable]:
     """The growing tables of typed rows and of rejected lines that a streaming load keeps in ``output``."""
-    lines = spark.createDataFrame([], ddl(TABLES["csv_lines"]))
+    lines = spark.createDataFrame([], ddl(TABLES["csv_lines"])).limit(0)
     accepted = VersionedTable(spark, subfolder(output, layout.table), accepted_rows(lines, layout).schema)
     rejected = VersionedTable(spark, subfolder(output, f"{layout.table}_rejected"), rejected_lines(lines, layout).schema)
     return accepted, rejected
 
 
 def _append_lines(tables: tuple[VersionedTable, VersionedTable], layout: CsvLayout, lines: DataFrame, version: int) -> None:
-    parts = (accepted_rows(lines, layout), rejected_lines(lines, layout))
+    parts = (accepted_rows(lines, layout, ranked_files(tables[0].read(), layout)), rejected_lines(lines, layout))
     run_together(lines.sparkSession, *(partial(table.append, rows, version) for table, rows in zip(tables, parts)))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hoopframe.plans import steps
 from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir
 
 
@@ -11,3 +12,8 @@ from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir
 def test_on_the_sample_tables(spark, name):
     folder = data_dir("sf0.01")
     assert_matches_sql(QUERIES[name](spark, folder), STATED_IN_SQL[name], folder)
+
+
+@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if QUERIES[name].__module__ != steps.__name__])
+def test_on_odd_tables_with_the_plans_for_large_data(spark, odd_folder, as_if_large, name):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_IN_SQL[name], odd_folder)
