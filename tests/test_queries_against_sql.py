@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hoopframe.plans import steps
-from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir
+from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, write_tables
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -17,3 +17,9 @@ def test_on_the_sample_tables(spark, name):
 @pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if QUERIES[name].__module__ != steps.__name__])
 def test_on_odd_tables_with_the_plans_for_large_data(spark, odd_folder, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_IN_SQL[name], odd_folder)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__ != steps.__name__])
+def test_on_empty_tables(spark, tmp_path, name):
+    describes_columns = name in ("catalog_publish", "ingest_csv", "metric_correlations")
+    assert QUERIES[name](spark, write_tables(tmp_path)).isEmpty() != describes_columns
