@@ -17,7 +17,9 @@ from hoopframe.sources.tables import read_table, write_table
 from hoopframe.streaming.statistics import load_arriving_files
 
 PLAYER_ANALYSES = ("profile", "career", "progression", "similar", "strengths", "compare")
-TEMPLATE_ARGUMENTS = {"fragment": str, "position": str, "season": int, "sort_by": str, "min_games": int, "row_limit": int}
+TEMPLATE_ARGUMENTS = {
+    "fragment": str, "position": str, "season": int, "sort_by": str, "min_games": int, "row_limit": int
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -30,7 +30,9 @@ def open_stats_table(stats: DataFrame, output: str) -> VersionedTable:
     """
     never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
     rows = stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated)
-    table = VersionedTable(stats.sparkSession, subfolder(output, "season_stats"), rows.schema, ["stat_id"], UPDATE_ORDER)
+    table = VersionedTable(
+        stats.sparkSession, subfolder(output, "season_stats"), rows.schema, ["stat_id"], UPDATE_ORDER
+    )
     if table.is_new():
         table.replace(rows)
     return table

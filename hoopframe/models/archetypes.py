@@ -38,7 +38,9 @@ def find_archetypes(stats: DataFrame, count: int = ARCHETYPES, seed: int = 0) ->
 
     centres = _literal([tuple(group.centre) for group in groups] or rule)
     placed = careers.withColumn("archetype", _nearest(rule)).withColumn("centre", F.get(centres, "archetype"))
-    members = placed.select("player", "seasons", "archetype", CAREER_DISTANCE.between("point", "centre").alias("distance"))
+    members = placed.select(
+        "player", "seasons", "archetype", CAREER_DISTANCE.between("point", "centre").alias("distance")
+    )
     schema = "archetype int, players bigint, " + ", ".join(f"{name} double" for name in FEATURES)
     table = [(group.archetype, group.players, *group.centre) for group in groups]
     return Archetypes(members, stats.sparkSession.createDataFrame(table, schema))

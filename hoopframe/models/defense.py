@@ -21,6 +21,8 @@ def estimate_defense(stats: DataFrame, first_training_season: int = FIRST_TRAINI
     training = stats.where(f"season >= {int(first_training_season)}")
     means = training.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in PREDICTORS)).first()
     features = [f"coalesce({name}, {mean!r}D)" for name, mean in zip(PREDICTORS, means)]
-    estimates = [f"greatest({fit_linear(training, features, name) or '0D'}, 0D) AS {name}_estimate" for name in ESTIMATED]
+    estimates = [
+        f"greatest({fit_linear(training, features, name) or '0D'}, 0D) AS {name}_estimate" for name in ESTIMATED
+    ]
     held_out = f"(stl IS NOT NULL AND blk IS NOT NULL AND season < {int(first_training_season)}) IS TRUE"
     return stats.selectExpr("stat_id", f"{held_out} AS held_out", *ESTIMATED, *estimates)

@@ -18,7 +18,9 @@ SIGNALS = (*(f"log1p({above}) - log1p({below})" for above, below in RATIOS), *SH
 FIRST_HELD_OUT_DEBUT = 2015
 
 
-def classify_positions(stats: DataFrame, bios: DataFrame, first_held_out_debut: int = FIRST_HELD_OUT_DEBUT) -> DataFrame:
+def classify_positions(
+    stats: DataFrame, bios: DataFrame, first_held_out_debut: int = FIRST_HELD_OUT_DEBUT
+) -> DataFrame:
     """Every player's listed basic position (``label``), if any, and the ``predicted`` one.
 
     Labelled players with a recent debut are ``held_out`` of training, to measure the accuracy on.

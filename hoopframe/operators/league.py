@@ -54,7 +54,9 @@ def position_percentiles(stats: DataFrame, bios: DataFrame) -> DataFrame:
 def position_quantiles(stats: DataFrame, bios: DataFrame) -> DataFrame:
     """Estimates of a poor, typical, very good and elite season for every position and main statistic."""
     summaries = [
-        F.struct(F.expr(f"count({name}) AS filled"), quantiles(name, QUALITY_PERCENTILES).alias("estimates")).alias(name)
+        F.struct(
+            F.expr(f"count({name}) AS filled"), quantiles(name, QUALITY_PERCENTILES).alias("estimates")
+        ).alias(name)
         for name in FEATURES
     ]
     by_position = with_known_position(stats, bios).groupBy("position").agg(*summaries)

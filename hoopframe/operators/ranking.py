@@ -34,7 +34,8 @@ def top_rows(
 def first_rows(rows: DataFrame, order: Sequence[str], limit: int, name: str = "rank") -> DataFrame:
     """The first few rows of a whole table, numbered from 1. Each task passes on only its own best."""
     best = rows.orderBy(*map(_sort_column, order)).limit(limit)
-    return best.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS {name}")
+    # The limit leaves a single partition, so numbering within it numbers them all.
+    return best.selectExpr("*", f"row_number() OVER ({_window(['spark_partition_id()'], order)}) AS {name}")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

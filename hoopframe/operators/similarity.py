@@ -94,9 +94,9 @@ class CareerSpace:
 
     def nearest_up_to(self, wanted: DataFrame) -> DataFrame:
         """``nearest`` with a limit of its own, ``wanted``, for each distinct ``player``."""
-        targets = materialize(self.targets().join(wanted.where("wanted > 0"), "player"))
-        depth = targets.selectExpr("coalesce(max(wanted), 1)").first()[0]
-        return nearest_neighbours(targets, self.candidates(targets), self.distance, depth)
+        targets = self.targets().join(wanted.where("wanted > 0"), "player")
+        depth = wanted.selectExpr("greatest(max(wanted), 1)").first()[0]
+        return nearest_neighbours(targets, self.candidates(self.targets()), self.distance, depth)
 
     def _nearest_by_scan(self, target: DataFrame, limit: int) -> DataFrame:
         """A single target needs no cells: one pass over its candidates finds the best."""
@@ -130,9 +130,10 @@ def answer_similar_players(requests: DataFrame, stats: DataFrame, bios: DataFram
     """
     space = CareerSpace.build(stats, bios)
     requests = requests.fillna({"row_limit": NEIGHBOURS})
-    neighbours = space.nearest_up_to(requests.groupBy("player").agg(F.expr("max(row_limit) AS wanted")))
-    answers = join_skewed(requests.withColumnRenamed("player", "target"), neighbours, "target")
-    answers = answers.where("rank <= row_limit").select(
+    limits = materialize(requests.select("player", "row_limit").distinct())
+    neighbours = space.nearest_up_to(limits.groupBy("player").agg(F.expr("max(row_limit) AS wanted")))
+    lists = join_skewed(limits.withColumnRenamed("player", "target"), neighbours, "target").where("rank <= row_limit")
+    answers = join_skewed(requests.withColumnRenamed("player", "target"), lists, ["target", "row_limit"]).select(
         "call_id", "rank", "target", "player", rounded("score", 2).alias("similarity_score")
     )
     unknown = join_skewed(requests, space.vectors.select("player"), "player", "left_anti").select(

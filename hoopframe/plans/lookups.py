@@ -46,7 +46,7 @@ def named_query(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five scorers of every season."""
-    return leaders.top_scorers(*read_tables(spark, data_dir, "season_stats", "player_bios"))
+    return leaders.season_leaders(*read_tables(spark, data_dir, "season_stats", "player_bios"))
 
 
 def season_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,16 @@ NAMED_QUERY = f"""
     SELECT call_id, tool, if(accepted, 'ok', 'refused') AS status, if(accepted, coalesce(n, 0), NULL) AS result_rows
     FROM checked LEFT JOIN (SELECT call_id, count(*) AS n FROM results GROUP BY call_id) USING (call_id)"""
 
-TOP_SCORERS = f"""
-    SELECT season, row_number() OVER (
-               PARTITION BY season ORDER BY pts DESC NULLS LAST, player, team, bio_id, stat_id)::INT AS rank,
-           stat_id, player, pts, trb, ast, ws
-    FROM {_PAIRS} WHERE season IS NOT NULL AND position IS NOT NULL QUALIFY rank <= 5"""
+
+def season_leaders(metric: str, limit: int) -> str:
+    return f"""
+        SELECT season, row_number() OVER (
+                   PARTITION BY season ORDER BY {metric} DESC NULLS LAST, player, team, bio_id, stat_id)::INT AS rank,
+               stat_id, player, pts, trb, ast, ws
+        FROM {_PAIRS} WHERE season IS NOT NULL AND position IS NOT NULL QUALIFY rank <= {limit}"""
+
+
+TOP_SCORERS = season_leaders("pts", 5)
 
 _BOARD_VALUES = each(
     "SELECT player, season, '@' AS metric, @ AS value FROM seasons", "pts trb ast stl blk ws vorp", " UNION ALL "

@@ -9,7 +9,8 @@ DATA_AVAILABILITY = f"""
            (SELECT min(season) FROM season_stats WHERE player = n.player) AS first_season,
            (SELECT max(season) FROM season_stats WHERE player = n.player) AS last_season,
            (SELECT count(DISTINCT position) FROM player_bios WHERE player = n.player) AS positions,
-           list_filter([{each("if(@ IS NULL, '@', NULL)", FEATURES)}], lambda name: name IS NOT NULL) AS missing_features
+           list_filter([{each("if(@ IS NULL, '@', NULL)", FEATURES)}],
+                       lambda name: name IS NOT NULL) AS missing_features
     FROM ({each("SELECT player FROM @", "season_stats player_bios player_origins", " UNION ")}) n
     LEFT JOIN {CAREERS} c ON c.player = n.player WHERE n.player IS NOT NULL"""
 

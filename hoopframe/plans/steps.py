@@ -14,7 +14,7 @@ from hoopframe.functions.distance import CAREER_DISTANCE, FEATURES
 from hoopframe.operators import bios as biographies
 from hoopframe.operators import careers, comparison, leaders, requests, search, similarity, strengths, teams
 from hoopframe.operators.joins import join_skewed
-from hoopframe.sources.schemas import BIO_FIELDS, MEASURES
+from hoopframe.sources.schemas import BIO_FIELDS, COMBINED_TEAM, MEASURES
 from hoopframe.sources.tables import read_table, read_tables
 
 
@@ -42,9 +42,9 @@ def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stats(spark, data_dir).selectExpr("stat_id", "player", "season", *renamed)
 
 
-def filter_equals(spark: SparkSession, data_dir: str, season: int = 2015) -> DataFrame:
-    """The statistics rows of one season."""
-    return leaders.in_season(_stats(spark, data_dir), season)
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined rows of traded players, which career means count beside the rows of each team."""
+    return _stats(spark, data_dir).where(F.col("team") == COMBINED_TEAM)
 
 
 def filter_not_equals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,10 @@ def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select_players(stats, requests.mentions(calls))
 
 
-def filter_qualified(
-    spark: SparkSession, data_dir: str, season: int = 2015, position: str = "G", min_games: int = 41
-) -> DataFrame:
-    """Everything that qualifies for one efficiency leaderboard, before ranking."""
-    stats, bios = _stats_and_bios(spark, data_dir)
-    qualified = leaders.regulars(leaders.in_season(stats, season), min_games)
-    return biographies.pair_with_bios(qualified, leaders.at_position(bios, position))
+def filter_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large a field each logged efficiency leaderboard was chosen from."""
+    calls, stats, bios = read_tables(spark, data_dir, "tool_calls", "season_stats", "player_bios")
+    return leaders.field_sizes(calls.where("tool = 'efficiency_leaders'"), stats, bios)
 
 
 def filter_optional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +153,9 @@ def topk_nearest(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFram
     return similarity.CareerSpace.build(*_stats_and_bios(spark, data_dir)).nearest(limit=limit)
 
 
-def topk_by_column(
-    spark: SparkSession, data_dir: str, season: int = 2015, sort_by: str = "pts", limit: int = 5
-) -> DataFrame:
-    """One season's leaders at any position by a chosen statistic."""
-    return leaders.position_leaders(*_stats_and_bios(spark, data_dir), "", season, sort_by, limit)
+def topk_by_column(spark: SparkSession, data_dir: str, sort_by: str = "ws", limit: int = 10) -> DataFrame:
+    """The leaders of every season by a chosen statistic; by default win shares."""
+    return leaders.season_leaders(*_stats_and_bios(spark, data_dir), sort_by, limit)
 
 
 def weighted_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ PROJECT_ALIAS = """
            fg_pct, fg3_pct, ft_pct, per, ws AS win_shares
     FROM season_stats"""
 
-FILTER_EQUALS = "SELECT * FROM season_stats WHERE season = 2015"
+FILTER_EQUALS = "SELECT * FROM season_stats WHERE team = 'TOT'"
 
 FILTER_NOT_EQUALS = "SELECT * FROM season_stats WHERE team <> 'TOT'"
 
@@ -36,7 +36,11 @@ FILTER_LIKE = """
 FILTER_IN = "SELECT * FROM season_stats WHERE player IN (SELECT unnest([player, player2]) FROM tool_calls)"
 
 FILTER_QUALIFIED = f"""
-    SELECT * FROM ({loading_sql.STATS_WITH_BIO}) WHERE season = 2015 AND contains(position, 'G') AND games >= 41"""
+    SELECT c.season, c.position, min_games, count(stat_id) AS qualified
+    FROM (SELECT DISTINCT season, position, min_games FROM tool_calls WHERE tool = 'efficiency_leaders') c
+    LEFT JOIN ({loading_sql.STATS_WITH_BIO}) p
+           ON p.season = c.season AND p.position LIKE '%' || c.position || '%' AND games >= min_games
+    WHERE c.season IS NOT NULL AND c.position IS NOT NULL AND min_games IS NOT NULL GROUP BY ALL"""
 
 FILTER_OPTIONAL = f"""
     SELECT player, if(bio_id IS NULL, '*', '=' || position) AS pool, {each("@", FEATURES)}
@@ -81,8 +85,7 @@ FIRST_ROW_PER_NAME = f"SELECT player, * EXCLUDE (player) FROM {FIRST_BIOS}"
 
 TOPK_NEAREST = f"SELECT target, rank, player, score FROM {RANKED_CANDIDATES} WHERE rank <= 3"
 
-TOPK_BY_COLUMN = f"""
-    SELECT rank, stat_id, player, season, pts, trb, ast, ws FROM ({lookups_sql.TOP_SCORERS}) WHERE season = 2015"""
+TOPK_BY_COLUMN = lookups_sql.season_leaders("ws", 10)
 
 WEIGHTED_DISTANCE = f"SELECT call_id, c.player AS player1, player2, {score('a', 'b')} AS score FROM {_COMPARED}"
 

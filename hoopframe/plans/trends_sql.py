@@ -25,7 +25,8 @@ CAREER_TRENDS = f"""
         JOIN rated c ON c.player = a.player AND c.season = a.season + 2
         QUALIFY row_number() OVER (PARTITION BY a.player ORDER BY stretch_per DESC, a.season) = 1),
     trends AS (
-        SELECT player, count(*) AS seasons, if(abs(regr_slope(per, season)) < 1e-9, 0, regr_slope(per, season)) AS slope,
+        SELECT player, count(*) AS seasons,
+               if(abs(regr_slope(per, season)) < 1e-9, 0, regr_slope(per, season)) AS slope,
                first(season ORDER BY per DESC, season) AS peak_season, max(per) AS peak_per
         FROM rated GROUP BY player HAVING count(*) >= 3)
     SELECT * FROM trends LEFT JOIN stretches USING (player)"""

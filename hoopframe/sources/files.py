@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.operators.ranking import number_rows
 from hoopframe.sources.schemas import TABLES, ddl
-from hoopframe.sources.tables import read_table
+from hoopframe.sources.tables import file_stream, read_table
 from hoopframe.sources.workspace import matching_paths, subfolder
 
 FILE_ID = r"""coalesce(try_cast(regexp_extract(file_name, r'^(0|[1-9]\d*)\.(csv|json)$') AS bigint),
@@ -31,10 +31,7 @@ def read_csv_lines(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 def stream_csv_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the CSV files that appear in a folder. Pass each batch through ``number_lines``."""
-    reader = spark.readStream.option("maxFileAge", f"{100 * 365}d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).selectExpr(*PLACED_LINE)
+    return file_stream(spark, files_per_batch).text(folder).selectExpr(*PLACED_LINE)
 
 
 def number_lines(text: DataFrame, source: str) -> DataFrame:
@@ -58,6 +55,8 @@ def read_case_files(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.schema(ddl(TABLES["case_files"])).parquet(location)
     text = spark.read.text(location, wholetext=True)
     # A scan passes over files without content, but they too have to be reported.
-    listed = spark.createDataFrame([(unquote(path.rsplit("/", 1)[1]),) for path in text.inputFiles()], "file_name string")
+    listed = spark.createDataFrame(
+        [(unquote(path.rsplit("/", 1)[1]),) for path in text.inputFiles()], "file_name string"
+    )
     files = listed.join(text.selectExpr("value", FILE_NAME), "file_name", "left")
     return files.selectExpr(f"{FILE_ID} AS suite_id", "coalesce(value, '') AS content")

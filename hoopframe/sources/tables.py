@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hoopframe.sources.schemas import TABLES, ddl
 from hoopframe.sources.workspace import subfolder
@@ -32,13 +33,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that picks up every file once, even one with an old modification time."""
+    reader = spark.readStream.option("maxFileAge", f"{100 * 365}d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of its files."""
+    reader = file_stream(spark, files_per_batch).schema(ddl(TABLES[name]))
     # A plain path would have to be a folder; a pattern also matches a single file.
     return reader.parquet(subfolder(data_dir, f"{{{name}.parquet}}"))
 

@@ -12,8 +12,8 @@ from hoopframe.operators.memory import BUFFER_MESSAGES, last_messages
 from hoopframe.operators.requests import logged_calls
 from hoopframe.operators.serving import hourly_errors
 from hoopframe.sources.versioned import VersionedTable
-from hoopframe.sources.workspace import subfolder
-from hoopframe.streaming.runner import LiveTable, no_rows, start, upsert_changes
+from hoopframe.sources.workspace import materialize, subfolder
+from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
 
 def answer_profile_calls(calls: DataFrame, bios: DataFrame, output: str, interval: str | None = None) -> LiveTable:
@@ -21,7 +21,13 @@ def answer_profile_calls(calls: DataFrame, bios: DataFrame, output: str, interva
     requests = logged_calls(calls, "player_profile", "called_at", "player")
     schema = answer_profiles(no_rows(requests), bios).schema
     table = VersionedTable(calls.sparkSession, subfolder(output, "profile_answers"), schema)
-    return start(requests, lambda batch, version: table.append(answer_profiles(batch, bios), version), table, interval)
+
+    def write(batch: DataFrame, version: int) -> None:
+        # The batch is read more than once, and the state behind it should be updated only once.
+        new = materialize(batch)
+        table.append(answer_profiles(new, touched_by(new, bios, "player")), version)
+
+    return start(requests, write, table, interval)
 
 
 def keep_case_scores(cases: DataFrame, responses: DataFrame, output: str, interval: str | None = None) -> LiveTable:
@@ -55,7 +61,7 @@ def keep_conversation_buffers(
     table = VersionedTable(messages.sparkSession, folder, schema, ["conv_id"])
 
     def write(batch: DataFrame, version: int) -> None:
-        touched = table.read().join(batch.select("conv_id").distinct(), "conv_id", "left_semi")
+        touched = touched_by(batch, table.read(), "conv_id")
         table.upsert(buffers(batch.unionByName(touched.selectExpr("conv_id", "inline(messages)"))), version)
 
     return start(messages, write, table, interval)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopframe.operators.joins import broadcast_if_small, join_skewed
 from hoopframe.sources.versioned import VersionedTable
 from hoopframe.sources.workspace import subfolder
 
@@ -30,6 +31,11 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
+def touched_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch, so that a small batch does not shuffle a large table."""
+    return join_skewed(stored, broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
+
+
 def start(
     stream: DataFrame, write: Callable[[DataFrame, int], None], table: VersionedTable, interval: str | None
 ) -> LiveTable:

@@ -10,25 +10,31 @@ from pyspark.sql import functions as F
 from hoopframe.jobs.corrections import merge_updates, open_stats_table
 from hoopframe.operators.careers import CAREER_MEASURES, displayed
 from hoopframe.operators.csv_parsing import STATS_LAYOUT, CsvLayout, accepted_rows, ranked_files, rejected_lines
-from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_scorers
+from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_in_seasons
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.files import number_lines, stream_csv_text
 from hoopframe.sources.versioned import VersionedTable
 from hoopframe.sources.schemas import TABLES, ddl
 from hoopframe.sources.tables import run_together
 from hoopframe.sources.workspace import materialize, subfolder
-from hoopframe.streaming.runner import LiveTable, no_rows, start, upsert_changes
+from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
 
-def loaded_tables(spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT) -> tuple[VersionedTable, VersionedTable]:
+def loaded_tables(
+    spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT
+) -> tuple[VersionedTable, VersionedTable]:
     """The growing tables of typed rows and of rejected lines that a streaming load keeps in ``output``."""
     lines = spark.createDataFrame([], ddl(TABLES["csv_lines"])).limit(0)
     accepted = VersionedTable(spark, subfolder(output, layout.table), accepted_rows(lines, layout).schema)
-    rejected = VersionedTable(spark, subfolder(output, f"{layout.table}_rejected"), rejected_lines(lines, layout).schema)
+    rejected = VersionedTable(
+        spark, subfolder(output, f"{layout.table}_rejected"), rejected_lines(lines, layout).schema
+    )
     return accepted, rejected
 
 
-def _append_lines(tables: tuple[VersionedTable, VersionedTable], layout: CsvLayout, lines: DataFrame, version: int) -> None:
+def _append_lines(
+    tables: tuple[VersionedTable, VersionedTable], layout: CsvLayout, lines: DataFrame, version: int
+) -> None:
     parts = (accepted_rows(lines, layout, ranked_files(tables[0].read(), layout)), rejected_lines(lines, layout))
     run_together(lines.sparkSession, *(partial(table.append, rows, version) for table, rows in zip(tables, parts)))
 
@@ -75,12 +81,12 @@ def keep_top_scorers(
 ) -> LiveTable:
     """Keep ``top_scorers`` current. Each batch competes with the stored boards, which are all the state."""
     rows = stats.where("season IS NOT NULL").select("season", "stat_id", "player", "team", "pts")
-    schema = rank_scorers(contenders(no_rows(rows), bios, limit), limit).schema
+    schema = rank_in_seasons(contenders(no_rows(rows), bios, limit), "pts", limit).schema
     table = VersionedTable(stats.sparkSession, subfolder(output, "top_scorers"), schema, ["season", "rank"])
 
     def write(batch: DataFrame, version: int) -> None:
-        field = contenders(batch, bios, limit).unionByName(table.read().drop("rank"))
-        table.replace(rank_scorers(field, limit), version)
+        field = contenders(batch, touched_by(batch, bios, "player"), limit).unionByName(table.read().drop("rank"))
+        table.replace(rank_in_seasons(field, "pts", limit), version)
 
     return start(rows, write, table, interval)
 

@@ -13,7 +13,9 @@ from tests.support import at
 
 HOT_NAME = "Name Withheld"
 NAMES = [
-    *(f"{first} {last}" for first in ("Ann", "Bo", "Cy", "Di", "Ed", "Flo") for last in ("Ash", "Birch", "Cole", "Dunn")),
+    *(
+        f"{first} {last}" for first in ("Ann", "Bo", "Cy", "Di", "Ed", "Flo") for last in ("Ash", "Birch", "Cole", "Dunn")
+    ),
     *("Ed O'Hara", "ANN ASH", " Ann Ash", "Ann  Ash*", "José Peña", "José Peña", "Иван Ильин"),
     *("100% Max_", "Back\\slash", "Hoop 🏀 Star", "Hoop ～ Star", "None", "", "x" * 200, "Line\nBreak", "A.J. (Jr.)"),
 ]
@@ -27,7 +29,9 @@ FRAGMENTS = ["Ann", "ann", "", "%", "_", "___", "A%h", "%%n_A%", "\\", "'", "
 CRITERIA = ["points", "POINTS", "Größe", "DÉFENSE", "", None, "3P%", ".*", "a_b", "[x]", "2015", "absent"]
 RESPONSES = ["20 Points in 2015", "größe, défense\n3p% [x]", "aXb", "", None, "points " * 500 + "a_b"]
 CASE_NAMES = ["one", "two", "Two", "three", "", None]
-NUMBERS = ["12", "1998.0", "12.5", ".523", "-3", " 7 ", "", "", "n/a", "NaN", "inf", '"1,204"', '"8"', "1d", "3000000000"]
+NUMBERS = [
+    "12", "1998.0", "12.5", ".523", "-3", " 7 ", "", "", "n/a", "NaN", "inf", '"1,204"', '"8"', "1d", "3000000000"
+]
 TEXTS = ["Ann Ash", '"Ash, Ann"', '"Bo ""B"" Birch"', " Cy ", "", '""', "Иван", "G-F"]
 HEADERS = {
     "seasons_stats": "Year Player Tm G GS PTS TRB AST STL BLK FG% 3P% FT% TS% PER WS WS/48 OBPM DBPM BPM VORP",
@@ -95,14 +99,17 @@ class OddTables:
 
     def update(self, number: int) -> dict:
         stat_id = 2**40 - 7 * self.pick([0, self.random.randint(-9, 60)])
-        return {"update_id": number * 37 % 71, "issued_at": at(self.pick([0, 1, 2])), "stat_id": stat_id} | self.stat_line()
+        issued = {"update_id": number * 37 % 71, "issued_at": at(self.pick([0, 1, 2])), "stat_id": stat_id}
+        return issued | self.stat_line()
 
     def csv_file(self, source: str, length: int) -> list[str]:
         names = HEADERS[source].split()
         header = self.pick([[], [""]]) + self.random.sample(names, len(names) - self.pick([0, 0, 1]))
-        lines = [",".join(self.pick(TEXTS if name in TEXT_HEADERS else NUMBERS) for name in header) for _ in range(length)]
+        lines = [
+            ",".join(self.pick(TEXTS if name in TEXT_HEADERS else NUMBERS) for name in header) for _ in range(length)
+        ]
         damaged = ["", "," * (len(header) - 1), lines[0], lines[0] + ",extra", "short", lines[0] + ',"open', " "]
-        return [self.pick(["", "﻿"]) + ",".join(header), *self.random.sample(lines + damaged, length + 7)]
+        return [self.pick(["", "\N{BOM}"]) + ",".join(header), *self.random.sample(lines + damaged, length + 7)]
 
     def csv_lines(self) -> list[dict]:
         files = [(source, self.csv_file(source, length), 0) for source in HEADERS for length in (40, 3, 5)]

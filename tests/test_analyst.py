@@ -31,7 +31,9 @@ POSITIONS = [("Ann", "G"), ("Bo", "G-F"), ("Cy", "G"), ("Di", "C"), ("Ed O'Hara"
 
 @pytest.fixture(scope="module")
 def analyst(spark):
-    stats = [{"player": name, "season": season, "team": team, "games": 80, **line} for name, season, team, line in SEASONS]
+    stats = [
+        {"player": name, "season": season, "team": team, "games": 80, **line} for name, season, team, line in SEASONS
+    ]
     bios = [{"player": name, "position": position, "year_start": 2001, "weight": 200} for name, position in POSITIONS]
     return Analyst(table(spark, "season_stats", stats), table(spark, "player_bios", bios))
 
@@ -51,7 +53,9 @@ def test_careers_count_distinct_years_and_average_rather_than_add(analyst):
 
 
 def test_progression_keeps_both_teams_of_a_year(analyst):
-    rows = [(row["step"], row["season"], row["team"], row["error"]) for row in records(analyst.progression("Bo", "Zed"))]
+    rows = [
+        (row["step"], row["season"], row["team"], row["error"]) for row in records(analyst.progression("Bo", "Zed"))
+    ]
     assert rows == [
         (1, 2001, "X", None),
         (2, 2002, "X", None),
@@ -105,7 +109,8 @@ def test_comparison_takes_the_last_biography_and_keeps_nulls_in_json(analyst):
 
 
 def test_comparison_with_an_unknown_player(analyst):
-    assert tuples(analyst.compare("Ann", "Zed")) == [(None, None, "Could not find stats for both Ann and Zed.")]
+    answer = tuples(analyst.compare("Ann", "Zed"), "players.player1.*", "career_stats.ppg.player1", "error")
+    assert answer == [("Ann", None, None, "Could not find stats for both Ann and Zed.")]
 
 
 def test_searches(analyst):
@@ -140,7 +145,9 @@ def test_bad_template_calls_are_refused(analyst, name, arguments, message):
 def test_chosen_players_get_the_same_rows_as_in_the_whole_table(analyst, players):
     stats, bios = analyst.stats, analyst.bios
     chosen = [players] if isinstance(players, str) else players
-    calls = {player_profiles: [bios], career_stats: [stats], season_progression: [stats], player_strengths: [stats, bios]}
+    calls = {
+        player_profiles: [bios], career_stats: [stats], season_progression: [stats], player_strengths: [stats, bios]
+    }
     for operator, tables in calls.items():
         everyone = operator(*tables).where(F.col("player").isin(chosen))
         assert tuples(operator(*tables, players)) == tuples(everyone)
@@ -148,7 +155,9 @@ def test_chosen_players_get_the_same_rows_as_in_the_whole_table(analyst, players
 
 def test_tables_under_their_original_headers(spark):
     stats = spark.createDataFrame(
-        [("Ann", "2001.0", 20, 0.5), ("Ann", "n/a", 10, float("nan"))], "Player string, Year string, PTS int, `FG%` double"
+        [
+            ("Ann", "2001.0", 20, 0.5), ("Ann", "n/a", 10, float("nan"))
+        ], "Player string, Year string, PTS int, `FG%` double"
     )
     bios = spark.createDataFrame([("Ann", "First"), ("Ann", "Second")], "name string, college string")
     adopted = Analyst.from_raw_tables(stats, bios)

@@ -79,7 +79,9 @@ def test_interpretation_agrees_with_the_logged_calls(spark):
 
 def test_a_run_against_the_tables_can_be_scored(spark, analyst, tmp_path):
     rows = [
-        {"suite_id": 1, "name": "half", "query": "Who is Ann Ash?", "success_criteria": ["ANN", "2001", "pts", "steals"]},
+        {
+            "suite_id": 1, "name": "half", "query": "Who is Ann Ash?", "success_criteria": ["ANN", "2001", "pts", "steals"]
+        },
         {"suite_id": 1, "name": "whole", "query": "Who is Bo Strong?", "success_criteria": ["Bo Strong"]},
     ]
     cases = table(spark, "test_cases", rows)

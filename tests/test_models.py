@@ -39,7 +39,9 @@ def test_ratings_solve_the_penalised_least_squares_problem(spark, odd_folder):
     design = np.column_stack([*(rows.player == name for name in players), *(rows.season == s for s in seasons)]) * 1.0
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (rows.per - rows.per.mean()))
     own = [rows.per[rows.player == name] for name in players]
-    expected = [(name, len(per), per.mean(), rows.per.mean() + effect) for name, per, effect in zip(players, own, effects)]
+    expected = [
+        (name, len(per), per.mean(), rows.per.mean() + effect) for name, per, effect in zip(players, own, effects)
+    ]
     assert_same_rows(tuples(era_adjusted_ratings(read_table(spark, odd_folder, "season_stats"))), expected)
 
 
@@ -146,7 +148,9 @@ def test_routing_is_learned_from_earlier_questions_in_any_case(spark):
 def test_routing_from_a_single_example(spark):
     # These chat turns are made up for the test.
     turns = [{"conv_id": 1, "sent_at": at(0), "role": "user", "content": text} for text in ("", "Who is Ann?", None)]
-    calls = table(spark, "tool_calls", [{"message_id": 1, "tool": "player_profile"}, {"message_id": 1, "tool": "later"}])
+    calls = table(
+        spark, "tool_calls", [{"message_id": 1, "tool": "player_profile"}, {"message_id": 1, "tool": "later"}]
+    )
     assert tuples(route_questions(table(spark, "chat_messages", turns), calls)) == [
         (1, "player_profile", False, "player_profile"),
         (2, None, False, "player_profile"),

@@ -21,7 +21,9 @@ SMALL_PARTITIONS = {
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark):
-    facts = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "md5(string(id)) AS text")
+    facts = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 20 = 0, id, 0) AS key", "md5(string(id)) AS text"
+    )
     totals = spark.range(60_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
     with settings(spark, NO_AUTOMATIC_BROADCAST | SMALL_PARTITIONS):
         assert "skew=true" not in executed_plan(facts.join(totals, "key", "left"))

@@ -41,7 +41,9 @@ def test_every_pair_within_two_edits_is_found(spark, crowd):
     stored = {"".join(generator.choices("abc🏀", k=generator.randint(0, 14))) for _ in range(250)}
     stored = sorted(stored | {f"name withheld {number:03}" for number in range(crowd)})
     asked = {misspelt(text, generator, "ab1") for text in generator.choices(stored, k=250)}
-    expected = {(one, other, distance) for one in asked for other in stored if (distance := edit_distance(one, other)) < 3}
+    expected = {
+        (one, other, distance) for one in asked for other in stored if (distance := edit_distance(one, other)) < 3
+    }
     pairs = close_pairs(
         spark.createDataFrame([(text,) for text in asked], "folded string"),
         spark.createDataFrame([(text,) for text in stored], "stored string"),
@@ -53,11 +55,15 @@ def test_suggestions_agree_with_brute_force(spark):
     generator = random.Random(0)
     stored = Counter(generator.choices(NAMES, k=150))
     asked = [misspelt(name, generator, "aÉ *") for name in generator.choices(NAMES, k=120)] + ["Nobody Close", None]
-    calls = [{"call_id": n, "player": name, "player2": generator.choice([name, *asked[:3]])} for n, name in enumerate(asked)]
+    calls = [
+        {"call_id": n, "player": name, "player2": generator.choice([name, *asked[:3]])} for n, name in enumerate(asked)
+    ]
 
     expected = []
     for name in set(asked) - set(stored) - {None}:
-        distance, _, best = min((edit_distance(fold(name), fold(other)), -rows, other) for other, rows in stored.items())
+        distance, _, best = min(
+            (edit_distance(fold(name), fold(other)), -rows, other) for other, rows in stored.items()
+        )
         count = sum(name in (call["player"], call["player2"]) for call in calls)
         expected.append((name, count, best, distance) if distance <= 2 else (name, count, None, None))
 
