@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,11 +42,12 @@ class Distance:
         """Factors for the columns under which this distance is the squared Euclidean one."""
         return np.array([axis.scale * axis.weight**0.5 for axis in self.axes])
 
-    def between(self, first: str, second: str) -> Column:
-        """The distance between two struct columns."""
+    def between(self, first: str, second: str | Sequence[float]) -> Column:
+        """The distance from a struct column to another one, or to a fixed point."""
         terms = []
-        for axis in self.axes:
-            gap = f"(({first}.{axis.column} - {second}.{axis.column}) * {axis.scale}D)"
+        for index, axis in enumerate(self.axes):
+            other = f"{second}.{axis.column}" if isinstance(second, str) else f"{second[index]}D"
+            gap = f"(({first}.{axis.column} - {other}) * {axis.scale}D)"
             terms.append(f"{gap} * {gap} * {axis.weight}D")
         return F.expr(" + ".join(terms))
 

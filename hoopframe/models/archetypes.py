@@ -36,14 +36,10 @@ def find_archetypes(stats: DataFrame, count: int = ARCHETYPES, seed: int = 0) ->
     rule = [(0.0,) * len(FEATURES)] if careers.isEmpty() else _fit(careers, count, seed)
     rule, groups = _refine(careers, rule, count)
 
-    centres = _literal([tuple(group.centre) for group in groups] or rule)
-    placed = careers.withColumn("archetype", _nearest(rule)).withColumn("centre", F.get(centres, "archetype"))
-    members = placed.select(
-        "player", "seasons", "archetype", CAREER_DISTANCE.between("point", "centre").alias("distance")
-    )
-    schema = "archetype int, players bigint, " + ", ".join(f"{name} double" for name in FEATURES)
-    table = [(group.archetype, group.players, *group.centre) for group in groups]
-    return Archetypes(members, stats.sparkSession.createDataFrame(table, schema))
+    to_centres = _distances([tuple(group.centre) for group in groups] or rule)
+    members = careers.withColumn("archetype", _nearest(rule)).withColumn("distance", F.get(to_centres, "archetype"))
+    means = [F.expr(f"avg(point.{name}) AS {name}") for name in FEATURES]
+    return Archetypes(members.drop("point"), members.groupBy("archetype").agg(F.expr("count(*) AS players"), *means))
 
 
 def _fit(careers: DataFrame, count: int, seed: int) -> Centres:
@@ -90,14 +86,10 @@ def _summarise(careers: DataFrame, rule: Centres, previous: Centres) -> list[Row
     return sorted(summary.collect())
 
 
-def _literal(centres: Centres) -> Column:
-    return F.expr(f"array({', '.join(map(_struct, centres))})")
-
-
-def _struct(centre: tuple[float, ...]) -> str:
-    return f"struct({', '.join(f'{value!r}D AS {name}' for name, value in zip(FEATURES, centre))})"
+def _distances(centres: Centres) -> Column:
+    return F.array(*(CAREER_DISTANCE.between("point", centre) for centre in centres))
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = F.array(*(CAREER_DISTANCE.between("point", _struct(centre)) for centre in centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    numbers = F.sequence(F.lit(0), F.lit(len(centres) - 1)).alias("number")
+    return F.array_min(F.arrays_zip(_distances(centres), numbers))["number"]

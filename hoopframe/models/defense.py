@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopframe.models.linear import fit_linear
 
@@ -12,17 +13,23 @@ ESTIMATED = ("stl", "blk")
 PREDICTORS = ("games", "pts", "trb", "ast", "ws")
 
 
-def estimate_defense(stats: DataFrame, first_training_season: int = FIRST_TRAINING_SEASON) -> DataFrame:
-    """A non-negative estimate of both figures for every row, from the row's other totals.
-
-    Earlier rows that do have both figures are marked ``held_out``, to measure the error on. A missing
-    predictor is replaced by its training mean.
-    """
+def with_estimates(stats: DataFrame, first_training_season: int = FIRST_TRAINING_SEASON) -> DataFrame:
+    """Add non-negative ``stl_estimate`` and ``blk_estimate``. A missing predictor takes its training mean."""
     training = stats.where(f"season >= {int(first_training_season)}")
     means = training.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in PREDICTORS)).first()
     features = [f"coalesce({name}, {mean!r}D)" for name, mean in zip(PREDICTORS, means)]
-    estimates = [
-        f"greatest({fit_linear(training, features, name) or '0D'}, 0D) AS {name}_estimate" for name in ESTIMATED
-    ]
-    held_out = f"(stl IS NOT NULL AND blk IS NOT NULL AND season < {int(first_training_season)}) IS TRUE"
-    return stats.selectExpr("stat_id", f"{held_out} AS held_out", *ESTIMATED, *estimates)
+    fitted = {name: fit_linear(training, features, name) or "0D" for name in ESTIMATED}
+    return stats.selectExpr("*", *(f"greatest({line}, 0D) AS {name}_estimate" for name, line in fitted.items()))
+
+
+def estimate_defense(stats: DataFrame, first_training_season: int = FIRST_TRAINING_SEASON) -> DataFrame:
+    """Both estimates for every row. Earlier rows that have both figures are ``held_out`` to measure errors."""
+    held_out = f"(stl IS NOT NULL AND blk IS NOT NULL AND season < {int(first_training_season)}) IS TRUE AS held_out"
+    estimated = with_estimates(stats, first_training_season)
+    return estimated.selectExpr("stat_id", held_out, *ESTIMATED, *(f"{name}_estimate" for name in ESTIMATED))
+
+
+def fill_defense(stats: DataFrame) -> DataFrame:
+    """The statistics with estimates in place of missing steals and blocks. Blank rows stay blank."""
+    filled = {name: F.expr(f"coalesce({name}, if(games IS NULL, NULL, {name}_estimate))") for name in ESTIMATED}
+    return with_estimates(stats).withColumns(filled).selectExpr(*stats.columns)

@@ -59,6 +59,5 @@ def next_season_outlook(stats: DataFrame, last_training_season: int = LAST_TRAIN
     ).first()
     margin = f"if({short}, {widths[0]!r}D, {widths[1]!r}D)"
     outlook = histories.where(f"season >= {int(last_training_season)}").selectExpr("*", f"{predicted} AS predicted")
-    return outlook.selectExpr(
-        "player", "season", "per", "actual", "predicted", f"predicted - {margin} AS low", f"predicted + {margin} AS high"
-    )
+    bounds = (f"predicted - {margin} AS low", f"predicted + {margin} AS high")
+    return outlook.selectExpr("player", "season", "per", "actual", "predicted", *bounds)

@@ -33,6 +33,12 @@ class CsvLayout:
     headers: Mapping[str, str]
     id_column: str | None = None
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """All columns of the loaded table."""
+        ids = {self.id_column: "bigint"} if self.id_column else {}
+        return {"file_id": "bigint", "line_no": "int", **ids, **self.fields}
+
     def header(self, column: str) -> str:
         return self.headers.get(column, column)
 

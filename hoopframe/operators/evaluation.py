@@ -64,8 +64,8 @@ def summarise_runs(scored: DataFrame) -> DataFrame:
     )
 
 
-def regressions(cases: DataFrame, responses: DataFrame) -> DataFrame:
-    """The cases that scored lower than in the run of their suite that started just before."""
+def successive_scores(cases: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each score of a case beside its score in the run of the suite that started just before."""
     starts = materialize(responses.groupBy("run_id", "suite_id").agg(F.expr("min(start_time) AS started")))
     runs = number_rows(starts, ["suite_id"], ["started NULLS LAST", "run_id"], "turn")
     rates = join_skewed(score_runs(cases, responses), runs, ["run_id", "suite_id"])
@@ -77,11 +77,26 @@ def regressions(cases: DataFrame, responses: DataFrame) -> DataFrame:
         F.expr("max(if(turn < meeting, run_id, NULL)) AS previous_run_id"),
         F.expr("max(if(turn < meeting, success_rate, NULL)) AS previous_rate"),
     )
-    return met.where("success_rate < previous_rate").select(
+    return met.dropna(subset=["previous_rate", "success_rate"]).select(
         "run_id", "case_id", "suite_id", "test_name", "previous_run_id", "previous_rate", "success_rate"
     )
 
 
+def regressions(cases: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``successive_scores`` that went down."""
+    return successive_scores(cases, responses).where("success_rate < previous_rate")
+
+
+def flaky_cases(cases: DataFrame, responses: DataFrame) -> DataFrame:
+    """The cases whose score has both risen and fallen between runs, so that one more drop says little."""
+    moves = successive_scores(cases, responses).groupBy("case_id", "suite_id", "test_name").agg(
+        F.expr("count(*) + 1 AS runs"),
+        F.expr("count_if(success_rate > previous_rate) AS rises"),
+        F.expr("count_if(success_rate < previous_rate) AS falls"),
+    )
+    return moves.where("rises > 0 AND falls > 0").selectExpr("*", "(rises + falls) / (runs - 1) AS change_rate")
+
+
 def criterion_failures(cases: DataFrame, responses: DataFrame) -> DataFrame:
     """How often each lower-cased criterion was checked and missed, and in how many different cases."""
     checks = criterion_checks(cases, responses).where("criterion IS NOT NULL")

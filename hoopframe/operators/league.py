@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.distance import FEATURES
@@ -10,11 +10,12 @@ from hoopframe.functions.numbers import quantile_fields, quantiles
 from hoopframe.operators.bios import with_known_position, with_position
 from hoopframe.operators.careers import career_means
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
-from hoopframe.operators.ranking import value_standings
+from hoopframe.operators.ranking import by_group_size, value_standings
 from hoopframe.operators.seasons import season_rows
 from hoopframe.sources.schemas import COMBINED_TEAM, METRICS
 from hoopframe.sources.workspace import materialize
 
+PEER_GROUP = ("season", "position")
 PERCENTILE_MEASURES = ("pts", "trb", "ast", "per")
 QUALITY_PERCENTILES = (10, 50, 90, 99)
 SUBTOTAL = "(all)"
@@ -37,28 +38,39 @@ def season_averages(stats: DataFrame) -> DataFrame:
 
 def position_percentiles(stats: DataFrame, bios: DataFrame) -> DataFrame:
     """For each player's season, the percentage of peers at that position and year who did no better."""
-    peers = ["season", "position"]
     placed = materialize(with_known_position(season_rows(stats, *PERCENTILE_MEASURES), bios))
-    values = placed.unpivot(["player", *peers], list(PERCENTILE_MEASURES), "metric", "value")
-    standings = value_standings(values, [*peers, "metric"], "value")
-    ranked = join_skewed(values, standings, [*peers, "metric", "value"], "left")
-    percentiles = {
-        f"{name}_percentile": f"max(if(metric = '{name}', 100 * at_most / filled, NULL))"
+    return by_group_size(placed, PEER_GROUP, small=_percentiles_by_window, large=_percentiles_by_counts)
+
+
+def _percentiles_by_window(placed: DataFrame) -> DataFrame:
+    peers = f"PARTITION BY {', '.join(PEER_GROUP)}"
+    percentiles = [
+        f"""if({name} IS NULL, NULL, 100 * count({name}) OVER ({peers} ORDER BY {name})
+                                     / count({name}) OVER ({peers})) AS {name}_percentile"""
+        for name in PERCENTILE_MEASURES
+    ]
+    return placed.selectExpr("player", *PEER_GROUP, f"count(*) OVER ({peers}) AS peers", *percentiles)
+
+
+def _percentiles_by_counts(placed: DataFrame) -> DataFrame:
+    values = placed.unpivot(["player", *PEER_GROUP], list(PERCENTILE_MEASURES), "metric", "value")
+    scale = [*PEER_GROUP, "metric"]
+    ranked = join_skewed(values, value_standings(values, scale, "value"), [*scale, "value"], "left")
+    percentiles = [
+        F.expr(f"max(100 * at_most / filled) FILTER (WHERE metric = '{name}') AS {name}_percentile")
         for name in PERCENTILE_MEASURES
-    }
-    wide = ranked.groupBy("player", *peers).agg(*(F.expr(f"{sql} AS {name}") for name, sql in percentiles.items()))
-    sizes = placed.groupBy(*peers).agg(F.expr("count(*) AS peers"))
-    return join_skewed(wide, broadcast_if_small(sizes), peers).select("player", *peers, "peers", *percentiles)
+    ]
+    sizes = placed.groupBy(*PEER_GROUP).agg(F.expr("count(*) AS peers"))
+    return join_skewed(ranked.groupBy("player", *PEER_GROUP).agg(*percentiles), broadcast_if_small(sizes), PEER_GROUP)
 
 
 def position_quantiles(stats: DataFrame, bios: DataFrame) -> DataFrame:
     """Estimates of a poor, typical, very good and elite season for every position and main statistic."""
-    summaries = [
-        F.struct(
-            F.expr(f"count({name}) AS filled"), quantiles(name, QUALITY_PERCENTILES).alias("estimates")
-        ).alias(name)
-        for name in FEATURES
-    ]
+
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("filled"), quantiles(name, QUALITY_PERCENTILES).alias("estimates"))
+
+    summaries = [summary(name).alias(name) for name in FEATURES]
     by_position = with_known_position(stats, bios).groupBy("position").agg(*summaries)
     by_metric = by_position.unpivot("position", list(FEATURES), "metric", "summary").where("summary.filled > 0")
     estimates = quantile_fields("summary.estimates", QUALITY_PERCENTILES)

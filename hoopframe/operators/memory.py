@@ -77,9 +77,18 @@ def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES) -> Data
         *topic, "sent_at", "message_id", "holds", "score", "if(holds, struct(sent_at, message_id), NULL) AS holder"
     )
     found = look_back(timeline, topic, ["sent_at", "message_id", "holds"], "holder", limit, "earlier")
-    matches = found.selectExpr(*topic, "message_id", "score", "inline(earlier) AS (recalled_at, recalled_id)")
-    best = matches.groupBy("conv_id", "message_id", "recalled_id", "recalled_at").agg(
-        F.expr("max(score) AS score"), F.expr("min(struct(-score, phrase)).phrase AS shared_phrase")
+    # The matches of one question are at most ``limit`` for each phrase of its own text.
+    matches = "transform(earlier, held -> struct(score, held.sent_at AS at, held.message_id AS id, phrase))"
+    gathered = found.groupBy("conv_id", "message_id").agg(
+        F.expr(f"sort_array(flatten(collect_list({matches})), false) AS matches")
+    )
+    best = gathered.selectExpr("*", f"posexplode(slice(array_distinct(matches.id), 1, {int(limit)})) AS (place, id)")
+    return best.selectExpr("*", "matches[array_position(matches.id, id) - 1] AS best").selectExpr(
+        "conv_id",
+        "message_id",
+        "place + 1 AS rank",
+        "id AS recalled_id",
+        "best.at AS recalled_at",
+        "best.phrase AS shared_phrase",
+        "best.score",
     )
-    ranked = top_rows(best, ["message_id"], ["score DESC", "recalled_at DESC", "recalled_id DESC"], limit)
-    return ranked.select("conv_id", "message_id", "rank", "recalled_id", "recalled_at", "shared_phrase", "score")

@@ -7,7 +7,7 @@ a large share of a table. Orders are SQL sort terms such as ``pts DESC`` (nulls
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from hoopframe.operators.joins import broadcast_if_small, join_skewed
 from hoopframe.session import GROUP_ROWS
 from hoopframe.sources.workspace import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Up to this depth, Spark trims every group before the shuffle as well as after it.
 TRIMMED_DEPTH_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -43,43 +45,43 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return running_total(rows, keys, order, "1", name).withColumn(name, F.expr(f"int({name})"))
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str
-) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of the non-null ``amount`` over each group's rows up to and including the current one.
 
-    The groups are counted first. Those that suit one task take a single window, and only the others pay
-    for being cut into blocks. Without keys, the whole table is one large group.
+    Without keys, the whole table is one large group.
     """
     if not keys:
-        return _total_by_blocks(rows.selectExpr("*", "0 AS _group"), order, amount, name)
+        return _total_by_blocks(rows, keys, order, amount, name)
+    return by_group_size(
+        rows,
+        keys,
+        small=lambda part: part.selectExpr("*", f"{_sum_so_far(keys, order, amount)} AS {name}"),
+        large=lambda part: _total_by_blocks(part, keys, order, amount, name),
+    )
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step) -> DataFrame:
+    """Count the groups, and apply ``small`` to those that suit one task and ``large`` to any others."""
     group = f"struct({', '.join(keys)}) AS _group"
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    large = materialize(sizes.where(f"_rows > {GROUP_ROWS.value(rows.sparkSession)}").selectExpr(group))
-    in_one_window = f"sum({amount}) OVER ({_window(keys, order)} ROWS UNBOUNDED PRECEDING) AS {name}"
-    if large.isEmpty():
-        return rows.selectExpr("*", in_one_window)
-    large = broadcast_if_small(large)
-    grouped = rows.selectExpr("*", group)
-    whole = grouped.join(large, "_group", "left_anti").selectExpr(*rows.columns, in_one_window)
-    return whole.unionByName(_total_by_blocks(grouped.join(large, "_group", "left_semi"), order, amount, name))
+    oversized = materialize(sizes.where(f"_rows > {GROUP_ROWS.value(rows.sparkSession)}").selectExpr(group))
+    if oversized.isEmpty():
+        return small(rows)
+    oversized, grouped = broadcast_if_small(oversized), rows.selectExpr("*", group)
+    small_part, large_part = (grouped.join(oversized, "_group", how).drop("_group") for how in ("anti", "semi"))
+    return small(small_part).unionByName(large(large_part))
 
 
-def _total_by_blocks(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+def _total_by_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Sort across the cluster, total each block of consecutive rows, and add what came before the block."""
+    group = f"struct({', '.join(keys) or 'true'}) AS _group"
     block = f"monotonically_increasing_id() DIV {GROUP_ROWS.value(rows.sparkSession)} AS _block"
     # The blocks depend on sampled sort boundaries, so they are fixed before anything reads them twice.
-    blocks = materialize(rows.orderBy("_group", *map(_sort_column, order)).selectExpr("*", block))
-    carried = (
-        blocks.groupBy("_group", "_block")
-        .agg(F.expr(f"sum({amount}) AS _amount"))
-        .selectExpr(
-            "_group", "_block", "sum(_amount) OVER (PARTITION BY _group ORDER BY _block) - _amount AS _carried"
-        )
-    )
-    within = f"sum({amount}) OVER ({_window(['_block', '_group'], order)} ROWS UNBOUNDED PRECEDING)"
-    totals = blocks.join(carried, ["_block", "_group"]).selectExpr("*", f"_carried + {within} AS {name}")
-    return totals.drop("_group", "_block", "_carried")
+    blocks = materialize(rows.orderBy(*keys, *map(_sort_column, order)).selectExpr("*", group, block))
+    sums = blocks.groupBy("_group", "_block").agg(F.expr(f"sum({amount}) AS _sum"))
+    carried = sums.selectExpr("_group", "_block", f"{_sum_so_far(['_group'], ['_block'], '_sum')} - _sum AS _carried")
+    total = f"_carried + {_sum_so_far(['_block', '_group'], order, amount)} AS {name}"
+    return blocks.join(carried, ["_block", "_group"]).selectExpr(*rows.columns, total)
 
 
 def value_standings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -97,21 +99,34 @@ def look_back(
 ) -> DataFrame:
     """Give each row whose ``item`` is null the last ``depth`` non-null items before it, oldest first.
 
-    Items are numbered within their group and packed into overlapping pages of ``2 * depth``, so that a
-    row finds its whole history on one page however long the group is. Keys must not be null.
+    In a large group, the items are numbered and packed into overlapping pages of ``2 * depth``, so that
+    a row finds its whole history by joining one page. Keys must not be null.
     """
-    counted = materialize(running_total(timeline, keys, order, f"int({item} IS NOT NULL)", "_seen"))
-    page = f"_seen DIV {depth}"
-    pages = (
-        counted.where(f"{item} IS NOT NULL")
-        .selectExpr(*keys, "_seen", item, f"explode(array({page}, {page} + 1)) AS _page")
-        .groupBy(*keys, "_page")
-        .agg(F.expr(f"sort_array(collect_list(struct(_seen AS seen, {item} AS item))) AS _entries"))
-    )
-    asking = counted.where(f"{item} IS NULL").drop(item).selectExpr("*", f"{page} AS _page")
-    recent = f"filter(_entries, entry -> entry.seen BETWEEN _seen - {depth - 1} AND _seen).item"
-    found = join_skewed(asking, pages, [*keys, "_page"], "left")
-    return found.selectExpr("*", f"coalesce({recent}, array()) AS {name}").drop("_seen", "_page", "_entries")
+    is_item, kept = f"int({item} IS NOT NULL)", timeline.drop(item).columns
+
+    def by_window(part: DataFrame) -> DataFrame:
+        counted = part.selectExpr("*", f"{_sum_so_far(keys, order, is_item)} AS _seen")
+        recent = f"collect_list({item}) OVER ({_window(keys, ['_seen'])} RANGE {depth - 1} PRECEDING) AS {name}"
+        return counted.selectExpr("*", recent).where(f"{item} IS NULL").selectExpr(*kept, name)
+
+    def by_pages(part: DataFrame) -> DataFrame:
+        counted, page = materialize(_total_by_blocks(part, keys, order, is_item, "_seen")), f"_seen DIV {depth}"
+        pages = (
+            counted.where(f"{item} IS NOT NULL")
+            .selectExpr(*keys, "_seen", item, f"explode(array({page}, {page} + 1)) AS _page")
+            .groupBy(*keys, "_page")
+            .agg(F.expr(f"sort_array(collect_list(struct(_seen AS seen, {item} AS item))) AS _entries"))
+        )
+        asking = counted.where(f"{item} IS NULL").selectExpr("*", f"{page} AS _page")
+        recent = f"filter(_entries, entry -> entry.seen BETWEEN _seen - {depth - 1} AND _seen).item"
+        found = join_skewed(asking, pages, [*keys, "_page"], "left")
+        return found.selectExpr(*kept, f"coalesce({recent}, array()) AS {name}")
+
+    return by_group_size(timeline, keys, by_window, by_pages)
+
+
+def _sum_so_far(keys: Sequence[str], order: Sequence[str], amount: str) -> str:
+    return f"sum({amount}) OVER ({_window(keys, order)} ROWS UNBOUNDED PRECEDING)"
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -96,7 +96,7 @@ def _outlines(texts: DataFrame, text: str, patterns: list[tuple[int, int, int, i
     between = f"substr({text}, {edge('one + 1')} + grown_one + 1, {edge('two')} - {edge('one + 1')})"
     after = f"substr({text}, {edge('two + 1')} + grown_one + grown_two + 1)"
     return (
-        spread(texts, text)
+        spread(texts)
         .selectExpr(text, f"length({text}) AS length")
         .selectExpr("*", f"inline(array({table}))")
         .selectExpr("*", "length - grown_one - grown_two AS size")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.operators.bios import with_known_position
 from hoopframe.operators.joins import join_skewed
-from hoopframe.operators.ranking import top_rows, value_standings
+from hoopframe.operators.ranking import by_group_size, top_rows, value_standings
 from hoopframe.sources.schemas import COMBINED_TEAM
 from hoopframe.sources.workspace import materialize
 
@@ -35,11 +35,27 @@ def team_seasons(stats: DataFrame) -> DataFrame:
         F.expr("min_by(player, struct(-pts, player)) FILTER (WHERE pts IS NOT NULL) AS top_scorer"),
         F.expr("try_divide(max(pts), sum(pts)) AS top_scorer_share"),
     )
-    teams = materialize(teams)
+    return by_group_size(materialize(teams), ["season"], small=_rank_by_window, large=_rank_by_counts)
+
+
+def _rank_by_window(teams: DataFrame) -> DataFrame:
+    return teams.selectExpr("*", "if(ws IS NULL, NULL, rank() OVER (PARTITION BY season ORDER BY ws DESC)) AS ws_rank")
+
+
+def _rank_by_counts(teams: DataFrame) -> DataFrame:
     ranked = join_skewed(teams, value_standings(teams, ["season"], "ws"), ["season", "ws"], "left")
     return ranked.selectExpr(*teams.columns, "int(filled - at_most + 1) AS ws_rank")
 
 
+def team_context(stats: DataFrame) -> DataFrame:
+    """Each player's share of their team's season totals, and the team's rank, to weigh raw figures by."""
+    totals = [f"{name} AS team_{name}" for name in (*TEAM_MEASURES, "ws_rank")]
+    teams = team_seasons(stats).selectExpr("season", "team", *totals)
+    shares = [f"if(team_{name} > 0, {name} / team_{name}, NULL) AS {name}_share" for name in TEAM_MEASURES]
+    members = join_skewed(_rosters(stats, *TEAM_MEASURES), teams, ["season", "team"])
+    return members.selectExpr("player", "season", "team", *shares, "team_ws_rank")
+
+
 def best_lineups(stats: DataFrame, bios: DataFrame) -> DataFrame:
     """Each team's best two guards, two forwards and center of every season, by win shares."""
     players = with_known_position(_rosters(stats, "ws").where("ws IS NOT NULL"), bios)

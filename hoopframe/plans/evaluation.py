@@ -57,6 +57,11 @@ def eval_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regressions(*_cases_and_responses(spark, data_dir))
 
 
+def eval_flaky_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases whose score goes both up and down from run to run."""
+    return evaluation.flaky_cases(*_cases_and_responses(spark, data_dir))
+
+
 def eval_criterion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the assistant misses each expected phrase."""
     return evaluation.criterion_failures(*_cases_and_responses(spark, data_dir))

@@ -50,6 +50,13 @@ EVAL_REGRESSIONS = f"""
     WINDOW runs AS (PARTITION BY case_id ORDER BY started NULLS LAST, run_id)
     QUALIFY success_rate < previous_rate"""
 
+EVAL_FLAKY_CASES = f"""
+    SELECT case_id, suite_id, test_name, count(*) AS runs, count(*) FILTER (WHERE change > 0) AS rises,
+           count(*) FILTER (WHERE change < 0) AS falls, avg((change <> 0)::INT) AS change_rate
+    FROM (SELECT *, success_rate - lag(success_rate) OVER (PARTITION BY case_id ORDER BY started, run_id) AS change
+          FROM {scored()} JOIN {_RUNS} USING (run_id, suite_id))
+    GROUP BY case_id, suite_id, test_name HAVING rises > 0 AND falls > 0"""
+
 EVAL_CRITERION_FAILURES = f"""
     SELECT lower(criterion) AS criterion, count(*) AS checks, count(*) FILTER (WHERE NOT met) AS failures,
            failures / checks AS failure_rate, count(DISTINCT case_id) FILTER (WHERE NOT met) AS failing_cases

@@ -43,6 +43,11 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_seasons(read_table(spark, data_dir, "season_stats"))
 
 
+def player_team_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's share of their team's season, and how good that team was."""
+    return teams.team_context(read_table(spark, data_dir, "season_stats"))
+
+
 def team_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's best five of every season."""
     return teams.best_lineups(*read_tables(spark, data_dir, "season_stats", "player_bios"))

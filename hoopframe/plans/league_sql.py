@@ -48,6 +48,11 @@ TEAM_SEASON_SUMMARY = f"""
                  max(r.pts) / nullif(sum(r.pts), 0) AS top_scorer_share
           FROM {_ROSTERS} r GROUP BY season, team)"""
 
+PLAYER_TEAM_CONTEXT = f"""
+    SELECT player, season, team, {each("CASE WHEN t.@ > 0 THEN r.@ / t.@ END AS @_share", "pts trb ast ws")},
+           ws_rank AS team_ws_rank
+    FROM {_ROSTERS} r JOIN ({TEAM_SEASON_SUMMARY}) t USING (season, team)"""
+
 TEAM_LINEUPS = f"""
     SELECT season, team, position[1] AS role,
            row_number() OVER (PARTITION BY season, team, role ORDER BY ws DESC, player)::INT AS slot, player, ws

@@ -22,15 +22,27 @@ from hoopframe.plans import (
     trends,
 )
 
-ANALYSES = (players, similarity, lookups, trends, league, estimates, steps)
-OPERATIONS = (loading, quality, evaluation, conversations, streams)
+MODULES = (
+    conversations,
+    estimates,
+    evaluation,
+    league,
+    loading,
+    lookups,
+    players,
+    quality,
+    similarity,
+    steps,
+    streams,
+    trends,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in (*ANALYSES, *OPERATIONS)
+        for module in MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

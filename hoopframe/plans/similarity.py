@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.jobs import derived
+from hoopframe.models.defense import fill_defense
 from hoopframe.operators import similarity
 from hoopframe.operators.requests import logged_calls
 from hoopframe.sources.tables import read_tables
@@ -33,6 +34,12 @@ def approx_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.approximate_similar_players(*read_tables(spark, data_dir, "season_stats", "player_bios"))
 
 
+def similar_players_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five closest players with missing defense estimated, so that early careers take part too."""
+    stats, bios = read_tables(spark, data_dir, "season_stats", "player_bios")
+    return similarity.similar_players(fill_defense(stats), bios)
+
+
 def similar_player_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pools of substitutes: players joined by chains of mutual similarity."""
     return similarity.substitute_groups(*read_tables(spark, data_dir, "season_stats", "player_bios"))

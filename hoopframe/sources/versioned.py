@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -73,6 +73,10 @@ class VersionedTable:
         if len(self._current()[1]) >= self.compact_after:
             self.read().write.parquet(self._new_path(self._next() - 1, "full"))
 
+    def latest_first(self) -> Iterator[DataFrame]:
+        """The rows of each version on their own, going back in time."""
+        return (self._scan([commit], self.schema) for commit in sorted(self._commits(), reverse=True))
+
     def is_new(self) -> bool:
         return not self._commits()
 

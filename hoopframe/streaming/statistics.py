@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopframe.jobs.corrections import merge_updates, open_stats_table
 from hoopframe.operators.careers import CAREER_MEASURES, displayed
@@ -20,23 +21,22 @@ from hoopframe.sources.workspace import materialize, subfolder
 from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
 
-def loaded_tables(
-    spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT
-) -> tuple[VersionedTable, VersionedTable]:
-    """The growing tables of typed rows and of rejected lines that a streaming load keeps in ``output``."""
-    lines = spark.createDataFrame([], ddl(TABLES["csv_lines"])).limit(0)
-    accepted = VersionedTable(spark, subfolder(output, layout.table), accepted_rows(lines, layout).schema)
-    rejected = VersionedTable(
-        spark, subfolder(output, f"{layout.table}_rejected"), rejected_lines(lines, layout).schema
-    )
-    return accepted, rejected
+class GrowingLoad:
+    """The tables of ``accepted`` rows and of ``rejected`` lines that a streaming load keeps in ``output``."""
 
+    def __init__(self, spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT) -> None:
+        lines = spark.createDataFrame([], ddl(TABLES["csv_lines"])).limit(0)
+        folder = subfolder(output, layout.table)
+        self.layout = layout
+        self.accepted = VersionedTable(spark, folder, StructType.fromDDL(ddl(layout.columns)))
+        self.rejected = VersionedTable(spark, f"{folder}_rejected", rejected_lines(lines, layout).schema)
 
-def _append_lines(
-    tables: tuple[VersionedTable, VersionedTable], layout: CsvLayout, lines: DataFrame, version: int
-) -> None:
-    parts = (accepted_rows(lines, layout, ranked_files(tables[0].read(), layout)), rejected_lines(lines, layout))
-    run_together(lines.sparkSession, *(partial(table.append, rows, version) for table, rows in zip(tables, parts)))
+    def append(self, lines: DataFrame, version: int) -> None:
+        """Add whole files. Their row ids carry on from those of the latest batch that stored any."""
+        ranks = (ranked_files(rows, self.layout) for rows in self.accepted.latest_first())
+        rows = accepted_rows(lines, self.layout, earlier_files=next(filter(None, ranks), 0))
+        set_aside = partial(self.rejected.append, rejected_lines(lines, self.layout), version)
+        run_together(lines.sparkSession, partial(self.accepted.append, rows, version), set_aside)
 
 
 def load_arriving_files(
@@ -48,21 +48,20 @@ def load_arriving_files(
     files_per_batch: int | None = None,
 ) -> LiveTable:
     """Append each CSV file that appears in the ``inbox`` folder once, and set its bad lines aside."""
-    tables = loaded_tables(spark, output, layout)
+    load = GrowingLoad(spark, output, layout)
 
     def write(text: DataFrame, version: int) -> None:
-        _append_lines(tables, layout, materialize(number_lines(text, layout.source)), version)
+        load.append(materialize(number_lines(text, layout.source)), version)
 
-    return start(stream_csv_text(spark, inbox, files_per_batch), write, tables[0], interval)
+    return start(stream_csv_text(spark, inbox, files_per_batch), write, load.accepted, interval)
 
 
 def load_arriving_lines(
     lines: DataFrame, output: str, layout: CsvLayout = STATS_LAYOUT, interval: str | None = None
 ) -> LiveTable:
     """Like ``load_arriving_files``, for a stream of ``csv_lines`` in which each file arrives whole."""
-    tables = loaded_tables(lines.sparkSession, output, layout)
-    wanted = lines.where(F.col("source") == layout.source)
-    return start(wanted, partial(_append_lines, tables, layout), tables[0], interval)
+    load = GrowingLoad(lines.sparkSession, output, layout)
+    return start(lines.where(F.col("source") == layout.source), load.append, load.accepted, interval)
 
 
 def keep_career_stats(stats: DataFrame, output: str, interval: str | None = None) -> LiveTable:

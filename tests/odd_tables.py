@@ -13,9 +13,7 @@ from tests.support import at
 
 HOT_NAME = "Name Withheld"
 NAMES = [
-    *(
-        f"{first} {last}" for first in ("Ann", "Bo", "Cy", "Di", "Ed", "Flo") for last in ("Ash", "Birch", "Cole", "Dunn")
-    ),
+    *(f"{first} {last}" for first in "Ann Bo Cy Di Ed Flo".split() for last in "Ash Birch Cole Dunn".split()),
     *("Ed O'Hara", "ANN ASH", " Ann Ash", "Ann  Ash*", "José Peña", "José Peña", "Иван Ильин"),
     *("100% Max_", "Back\\slash", "Hoop 🏀 Star", "Hoop ～ Star", "None", "", "x" * 200, "Line\nBreak", "A.J. (Jr.)"),
 ]

@@ -78,13 +78,9 @@ def test_interpretation_agrees_with_the_logged_calls(spark):
 
 
 def test_a_run_against_the_tables_can_be_scored(spark, analyst, tmp_path):
-    rows = [
-        {
-            "suite_id": 1, "name": "half", "query": "Who is Ann Ash?", "success_criteria": ["ANN", "2001", "pts", "steals"]
-        },
-        {"suite_id": 1, "name": "whole", "query": "Who is Bo Strong?", "success_criteria": ["Bo Strong"]},
-    ]
-    cases = table(spark, "test_cases", rows)
+    half = {"name": "half", "query": "Who is Ann Ash?", "success_criteria": ["ANN", "2001", "pts", "steals"]}
+    whole = {"name": "whole", "query": "Who is Bo Strong?", "success_criteria": ["Bo Strong"]}
+    cases = table(spark, "test_cases", [case | {"suite_id": 1} for case in (half, whole)])
     responses = run_against_tables(cases, analyst.stats, analyst.bios, 7, str(tmp_path))
     (summary,) = records(summarise_runs(score_runs(cases, responses)))
     assert (summary["run_id"], summary["answered"], summary["overall_success_rate"]) == (7, 2, 0.75)

@@ -17,8 +17,9 @@ from hoopframe.models.positions import classify_positions
 from hoopframe.models.ratings import era_adjusted_ratings
 from hoopframe.models.routing import route_questions
 from hoopframe.plans.shared_sql import SEASON_ROWS, VECTORS
+from hoopframe.plans.similarity import similar_players_all_eras
 from hoopframe.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, at, data_dir, records, run_sql, table, tuples
+from tests.support import assert_same_rows, at, data_dir, records, run_sql, table, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +134,20 @@ def test_defense_estimates_beat_the_mean_and_ignore_held_out_values(stats):
     assert_same_rows(tuples(estimate_defense(altered), *columns), tuples(estimate_defense(stats), *columns))
 
 
+def test_filled_in_defense_lets_early_careers_find_their_match(spark, tmp_path):
+    def career(name, level, first_season, counted):
+        line = {"games": 80, "pts": 100.0 * level, "trb": 30.0 * level, "ast": 20.0, "ts_pct": 0.5, "per": 15.0}
+        defense = {"stl": 10.0 * level, "blk": 5.0 * level} if counted else {}
+        return [{"player": name, "season": first_season + year, **line, **defense} for year in range(3)]
+
+    rows = [row for level in range(1, 9) for row in career(f"Modern {level}", level, 2000, True)]
+    rows += [*career("Early", 4, 1965, False), {"player": "Early"}]
+    bios = [{"player": name, "position": "G"} for name in {row["player"] for row in rows}]
+    found = similar_players_all_eras(spark, write_tables(tmp_path, season_stats=rows, player_bios=bios))
+    twins = tuples(found.where("similarity_score = 0"), "target", "rank", "player")
+    assert twins == [("Early", 1, "Modern 4"), ("Modern 4", 1, "Early")]
+
+
 def test_routing_is_learned_from_earlier_questions_in_any_case(spark):
     messages, calls = read_tables(spark, data_dir("sf0.01"), "chat_messages", "tool_calls")
     rows = records(route_questions(messages, calls))

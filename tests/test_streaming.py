@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from hoopframe.streaming.statistics import load_arriving_files, loaded_tables
+from hoopframe.streaming.statistics import GrowingLoad, load_arriving_files
 from tests.odd_tables import OddTables
 from tests.support import QUERIES, STATED_IN_SQL, arrow_table, assert_matches_sql, tuples, write_files
 
@@ -64,5 +64,4 @@ def test_csv_files_are_loaded_once_as_they_appear(spark, tmp_path):
     stored = running.finish()
     assert tuples(stored, "file_id", "player", "pts") == [(1, "Ann", 1.0), (2, "Cy", 2.0), (3, "Ann", 1.0)]
     assert stored.select("stat_id").distinct().count() == 3
-    _, rejected = loaded_tables(spark, str(output))
-    assert tuples(rejected.read(), "file_id", "line_no") == [(1, 2), (3, 2)]
+    assert tuples(GrowingLoad(spark, str(output)).rejected.read(), "file_id", "line_no") == [(1, 2), (3, 2)]
