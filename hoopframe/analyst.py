@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class Analyst:
 
     def similar(self, *names: str, limit: int = similarity.NEIGHBOURS) -> DataFrame:
         """The statistically closest players at the same position."""
-        found = similarity.similar_players(self.stats, self.bios, names[0] if len(names) == 1 else names, limit)
+        found = self._space.report(names[0] if len(names) == 1 else names, limit)
         known = select_players(self.stats, names).select("player").distinct()
         unknown = answer_or_error(self._listed(names), known, NO_STATS).where("error IS NOT NULL")
         errors = unknown.selectExpr("player AS target", "0 AS rank", "error")
@@ -81,6 +82,11 @@ class Analyst:
         asked = self._listed(questions, "question").selectExpr("xxhash64(question) AS call_id", "question")
         return answer_questions(asked, self.stats, self.bios).select("question", "tool", "reply")
 
+    @cached_property
+    def _space(self) -> similarity.CareerSpace:
+        """Every career's means, computed for the first similarity search and kept for later ones."""
+        return similarity.CareerSpace.build(self.stats, self.bios)
+
     def _listed(self, texts: Sequence[str], column: str = "player") -> DataFrame:
         distinct = F.lit(list(dict.fromkeys(texts))).cast("array<string>")
         return self.stats.sparkSession.tvf.explode(distinct).toDF(column)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # A field is everything up to the next comma outside of quotes.
 FIELD = r'((?:"[^"]*+"|[^,"]++)*+),'
-DECIMAL = r"^ *[+-]?(\d+(\.\d*)?|\.\d+) *\z"
+# More digits before the point would overflow a double.
+DECIMAL = r"^ *[+-]?(0*\d{1,308}(\.\d*)?|\.\d+) *\z"
 WHOLE_DECIMAL = r"^ *[+-]?(\d+(\.0*)?|\.0+) *\z"
 
 
@@ -28,6 +29,4 @@ def typed_field(field: str, kind: str) -> Column:
     number = f"try_cast({field} AS double)"
     if kind == "int":
         return F.expr(f"if({field} RLIKE r'{WHOLE_DECIMAL}', try_cast({number} AS int), NULL)")
-    # It takes over 300 digits to overflow a double.
-    finite = f"(length({field}) < 300 OR abs({number}) < double('inf'))"
-    return F.expr(f"if({field} RLIKE r'{DECIMAL}' AND {finite}, {number}, NULL)")
+    return F.expr(f"if({field} RLIKE r'{DECIMAL}', {number}, NULL)")

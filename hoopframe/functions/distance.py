@@ -47,8 +47,8 @@ class Distance:
         terms = []
         for index, axis in enumerate(self.axes):
             other = f"{second}.{axis.column}" if isinstance(second, str) else f"{second[index]}D"
-            gap = f"(({first}.{axis.column} - {other}) * {axis.scale}D)"
-            terms.append(f"{gap} * {gap} * {axis.weight}D")
+            scaling = f" * {axis.scale}D" if axis.scale != 1 else ""
+            terms.append(f"pow(({first}.{axis.column} - {other}){scaling}, 2) * {axis.weight}D")
         return F.expr(" + ".join(terms))
 
     def measure(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -7,6 +7,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PIECE_LENGTH = 3
+
 
 def sentence(template: str, **values: str) -> Column:
     """Fill each ``{column}`` of a template; a null prints as ``None``.
@@ -35,15 +37,23 @@ def contains_pattern(text: str, pattern: str | Column) -> Column:
     return F.when(has_wildcard, F.rlike(F.expr(text), regex)).otherwise(F.expr(text).contains(pattern))
 
 
-def substrings(codes: str) -> Column:
-    """The distinct pieces of an array of short codes, the empty one too, to find containment by an equi-join."""
+def short_pieces(codes: str) -> Column:
+    """Every distinct run of up to ``PIECE_LENGTH`` characters in an array of codes, and the empty one.
+
+    A code that contains another has that one's ``leading_piece`` among them, so an equi-join on the
+    piece finds all pairs that are worth testing for containment.
+    """
     return F.expr(
-        f"""array_distinct(flatten(flatten(transform({codes}, code ->
-                transform(sequence(0, length(code)), skipped ->
-                    transform(sequence(0, length(code) - skipped), n -> substr(code, skipped + 1, n)))))))"""
+        f"""array_union(array(''), flatten(flatten(transform({codes}, code ->
+                transform(sequence(1, length(code)), start ->
+                    transform(sequence(1, {PIECE_LENGTH}), n -> substr(code, start, n)))))))"""
     )
 
 
+def leading_piece(code: str) -> Column:
+    return F.expr(f"substr({code}, 1, {PIECE_LENGTH})")
+
+
 def words(text: str) -> Column:
     """The lower-cased runs of letters and digits in a text, in order."""
     return F.expr(rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)")

@@ -1,61 +1,56 @@
-"""Loading delivered files into typed tables. A rerun replaces the tables and adds no rows."""
+"""Loading delivered files into typed tables. A rerun replaces the tables and adds no rows.
+
+Each job returns what it stored and what it set aside, both as read back.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hoopframe.operators.case_parsing import case_rows, parse_case_files
-from hoopframe.operators.csv_parsing import LAYOUTS, CsvLayout, accepted_rows, rejected_lines
+from hoopframe.operators.csv_parsing import LAYOUTS, CsvLayout, parse_lines
 from hoopframe.operators.quality import with_problems
 from hoopframe.sources.catalog import Namespace
-from hoopframe.sources.tables import run_together, write_table
+from hoopframe.sources.tables import Screened, run_together, write_table
 from hoopframe.sources.workspace import materialize
 
 
-class Sorted(NamedTuple):
-    """What a job stored, and what it set aside, both as read back."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def load_csv(lines: DataFrame, layout: CsvLayout, output: str, namespace: Namespace | None = None) -> Sorted:
+def load_csv(lines: DataFrame, layout: CsvLayout, output: str, namespace: Namespace | None = None) -> Screened:
     """Write the layout's table, by name if there is a namespace, and bad lines to ``<table>_rejected``."""
-    rows = accepted_rows(lines, layout)
+    rows, rejected = parse_lines(lines, layout)
     store = partial(namespace.write, rows) if namespace else partial(write_table, rows, output)
-    set_aside = partial(write_table, rejected_lines(lines, layout), output, f"{layout.table}_rejected")
-    return Sorted(*run_together(lines.sparkSession, partial(store, layout.table), set_aside))
+    set_aside = partial(write_table, rejected, output, f"{layout.table}_rejected")
+    return Screened(*run_together(lines.sparkSession, partial(store, layout.table), set_aside))
 
 
 def load_delivery(
     lines: DataFrame, output: str, layouts: Sequence[CsvLayout] = LAYOUTS, namespace: Namespace | None = None
-) -> dict[str, Sorted]:
+) -> dict[str, Screened]:
     """``load_csv`` for several kinds of file, by table name."""
     loads = [partial(load_csv, lines, layout, output, namespace) for layout in layouts]
     return dict(zip((layout.table for layout in layouts), run_together(lines.sparkSession, *loads)))
 
 
-def load_case_files(files: DataFrame, output: str) -> Sorted:
+def load_case_files(files: DataFrame, output: str) -> Screened:
     """Write the cases to ``test_cases`` and the unreadable files, whole, to ``case_files_rejected``."""
     parsed = materialize(parse_case_files(files))
     store = partial(write_table, case_rows(parsed), output, "test_cases")
-    return Sorted(*run_together(files.sparkSession, store, partial(set_aside_case_files, parsed, output)))
+    return Screened(*run_together(files.sparkSession, store, partial(set_aside_case_files, parsed, output)))
 
 
 def set_aside_case_files(parsed_files: DataFrame, output: str) -> DataFrame:
     return write_table(parsed_files.where("rejected").select("suite_id", "content"), output, "case_files_rejected")
 
 
-def separate_bad_rows(stats: DataFrame, output: str) -> Sorted:
+def separate_bad_rows(stats: DataFrame, output: str) -> Screened:
     """Write every statistics row once, to ``validated_stats/verdict=clean`` or, with its problems, beside it."""
-    judged = with_problems(stats).selectExpr("*", "if(size(problems) = 0, 'clean', 'rejected') AS verdict")
-    stored = write_table(judged, output, "validated_stats", partition_by=["verdict"])
+    checked = with_problems(stats).selectExpr("*", "if(size(problems) = 0, 'clean', 'rejected') AS verdict")
+    stored = write_table(checked, output, "validated_stats", partition_by=["verdict"])
     clean, rejected = (stored.where(f"verdict = '{verdict}'").drop("verdict") for verdict in ("clean", "rejected"))
-    return Sorted(clean.drop("problems"), rejected)
+    return Screened(clean.drop("problems"), rejected)
 
 
 def publish(tables: Mapping[str, DataFrame], namespace: Namespace) -> dict[str, DataFrame]:

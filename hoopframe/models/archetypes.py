@@ -30,7 +30,7 @@ class Archetypes(NamedTuple):
 
 
 def find_archetypes(stats: DataFrame, count: int = ARCHETYPES, seed: int = 0) -> Archetypes:
-    """Sort established players into ``count`` types, numbered from the lowest-scoring one up."""
+    """Sort established players into ``count`` types, numbered from 0."""
     careers = established_careers(stats).where(is_complete())
     careers = materialize(careers.selectExpr("player", "seasons", f"struct({', '.join(FEATURES)}) AS point"))
     rule = [(0.0,) * len(FEATURES)] if careers.isEmpty() else _fit(careers, count, seed)
@@ -60,11 +60,12 @@ def _refine(careers: DataFrame, rule: Centres, count: int) -> tuple[Centres, lis
         if not groups:
             break
         means = [tuple(group.centre) for group in groups]
-        mixed = [group for group in groups if group.lowest != group.highest]
+        mixed = [group for group in groups if group.is_mixed]
         if len(groups) < count and mixed:
             largest = max(mixed, key=lambda group: group.players)
+            members = careers.where(_nearest(rule) == largest.archetype)
             means.remove(tuple(largest.centre))
-            means += [tuple(largest.lowest), tuple(largest.highest)]
+            means += map(tuple, members.selectExpr("min(point)", "max(point)").first())
         following = _summarise(careers, means, rule)
         moved = sum(group.moved for group in following) / sum(group.players for group in following)
         if len(rule) == len(groups) == len(means) and moved <= UNSETTLED_SHARE:
@@ -80,8 +81,7 @@ def _summarise(careers: DataFrame, rule: Centres, previous: Centres) -> list[Row
         F.expr("count(*) AS players"),
         F.expr("count_if(archetype <> before) AS moved"),
         F.expr(f"array({', '.join(f'avg(point.{name})' for name in FEATURES)}) AS centre"),
-        F.expr("min(point) AS lowest"),
-        F.expr("max(point) AS highest"),
+        F.expr("min(xxhash64(point)) < max(xxhash64(point)) AS is_mixed"),
     )
     return sorted(summary.collect())
 

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.csv_fields import split_fields, typed_field
-from hoopframe.operators.joins import join_skewed
+from hoopframe.operators.joins import broadcast_if_small, join_skewed
 from hoopframe.operators.ranking import number_rows
-from hoopframe.sources.schemas import BIO_FIELDS, MEASURES, ORIGIN_FIELDS, STAT_FIELDS
+from hoopframe.sources.schemas import BIO_FIELDS, MEASURES, ORIGIN_FIELDS, STAT_FIELDS, TABLES
+from hoopframe.sources.tables import Screened
 from hoopframe.sources.workspace import materialize
 
 FILE = ["file_id", "source"]
+REJECTED_COLUMNS = {**TABLES["csv_lines"], "reason": "string"}
 LINE_BITS = 32
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -81,32 +83,34 @@ def _reason() -> Column:
     )
 
 
-def _data_lines(lines: DataFrame, layout: CsvLayout, rank_files: bool = False) -> DataFrame:
-    """The non-empty data lines with their ``fields``, the ``places`` of the columns, and any ``reason``."""
+def parse_lines(lines: DataFrame, layout: CsvLayout, earlier_files: int = 0) -> Screened:
+    """A typed row for every well-formed data line, and the other non-empty lines with a ``reason``.
+
+    Bad values become null. The layout's id holds the file's rank in its upper half and the line number in
+    its lower one, so it rises with both and no rows need sorting. The ranks start after ``earlier_files``.
+    As long as the headers are few enough to broadcast, the lines are never shuffled.
+    """
     lines = lines.where(F.col("source") == layout.source)
     wanted = F.lit([layout.header(column) for column in layout.fields])
     places = F.transform(wanted, lambda header: (F.array_position("names", header) - 1).cast("int"))
-    headers = _headers(lines).select(*FILE, "header_fields", places.alias("places"))
-    if rank_files:
+    headers = materialize(_headers(lines).select(*FILE, "header_fields", places.alias("places")))
+    if layout.id_column:
         headers = number_rows(headers, ["source"], ["file_id"], "file_rank")
-    joined = join_skewed(lines.where("line_no <> 0 AND line <> ''"), headers, FILE, "left")
+
+    joined = join_skewed(lines.where("line_no <> 0 AND line <> ''"), broadcast_if_small(headers), FILE, "left")
     # Generating the fields, instead of projecting them, keeps later filters from splitting a line again.
     split = joined.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
-    return split.withColumn("reason", _reason())
-
-
-def accepted_rows(lines: DataFrame, layout: CsvLayout, earlier_files: int = 0) -> DataFrame:
-    """A typed row with ``file_id`` and ``line_no`` for every well-formed data line. Bad values become null.
+    checked = split.withColumn("reason", _reason())
 
-    The layout's id holds the file's rank in its upper half and the line number in its lower one, so it
-    rises with both and no rows need sorting. The ranks start after ``earlier_files``.
-    """
-    ids = [layout.id_column] if layout.id_column else []
-    numbers = [f"shiftleft(file_rank + {int(earlier_files)}L, {LINE_BITS}) + line_no AS {name}" for name in ids]
     picked = [f"get(fields, places[{index}]) AS {column}" for index, column in enumerate(layout.fields)]
-    accepted = _data_lines(lines, layout, rank_files=bool(ids)).where("reason IS NULL")
-    typed = [typed_field(column, kind).alias(column) for column, kind in layout.fields.items()]
-    return accepted.selectExpr("file_id", "line_no", *numbers, *picked).select("file_id", "line_no", *ids, *typed)
+    texts = checked.where("reason IS NULL").selectExpr("*", *picked)
+    values = {column: typed_field(column, kind) for column, kind in layout.fields.items()}
+    if layout.id_column:
+        values[layout.id_column] = F.expr(f"shiftleft(file_rank + {int(earlier_files)}L, {LINE_BITS}) + line_no")
+    return Screened(
+        accepted=texts.withColumns(values).selectExpr(*layout.columns),
+        rejected=checked.where("reason IS NOT NULL").selectExpr(*REJECTED_COLUMNS),
+    )
 
 
 def ranked_files(rows: DataFrame, layout: CsvLayout) -> int:
@@ -116,11 +120,6 @@ def ranked_files(rows: DataFrame, layout: CsvLayout) -> int:
     return rows.selectExpr(f"coalesce(max({layout.id_column}) >> {LINE_BITS}, 0)").first()[0]
 
 
-def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The data lines that cannot be read, each with its file, line number and ``reason``."""
-    return _data_lines(lines, layout).where("reason IS NOT NULL").select(*FILE, "line_no", "reason", "line")
-
-
 def from_header_names(table: DataFrame, layout: CsvLayout) -> DataFrame:
     """A table that was loaded elsewhere under the files' own headers, with this package's columns and ids."""
     columns = []
@@ -138,11 +137,11 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     Files are compared by a 128-bit sum of hashes of each line and its place, which tasks add up in parts.
     """
-    joined = join_skewed(lines, _headers(lines).drop("names"), FILE, "left")
-    judged = joined.withColumn("fields", split_fields("line")).withColumn("reason", _reason())
+    joined = join_skewed(lines, broadcast_if_small(materialize(_headers(lines).drop("names"))), FILE, "left")
+    checked = joined.withColumn("fields", split_fields("line")).withColumn("reason", _reason())
     verdict = """CASE WHEN line_no = 0 THEN 'header' WHEN line = '' THEN 'empty_lines'
                       WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS verdict"""
-    digests = judged.selectExpr(*FILE, "line_no", "header_fields", verdict, "unhex(md5(line)) AS digest")
+    digests = checked.selectExpr(*FILE, "line_no", "header_fields", verdict, "unhex(md5(line)) AS digest")
     sums = ", ".join(f"sum(cast(xxhash64({seed}, place, digest) AS decimal(20)))" for seed in (1, 2))
     counts = ("empty_lines", "rejected", "accepted")
     files = number_rows(digests, FILE, ["line_no"], "place").groupBy(*FILE).agg(

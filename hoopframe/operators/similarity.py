@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.functions.distance import CAREER_DISTANCE, Distance
 from hoopframe.functions.numbers import rounded
-from hoopframe.functions.text import sentence, substrings
+from hoopframe.functions.text import leading_piece, sentence, short_pieces
 from hoopframe.operators.bios import bio_positions, first_bio
 from hoopframe.operators.careers import career_summary, displayed
 from hoopframe.operators.components import connected_components
@@ -79,10 +79,11 @@ class CareerSpace:
 
     def candidates(self, targets: DataFrame) -> DataFrame:
         """The eligible players, once for every pool of ``targets`` that they belong to."""
-        pools = "array_append(transform(pieces, piece -> concat('=', piece)), '*')"
-        eligible = self.vectors.where("eligible").withColumn("pieces", substrings("positions"))
-        offered = eligible.selectExpr("player", f"explode({pools}) AS pool", *self.distance.columns)
-        return join_skewed(offered, broadcast_if_small(targets.select("pool").distinct()), "pool", "left_semi")
+        pools = targets.select("pool").distinct().withColumn("piece", leading_piece("substr(pool, 2)"))
+        offered = self.vectors.where("eligible").withColumn("piece", F.explode(short_pieces("positions")))
+        belongs = "pool = '*' OR exists(positions, listed -> contains(listed, substr(pool, 2)))"
+        members = join_skewed(offered, broadcast_if_small(pools), "piece").where(belongs)
+        return members.selectExpr("player", "pool", *self.distance.columns)
 
     def nearest(self, players: Players = None, limit: int = NEIGHBOURS, reach: float = 1.0) -> DataFrame:
         """``target``, ``rank``, ``player`` and unrounded ``score`` of each chosen player's neighbours."""
@@ -92,6 +93,13 @@ class CareerSpace:
         wanting = targets.selectExpr("*", f"{int(limit)} AS wanted")
         return nearest_neighbours(wanting, self.candidates(targets), self.distance, limit, reach)
 
+    def report(self, players: Players = None, limit: int = NEIGHBOURS) -> DataFrame:
+        """``nearest`` with rounded scores, and with each neighbour's main averages."""
+        averages = self.vectors.where("eligible").select("player", *map(displayed, SHOWN_MEASURES))
+        return join_skewed(self.nearest(players, limit), averages, "player").select(
+            "target", "rank", "player", rounded("score", 2).alias("similarity_score"), *averages.columns[1:]
+        )
+
     def nearest_up_to(self, wanted: DataFrame) -> DataFrame:
         """``nearest`` with a limit of its own, ``wanted``, for each distinct ``player``."""
         targets = self.targets().join(wanted.where("wanted > 0"), "player")
@@ -116,11 +124,7 @@ def similar_players(
     min_seasons: int = MIN_SEASONS,
 ) -> DataFrame:
     """Each chosen player's nearest players with their scores and main averages. Lower is more similar."""
-    space = CareerSpace.build(stats, bios, distance, min_seasons)
-    averages = space.vectors.where("eligible").select("player", *map(displayed, SHOWN_MEASURES))
-    return join_skewed(space.nearest(players, limit), averages, "player").select(
-        "target", "rank", "player", rounded("score", 2).alias("similarity_score"), *averages.columns[1:]
-    )
+    return CareerSpace.build(stats, bios, distance, min_seasons).report(players, limit)
 
 
 def answer_similar_players(requests: DataFrame, stats: DataFrame, bios: DataFrame) -> DataFrame:

@@ -60,23 +60,26 @@ def close_pairs(asked: DataFrame, stored: DataFrame) -> DataFrame:
     both sides instead, which costs more keys but tells apart texts that differ anywhere.
     """
     intact = [(first, second, 0, 0) for first, second in combinations(range(SEGMENTS), 2)]
-    # Spark's size estimates do not see how many keys a text turns into, so broadcasts are ruled out.
-    outlines = _outlines(stored, "stored", intact).hint("merge")
-    probes = _outlines(asked, "folded", _damage_patterns())
+    outlines, probes = _outlines(stored, "stored", intact), _outlines(asked, "folded", _damage_patterns())
 
     crowded = materialize(outlines.groupBy("key").count().where(f"count > {CROWDED_OUTLINE}").select("key"))
     if crowded.isEmpty():
-        pairs = join_skewed(probes, outlines, "key")
+        pairs = _sharing_a_key(probes, outlines)
     else:
         crowded = broadcast_if_small(crowded)
-        sparse = join_skewed(probes, join_skewed(outlines, crowded, "key", "left_anti").hint("merge"), "key")
+        sparse = _sharing_a_key(probes, join_skewed(outlines, crowded, "key", "left_anti"))
         asked_in_crowd = _deletions(join_skewed(probes, crowded, "key", "left_semi"), "folded")
         stored_in_crowd = _deletions(join_skewed(outlines, crowded, "key", "left_semi"), "stored")
-        pairs = sparse.unionByName(join_skewed(asked_in_crowd, stored_in_crowd.hint("merge"), "key"))
+        pairs = sparse.unionByName(_sharing_a_key(asked_in_crowd, stored_in_crowd))
     distance = f"levenshtein(folded, stored, {MAX_EDITS}) AS distance"
     return pairs.selectExpr("folded", "stored", distance).where("distance >= 0")
 
 
+def _sharing_a_key(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    # Spark's size estimates do not see how many keys a text turns into, so a broadcast is ruled out.
+    return join_skewed(asked, stored.hint("merge"), "key")
+
+
 def _damage_patterns() -> list[tuple[int, int, int, int]]:
     """Which two segments the edits may have hit, and by how much each has grown."""
     apart = [(*pair, *growth) for pair in combinations(range(SEGMENTS), 2) for growth in product((-1, 0, 1), repeat=2)]

@@ -5,7 +5,7 @@ from hoopframe.plans.shared_sql import CORRECTED_STATS, FEATURES, STAT_COLUMNS,
 _BIO_DETAILS = "year_start year_end position height weight college"
 _FIELD = """("(?:[^"]|"")*"|[^,"]*)"""
 
-_JUDGED_LINES = f"""(
+_CHECKED_LINES = f"""(
     WITH split AS (
         SELECT *, if(line_no = 0, regexp_replace(line, '^' || chr(65279), ''), line) || ',' AS text,
                CASE WHEN regexp_full_match(text, '({_FIELD},)+')
@@ -44,14 +44,14 @@ LOAD_SEASON_STATS = f"""
            {_number("'FG%'")} AS fg_pct, {_number("'3P%'")} AS fg3_pct, {_number("'FT%'")} AS ft_pct,
            {_number("'TS%'")} AS ts_pct, {each(_CAPITALISED, "per ws")}, {_number("'WS/48'")} AS ws_48,
            {each(_CAPITALISED, "obpm dbpm bpm vorp")}
-    FROM {_JUDGED_LINES} WHERE accepted AND source = 'seasons_stats'"""
+    FROM {_CHECKED_LINES} WHERE accepted AND source = 'seasons_stats'"""
 
 LOAD_PLAYER_BIOS = f"""
     SELECT file_id, line_no, file_rank * 4294967296 + line_no AS bio_id, {_text("'name'")} AS player,
            {_whole("'year_start'")} AS year_start, {_whole("'year_end'")} AS year_end,
            {_text("'position'")} AS position, {_text("'height'")} AS height, {_whole("'weight'")} AS weight,
            {_text("'college'")} AS college
-    FROM {_JUDGED_LINES}
+    FROM {_CHECKED_LINES}
     JOIN (SELECT file_id, source, rank() OVER (PARTITION BY source ORDER BY file_id) AS file_rank
           FROM csv_lines WHERE line_no = 0) USING (file_id, source)
     WHERE accepted AND source = 'player_data'"""
@@ -59,7 +59,7 @@ LOAD_PLAYER_BIOS = f"""
 LOAD_PLAYER_ORIGINS = f"""
     SELECT file_id, line_no, {_text("'Player'")} AS player, {_text("'birth_city'")} AS birth_city,
            {_text("'birth_state'")} AS birth_state
-    FROM {_JUDGED_LINES} WHERE accepted AND source = 'players'"""
+    FROM {_CHECKED_LINES} WHERE accepted AND source = 'players'"""
 
 INGEST_CSV = f"""
     {_column_counts("season_stats", f"({LOAD_SEASON_STATS})", STAT_COLUMNS)} UNION ALL
@@ -72,7 +72,7 @@ CSV_LOAD_AUDIT = f"""
            count(*) FILTER (WHERE line_no <> 0 AND line <> '' AND NOT accepted) AS rejected,
            count(*) FILTER (WHERE accepted) AS accepted,
            nullif(min(file_id) OVER (PARTITION BY source, list(line ORDER BY line_no)), file_id) AS copy_of
-    FROM {_JUDGED_LINES} GROUP BY file_id, source"""
+    FROM {_CHECKED_LINES} GROUP BY file_id, source"""
 
 CSV_CAREER_REPORT = f"""
     SELECT player, if(bio_id IS NULL, 'Unknown', position) AS position, count(DISTINCT season) AS seasons,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,13 @@ JSON_OPTIONS = {
 }
 
 
+class Screened(NamedTuple):
+    """Input divided into what can be used and what is set aside."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which is one file or a folder of them."""
     return spark.read.schema(ddl(TABLES[name])).parquet(subfolder(data_dir, f"{name}.parquet"))

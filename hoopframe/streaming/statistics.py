@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from hoopframe.jobs.corrections import merge_updates, open_stats_table
 from hoopframe.operators.careers import CAREER_MEASURES, displayed
-from hoopframe.operators.csv_parsing import STATS_LAYOUT, CsvLayout, accepted_rows, ranked_files, rejected_lines
+from hoopframe.operators.csv_parsing import REJECTED_COLUMNS, STATS_LAYOUT, CsvLayout, parse_lines, ranked_files
 from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_in_seasons
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.files import number_lines, stream_csv_text
-from hoopframe.sources.versioned import VersionedTable
-from hoopframe.sources.schemas import TABLES, ddl
+from hoopframe.sources.schemas import ddl
 from hoopframe.sources.tables import run_together
+from hoopframe.sources.versioned import VersionedTable
 from hoopframe.sources.workspace import materialize, subfolder
 from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
@@ -25,17 +25,16 @@ class GrowingLoad:
     """The tables of ``accepted`` rows and of ``rejected`` lines that a streaming load keeps in ``output``."""
 
     def __init__(self, spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT) -> None:
-        lines = spark.createDataFrame([], ddl(TABLES["csv_lines"])).limit(0)
         folder = subfolder(output, layout.table)
         self.layout = layout
         self.accepted = VersionedTable(spark, folder, StructType.fromDDL(ddl(layout.columns)))
-        self.rejected = VersionedTable(spark, f"{folder}_rejected", rejected_lines(lines, layout).schema)
+        self.rejected = VersionedTable(spark, f"{folder}_rejected", StructType.fromDDL(ddl(REJECTED_COLUMNS)))
 
     def append(self, lines: DataFrame, version: int) -> None:
         """Add whole files. Their row ids carry on from those of the latest batch that stored any."""
         ranks = (ranked_files(rows, self.layout) for rows in self.accepted.latest_first())
-        rows = accepted_rows(lines, self.layout, earlier_files=next(filter(None, ranks), 0))
-        set_aside = partial(self.rejected.append, rejected_lines(lines, self.layout), version)
+        rows, rejected = parse_lines(lines, self.layout, earlier_files=next(filter(None, ranks), 0))
+        set_aside = partial(self.rejected.append, rejected, version)
         run_together(lines.sparkSession, partial(self.accepted.append, rows, version), set_aside)
 
 

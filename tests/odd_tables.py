@@ -17,7 +17,10 @@ NAMES = [
     *("Ed O'Hara", "ANN ASH", " Ann Ash", "Ann  Ash*", "José Peña", "José Peña", "Иван Ильин"),
     *("100% Max_", "Back\\slash", "Hoop 🏀 Star", "Hoop ～ Star", "None", "", "x" * 200, "Line\nBreak", "A.J. (Jr.)"),
 ]
-POSITIONS = ["G", "G", "G", "F", "F", "C", "G-F", "F-G", "F-C", "C-F", "g", "", None]
+POSITIONS = [
+    *("G", "G", "G", "F", "F", "C", "G-F", "F-G", "F-C", "C-F"),
+    *("g", "", None, "G-F-C", "G-F/x", "not a code " * 900 + "G-F-C"),
+]
 TOOLS = [
     *("player_profile", "career_stats", "similar_players", "season_progression", "player_strengths"),
     *("compare_players", "career_search", "season_search", "position_leaders", "efficiency_leaders"),

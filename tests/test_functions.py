@@ -10,7 +10,7 @@ import pytest
 from hoopframe.functions.csv_fields import split_fields, typed_field
 from hoopframe.functions.distance import CAREER_DISTANCE, FEATURES, Axis
 from hoopframe.functions.numbers import percent_gap, rounded
-from hoopframe.functions.text import contains_pattern, sentence, substrings
+from hoopframe.functions.text import contains_pattern, sentence, short_pieces
 from hoopframe.functions.times import utc_day, utc_hour
 from tests.support import at, records
 
@@ -63,8 +63,8 @@ def test_sentences_print_nulls_and_leave_values_alone(spark):
     assert evaluate(spark, "name string, n int", rows, sentence("{name} has {n}%.")) == ["100%s {n} has None%."]
 
 
-def test_substrings_of_position_codes(spark):
-    (pieces,) = evaluate(spark, "codes array<string>", [(["G-F", "F"],)], substrings("codes"))
+def test_pieces_of_position_codes(spark):
+    (pieces,) = evaluate(spark, "codes array<string>", [(["G-F", "F"],)], short_pieces("codes"))
     assert sorted(pieces) == ["", "-", "-F", "F", "G", "G-", "G-F"]
 
 
