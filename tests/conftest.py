@@ -5,9 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hoopframe.session import BROADCAST_BYTES, GROUP_ROWS, build_session
+from hoopframe.session import build_session
 from tests.odd_tables import OddTables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,5 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the paths meant for large ones, in a zone that is not UTC."""
-    limits = {GROUP_ROWS.key: 12, BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, {**limits, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopframe.plans.registry import all_queries
+from hoopframe.session import BROADCAST_BYTES, GROUP_ROWS
 from hoopframe.sources.schemas import TABLES
 
+# Limits so low that small tables take the paths meant for large ones, in a zone that is not UTC.
+AS_IF_LARGE = {
+    GROUP_ROWS.key: 12,
+    BROADCAST_BYTES.key: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,25 +1,60 @@
-"""Every ready-made query whose result SQL can state gives that result."""
+"""Every ready-made query whose result SQL can state gives that result, and none trips over empty tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from hoopframe.plans import steps
-from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, write_tables
+from tests.support import AS_IF_LARGE, QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, settings, write_tables
+
+MAIN_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
+
+
+def started_together(request: pytest.FixtureRequest, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start the check for every selected test of a class. Small queries mostly wait, so they overlap well."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def comparison_with_sql(spark, folder: str) -> Callable[[str], None]:
+    return lambda name: assert_matches_sql(QUERIES[name](spark, folder), STATED_IN_SQL[name], folder)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark):
+        yield from started_together(request, comparison_with_sql(spark, data_dir("sf0.01")))
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_matches_its_sql(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), STATED_IN_SQL[name], folder)
+class TestOnOddTablesWithThePlansForLargeData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, odd_folder):
+        with settings(spark, AS_IF_LARGE):
+            yield from started_together(request, comparison_with_sql(spark, odd_folder))
 
+    @pytest.mark.parametrize("name", [name for name in MAIN_QUERIES if name in STATED_IN_SQL])
+    def test_matches_its_sql(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if QUERIES[name].__module__ != steps.__name__])
-def test_on_odd_tables_with_the_plans_for_large_data(spark, odd_folder, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_IN_SQL[name], odd_folder)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def emptiness(request, spark, tmp_path_factory):
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
+        yield from started_together(request, lambda name: QUERIES[name](spark, folder).isEmpty())
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__ != steps.__name__])
-def test_on_empty_tables(spark, tmp_path, name):
-    describes_columns = name in ("catalog_publish", "ingest_csv", "metric_correlations")
-    assert QUERIES[name](spark, write_tables(tmp_path)).isEmpty() != describes_columns
+    @pytest.mark.parametrize("name", MAIN_QUERIES)
+    def test_gives_rows_only_where_it_describes_columns(self, emptiness, name):
+        assert emptiness[name].result() == (name not in ("catalog_publish", "ingest_csv", "metric_correlations"))
