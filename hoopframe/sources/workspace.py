@@ -44,4 +44,5 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps the column identities of its origin, which makes a join between the two ambiguous.
+    return rows.toDF(*rows.columns).checkpoint()

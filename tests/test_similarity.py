@@ -14,10 +14,11 @@ from hoopframe.operators.components import connected_components
 from hoopframe.operators.neighbours import nearest_neighbours
 from hoopframe.operators.similarity import similar_players
 from hoopframe.plans.shared_sql import RANKED_CANDIDATES
-from hoopframe.plans.similarity import approx_similar_players
+from hoopframe.plans.similarity import approx_similar_players, similar_players_calls
+from hoopframe.plans.similarity_sql import SIMILAR_PLAYERS_CALLS
 from hoopframe.session import GROUP_ROWS
 from hoopframe.sources.tables import read_tables
-from tests.support import data_dir, records, run_sql, settings, tuples
+from tests.support import assert_matches_sql, data_dir, records, run_sql, settings, tuples
 
 SPACE = Distance((Axis("x", 1.0), Axis("y", 0.5, scale=100.0), Axis("z", 3.0)))
 
@@ -116,3 +117,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, group_rows):
         for node, component in tuples(connected_components(spark.createDataFrame(links, "a string, b string"))):
             groups[component].append(node)
     assert sorted(groups.values()) == sorted(map(sorted, [chain, star, *pairs]))
+
+
+def test_requests_can_be_joined_to_their_own_checkpoint_without_adaptive_execution(spark, odd_folder):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(similar_players_calls(spark, odd_folder), SIMILAR_PLAYERS_CALLS, odd_folder)
