@@ -1 +1 @@
-"""Column expressions. Each takes column names or SQL expressions as text and returns a Column."""
+"""Column expressions, which take column names or SQL as text, and the few array kernels that tasks run."""

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from string import Formatter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoopframe.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 PIECE_LENGTH = 3
 
 
@@ -37,6 +43,12 @@ def contains_pattern(text: str, pattern: str | Column) -> Column:
     return F.when(has_wildcard, F.rlike(F.expr(text), regex)).otherwise(F.expr(text).contains(pattern))
 
 
+def arrow_contains_pattern(texts: pa.ChunkedArray, pattern: str) -> pa.ChunkedArray:
+    """``contains_pattern`` for use inside a task."""
+    regex = "".join({"%": ".*", "_": "."}.get(character, rf"\x{{{ord(character):x}}}") for character in pattern)
+    return pc.match_substring_regex(texts, f"(?s){regex}")
+
+
 def short_pieces(codes: str) -> Column:
     """Every distinct run of up to ``PIECE_LENGTH`` characters in an array of codes, and the empty one.
 

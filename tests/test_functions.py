@@ -5,12 +5,13 @@ import re
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hoopframe.functions.csv_fields import split_fields, typed_field
 from hoopframe.functions.distance import CAREER_DISTANCE, FEATURES, Axis
 from hoopframe.functions.numbers import percent_gap, rounded
-from hoopframe.functions.text import contains_pattern, sentence, short_pieces
+from hoopframe.functions.text import arrow_contains_pattern, contains_pattern, sentence, short_pieces
 from hoopframe.functions.times import utc_day, utc_hour
 from tests.support import at, records
 
@@ -51,6 +52,7 @@ def test_wildcard_matching_agrees_with_a_regular_expression(spark):
     rows = [(text("aaabA\\.\n🏀[$%", 8), text("aab%%__\\.🏀[$", 4)) for _ in range(4000)]
     result = evaluate(spark, "text string, pattern string", rows, contains_pattern("text", "pattern"))
     assert result == [matches(*row) for row in rows]
+    assert result == [arrow_contains_pattern(pa.array([value]), pattern)[0].as_py() for value, pattern in rows]
 
 
 def test_many_wildcards_do_not_backtrack(spark):
