@@ -77,5 +77,6 @@ def _timed(ask: Ask, question: str, timeout: float) -> tuple[str | None, float,
 
 
 def _record(answers: DataFrame, run_id: int, output: str) -> DataFrame:
-    numbered = answers.withColumns({"response_id": F.col("call_id"), "run_id": F.lit(run_id).cast("bigint")})
+    in_run = answers.withColumn("run_id", F.lit(run_id).cast("bigint"))
+    numbered = in_run.withColumn("response_id", F.xxhash64("run_id", "call_id"))
     return write_table(numbered.select(*TABLES["agent_responses"], "error"), output, f"run-{int(run_id)}")

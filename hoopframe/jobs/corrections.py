@@ -9,8 +9,8 @@ from hoopframe.functions.distance import FEATURES
 from hoopframe.operators.careers import career_summary
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
 from hoopframe.operators.ranking import top_rows
+from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.schemas import STAT_FIELDS
-from hoopframe.sources.versioned import VersionedTable
 from hoopframe.sources.workspace import materialize, subfolder
 
 # Of several updates for one row, the highest in these columns wins.
@@ -23,14 +23,14 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return top_rows(updates, ["stat_id"], [f"{column} DESC" for column in UPDATE_ORDER], 1).drop("rank")
 
 
-def open_stats_table(stats: DataFrame, output: str) -> VersionedTable:
+def open_stats_table(stats: DataFrame, output: str) -> IncrementalTable:
     """The correctable table ``<output>/season_stats``, which starts as a copy of ``stats`` if it is new.
 
     Each row remembers the update that last set it, so an older update that comes later changes nothing.
     """
     never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
     rows = stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated)
-    table = VersionedTable(
+    table = IncrementalTable(
         stats.sparkSession, subfolder(output, "season_stats"), rows.schema, ["stat_id"], UPDATE_ORDER
     )
     if table.is_new():
@@ -38,7 +38,7 @@ def open_stats_table(stats: DataFrame, output: str) -> VersionedTable:
     return table
 
 
-def merge_updates(table: VersionedTable, updates: DataFrame, version: int | None = None) -> None:
+def merge_updates(table: IncrementalTable, updates: DataFrame, version: int | None = None) -> None:
     """Replace or add whole rows, marking each ``outcome`` as ``updated`` or ``inserted``."""
     winners = materialize(winning_updates(updates))
     stored = table.read().join(broadcast_if_small(winners.select("stat_id")), "stat_id", "left_semi")
@@ -46,16 +46,16 @@ def merge_updates(table: VersionedTable, updates: DataFrame, version: int | None
     table.upsert(marked.fillna({"outcome": "inserted"}), version)
 
 
-def open_career_table(stats: DataFrame, output: str) -> VersionedTable:
+def open_career_table(stats: DataFrame, output: str) -> IncrementalTable:
     """The table of career means ``<output>/careers``, which is computed from ``stats`` if it is new."""
     careers = career_summary(stats, CAREER_TABLE_MEASURES).selectExpr("*", "false AS touched")
-    table = VersionedTable(stats.sparkSession, subfolder(output, "careers"), careers.schema, ["player"])
+    table = IncrementalTable(stats.sparkSession, subfolder(output, "careers"), careers.schema, ["player"])
     if table.is_new():
         table.replace(careers)
     return table
 
 
-def refresh_careers(table: VersionedTable, stats: DataFrame, updates: DataFrame) -> None:
+def refresh_careers(table: IncrementalTable, stats: DataFrame, updates: DataFrame) -> None:
     """Recompute only the names that corrections add rows to or take rows from, and delete emptied ones.
 
     ``updates`` holds all corrections that ``stats`` does not have yet, so a refresh can be repeated.

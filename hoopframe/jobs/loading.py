@@ -1,4 +1,4 @@
-"""Loading delivered files into typed tables. A rerun replaces the tables and adds no rows.
+"""Loading delivered files into typed tables. A rerun replaces each table by a new version and adds no rows.
 
 Each job returns what it stored and what it set aside, both as read back.
 """
@@ -46,7 +46,7 @@ def set_aside_case_files(parsed_files: DataFrame, output: str) -> DataFrame:
 
 
 def separate_bad_rows(stats: DataFrame, output: str) -> Screened:
-    """Write every statistics row once, to ``validated_stats/verdict=clean`` or, with its problems, beside it."""
+    """Write every statistics row once, with its problems, to ``validated_stats``, in one folder per ``verdict``."""
     checked = with_problems(stats).selectExpr("*", "if(size(problems) = 0, 'clean', 'rejected') AS verdict")
     stored = write_table(checked, output, "validated_stats", partition_by=["verdict"])
     clean, rejected = (stored.where(f"verdict = '{verdict}'").drop("verdict") for verdict in ("clean", "rejected"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hoopframe.functions.distance import FEATURES
 from hoopframe.operators.careers import pooled_means, sums_and_counts
 from hoopframe.operators.joins import join_skewed
+from hoopframe.operators.ranking import by_group_size
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.schemas import COMBINED_TEAM, COUNTS, SHOOTING, STAT_FIELDS
 
@@ -53,10 +54,17 @@ def data_availability(stats: DataFrame, bios: DataFrame, origins: DataFrame) ->
 
 def with_problems(stats: DataFrame) -> DataFrame:
     """Add each row's ``problems``: the rules it breaks, and ``repeat`` if an earlier row has its content."""
-    rows = stats.selectExpr("*", f"struct({', '.join(STAT_FIELDS)}) AS content").drop(*STAT_FIELDS)
-    copies = stats.groupBy(*STAT_FIELDS).agg(F.expr("min(stat_id) AS original"), F.expr("count(*) AS copies"))
-    repeated = copies.where("copies > 1").selectExpr(f"struct({', '.join(STAT_FIELDS)}) AS content", "original")
-    marked = join_skewed(rows, repeated, "content", "left").select("*", "content.*")
+    content = ", ".join(STAT_FIELDS)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"min(stat_id) OVER (PARTITION BY hash, {content}) AS original")
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        packed = rows.selectExpr("*", f"struct({content}) AS content")
+        originals = packed.groupBy("content").agg(F.expr("min(stat_id) AS original"))
+        return join_skewed(packed, originals, "content").drop("content")
+
+    marked = by_group_size(stats.selectExpr("*", f"xxhash64({content}) AS hash"), ["hash"], by_window, by_join)
     return marked.selectExpr(*stats.columns, f"{_labels({**ROW_RULES, 'repeat': 'stat_id > original'})} AS problems")
 
 

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopframe.sources.workspace import subfolder
+from hoopframe.sources.tables import write_table
+from hoopframe.sources.versions import current_path
 
 
 @dataclass(frozen=True)
 class Namespace:
-    """A ``schema`` or ``catalog.schema``. Its tables go under ``location``, or where the catalog likes."""
+    """A ``schema`` or ``catalog.schema``. Its tables go under ``location``, or else in its own folder."""
 
     spark: SparkSession
     name: str
@@ -26,7 +27,12 @@ class Namespace:
         return self.spark.table(f"{self.name}.{table}")
 
     def write(self, rows: DataFrame, table: str) -> DataFrame:
-        """Store ``rows`` in place of an earlier table of that name, and read them back by name."""
-        options = {"path": subfolder(self.location, table)} if self.location else {}
-        rows.write.saveAsTable(f"{self.name}.{table}", format="parquet", mode="overwrite", **options)
+        """Store ``rows``, point the name at them once they are complete, and read them back by name."""
+        catalog, qualified = self.spark.catalog, f"{self.name}.{table}"
+        if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} is not an external table, so replacing it would delete its data.")
+        location = self.location or catalog.getDatabase(self.name).locationUri
+        schema = write_table(rows, location, table).schema
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": qualified})
+        catalog.createTable(qualified, current_path(self.spark, location, table), "parquet", schema)
         return self.read(table)

@@ -2,33 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopframe.sources.workspace import matching_paths, subfolder
-
-
-class Commit(NamedTuple):
-    """A completely written folder. A full copy sorts after the changes of the same version."""
-
-    version: int
-    is_full: bool
-    path: str
+from hoopframe.sources.versions import FULL, Version, complete_versions, next_version, write_version
 
 
 @dataclass(frozen=True)
-class VersionedTable:
+class IncrementalTable:
     """A full copy of a table followed by folders of changes, so that a write costs as much as it changes.
 
-    Every write goes to a new folder that counts only once Spark has marked it complete, and nothing is
-    deleted, so a reader sees the old or the new table whenever a job stops. A version that is written
-    again is ignored, which makes a replayed streaming batch harmless. One job writes at a time.
+    A reader sees the old or the new table whenever a job stops. A version that is written again is
+    ignored, which makes a replayed streaming batch harmless. One job writes at a time.
 
     A table without a ``key`` is only appended to. Otherwise the last row written for a key wins or, with
     ``newest``, the row that is highest in those columns, so that rows can arrive late or twice.
@@ -59,7 +48,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._next() if version is None else version, "full")
+        self._commit(rows, self._next() if version is None else version, FULL)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without a key."""
@@ -71,43 +60,32 @@ class VersionedTable:
         marks = (f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
         self._commit(rows.selectExpr(*self.schema.names, *marks), version, "changed")
         if len(self._current()[1]) >= self.compact_after:
-            self.read().write.parquet(self._new_path(self._next() - 1, "full"))
+            write_version(self.read().write.format("parquet"), self.folder, self._next() - 1)
 
     def latest_first(self) -> Iterator[DataFrame]:
         """The rows of each version on their own, going back in time."""
-        return (self._scan([commit], self.schema) for commit in sorted(self._commits(), reverse=True))
+        return (self._scan([version], self.schema) for version in reversed(complete_versions(self.spark, self.folder)))
 
     def is_new(self) -> bool:
-        return not self._commits()
+        return self._next() == 0
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         if version >= self._next():
-            rows.write.parquet(self._new_path(version, kind))
+            write_version(rows.write.format("parquet"), self.folder, version, kind)
         else:
             # A stream saves the state behind a replayed batch only if the batch is computed.
             rows.write.save(format="noop", mode="append")
 
-    def _new_path(self, version: int, kind: str) -> str:
-        return subfolder(self.folder, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-
     def _next(self) -> int:
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return next_version(self.spark, self.folder)
 
-    def _current(self) -> tuple[list[Commit], list[Commit]]:
+    def _current(self) -> tuple[list[Version], list[Version]]:
         """The latest full copy, if there is one, and the changes made since."""
-        commits = sorted(self._commits())
-        full = [commit for commit in commits if commit.is_full][-1:]
-        return full, commits[commits.index(full[0]) + 1 :] if full else commits
+        versions = complete_versions(self.spark, self.folder)
+        full = [version for version in versions if version.is_full][-1:]
+        return full, versions[versions.index(full[0]) + 1 :] if full else versions
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        if not commits:
+    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
-
-    def _commits(self) -> list[Commit]:
-        commits = []
-        for marker in matching_paths(self.spark, subfolder(self.folder, "[0-9]*-*-*/_SUCCESS")):
-            path = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = path.rsplit("/", 1)[1].split("-", 2)
-            commits.append(Commit(int(version), kind == "full", path))
-        return commits
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))

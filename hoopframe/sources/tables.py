@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from hoopframe.sources.schemas import TABLES, ddl
+from hoopframe.sources.versions import current_path, next_version, write_version
 from hoopframe.sources.workspace import subfolder
 
 T = TypeVar("T")
@@ -54,17 +55,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def write_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the Parquet table ``<output>/<name>`` in place of an earlier one, and return it as stored."""
-    path = subfolder(output, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    """Write the next version of the Parquet table ``<output>/<name>``, and return it as stored."""
+    spark, folder = rows.sparkSession, subfolder(output, name)
+    path = write_version(rows.write.format("parquet").partitionBy(*partition_by), folder, next_version(spark, folder))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_json(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write one JSON document per row to ``<output>/<name>`` in place of earlier ones, and read them back."""
-    path = subfolder(output, name)
-    rows.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
+    """Write the next version of ``<output>/<name>`` with one JSON document per row, and read it back."""
+    spark, folder = rows.sparkSession, subfolder(output, name)
+    path = write_version(rows.write.format("json").options(**JSON_OPTIONS), folder, next_version(spark, folder))
+    return spark.read.schema(rows.schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
+
+
+def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A table as the latest finished run of ``write_table`` left it."""
+    return spark.read.parquet(current_path(spark, output, name))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -1,0 +1,53 @@
+"""Outputs as numbered folders, so that writing again never deletes and a stop never leaves half a table.
+
+Every write goes to a new folder ``<version>-<kind>-<attempt>``, which counts only once Spark has marked it
+complete. A ``full`` folder supersedes all earlier ones.
+"""
+
+from __future__ import annotations
+
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from hoopframe.sources.workspace import matching_paths, subfolder
+
+FULL = "full"
+
+
+class Version(NamedTuple):
+    """A completely written folder. A full copy sorts after the changes that have the same number."""
+
+    number: int
+    is_full: bool
+    path: str
+
+
+def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """Oldest first. Should two attempts at one version both have finished, only one of them counts."""
+    paths = {}
+    for marker in sorted(matching_paths(spark, subfolder(folder, "[0-9]*-*-*/_SUCCESS"))):
+        path = marker.removesuffix("/_SUCCESS")
+        number, kind, _ = path.rsplit("/", 1)[1].split("-", 2)
+        paths.setdefault((int(number), kind == FULL), path)
+    return sorted(Version(*key, path) for key, path in paths.items())
+
+
+def next_version(spark: SparkSession, folder: str) -> int:
+    return max((version.number + 1 for version in complete_versions(spark, folder)), default=0)
+
+
+def write_version(writer: DataFrameWriter, folder: str, number: int, kind: str = FULL) -> str:
+    """Save to a new folder, and return its path."""
+    path = subfolder(folder, f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return path
+
+
+def current_path(spark: SparkSession, output: str, name: str) -> str:
+    """Where the latest complete copy of a batch job's table or report lies, for any reader to open."""
+    versions = complete_versions(spark, subfolder(output, name))
+    if not versions or not versions[-1].is_full:
+        raise FileNotFoundError(f"{output} holds no current full copy of {name}.")
+    return versions[-1].path

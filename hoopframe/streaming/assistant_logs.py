@@ -11,7 +11,7 @@ from hoopframe.operators.joins import join_skewed
 from hoopframe.operators.memory import BUFFER_MESSAGES, last_messages
 from hoopframe.operators.requests import logged_calls
 from hoopframe.operators.serving import hourly_errors
-from hoopframe.sources.versioned import VersionedTable
+from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.workspace import materialize, subfolder
 from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
@@ -20,7 +20,7 @@ def answer_profile_calls(calls: DataFrame, bios: DataFrame, output: str, interva
     """Append one row to ``profile_answers`` for each profile request, however late it is repeated."""
     requests = logged_calls(calls, "player_profile", "called_at", "player")
     schema = answer_profiles(no_rows(requests), bios).schema
-    table = VersionedTable(calls.sparkSession, subfolder(output, "profile_answers"), schema)
+    table = IncrementalTable(calls.sparkSession, subfolder(output, "profile_answers"), schema)
 
     def write(batch: DataFrame, version: int) -> None:
         # The batch is read more than once, and the state behind it should be updated only once.
@@ -38,7 +38,7 @@ def keep_case_scores(cases: DataFrame, responses: DataFrame, output: str, interv
         return answered.select("run_id", "case_id", "response_id", "success_rate", "response_time")
 
     folder, schema = subfolder(output, "case_scores"), scored(no_rows(responses)).schema
-    table = VersionedTable(cases.sparkSession, folder, schema, ["run_id", "case_id"], newest=["response_id"])
+    table = IncrementalTable(cases.sparkSession, folder, schema, ["run_id", "case_id"], newest=["response_id"])
     return start(responses, lambda batch, version: table.upsert(scored(batch), version), table, interval)
 
 
@@ -58,7 +58,7 @@ def keep_conversation_buffers(
         )
 
     folder, schema = subfolder(output, "conversation_buffers"), buffers(no_rows(messages)).schema
-    table = VersionedTable(messages.sparkSession, folder, schema, ["conv_id"])
+    table = IncrementalTable(messages.sparkSession, folder, schema, ["conv_id"])
 
     def write(batch: DataFrame, version: int) -> None:
         touched = touched_by(batch, table.read(), "conv_id")

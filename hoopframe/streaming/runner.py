@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
-from hoopframe.sources.versioned import VersionedTable
+from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.workspace import subfolder
 
 
@@ -18,7 +18,7 @@ class LiveTable:
     """A running stream and the table that it maintains, which can be read at any time."""
 
     query: StreamingQuery
-    table: VersionedTable
+    table: IncrementalTable
 
     def finish(self) -> DataFrame:
         """Wait until the stream has stopped, and read the table."""
@@ -37,7 +37,7 @@ def touched_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], table: VersionedTable, interval: str | None
+    stream: DataFrame, write: Callable[[DataFrame, int], None], table: IncrementalTable, interval: str | None
 ) -> LiveTable:
     """Call ``write`` with each batch and the table version that it becomes. Version 0 is the initial state."""
     blank = no_rows(stream)
@@ -54,5 +54,5 @@ def start(
 
 def upsert_changes(changes: DataFrame, folder: str, key: Sequence[str], interval: str | None) -> LiveTable:
     """Keep a table equal to a streaming aggregation by writing only the groups that each batch changed."""
-    table = VersionedTable(changes.sparkSession, folder, changes.schema, key)
+    table = IncrementalTable(changes.sparkSession, folder, changes.schema, key)
     return start(changes, table.upsert, table, interval)

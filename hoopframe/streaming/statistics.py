@@ -14,9 +14,9 @@ from hoopframe.operators.csv_parsing import REJECTED_COLUMNS, STATS_LAYOUT, CsvL
 from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_in_seasons
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.files import number_lines, stream_csv_text
+from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.schemas import ddl
 from hoopframe.sources.tables import run_together
-from hoopframe.sources.versioned import VersionedTable
 from hoopframe.sources.workspace import materialize, subfolder
 from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
@@ -27,8 +27,8 @@ class GrowingLoad:
     def __init__(self, spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT) -> None:
         folder = subfolder(output, layout.table)
         self.layout = layout
-        self.accepted = VersionedTable(spark, folder, StructType.fromDDL(ddl(layout.columns)))
-        self.rejected = VersionedTable(spark, f"{folder}_rejected", StructType.fromDDL(ddl(REJECTED_COLUMNS)))
+        self.accepted = IncrementalTable(spark, folder, StructType.fromDDL(ddl(layout.columns)))
+        self.rejected = IncrementalTable(spark, f"{folder}_rejected", StructType.fromDDL(ddl(REJECTED_COLUMNS)))
 
     def append(self, lines: DataFrame, version: int) -> None:
         """Add whole files. Their row ids carry on from those of the latest batch that stored any."""
@@ -80,7 +80,7 @@ def keep_top_scorers(
     """Keep ``top_scorers`` current. Each batch competes with the stored boards, which are all the state."""
     rows = stats.where("season IS NOT NULL").select("season", "stat_id", "player", "team", "pts")
     schema = rank_in_seasons(contenders(no_rows(rows), bios, limit), "pts", limit).schema
-    table = VersionedTable(stats.sparkSession, subfolder(output, "top_scorers"), schema, ["season", "rank"])
+    table = IncrementalTable(stats.sparkSession, subfolder(output, "top_scorers"), schema, ["season", "rank"])
 
     def write(batch: DataFrame, version: int) -> None:
         field = contenders(batch, touched_by(batch, bios, "player"), limit).unionByName(table.read().drop("rank"))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from hoopframe.cli import main
+from hoopframe.sources.tables import read_output
 from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql
 
 
@@ -14,9 +15,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_query_is_run_and_stored_with_its_tables(spark, odd_folder, tmp_path):
     main(["run", "stat_row_validation", "--data", odd_folder, "--output", str(tmp_path)])
-    stored = spark.read.parquet(str(tmp_path / "stat_row_validation_result"))
+    stored = read_output(spark, tmp_path, "stat_row_validation_result")
     assert_matches_sql(stored, STATED_IN_SQL["stat_row_validation"], odd_folder)
-    assert (tmp_path / "validated_stats" / "verdict=clean").is_dir()
+    assert any(tmp_path.glob("validated_stats/*/verdict=clean"))
 
 
 def test_a_player_is_looked_up(spark, odd_folder, capsys):

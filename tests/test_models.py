@@ -18,7 +18,7 @@ from hoopframe.models.ratings import era_adjusted_ratings
 from hoopframe.models.routing import route_questions
 from hoopframe.plans.shared_sql import SEASON_ROWS, VECTORS
 from hoopframe.plans.similarity import similar_players_all_eras
-from hoopframe.sources.tables import read_table, read_tables
+from hoopframe.sources.tables import read_output, read_table, read_tables
 from tests.support import assert_same_rows, at, data_dir, records, run_sql, table, tuples, write_tables
 
 
@@ -70,7 +70,7 @@ def test_archetypes_are_a_good_clustering(spark, stats, tmp_path):
     generator = np.random.default_rng(0)
     best = min(converged_k_means_cost(points * CAREER_DISTANCE.stretch, 8, generator) for _ in range(10))
     assert members.distance.sum() <= 1.15 * best
-    stored = spark.read.parquet(str(tmp_path / "archetype_centres"))
+    stored = read_output(spark, tmp_path, "archetype_centres")
     assert np.array(tuples(stored, "archetype", *FEATURES))[:, 1:] == pytest.approx(centres)
 
 
