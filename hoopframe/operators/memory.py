@@ -14,10 +14,10 @@ BUFFER_MESSAGES = 10
 RECALLED_MESSAGES = 3
 MESSAGE = ("conv_id", "message_id", "sent_at", "is_question")
 
-# English function words, which say nothing about what a message is about.
-STOP_WORDS = """a about an and any are as at be by can could did do does for from had has have here how i in is
-    it me of on or our please that the their there this to was we were what when where which who will with
-    would you your""".split()
+# English function words and chat fillers, which say nothing about what a message is about.
+STOP_WORDS = """a about again an and any anything are as at be by can could did do does for from had has have hello
+    here hi how i in is it me no of ok okay on one or other our please quick same thanks that the their there
+    this to was we were what when where which who will with would yes you your""".split()
 
 
 def last_messages(messages: DataFrame, size: int = BUFFER_MESSAGES) -> DataFrame:
