@@ -8,6 +8,7 @@ without a biography accepts any candidate, and one whose position is null accept
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ MIN_SEASONS = 3
 
 SHOWN_MEASURES = ("pts", "trb", "ast")
 SHORTLIST_HOPS = 3
-# The approximate search looks into other cells only within a third of the distance (scores are squares).
-APPROXIMATE_REACH = 1 / 9
+LONG_LIST = 200
+# The approximate search looks into other boxes only within half the distance (scores are squares).
+APPROXIMATE_REACH = 1 / 4
 
 
 def is_complete(distance: Distance = CAREER_DISTANCE) -> str:
@@ -104,7 +106,12 @@ class CareerSpace:
         """``nearest`` with a limit of its own, ``wanted``, for each distinct ``player``."""
         targets = self.targets().join(wanted.where("wanted > 0"), "player")
         depth = wanted.selectExpr("greatest(max(wanted), 1)").first()[0]
-        return nearest_neighbours(targets, self.candidates(self.targets()), self.distance, depth)
+        search = partial(nearest_neighbours, candidates=self.candidates(self.targets()), distance=self.distance)
+        if depth <= LONG_LIST:
+            return search(targets, depth=depth)
+        # One very long list would keep all the other targets from pruning, so those are searched apart.
+        short = search(targets.where(f"wanted <= {LONG_LIST}"), depth=LONG_LIST)
+        return short.union(search(targets.where(f"wanted > {LONG_LIST}"), depth=depth))
 
     def _nearest_by_scan(self, target: DataFrame, limit: int) -> DataFrame:
         """A single target needs no cells: one pass over its candidates finds the best."""
@@ -147,7 +154,7 @@ def answer_similar_players(requests: DataFrame, stats: DataFrame, bios: DataFram
 
 
 def approximate_similar_players(stats: DataFrame, bios: DataFrame, limit: int = NEIGHBOURS) -> DataFrame:
-    """Nearly the nearest players, with true scores. Far fewer targets are sent on to a second cell."""
+    """Nearly the nearest players, with true scores. It scores and shuffles far fewer candidates."""
     return CareerSpace.build(stats, bios).nearest(limit=limit, reach=APPROXIMATE_REACH)
 
 

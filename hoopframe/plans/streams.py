@@ -16,7 +16,8 @@ from hoopframe.streaming import assistant_logs, statistics
 
 def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load statistics files as they arrive, and total what is stored of each."""
-    lines = stream_table(spark, data_dir, "csv_lines")
+    # The lines of one delivered file may lie in several files of the table, which must not be parted.
+    lines = stream_table(spark, data_dir, "csv_lines", files_per_batch=None)
     stored = statistics.load_arriving_lines(lines, output or new_folder(spark, "stream")).finish()
     return stored.groupBy("file_id").agg(
         F.expr("count(*) AS stored_rows"), F.expr("count(DISTINCT player) AS players"), F.expr("sum(pts) AS pts")

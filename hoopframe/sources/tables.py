@@ -47,8 +47,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of its files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
+    """An input table as a stream of its files. A backlog comes in several batches, each saving its progress."""
     reader = file_stream(spark, files_per_batch).schema(ddl(TABLES[name]))
     # A plain path would have to be a folder; a pattern also matches a single file.
     return reader.parquet(subfolder(data_dir, f"{{{name}.parquet}}"))

@@ -10,7 +10,7 @@ from hoopframe import Analyst
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
 from hoopframe.session import BROADCAST_BYTES
 from hoopframe.sources.workspace import materialize, shared_folder
-from tests.support import QUERIES, data_dir, executed_plan, settings
+from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, executed_plan, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_PARTITIONS = {
@@ -60,6 +60,17 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+@pytest.mark.parametrize("name", ["season_progression", "similar_players", "eval_peak_concurrency"])
+def test_results_outlive_everything_that_an_executor_holds(spark, odd_folder, as_if_large, name):
+    result = QUERIES[name](spark, odd_folder)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, STATED_IN_SQL[name], odd_folder)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
