@@ -24,26 +24,29 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 def open_stats_table(stats: DataFrame, output: str) -> IncrementalTable:
-    """The correctable table ``<output>/season_stats``, which starts as a copy of ``stats`` if it is new.
+    """The correctable table ``<output>/corrected_stats``, which starts as a copy of ``stats`` if it is new.
 
     Each row remembers the update that last set it, so an older update that comes later changes nothing.
     """
     never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
     rows = stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated)
     table = IncrementalTable(
-        stats.sparkSession, subfolder(output, "season_stats"), rows.schema, ["stat_id"], UPDATE_ORDER
+        stats.sparkSession, subfolder(output, "corrected_stats"), rows.schema, ["stat_id"], UPDATE_ORDER
     )
     if table.is_new():
         table.replace(rows)
     return table
 
 
-def merge_updates(table: IncrementalTable, updates: DataFrame, version: int | None = None) -> None:
-    """Replace or add whole rows, marking each ``outcome`` as ``updated`` or ``inserted``."""
+def merge_updates(table: IncrementalTable, updates: DataFrame) -> None:
+    """Replace or add whole rows, marking each ``outcome`` as ``updated`` or ``inserted``.
+
+    Merging an update again changes nothing, so batch merges and a stream's replays can follow one another.
+    """
     winners = materialize(winning_updates(updates))
     stored = table.read().join(broadcast_if_small(winners.select("stat_id")), "stat_id", "left_semi")
     marked = winners.join(stored.selectExpr("stat_id", "'updated' AS outcome"), "stat_id", "left")
-    table.upsert(marked.fillna({"outcome": "inserted"}), version)
+    table.upsert(marked.fillna({"outcome": "inserted"}))
 
 
 def open_career_table(stats: DataFrame, output: str) -> IncrementalTable:

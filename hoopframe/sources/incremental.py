@@ -72,9 +72,11 @@ class IncrementalTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         if version >= self._next():
             write_version(rows.write.format("parquet"), self.folder, version, kind)
-        else:
+        elif (version, kind == FULL) in {written[:2] for written in complete_versions(self.spark, self.folder)}:
             # A stream saves the state behind a replayed batch only if the batch is computed.
             rows.write.save(format="noop", mode="append")
+        else:
+            raise RuntimeError(f"Another job has taken version {version} of {self.folder}.")
 
     def _next(self) -> int:
         return next_version(self.spark, self.folder)

@@ -92,4 +92,4 @@ def keep_top_scorers(
 def apply_corrections(stats: DataFrame, updates: DataFrame, output: str, interval: str | None = None) -> LiveTable:
     """Merge a stream of updates, in any order and with repeats, into a stored copy of the static ``stats``."""
     table = open_stats_table(stats, output)
-    return start(updates, partial(merge_updates, table), table, interval)
+    return start(updates, lambda batch, _: merge_updates(table, batch), table, interval)

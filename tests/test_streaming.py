@@ -10,7 +10,7 @@ import pytest
 
 from hoopframe.streaming.statistics import GrowingLoad, load_arriving_files
 from tests.odd_tables import OddTables
-from tests.support import QUERIES, STATED_IN_SQL, arrow_table, assert_matches_sql, tuples, write_files
+from tests.support import QUERIES, STATED_IN_SQL, arrow_table, assert_matches_sql, at, tuples, write_files, write_tables
 
 STREAMED_TABLES = {
     "stream_csv_load": "csv_lines",
@@ -50,6 +50,14 @@ def test_shuffled_arrivals_with_stops_and_a_replay(spark, tmp_path, name, stream
         assert_matches_sql(QUERIES[name](spark, str(tmp_path), str(output)), STATED_IN_SQL[name], str(tmp_path))
 
 
+def test_a_stream_of_corrections_can_follow_a_batch_merge(spark, tmp_path):
+    output, stats = str(tmp_path / "out"), [{"pts": 1.0}, {"pts": 2.0}]
+    for stat_id, name in ((1, "season_stats_upsert"), (2, "stream_stat_upserts")):
+        update = {"update_id": stat_id, "issued_at": at(0), "stat_id": stat_id, "pts": 9.0}
+        corrected = QUERIES[name](spark, write_tables(tmp_path, season_stats=stats, stat_updates=[update]), output)
+    assert tuples(corrected, "stat_id", "pts") == [(1, 9.0), (2, 9.0)]
+
+
 def test_csv_files_are_loaded_once_as_they_appear(spark, tmp_path):
     # The short second line is made up to be rejected.
     text = "Player,PTS\nAnn,1\nBo\n"
