@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from hoopframe.session import BROADCAST_BYTES
 
@@ -33,8 +33,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     This runs a job, so pass rows that are checkpointed or cheap to compute.
     """
-    width = " + ".join(_bytes(field) for field in rows.schema)
-    size = rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
+    width = " + ".join(_bytes(field.name, field.dataType) for field in rows.schema)
+    return broadcast_if_within(rows, rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0])
+
+
+def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
+    """As ``broadcast_if_small``, for rows that are already known to take at most ``size`` bytes."""
     return F.broadcast(rows) if size <= BROADCAST_BYTES.value(rows.sparkSession) else rows.hint("merge")
 
 
@@ -46,9 +50,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"16L + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, (ArrayType, StructType)):
-        return f"16L + 4L * coalesce(octet_length(to_json({field.name})), 0)"
+def _bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', kind.elementType)}), 8L)"
     return "8L"
