@@ -43,6 +43,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared_folder(spark)
     # A checkpoint keeps the column identities of its origin, which makes a join between the two ambiguous.
-    return rows.toDF(*rows.columns).checkpoint()
+    stored = rows.toDF(*rows.columns).checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    # It also keeps the origin's size estimate. Every join multiplies those, so that after a loop of joins the
+    # planner would spend minutes on numbers with millions of digits. Such an estimate is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
