@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.llm.columns import as_fraction, document_key, whole_text, with_facts
-from hoopframe.llm.minhash import band_buckets, fixed_width, shingle_set
-from hoopframe.llm.union_find import find_roots, with_root
+from hoopframe.llm.minhash import band_buckets, fixed_width, shingle_hashes
+from hoopframe.llm.union_find import add_links, find_roots, with_root
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
 from hoopframe.sources.workspace import materialize
 
@@ -32,6 +32,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
     its lines becomes empty. Rows that are equal in id and text count as one document, and each gets its
     result. An empty table stays empty.
     """
+    ratio = as_fraction(threshold)
     lines = docs.select(document_key(), F.posexplode(F.split(whole_text(), "\n")).alias("position", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
     stars = materialize(_stars(materialize(band_buckets(lines, shingle_size, bands))))
@@ -41,13 +42,11 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
     occurrences = materialize(marked.selectExpr("document", "position", "line_id", "if(compared, line, NULL) AS line"))
     texts = materialize(occurrences.dropna(subset="line").groupBy("line_id").agg(F.any_value("line").alias("line")))
 
-    ratio = as_fraction(threshold)
-    roots = find_roots(_verified(stars, texts, shingle_size, ratio))
-    unsettled = _unsettled(materialize(with_root(stars, roots, "line_id")))
-    rivals = materialize(_rival_pairs(materialize(_differences(unsettled, texts, shingle_size)), ratio))
-    more_links = materialize(_verified(rivals, texts, shingle_size, ratio))
-    if not more_links.isEmpty():
-        roots = find_roots(more_links.union(roots))
+    differences = materialize(_differences(stars, texts, shingle_size))
+    roots = find_roots(_verified(differences, ratio))
+    rivals = materialize(_rival_pairs(_unsettled(differences, with_root(stars, roots, "line_id")), ratio))
+    if not rivals.isEmpty():
+        roots = add_links(roots, _verified(materialize(_differences(rivals, texts, shingle_size)), ratio))
 
     removed = _later_lines(with_root(occurrences.drop("line"), broadcast_if_small(roots), "line_id"))
     return _without_lines(with_facts(docs, document_key(), removed))
@@ -66,23 +65,25 @@ def _stars(signatures: DataFrame) -> DataFrame:
 def _differences(pairs: DataFrame, texts: DataFrame, shingle_size: int) -> DataFrame:
     """Add ``pivot_size``, the pivot's shingles that are ``missing`` from the line, and the line's ``extra`` ones."""
     both = join_skewed(join_skewed(pairs, texts, "line_id"), texts.toDF("pivot", "pivot_line"), "pivot")
-    both = spread(both, "pivot", "line_id").withColumns({name: fixed_width(name) for name in ("line", "pivot_line")})
-    sets = F.struct(shingle_set("line", shingle_size).alias("own"), shingle_set("pivot_line", shingle_size).alias("base"))
-    # Behind a generator, the sets are built once however often later steps name them.
-    return both.select(*pairs.columns, F.inline(F.array(sets))).selectExpr(
-        *pairs.columns, "size(base) AS pivot_size", "array_except(base, own) AS missing", "array_except(own, base) AS extra"
+    pair = ("pivot", "line_id")
+    wide = spread(both, *pair).selectExpr(*pair, f"{fixed_width('line')} AS own", f"{fixed_width('pivot_line')} AS base")
+    own, base = (shingle_hashes(name, shingle_size) for name in ("own", "base"))
+    return wide.selectExpr(*pair, f"{own} AS own", f"array_distinct({base}) AS base").selectExpr(
+        *pair, "size(base) AS pivot_size", "array_except(base, own) AS missing", "array_except(own, base) AS extra"
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingle_size: int, ratio: Fraction) -> DataFrame:
+def _verified(differences: DataFrame, ratio: Fraction) -> DataFrame:
     similar = f"{ratio.denominator}L * (pivot_size - size(missing)) >= {ratio.numerator}L * (pivot_size + size(extra))"
-    return _differences(pairs, texts, shingle_size).where(similar).selectExpr("pivot AS a", "line_id AS b")
+    return differences.where(similar).selectExpr("pivot AS a", "line_id AS b")
 
 
-def _unsettled(stars: DataFrame) -> DataFrame:
-    """The stars whose lines, apart from the pivot, do not all have one ``root`` yet."""
-    divided = stars.groupBy("pivot").agg(F.expr("min(root) < max(root) AS divided")).where("divided")
-    return join_skewed(stars, divided, "pivot", "left_semi")
+def _unsettled(differences: DataFrame, rooted_stars: DataFrame) -> DataFrame:
+    """The lines of the stars that still have several roots, and whether they are ``in_largest`` component."""
+    camps = rooted_stars.groupBy("pivot", "root").agg(F.expr("count(*) AS n")).groupBy("pivot")
+    divided = camps.agg(F.expr("count(*) AS camps"), F.expr("max(struct(n, root)).root AS largest")).where("camps > 1")
+    lines = join_skewed(rooted_stars, divided, "pivot").selectExpr(*rooted_stars.columns, "root = largest AS in_largest")
+    return materialize(differences.join(lines, ["pivot", "line_id"]))
 
 
 def _rival_pairs(differences: DataFrame, ratio: Fraction) -> DataFrame:
@@ -95,17 +96,15 @@ def _rival_pairs(differences: DataFrame, ratio: Fraction) -> DataFrame:
     """
     share, whole = ratio.as_integer_ratio()
     costs = (f"{whole}L * size(missing) + {share}L * size(extra) AS cost", f"{whole - share}L * pivot_size AS budget")
-    held = differences.selectExpr("pivot", "line_id", "root", *costs, "explode(concat(missing, extra)) AS shingle")
-    held = held.selectExpr("xxhash64(pivot, shingle) AS difference", "pivot", "line_id", "root", "cost", "budget")
-    camps = held.groupBy("difference", "root").agg(F.expr("count(*) AS n")).groupBy("difference")
-    camps = camps.agg(F.expr("count(*) camps"), F.expr("sum(n) holders"), F.expr("max(struct(n, root)).root largest"))
+    held = differences.selectExpr("*", *costs).withColumn("shingle", F.explode(F.concat("missing", "extra")))
+    held = held.withColumn("difference", F.xxhash64("pivot", "shingle"))
+    counted = held.groupBy("difference").agg(F.expr("count(*) AS holders"), F.expr("min(root) < max(root) AS mixed"))
+    contested = broadcast_if_small(materialize(counted.where("mixed").drop("mixed")))
     remaining = "row_number() OVER (PARTITION BY pivot, line_id ORDER BY holders DESC, difference)"
-    ranked = join_skewed(held, camps.where("camps > 1"), "difference")
-    ranked = ranked.selectExpr("*", f"{whole + share}L * {remaining} AS gain", "root = largest AS in_largest")
-    usable = materialize(ranked.where("gain >= if(cost > budget, cost - budget, cost)"))
-    side = "struct(line_id, root, cost, budget, gain, in_largest)"
-    probes = usable.where("NOT in_largest").selectExpr("difference", f"{side} AS a")
-    pairs = join_skewed(probes, usable.selectExpr("difference", f"{side} AS b"), "difference").where(
+    ranked = held.join(contested, "difference").selectExpr("*", f"{whole + share}L * {remaining} AS gain")
+    usable = ranked.where("gain >= if(cost > budget, cost - budget, cost)")
+    usable = materialize(usable.selectExpr("difference", "struct(line_id, root, in_largest, cost, budget, gain) AS a"))
+    pairs = join_skewed(usable.where("NOT a.in_largest"), usable.withColumnRenamed("a", "b"), "difference").where(
         """a.root <> b.root AND (b.in_largest OR a.line_id < b.line_id)
            AND least(a.gain, b.gain) >= a.cost + b.cost - a.budget"""
     )

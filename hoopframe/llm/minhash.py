@@ -1,64 +1,60 @@
 """MinHash bands over the character shingles of lines, in DataFrame operations only.
 
-Taking 32 minima for every shingle would dominate the job. So, as in one-permutation hashing (Li, Owen and
-Zhang, 2012), a shingle's hash puts it into one of eight parts, and only four minima are taken per part. Each
-of the 32 MinHash functions then ranks the parts in an order of its own, and reads one of the four minima
-from the first part that is not empty. Every shingle takes part, and short lines need no special case.
+A shingle is hashed once. Each MinHash function is the minimum of those hashes under its own XOR mask. The
+masks differ in their highest bits, so each function looks first at another share of the shingles, as in
+one-permutation hashing (Li, Owen and Zhang, 2012), and short lines need no special case.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BITS = 3
-PARTS = 1 << PART_BITS
 BAND_ROWS = 4
 # In UTF-32 a character lies at a known offset, so that cutting a shingle costs the same in any line.
 CHARACTER_BYTES = 4
+# Updating an aggregate costs more than comparing hashes, so each row brings it this many shingles.
+SHINGLES_PER_ROW = 16
 
 
-def fixed_width(line: str) -> Column:
-    return F.encode(line, "UTF-32")
+def fixed_width(line: str) -> str:
+    return f"encode({line}, 'UTF-32')"
 
 
-def shingle_set(characters: str, size: int) -> Column:
-    """The 64-bit hashes of the distinct shingles of a ``fixed_width`` line. A shorter line is one shingle."""
-    hashes = F.transform(_starts(characters, size), lambda start: F.xxhash64(_shingle(characters, start, size)))
-    return F.array_distinct(hashes)
+def shingle_hashes(characters: str, size: int) -> str:
+    """SQL for the 64-bit hashes of all shingles of a ``fixed_width`` line. A shorter line is one shingle."""
+    starts = f"sequence(1, {_last_start(characters, size)}, {CHARACTER_BYTES})"
+    return f"transform({starts}, start -> xxhash64({_shingle(characters, 'start', size)}))"
 
 
 def band_buckets(lines: DataFrame, shingle_size: int, bands: int) -> DataFrame:
     """The ``buckets`` of each distinct ``line_id``, one per band.
 
     Two lines of similarity ``s`` share one with a chance of about ``1 - (1 - s ** 4) ** bands``. Copies are
-    merged before the only shuffle, whose partitioning the later aggregates keep.
+    merged before the only shuffle, whose partitioning the signatures keep.
     """
     distinct = lines.groupBy("line_id").agg(F.any_value("line").alias("line"))
-    encoded = distinct.select("line_id", fixed_width("line").alias("characters"))
-    shingles = encoded.select("*", F.explode(_starts("characters", shingle_size)).alias("start"))
-    hashes = shingles.select("line_id", F.hash(_shingle("characters", F.col("start"), shingle_size)).alias("h"))
-    minima = [F.expr(f"min(h ^ shiftleft({row}, 30)) AS least_{row}") for row in range(BAND_ROWS)]
-    by_part = hashes.groupBy("line_id", F.expr(f"h & {PARTS - 1} AS part")).agg(*minima)
-    buckets = (F.xxhash64(F.lit(band), *(_min_hash(band, row) for row in range(BAND_ROWS))) for band in range(bands))
-    return by_part.groupBy("line_id").agg(F.array(*buckets).alias("buckets"))
+    encoded = distinct.selectExpr("line_id", f"{fixed_width('line')} AS characters")
+    encoded = encoded.selectExpr("*", f"{_last_start('characters', shingle_size)} AS last")
+    runs = encoded.selectExpr("*", f"explode(sequence(1, last, {CHARACTER_BYTES * SHINGLES_PER_ROW})) AS first")
+    starts = {f"h{step}": f"least(first + {CHARACTER_BYTES * step}, last)" for step in range(SHINGLES_PER_ROW)}
+    hashes = (f"hash({_shingle('characters', start, shingle_size)}) AS {name}" for name, start in starts.items())
 
+    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in starts)}))" for mask in _masks(bands * BAND_ROWS)]
+    buckets = ", ".join(f"xxhash64({band}, {', '.join(minima[band::bands])})" for band in range(bands))
+    return runs.selectExpr("line_id", *hashes).groupBy("line_id").agg(F.expr(f"array({buckets}) AS buckets"))
 
-def _min_hash(band: int, row: int) -> Column:
-    """The rows of a band start at different parts, and fall back on the others in a fixed random order."""
-    first = (band + row * (1 + 2 * (band // PARTS))) % PARTS
-    others = [part for part in range(PARTS) if part != first]
-    order = [first, *random.Random(band * BAND_ROWS + row).sample(others, len(others))]
-    ranks = sum(rank << PART_BITS * part for rank, part in enumerate(order))
-    return F.expr(f"min(shiftleft(shiftright({ranks}L, {PART_BITS} * part) & {PARTS - 1}, 32) + least_{row})")
 
+def _masks(count: int) -> list[int]:
+    """Evenly spaced 32-bit numbers, in a fixed random order."""
+    return random.Random(0).sample([(2 * step + 1) * 2**31 // count - 2**31 for step in range(count)], count)
 
-def _starts(characters: str, size: int) -> Column:
-    last = F.greatest(F.length(characters) - CHARACTER_BYTES * size + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES))
 
+def _last_start(characters: str, size: int) -> str:
+    return f"greatest(length({characters}) - {CHARACTER_BYTES * int(size) - 1}, 1)"
 
-def _shingle(characters: str, start: Column, size: int) -> Column:
-    return F.substring(characters, start, CHARACTER_BYTES * size)
+
+def _shingle(characters: str, start: str, size: int) -> str:
+    return f"substring({characters}, {start}, {CHARACTER_BYTES * int(size)})"

@@ -38,6 +38,21 @@ def find_roots(links: DataFrame) -> DataFrame:
     return materialize(roots.toDF("node", "root"))
 
 
+def with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
+    """Add the ``root`` of the column ``node``. A node without links is its own root."""
+    found = join_skewed(rows, roots.withColumnRenamed("node", node), node, "left")
+    return found.withColumn("root", F.coalesce("root", node))
+
+
+def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of ``find_roots`` after further ``links``. Only the components that they touch are worked on."""
+    for end in ("a", "b"):
+        links = with_root(links, roots, end).drop(end).withColumnRenamed("root", end)
+    merged = find_roots(links)
+    moved = with_root(roots.withColumnRenamed("root", "former"), merged, "former").drop("former")
+    return materialize(moved.unionByName(merged).distinct())
+
+
 def _unite(links: DataFrame, seed: int) -> DataFrame:
     order = f"xxhash64({{}}, {seed})".format if seed else str
     offers = links.selectExpr("explode(array(a, b)) AS node", f"if({order('a')} < {order('b')}, a, b) AS offer")
@@ -48,9 +63,3 @@ def _relink(links: DataFrame, parents: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = join_skewed(links, parents.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("parent", end)
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
-    """Add the ``root`` of the column ``node``. A node without links is its own root."""
-    found = join_skewed(rows, roots.withColumnRenamed("node", node), node, "left")
-    return found.withColumn("root", F.coalesce("root", node))
