@@ -23,38 +23,51 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return top_rows(updates, ["stat_id"], [f"{column} DESC" for column in UPDATE_ORDER], 1).drop("rank")
 
 
+def _stats_table(stats: DataFrame, output: str) -> tuple[IncrementalTable, DataFrame]:
+    never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
+    rows, folder = stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated), subfolder(output, "corrected_stats")
+    return IncrementalTable(stats.sparkSession, folder, rows.schema, ["stat_id"], UPDATE_ORDER), rows
+
+
 def open_stats_table(stats: DataFrame, output: str) -> IncrementalTable:
-    """The correctable table ``<output>/corrected_stats``, which starts as a copy of ``stats`` if it is new.
+    """The correctable table ``<output>/corrected_stats`` as it stands. Only a new one starts from ``stats``.
 
     Each row remembers the update that last set it, so an older update that comes later changes nothing.
     """
-    never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
-    rows = stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated)
-    table = IncrementalTable(
-        stats.sparkSession, subfolder(output, "corrected_stats"), rows.schema, ["stat_id"], UPDATE_ORDER
-    )
+    table, rows = _stats_table(stats, output)
     if table.is_new():
         table.replace(rows)
     return table
 
 
+def store_corrected_stats(stats: DataFrame, updates: DataFrame, output: str) -> IncrementalTable:
+    """Make ``<output>/corrected_stats`` the given ``stats`` with the updates merged in, whatever it held."""
+    table, rows = _stats_table(stats, output)
+    with table.in_one_step():
+        table.replace(rows)
+        merge_updates(table, updates)
+    return table
+
+
 def merge_updates(table: IncrementalTable, updates: DataFrame) -> None:
     """Replace or add whole rows, marking each ``outcome`` as ``updated`` or ``inserted``.
 
     Merging an update again changes nothing, so batch merges and a stream's replays can follow one another.
     """
     winners = materialize(winning_updates(updates))
-    stored = table.read().join(broadcast_if_small(winners.select("stat_id")), "stat_id", "left_semi")
+    stored = table.read(around=winners).join(broadcast_if_small(winners.select("stat_id")), "stat_id", "left_semi")
     marked = winners.join(stored.selectExpr("stat_id", "'updated' AS outcome"), "stat_id", "left")
     table.upsert(marked.fillna({"outcome": "inserted"}))
 
 
-def open_career_table(stats: DataFrame, output: str) -> IncrementalTable:
-    """The table of career means ``<output>/careers``, which is computed from ``stats`` if it is new."""
+def store_careers(stats: DataFrame, output: str, updates: DataFrame | None = None) -> IncrementalTable:
+    """Make ``<output>/careers`` the career means of ``stats``, refreshed for any ``updates``, whatever it held."""
     careers = career_summary(stats, CAREER_TABLE_MEASURES).selectExpr("*", "false AS touched")
     table = IncrementalTable(stats.sparkSession, subfolder(output, "careers"), careers.schema, ["player"])
-    if table.is_new():
+    with table.in_one_step():
         table.replace(careers)
+        if updates is not None:
+            refresh_careers(table, stats, updates)
     return table
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.jobs import corrections, derived, loading, reports
-from hoopframe.operators import case_parsing, csv_parsing, describe
+from hoopframe.operators import case_parsing, csv_parsing, describe, linking
 from hoopframe.sources.catalog import Namespace
 from hoopframe.sources.schemas import PLAYER_TABLES, STAT_FIELDS
-from hoopframe.sources.tables import read_table, read_tables
+from hoopframe.sources.tables import read_table, read_tables, write_table
 from hoopframe.sources.workspace import new_folder
 
 
@@ -19,7 +19,7 @@ def _load(spark: SparkSession, data_dir: str, layout: csv_parsing.CsvLayout, out
 
 def load_season_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered statistics files into a typed table."""
-    return _load(spark, data_dir, csv_parsing.STATS_LAYOUT, output).drop("stat_id")
+    return _load(spark, data_dir, csv_parsing.STATS_LAYOUT, output)
 
 
 def load_player_bios(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,14 +78,17 @@ def stats_with_bio(spark: SparkSession, data_dir: str, output: str | None = None
 def season_stats_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge corrected and new rows into the stored statistics."""
     stats, updates = read_tables(spark, data_dir, "season_stats", "stat_updates")
-    table = corrections.open_stats_table(stats, output or new_folder(spark, "corrected"))
-    corrections.merge_updates(table, updates)
+    table = corrections.store_corrected_stats(stats, updates, output or new_folder(spark, "corrected"))
     return table.read().selectExpr("stat_id", *STAT_FIELDS, "outcome")
 
 
 def career_table_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store career means, then recompute only the names that corrections touch."""
     stats, updates = read_tables(spark, data_dir, "season_stats", "stat_updates")
-    table = corrections.open_career_table(stats, output or new_folder(spark, "careers"))
-    corrections.refresh_careers(table, stats, updates)
-    return table.read()
+    return corrections.store_careers(stats, output or new_folder(spark, "careers"), updates).read()
+
+
+def link_player_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every statistics row with its likeliest biography and birthplace, despite spelling variants."""
+    linked = linking.link_sources(*read_tables(spark, data_dir, *PLAYER_TABLES))
+    return write_table(linked, output or new_folder(spark, "linked"), "linked_stats")

@@ -38,23 +38,25 @@ def _column_counts(table: str, source: str, columns: str) -> str:
 
 _CAPITALISED = _number("upper('@')") + " AS @"
 
+_RANKED_FILES = """(
+    SELECT file_id, source, rank() OVER (PARTITION BY source ORDER BY file_id) AS file_rank
+    FROM csv_lines WHERE line_no = 0)"""
+
 LOAD_SEASON_STATS = f"""
-    SELECT file_id, line_no, {_text("'Player'")} AS player, {_whole("'Year'")} AS season, {_text("'Tm'")} AS team,
+    SELECT file_id, line_no, file_rank * 4294967296 + line_no AS stat_id,
+           {_text("'Player'")} AS player, {_whole("'Year'")} AS season, {_text("'Tm'")} AS team,
            {_whole("'G'")} AS games, {each(_CAPITALISED, "pts trb ast stl blk")},
            {_number("'FG%'")} AS fg_pct, {_number("'3P%'")} AS fg3_pct, {_number("'FT%'")} AS ft_pct,
            {_number("'TS%'")} AS ts_pct, {each(_CAPITALISED, "per ws")}, {_number("'WS/48'")} AS ws_48,
            {each(_CAPITALISED, "obpm dbpm bpm vorp")}
-    FROM {_CHECKED_LINES} WHERE accepted AND source = 'seasons_stats'"""
+    FROM {_CHECKED_LINES} JOIN {_RANKED_FILES} USING (file_id, source) WHERE accepted AND source = 'seasons_stats'"""
 
 LOAD_PLAYER_BIOS = f"""
     SELECT file_id, line_no, file_rank * 4294967296 + line_no AS bio_id, {_text("'name'")} AS player,
            {_whole("'year_start'")} AS year_start, {_whole("'year_end'")} AS year_end,
            {_text("'position'")} AS position, {_text("'height'")} AS height, {_whole("'weight'")} AS weight,
            {_text("'college'")} AS college
-    FROM {_CHECKED_LINES}
-    JOIN (SELECT file_id, source, rank() OVER (PARTITION BY source ORDER BY file_id) AS file_rank
-          FROM csv_lines WHERE line_no = 0) USING (file_id, source)
-    WHERE accepted AND source = 'player_data'"""
+    FROM {_CHECKED_LINES} JOIN {_RANKED_FILES} USING (file_id, source) WHERE accepted AND source = 'player_data'"""
 
 LOAD_PLAYER_ORIGINS = f"""
     SELECT file_id, line_no, {_text("'Player'")} AS player, {_text("'birth_city'")} AS birth_city,
@@ -123,3 +125,18 @@ CAREER_TABLE_REFRESH = f"""
     SELECT player, count(*) AS stat_rows, count(DISTINCT season) AS seasons, {each("avg(@) AS @", f"{FEATURES} ws")},
            coalesce(player IN (FROM names), false) AS touched
     FROM {CORRECTED_STATS} WHERE player IS NOT NULL GROUP BY player"""
+
+_FOLDED = "nullif(trim(regexp_replace(lower(replace(strip_accents(player), '*', '')), ' +', ' ', 'g'), ' '), '') AS name"
+
+LINK_PLAYER_SOURCES = f"""
+    WITH places AS (
+        SELECT * FROM (SELECT DISTINCT {_FOLDED}, birth_city, birth_state FROM player_origins
+                       WHERE birth_city IS NOT NULL OR birth_state IS NOT NULL)
+        QUALIFY count(*) OVER (PARTITION BY name) = 1)
+    SELECT stat_id, s.player, season, count(bio_id) OVER (PARTITION BY stat_id) AS candidates, bio_id,
+           b.player AS bio_name, position,
+           if(bio_id IS NULL, NULL, coalesce(season BETWEEN year_start AND year_end, false)) AS in_career,
+           birth_city, birth_state
+    FROM (SELECT *, {_FOLDED} FROM season_stats) s
+    LEFT JOIN (SELECT *, {_FOLDED} FROM player_bios) b USING (name) LEFT JOIN places USING (name)
+    QUALIFY row_number() OVER (PARTITION BY stat_id ORDER BY in_career DESC, b.player = s.player DESC, bio_id) = 1"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,26 @@ class Namespace:
         return self.spark.table(f"{self.name}.{table}")
 
     def write(self, rows: DataFrame, table: str) -> DataFrame:
-        """Store ``rows``, point the name at them once they are complete, and read them back by name."""
+        """Store ``rows``, point the name at them once they are complete, and read them back by name.
+
+        The name moves in one step. Only if the columns have changed does it have to be made anew.
+        """
         catalog, qualified = self.spark.catalog, f"{self.name}.{table}"
-        if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType != "EXTERNAL":
+        existing = catalog.tableExists(qualified)
+        if existing and catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} is not an external table, so replacing it would delete its data.")
         location = self.location or catalog.getDatabase(self.name).locationUri
-        schema = write_table(rows, location, table).schema
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": qualified})
-        catalog.createTable(qualified, current_path(self.spark, location, table), "parquet", schema)
+        stored, path = write_table(rows, location, table), current_path(self.spark, location, table)
+        if existing and self._holds_parquet_of(qualified, stored):
+            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": qualified, "path": path})
+            catalog.refreshTable(qualified)
+        else:
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": qualified})
+            catalog.createTable(qualified, path, "parquet", stored.schema)
         return self.read(table)
+
+    def _holds_parquet_of(self, qualified: str, rows: DataFrame) -> bool:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": qualified})
+        details = json.loads(described.first()[0])
+        is_plain = details.get("provider") == "parquet" and not {"partition_columns", "num_buckets"} & set(details)
+        return is_plain and self.spark.table(qualified).dtypes == rows.dtypes

@@ -10,13 +10,14 @@ from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.operators.ranking import number_rows
 from hoopframe.sources.schemas import TABLES, ddl
-from hoopframe.sources.tables import file_stream, read_table
-from hoopframe.sources.workspace import matching_paths, subfolder
+from hoopframe.sources.tables import CATALOG_PREFIX, file_stream, read_table
+from hoopframe.sources.workspace import exists, subfolder
 
 FILE_ID = r"""coalesce(try_cast(regexp_extract(file_name, r'^(0|[1-9]\d*)\.(csv|json)$') AS bigint),
                        xxhash64(file_name))"""
@@ -43,7 +44,7 @@ def number_lines(text: DataFrame, source: str) -> DataFrame:
 
 def read_delivery(spark: SparkSession, folder: str, sources: Iterable[str]) -> DataFrame:
     """The lines of a delivery: its ``csv_lines`` table if it has one, or else the files in ``<source>/``."""
-    if matching_paths(spark, subfolder(folder, "csv_lines.parquet")):
+    if str(folder).startswith(CATALOG_PREFIX) or exists(spark, subfolder(folder, "csv_lines.parquet")):
         return read_table(spark, folder, "csv_lines")
     parts = [read_csv_lines(spark, subfolder(folder, source), source) for source in sources]
     return reduce(DataFrame.unionByName, parts)
@@ -54,9 +55,9 @@ def read_case_files(spark: SparkSession, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ddl(TABLES["case_files"])).parquet(location)
     text = spark.read.text(location, wholetext=True)
-    # A scan passes over files without content, but they too have to be reported.
-    listed = spark.createDataFrame(
-        [(unquote(path.rsplit("/", 1)[1]),) for path in text.inputFiles()], "file_name string"
-    )
+    # A scan passes over files without content, but they too have to be reported. Spark's own index of the
+    # scan is the only place that knows them.
+    names = pa.array((unquote(path.rsplit("/", 1)[1]) for path in text.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
     files = listed.join(text.selectExpr("value", FILE_NAME), "file_name", "left")
     return files.selectExpr(f"{FILE_ID} AS suite_id", "coalesce(value, '') AS content")

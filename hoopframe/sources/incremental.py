@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopframe.sources.versions import FULL, Version, complete_versions, next_version, write_version
+from hoopframe.session import TABLE_BUCKETS
+from hoopframe.sources.versions import VersionLog, attempt_name
+from hoopframe.sources.workspace import folder_sizes, subfolder
 
 
-@dataclass(frozen=True)
+@dataclass
 class IncrementalTable:
-    """A full copy of a table followed by folders of changes, so that a write costs as much as it changes.
+    """A table whose writes cost as much as they change, however long its history is.
 
-    A reader sees the old or the new table whenever a job stops. A version that is written again is
-    ignored, which makes a replayed streaming batch harmless. One job writes at a time.
+    Rows lie in buckets by their ``key``. A bucket is a short list of parts, of which the later ones hold
+    changes. When one has over ``compact_after``, its newest parts are merged, and an older part joins in only
+    once the later ones have grown to its size. Other buckets are left alone.
+
+    A reader sees the old or the new table whenever a job stops. A streaming ``batch`` that comes again is
+    ignored. One job writes at a time.
 
     A table without a ``key`` is only appended to. Otherwise the last row written for a key wins or, with
     ``newest``, the row that is highest in those columns, so that rows can arrive late or twice.
@@ -28,66 +35,110 @@ class IncrementalTable:
     schema: StructType
     key: Sequence[str] = ()
     newest: Sequence[str] = ()
-    compact_after: int = 32
-
-    def read(self) -> DataFrame:
-        """The table as of its latest complete version."""
-        full, changes = self._current()
-        if not self.key or not changes:
-            return self._scan(full + changes, self.schema)
-        key, stored = list(self.key), self._scan(full, self.schema)
-        changed = self._scan(changes, StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean"))
-        rivals, precedence = changed, "_version"
-        if self.newest:
-            contested = stored.join(changed, key, "left_semi")
-            rivals = changed.unionByName(contested.selectExpr("*", "-1L AS _version", "false AS _deleted"))
-            precedence = f"struct({', '.join(self.newest)}, -_version)"
-        winners = rivals.groupBy(*key).agg(F.expr(f"max_by(struct(*), {precedence}) AS winner"))
-        kept = winners.select("winner.*").where("NOT _deleted").drop("_version", "_deleted")
-        return kept.unionByName(stored.join(changed, key, "left_anti"))
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    compact_after: int = 16
+    _draft: dict | None = field(default=None, init=False, repr=False)
+
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest version, or only the buckets that hold the keys of ``around``."""
+        state = self._state()
+        buckets = state["parts"]
+        if around is not None and buckets:
+            touched = around.select(F.collect_set(self._bucket(state))).first()[0]
+            buckets = {name: buckets[name] for number in touched if (name := f"_bucket={number}") in buckets}
+        return self._merged(buckets).where("NOT _deleted").drop("_version", "_deleted")
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._next() if version is None else version, FULL)
+        self._commit(rows, batch, keep=False)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to a table without a key."""
-        self._commit(rows, self._next() if version is None else version, "added")
-
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: str = "false") -> None:
-        """Add or replace rows by their non-null key. Those that meet ``delete_where`` remove it instead."""
-        version = self._next() if version is None else version
-        marks = (f"{version}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
-        self._commit(rows.selectExpr(*self.schema.names, *marks), version, "changed")
-        if len(self._current()[1]) >= self.compact_after:
-            write_version(self.read().write.format("parquet"), self.folder, self._next() - 1)
+        self._commit(rows, batch)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: str = "false") -> None:
+        """Add or replace rows by their distinct non-null keys. Those that meet ``delete_where`` remove theirs."""
+        self._commit(rows, batch, delete_where)
+
+    @contextmanager
+    def in_one_step(self) -> Iterator[dict]:
+        """Let readers see the writes made within all together, or none of them."""
+        if self._draft is not None:
+            yield self._draft
+            return
+        self._draft = self._state()
+        try:
+            yield self._draft
+            VersionLog(self.spark, self.folder).add(self._draft["number"], self._draft)
+        finally:
+            self._draft = None
 
     def latest_first(self) -> Iterator[DataFrame]:
-        """The rows of each version on their own, going back in time."""
-        return (self._scan([version], self.schema) for version in reversed(complete_versions(self.spark, self.folder)))
+        """The parts of a table without a key, going back in time."""
+        for bucket, parts in self._state()["parts"].items():
+            yield from (self._scan([(bucket, [part])]) for part in reversed(parts))
 
     def is_new(self) -> bool:
-        return self._next() == 0
+        return not self._state()["writes"]
+
+    def has_batch(self, batch: int) -> bool:
+        return batch <= self._state()["batch"]
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version >= self._next():
-            write_version(rows.write.format("parquet"), self.folder, version, kind)
-        elif (version, kind == FULL) in {written[:2] for written in complete_versions(self.spark, self.folder)}:
+    def _state(self) -> dict:
+        if self._draft is not None:
+            return self._draft
+        number, entry = VersionLog(self.spark, self.folder).latest()
+        blank = {"buckets": TABLE_BUCKETS.value(self.spark), "parts": {}, "writes": 0, "batch": -1}
+        return (entry or blank) | {"number": number}
+
+    def _commit(self, rows: DataFrame, batch: int | None, delete_where: str = "false", keep: bool = True) -> None:
+        if batch is not None and self.has_batch(batch):
             # A stream saves the state behind a replayed batch only if the batch is computed.
             rows.write.save(format="noop", mode="append")
-        else:
-            raise RuntimeError(f"Another job has taken version {version} of {self.folder}.")
-
-    def _next(self) -> int:
-        return next_version(self.spark, self.folder)
-
-    def _current(self) -> tuple[list[Version], list[Version]]:
-        """The latest full copy, if there is one, and the changes made since."""
-        versions = complete_versions(self.spark, self.folder)
-        full = [version for version in versions if version.is_full][-1:]
-        return full, versions[versions.index(full[0]) + 1 :] if full else versions
-
-    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+            return
+        with self.in_one_step() as state:
+            marks = (f"{state['writes']}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
+            parts = self._write(rows.selectExpr(*self.schema.names, *marks), state["parts"] if keep else {}, state)
+            cuts = {bucket: _first_to_merge(own) for bucket, own in parts.items() if len(own) > self.compact_after}
+            if cuts:
+                merged = self._merged({bucket: parts[bucket][cut:] for bucket, cut in cuts.items()})
+                # A deletion is needed only as long as there is an older part for it to hide a row of.
+                deeper = [int(bucket.removeprefix("_bucket=")) for bucket, cut in cuts.items() if cut]
+                merged = merged.where(~F.col("_deleted") | self._bucket(state).isin(deeper))
+                parts = self._write(merged, {bucket: own[: cuts.get(bucket)] for bucket, own in parts.items()}, state)
+            state.update(parts=parts, writes=state["writes"] + 1, batch=state["batch"] if batch is None else batch)
+
+    def _write(self, rows: DataFrame, parts: dict[str, list], state: dict) -> dict[str, list]:
+        """Store ``rows``, and return ``parts`` with the folder and size of a new part for each of their buckets."""
+        name = attempt_name(state["number"])
+        placed = rows.withColumn("_bucket", self._bucket(state))
+        placed = placed.hint("rebalance", "_bucket") if self.key else placed
+        placed.write.partitionBy("_bucket").parquet(subfolder(self.folder, name))
+        sizes = folder_sizes(self.spark, subfolder(self.folder, name))
+        return parts | {bucket: [*parts.get(bucket, []), (name, size)] for bucket, size in sizes.items()}
+
+    def _bucket(self, state: dict) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])) if self.key else F.lit(0)
+
+    def _merged(self, buckets: dict[str, list]) -> DataFrame:
+        """The winning row, or deletion, of each key. The first parts are not aggregated, as they may be large."""
+        if not self.key or all(len(parts) == 1 for parts in buckets.values()):
+            return self._scan(buckets.items())
+        key, stored = list(self.key), self._scan((bucket, parts[:1]) for bucket, parts in buckets.items())
+        rivals = changed = self._scan((bucket, parts[1:]) for bucket, parts in buckets.items())
+        precedence = "_version"
+        if self.newest:
+            rivals = changed.unionByName(stored.join(changed, key, "left_semi"))
+            precedence = f"struct({', '.join(self.newest)}, -_version)"
+        winners = rivals.groupBy(*key).agg(F.expr(f"max_by(struct(*), {precedence}) AS winner"))
+        return winners.select("winner.*").unionByName(stored.join(changed, key, "left_anti"))
+
+    def _scan(self, buckets: Iterable[tuple[str, list]]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
+        paths = [subfolder(self.folder, f"{name}/{bucket}") for bucket, parts in buckets for name, _ in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
+
+
+def _first_to_merge(parts: list) -> int:
+    """The oldest part that is no larger than all later ones together; at least the last two are merged."""
+    sizes = [size for _, size in parts]
+    return next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)

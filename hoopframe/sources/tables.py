@@ -1,4 +1,7 @@
-"""Parquet tables in a folder, and JSON reports."""
+"""Input tables, and the Parquet tables and JSON reports that jobs write.
+
+Wherever a ``data_dir`` is asked for, ``catalog:<namespace>`` names catalog tables instead of a folder.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +10,19 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from hoopframe.sources.schemas import TABLES, ddl
-from hoopframe.sources.versions import current_path, next_version, write_version
+from hoopframe.sources.versions import VersionLog, attempt_name, current_path
 from hoopframe.sources.workspace import subfolder
 
 T = TypeVar("T")
 
+CATALOG_PREFIX = "catalog:"
+# If a session sets this, every Parquet output also gets a name in that namespace, which follows its versions.
+OUTPUT_NAMESPACE_SETTING = "spark.hoopframe.outputNamespace"
+
 # Null fields stay in the text, and times keep their microseconds.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -33,6 +40,8 @@ class Screened(NamedTuple):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which is one file or a folder of them."""
+    if table := _catalog_name(data_dir, name):
+        return _as_declared(spark.table(table), name)
     return spark.read.schema(ddl(TABLES[name])).parquet(subfolder(data_dir, f"{name}.parquet"))
 
 
@@ -49,25 +58,58 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
     """An input table as a stream of its files. A backlog comes in several batches, each saving its progress."""
+    if table := _catalog_name(data_dir, name):
+        return _as_declared(file_stream(spark, files_per_batch).table(table), name)
     reader = file_stream(spark, files_per_batch).schema(ddl(TABLES[name]))
     # A plain path would have to be a folder; a pattern also matches a single file.
     return reader.parquet(subfolder(data_dir, f"{{{name}.parquet}}"))
 
 
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    source = str(data_dir)
+    return f"{source.removeprefix(CATALOG_PREFIX)}.{name}" if source.startswith(CATALOG_PREFIX) else None
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.selectExpr(*(f"cast({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items()))
+
+
 def write_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the next version of the Parquet table ``<output>/<name>``, and return it as stored."""
-    spark, folder = rows.sparkSession, subfolder(output, name)
-    path = write_version(rows.write.format("parquet").partitionBy(*partition_by), folder, next_version(spark, folder))
+    spark = rows.sparkSession
+    path = _write_version(spark, rows.write.format("parquet").partitionBy(*partition_by), subfolder(output, name))
+    if namespace := spark.conf.get(OUTPUT_NAMESPACE_SETTING, None):
+        _point_view(spark, namespace, name, path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_json(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write the next version of ``<output>/<name>`` with one JSON document per row, and read it back."""
-    spark, folder = rows.sparkSession, subfolder(output, name)
-    path = write_version(rows.write.format("json").options(**JSON_OPTIONS), folder, next_version(spark, folder))
+    spark = rows.sparkSession
+    path = _write_version(spark, rows.write.format("json").options(**JSON_OPTIONS), subfolder(output, name))
     return spark.read.schema(rows.schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
 
 
+def _write_version(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    log = VersionLog(spark, folder)
+    number, _ = log.latest()
+    attempt = attempt_name(number)
+    writer.save(subfolder(folder, attempt))
+    log.add(number, {"whole": attempt})
+    return subfolder(folder, attempt)
+
+
+def _point_view(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", args={"name": namespace})
+    view = ".".join(map(quoted, [*namespace.split("."), name]))
+    verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM parquet.{quoted(path)}")
+
+
+def quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
+
+
 def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
     """A table as the latest finished run of ``write_table`` left it."""
     return spark.read.parquet(current_path(spark, output, name))

@@ -1,53 +1,69 @@
-"""Outputs as numbered folders, so that writing again never deletes and a stop never leaves half a table.
+"""A numbered log beside each output, whose latest entry names the folders that make up the table.
 
-Every write goes to a new folder ``<version>-<kind>-<attempt>``, which counts only once Spark has marked it
-complete. A ``full`` folder supersedes all earlier ones.
+Every write goes to a new folder and counts only once an entry names it. So writing again never deletes, and
+a stop never leaves half a table. Entries are numbered without gaps, which lets a binary search find the
+latest; no folder is ever listed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from typing import NamedTuple
+from bisect import bisect_left
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
-from hoopframe.sources.workspace import matching_paths, subfolder
+from hoopframe.sources.workspace import exists, hadoop_path, subfolder
 
-FULL = "full"
 
+@dataclass(frozen=True)
+class VersionLog:
+    spark: SparkSession
+    folder: str
 
-class Version(NamedTuple):
-    """A completely written folder. A full copy sorts after the changes that have the same number."""
+    def latest(self) -> tuple[int, dict | None]:
+        """The number of entries, and the last one."""
+        bound = 1
+        while self._exists(bound - 1):
+            bound *= 2
+        count = bisect_left(range(bound), True, lo=bound // 2, key=lambda number: not self._exists(number))
+        if not count:
+            return 0, None
+        files, path = hadoop_path(self.spark, self._entry(count - 1))
+        stream = files.open(path)
+        try:
+            return count, json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
-    number: int
-    is_full: bool
-    path: str
+    def add(self, number: int, entry: dict) -> None:
+        """Make ``entry`` the latest in one step. ``number`` is the count that ``latest`` gave."""
+        files, draft = hadoop_path(self.spark, f"{self._entry(number)}.{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        try:
+            stream.write(json.dumps(entry).encode())
+        finally:
+            stream.close()
+        if self._exists(number) or not files.rename(draft, hadoop_path(self.spark, self._entry(number))[1]):
+            raise RuntimeError(f"Another job has written version {number} of {self.folder} in the meantime.")
 
+    def _exists(self, number: int) -> bool:
+        return exists(self.spark, self._entry(number))
 
-def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """Oldest first. Should two attempts at one version both have finished, only one of them counts."""
-    paths = {}
-    for marker in sorted(matching_paths(spark, subfolder(folder, "[0-9]*-*-*/_SUCCESS"))):
-        path = marker.removesuffix("/_SUCCESS")
-        number, kind, _ = path.rsplit("/", 1)[1].split("-", 2)
-        paths.setdefault((int(number), kind == FULL), path)
-    return sorted(Version(*key, path) for key, path in paths.items())
+    def _entry(self, number: int) -> str:
+        return subfolder(self.folder, f"_log/{number:08d}.json")
 
 
-def next_version(spark: SparkSession, folder: str) -> int:
-    return max((version.number + 1 for version in complete_versions(spark, folder)), default=0)
-
-
-def write_version(writer: DataFrameWriter, folder: str, number: int, kind: str = FULL) -> str:
-    """Save to a new folder, and return its path."""
-    path = subfolder(folder, f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-    return path
+def attempt_name(number: int) -> str:
+    """A folder name of its own for each attempt at writing a version."""
+    return f"{number:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def current_path(spark: SparkSession, output: str, name: str) -> str:
     """Where the latest complete copy of a batch job's table or report lies, for any reader to open."""
-    versions = complete_versions(spark, subfolder(output, name))
-    if not versions or not versions[-1].is_full:
+    folder = subfolder(output, name)
+    _, entry = VersionLog(spark, folder).latest()
+    if "whole" not in (entry or {}):
         raise FileNotFoundError(f"{output} holds no current full copy of {name}.")
-    return versions[-1].path
+    return subfolder(folder, entry["whole"])

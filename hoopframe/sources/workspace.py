@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The masters that run all tasks inside the application's own process.
+SINGLE_PROCESS = r"local(\[.*\])?"
 
 
 def subfolder(folder: str, name: str) -> str:
@@ -15,20 +19,31 @@ def subfolder(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and the path of a location, wherever Spark can read."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = hadoop_path(spark, location)
+    return files.exists(path)
+
+
+def folder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The bytes in each folder directly under ``parent``, by its name."""
+    files, path = hadoop_path(spark, parent)
+    folders = [status.getPath() for status in files.listStatus(path) if status.isDirectory()]
+    return {folder.getName(): files.getContentSummary(folder).getLength() for folder in folders}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(SINGLE_PROCESS, context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="hoopframe-")
     if active is None:

@@ -22,10 +22,10 @@ def answer_profile_calls(calls: DataFrame, bios: DataFrame, output: str, interva
     schema = answer_profiles(no_rows(requests), bios).schema
     table = IncrementalTable(calls.sparkSession, subfolder(output, "profile_answers"), schema)
 
-    def write(batch: DataFrame, version: int) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         # The batch is read more than once, and the state behind it should be updated only once.
         new = materialize(batch)
-        table.append(answer_profiles(new, touched_by(new, bios, "player")), version)
+        table.append(answer_profiles(new, touched_by(new, bios, "player")), number)
 
     return start(requests, write, table, interval)
 
@@ -39,7 +39,7 @@ def keep_case_scores(cases: DataFrame, responses: DataFrame, output: str, interv
 
     folder, schema = subfolder(output, "case_scores"), scored(no_rows(responses)).schema
     table = IncrementalTable(cases.sparkSession, folder, schema, ["run_id", "case_id"], newest=["response_id"])
-    return start(responses, lambda batch, version: table.upsert(scored(batch), version), table, interval)
+    return start(responses, lambda batch, number: table.upsert(scored(batch), number), table, interval)
 
 
 def keep_conversation_buffers(
@@ -60,9 +60,9 @@ def keep_conversation_buffers(
     folder, schema = subfolder(output, "conversation_buffers"), buffers(no_rows(messages)).schema
     table = IncrementalTable(messages.sparkSession, folder, schema, ["conv_id"])
 
-    def write(batch: DataFrame, version: int) -> None:
-        touched = touched_by(batch, table.read(), "conv_id")
-        table.upsert(buffers(batch.unionByName(touched.selectExpr("conv_id", "inline(messages)"))), version)
+    def write(batch: DataFrame, number: int) -> None:
+        touched = touched_by(batch, table.read(around=batch), "conv_id")
+        table.upsert(buffers(batch.unionByName(touched.selectExpr("conv_id", "inline(messages)"))), number)
 
     return start(messages, write, table, interval)
 

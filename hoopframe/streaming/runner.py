@@ -39,13 +39,13 @@ def touched_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def start(
     stream: DataFrame, write: Callable[[DataFrame, int], None], table: IncrementalTable, interval: str | None
 ) -> LiveTable:
-    """Call ``write`` with each batch and the table version that it becomes. Version 0 is the initial state."""
+    """Call ``write`` with each batch and its number, which is the same if the batch is replayed."""
     blank = no_rows(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch comes in a copy of the session that has adaptive execution, and so skew handling, turned
         # off. The union moves it back into the caller's session.
-        write(blank.union(batch), batch_id + 1)
+        write(blank.union(batch), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

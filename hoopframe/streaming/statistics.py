@@ -12,6 +12,7 @@ from hoopframe.jobs.corrections import merge_updates, open_stats_table
 from hoopframe.operators.careers import CAREER_MEASURES, displayed
 from hoopframe.operators.csv_parsing import REJECTED_COLUMNS, STATS_LAYOUT, CsvLayout, parse_lines, ranked_files
 from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_in_seasons
+from hoopframe.operators.ranking import running_total
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.files import number_lines, stream_csv_text
 from hoopframe.sources.incremental import IncrementalTable
@@ -20,6 +21,9 @@ from hoopframe.sources.tables import run_together
 from hoopframe.sources.workspace import materialize, subfolder
 from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
 
+# The portions of a batch are numbered in the low bits of its number.
+PORTION_BITS = 24
+
 
 class GrowingLoad:
     """The tables of ``accepted`` rows and of ``rejected`` lines that a streaming load keeps in ``output``."""
@@ -30,12 +34,12 @@ class GrowingLoad:
         self.accepted = IncrementalTable(spark, folder, StructType.fromDDL(ddl(layout.columns)))
         self.rejected = IncrementalTable(spark, f"{folder}_rejected", StructType.fromDDL(ddl(REJECTED_COLUMNS)))
 
-    def append(self, lines: DataFrame, version: int) -> None:
+    def append(self, lines: DataFrame, number: int) -> None:
         """Add whole files. Their row ids carry on from those of the latest batch that stored any."""
         ranks = (ranked_files(rows, self.layout) for rows in self.accepted.latest_first())
         rows, rejected = parse_lines(lines, self.layout, earlier_files=next(filter(None, ranks), 0))
-        set_aside = partial(self.rejected.append, rejected, version)
-        run_together(lines.sparkSession, partial(self.accepted.append, rows, version), set_aside)
+        set_aside = partial(self.rejected.append, rejected, number)
+        run_together(lines.sparkSession, partial(self.accepted.append, rows, number), set_aside)
 
 
 def load_arriving_files(
@@ -49,18 +53,41 @@ def load_arriving_files(
     """Append each CSV file that appears in the ``inbox`` folder once, and set its bad lines aside."""
     load = GrowingLoad(spark, output, layout)
 
-    def write(text: DataFrame, version: int) -> None:
-        load.append(materialize(number_lines(text, layout.source)), version)
+    def write(text: DataFrame, number: int) -> None:
+        load.append(materialize(number_lines(text, layout.source)), number)
 
     return start(stream_csv_text(spark, inbox, files_per_batch), write, load.accepted, interval)
 
 
 def load_arriving_lines(
-    lines: DataFrame, output: str, layout: CsvLayout = STATS_LAYOUT, interval: str | None = None
+    lines: DataFrame,
+    output: str,
+    layout: CsvLayout = STATS_LAYOUT,
+    interval: str | None = None,
+    lines_per_commit: int = 100_000_000,
 ) -> LiveTable:
-    """Like ``load_arriving_files``, for a stream of ``csv_lines`` in which each file arrives whole."""
+    """Like ``load_arriving_files``, for a stream of ``csv_lines`` in which each file arrives whole.
+
+    A backlog is committed in portions of whole files, about ``lines_per_commit`` at a time, so that a stop
+    loses only one portion. Keep that number the same when a stopped load is started again.
+    """
     load = GrowingLoad(lines.sparkSession, output, layout)
-    return start(lines.where(F.col("source") == layout.source), load.append, load.accepted, interval)
+
+    def write(batch: DataFrame, number: int) -> None:
+        for portion, files in enumerate(_portions(batch, lines_per_commit), start=number << PORTION_BITS):
+            if not (load.accepted.has_batch(portion) and load.rejected.has_batch(portion)):
+                load.append(files, portion)
+
+    return start(lines.where(F.col("source") == layout.source), write, load.accepted, interval)
+
+
+def _portions(lines: DataFrame, size: int) -> list[DataFrame]:
+    """Ranges of file ids, which are the same whenever the same lines are cut."""
+    if lines.count() <= size:
+        return [lines]
+    counted = running_total(lines.groupBy("file_id").agg(F.expr("count(*) AS n")), [], ["file_id"], "n", "total")
+    ranges = counted.groupBy(F.expr(f"(total - n) DIV {int(size)}")).agg(F.min("file_id"), F.max("file_id"))
+    return [lines.where(F.col("file_id").between(first, last)) for _, first, last in sorted(ranges.collect())]
 
 
 def keep_career_stats(stats: DataFrame, output: str, interval: str | None = None) -> LiveTable:
@@ -80,11 +107,11 @@ def keep_top_scorers(
     """Keep ``top_scorers`` current. Each batch competes with the stored boards, which are all the state."""
     rows = stats.where("season IS NOT NULL").select("season", "stat_id", "player", "team", "pts")
     schema = rank_in_seasons(contenders(no_rows(rows), bios, limit), "pts", limit).schema
-    table = IncrementalTable(stats.sparkSession, subfolder(output, "top_scorers"), schema, ["season", "rank"])
+    table = IncrementalTable(stats.sparkSession, subfolder(output, "top_scorers"), schema)
 
-    def write(batch: DataFrame, version: int) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         field = contenders(batch, touched_by(batch, bios, "player"), limit).unionByName(table.read().drop("rank"))
-        table.replace(rank_in_seasons(field, "pts", limit), version)
+        table.replace(rank_in_seasons(field, "pts", limit), number)
 
     return start(rows, write, table, interval)
 

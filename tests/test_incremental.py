@@ -1,0 +1,110 @@
+"""Tables of changes: what a stop or a replay does, and that their cost does not grow with their history."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from hoopframe.sources import versions
+from hoopframe.sources.incremental import IncrementalTable
+from tests.support import tuples
+
+SCHEMA = pa.schema({"key": pa.int32(), "value": pa.int32()})
+
+
+def folders(rows):
+    return {path.rsplit("/", 1)[0] for path in rows.inputFiles()}
+
+
+@pytest.fixture
+def incremental(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(pa.table(list(map(list, zip(*values))), schema=SCHEMA))
+
+    stored = IncrementalTable(spark, str(tmp_path), rows((0, 0)).schema, ["key"])
+    stored.replace(rows((1, 10), (2, 20)))
+    return stored, rows
+
+
+def test_a_write_that_stops_midway_leaves_the_old_table(incremental):
+    stored, rows = incremental
+    failing = rows((1, 11), (3, 30)).withColumn("value", F.expr("if(key = 3, raise_error('stopped'), value)"))
+    for write in (stored.upsert, stored.replace):
+        with pytest.raises(Exception, match="stopped"):
+            write(failing)
+        assert tuples(stored.read()) == [(1, 10), (2, 20)]
+
+
+def test_a_batch_is_written_only_once(incremental):
+    stored, rows = incremental
+    stored.upsert(rows((1, 11)), batch=1)
+    stored.upsert(rows((1, 99)), batch=1)
+    assert tuples(stored.read()) == [(1, 11), (2, 20)]
+
+
+def test_a_write_by_another_job_is_not_mistaken_for_a_replay(incremental):
+    stored, rows = incremental
+    stored.replace(rows((1, 11)))
+    stored.upsert(rows((3, 30)), batch=1)
+    assert tuples(stored.read()) == [(1, 11), (3, 30)]
+
+
+def test_writes_in_one_step_stay_unseen_and_do_not_override_another_job(incremental):
+    stored, rows = incremental
+    other = replace(stored)
+    with pytest.raises(RuntimeError, match="Another job"), stored.in_one_step():
+        stored.replace(rows((1, 11)))
+        assert tuples(stored.read()) == [(1, 11)] and tuples(other.read()) == [(1, 10), (2, 20)]
+        other.upsert(rows((2, 22)))
+    assert tuples(stored.read()) == [(1, 10), (2, 22)]
+
+
+def test_compaction_keeps_the_rows_and_shortens_the_read(incremental):
+    stored, rows = incremental
+    stored = replace(stored, compact_after=1)
+    stored.upsert(rows((3, 30), (2, None)), delete_where="value IS NULL")
+    stored.upsert(rows((1, 5)))
+    assert len(folders(stored.read())) <= 2
+    stored.upsert(rows((2, 22)))
+    assert tuples(stored.read()) == [(1, 5), (2, 22), (3, 30)]
+
+
+def test_forty_upserts_read_few_folders_and_never_rewrite_the_bulk(spark, incremental):
+    stored, rows = incremental
+    stored.replace(spark.range(200_000).selectExpr("int(id) AS key", "hash(id) AS value"))
+    bulk = folders(stored.read())
+    stored.upsert(rows(*((key, None) for key in range(100))), delete_where="true")
+    for value in range(40):
+        stored.upsert(rows((7, value)))
+    around = stored.read(around=rows((7, 0)))
+    assert bulk <= folders(stored.read())
+    assert len(folders(around) & bulk) == 1 and len(folders(around)) <= stored.compact_after
+    assert tuples(stored.read().where("key < 100")) == [(7, 39)]
+
+
+def test_appends_are_compacted(incremental, tmp_path):
+    keyed, rows = incremental
+    stored = replace(keyed, folder=str(tmp_path / "log"), key=(), compact_after=3)
+    for value in range(10):
+        stored.append(rows((1, value)), batch=value)
+    assert len(folders(stored.read())) <= 3 and tuples(stored.read()) == [(1, value) for value in range(10)]
+
+
+def test_the_latest_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    log, probes, exists = versions.VersionLog(spark, str(tmp_path)), [], versions.exists
+    for number in range(70):
+        assert log.latest() == (number, {"value": number - 1} if number else None)
+        log.add(number, {"value": number})
+    monkeypatch.setattr(versions, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    assert log.latest()[0] == 70 and len(probes) <= 15
+
+
+def test_the_newest_row_wins_whenever_it_is_written(incremental):
+    stored, rows = incremental
+    stored = replace(stored, newest=["value"])
+    stored.upsert(rows((1, 9), (2, 22)))
+    stored.upsert(rows((2, 21)))
+    assert tuples(stored.read()) == [(1, 10), (2, 22)]

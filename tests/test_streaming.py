@@ -8,7 +8,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from hoopframe.streaming.statistics import GrowingLoad, load_arriving_files
+from hoopframe.sources.tables import stream_table
+from hoopframe.streaming.statistics import GrowingLoad, load_arriving_files, load_arriving_lines
 from tests.odd_tables import OddTables
 from tests.support import QUERIES, STATED_IN_SQL, arrow_table, assert_matches_sql, at, tuples, write_files, write_tables
 
@@ -73,3 +74,26 @@ def test_csv_files_are_loaded_once_as_they_appear(spark, tmp_path):
     assert tuples(stored, "file_id", "player", "pts") == [(1, "Ann", 1.0), (2, "Cy", 2.0), (3, "Ann", 1.0)]
     assert stored.select("stat_id").distinct().count() == 3
     assert tuples(GrowingLoad(spark, str(output)).rejected.read(), "file_id", "line_no") == [(1, 2), (3, 2)]
+
+
+def test_a_stop_within_a_backlog_keeps_the_files_already_loaded(spark, tmp_path, monkeypatch):
+    lines = [
+        {"file_id": file_id, "line_no": line_no, "source": "seasons_stats", "line": line}
+        for file_id in (1, 2, 3)
+        for line_no, line in enumerate(["Player", "Ann"])
+    ]
+    folder, output, append = write_tables(tmp_path, csv_lines=lines), str(tmp_path / "out"), GrowingLoad.append
+
+    def load():
+        return load_arriving_lines(stream_table(spark, folder, "csv_lines"), output, lines_per_commit=4).finish()
+
+    def append_first_only(self, files, number):
+        if number:
+            raise RuntimeError("stopped")
+        append(self, files, number)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(GrowingLoad, "append", append_first_only)
+        load()
+    assert tuples(GrowingLoad(spark, output).accepted.read(), "file_id") == [(1,), (2,)]
+    assert [file_id for _, file_id in tuples(load(), "stat_id", "file_id")] == [1, 2, 3]
