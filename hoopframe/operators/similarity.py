@@ -8,7 +8,6 @@ without a biography accepts any candidate, and one whose position is null accept
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from hoopframe.operators.bios import bio_positions, first_bio
 from hoopframe.operators.careers import career_summary, displayed
 from hoopframe.operators.components import connected_components
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
-from hoopframe.operators.neighbours import nearest_neighbours
+from hoopframe.operators.neighbours import NeighbourIndex
 from hoopframe.operators.ranking import top_rows
 from hoopframe.operators.requests import NO_STATS, Players, select_players
 from hoopframe.sources.workspace import materialize
@@ -32,8 +31,7 @@ MIN_SEASONS = 3
 SHOWN_MEASURES = ("pts", "trb", "ast")
 SHORTLIST_HOPS = 3
 LONG_LIST = 200
-# The approximate search looks into other boxes only within half the distance (scores are squares).
-APPROXIMATE_REACH = 1 / 4
+PROBES = 3
 
 
 def is_complete(distance: Distance = CAREER_DISTANCE) -> str:
@@ -87,13 +85,18 @@ class CareerSpace:
         members = join_skewed(offered, broadcast_if_small(pools), "piece").where(belongs)
         return members.selectExpr("player", "pool", *self.distance.columns)
 
-    def nearest(self, players: Players = None, limit: int = NEIGHBOURS, reach: float = 1.0) -> DataFrame:
+    def index(self, depth: int, players: Players = None) -> NeighbourIndex:
+        """The candidates of the chosen players, ready to be searched for up to ``depth`` neighbours."""
+        return NeighbourIndex.build(self.candidates(self.targets(players)), self.distance, depth)
+
+    def wanting(self, limit: int, players: Players = None) -> DataFrame:
+        return self.targets(players).selectExpr("*", f"{int(limit)} AS wanted")
+
+    def nearest(self, players: Players = None, limit: int = NEIGHBOURS) -> DataFrame:
         """``target``, ``rank``, ``player`` and unrounded ``score`` of each chosen player's neighbours."""
-        targets = self.targets(players)
         if isinstance(players, str) or limit < 1:
-            return self._nearest_by_scan(targets, limit)
-        wanting = targets.selectExpr("*", f"{int(limit)} AS wanted")
-        return nearest_neighbours(wanting, self.candidates(targets), self.distance, limit, reach)
+            return self._nearest_by_scan(self.targets(players), limit)
+        return self.index(limit, players).nearest(self.wanting(limit, players))
 
     def report(self, players: Players = None, limit: int = NEIGHBOURS) -> DataFrame:
         """``nearest`` with rounded scores, and with each neighbour's main averages."""
@@ -106,12 +109,11 @@ class CareerSpace:
         """``nearest`` with a limit of its own, ``wanted``, for each distinct ``player``."""
         targets = self.targets().join(wanted.where("wanted > 0"), "player")
         depth = wanted.selectExpr("greatest(max(wanted), 1)").first()[0]
-        search = partial(nearest_neighbours, candidates=self.candidates(self.targets()), distance=self.distance)
         if depth <= LONG_LIST:
-            return search(targets, depth=depth)
+            return self.index(depth).nearest(targets)
         # One very long list would keep all the other targets from pruning, so those are searched apart.
-        short = search(targets.where(f"wanted <= {LONG_LIST}"), depth=LONG_LIST)
-        return short.union(search(targets.where(f"wanted > {LONG_LIST}"), depth=depth))
+        short = self.index(LONG_LIST).nearest(targets.where(f"wanted <= {LONG_LIST}"))
+        return short.union(self.index(depth).nearest(targets.where(f"wanted > {LONG_LIST}")))
 
     def _nearest_by_scan(self, target: DataFrame, limit: int) -> DataFrame:
         """A single target needs no cells: one pass over its candidates finds the best."""
@@ -153,9 +155,15 @@ def answer_similar_players(requests: DataFrame, stats: DataFrame, bios: DataFram
     return answers.unionByName(unknown, allowMissingColumns=True)
 
 
-def approximate_similar_players(stats: DataFrame, bios: DataFrame, limit: int = NEIGHBOURS) -> DataFrame:
-    """Nearly the nearest players, with true scores. It scores and shuffles far fewer candidates."""
-    return CareerSpace.build(stats, bios).nearest(limit=limit, reach=APPROXIMATE_REACH)
+def approximate_similar_players(
+    stats: DataFrame, bios: DataFrame, limit: int = NEIGHBOURS, probes: int = PROBES
+) -> DataFrame:
+    """Nearly the nearest players, with true scores, in one pass instead of two.
+
+    Each player searches only the ``probes`` cells closest to them. More probes miss fewer and cost more.
+    """
+    space = CareerSpace.build(stats, bios)
+    return space.index(limit).nearly_nearest(space.wanting(limit), probes)
 
 
 def substitute_groups(stats: DataFrame, bios: DataFrame, limit: int = NEIGHBOURS) -> DataFrame:
@@ -171,13 +179,18 @@ def substitute_groups(stats: DataFrame, bios: DataFrame, limit: int = NEIGHBOURS
 
 
 def shortlists(origins: DataFrame, stats: DataFrame, bios: DataFrame, hops: int = SHORTLIST_HOPS) -> DataFrame:
-    """Everyone within a few hops of each distinct ``player`` of ``origins``, with the fewest hops needed."""
-    steps = materialize(CareerSpace.build(stats, bios).nearest().selectExpr("target AS player", "player AS next"))
-    frontier = select_players(origins).selectExpr("player AS origin", "player", "0 AS hops").distinct()
-    reached = frontier
+    """Everyone within a few hops of each distinct ``player`` of ``origins``, with the fewest hops needed.
+
+    Neighbours are sought only for the players that a hop reaches, and for each of them once.
+    """
+    space = CareerSpace.build(stats, bios)
+    index, steps = space.index(NEIGHBOURS), origins.selectExpr("player", "player AS next").limit(0)
+    reached = frontier = select_players(origins).selectExpr("player AS origin", "player", "0 AS hops")
     for hop in range(1, hops + 1):
-        frontier = join_skewed(frontier.distinct(), steps, "player")
-        frontier = frontier.selectExpr("origin", "next AS player", f"{hop} AS hops")
+        frontier = materialize(frontier.distinct())
+        unsearched = materialize(space.wanting(NEIGHBOURS, frontier).join(steps, "player", "left_anti"))
+        steps = materialize(steps.union(index.nearest(unsearched).select("target", "player")))
+        frontier = join_skewed(frontier, steps, "player").selectExpr("origin", "next AS player", f"{hop} AS hops")
         reached = reached.unionByName(frontier)
     return reached.groupBy("origin", "player").agg(F.expr("min(hops) AS hops")).where("hops > 0")
 

@@ -29,9 +29,10 @@ def similar_players_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.answer_similar_players(logged_calls(calls, "similar_players", "player", "row_limit"), stats, bios)
 
 
-def approx_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five closest players for everyone, with less shuffling than the exact search."""
-    return similarity.approximate_similar_players(*read_tables(spark, data_dir, "season_stats", "player_bios"))
+def approx_similar_players(spark: SparkSession, data_dir: str, probes: int = similarity.PROBES) -> DataFrame:
+    """Nearly the five closest players for everyone, in one pass over a few cells each."""
+    stats, bios = read_tables(spark, data_dir, "season_stats", "player_bios")
+    return similarity.approximate_similar_players(stats, bios, probes=probes)
 
 
 def similar_players_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:

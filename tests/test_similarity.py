@@ -11,14 +11,14 @@ import pytest
 from hoopframe.functions.box_tree import BoxTree, closest
 from hoopframe.functions.distance import CAREER_DISTANCE, Axis, Distance
 from hoopframe.operators.components import connected_components
-from hoopframe.operators.neighbours import nearest_neighbours
-from hoopframe.operators.similarity import similar_players
+from hoopframe.operators.neighbours import NeighbourIndex
+from hoopframe.operators.similarity import PROBES, CareerSpace, similar_players
 from hoopframe.plans.shared_sql import RANKED_CANDIDATES
-from hoopframe.plans.similarity import approx_similar_players, similar_players_calls
+from hoopframe.plans.similarity import similar_players_calls
 from hoopframe.plans.similarity_sql import SIMILAR_PLAYERS_CALLS
 from hoopframe.session import GROUP_ROWS
 from hoopframe.sources.tables import read_tables
-from tests.support import assert_matches_sql, data_dir, records, run_sql, settings, tuples
+from tests.support import assert_matches_sql, data_dir, executed_plan, records, run_sql, settings, tuples
 
 SPACE = Distance((Axis("x", 1.0), Axis("y", 0.5, scale=100.0), Axis("z", 3.0)))
 
@@ -53,8 +53,8 @@ def test_the_search_within_a_task_is_exact():
     assert list(zip(*closest(points, queries, counts, radii, SPACE))) == expected
 
 
-@pytest.mark.parametrize("group_rows", [150, 100_000])
-def test_the_join_is_exact_across_cells_and_blocks(spark, group_rows):
+@pytest.mark.parametrize(("group_rows", "fanout"), [(150, 4), (100_000, 1000)], ids=["in levels", "in one tree"])
+def test_the_join_is_exact_across_cells_and_blocks(spark, group_rows, fanout):
     points = awkward_points(2400, seed=3)
     names = [f"player {number}" for number in range(len(points))]
     pools = ["tiny" if number % 400 == 0 else "ab"[number % 3 == 0] for number in range(len(points))]
@@ -73,7 +73,20 @@ def test_the_join_is_exact_across_cells_and_blocks(spark, group_rows):
     schema = "player string, pool string, wanted int, x double, y double, z double"
     targets, candidates = spark.createDataFrame(rows, schema), spark.createDataFrame([rows[n] for n in offered], schema)
     with settings(spark, {GROUP_ROWS.key: group_rows}):
-        assert tuples(nearest_neighbours(targets, candidates, SPACE, depth=60)) == sorted(expected)
+        index = NeighbourIndex.build(candidates, SPACE, depth=60, cell_rows=60, fanout=fanout)
+        assert bool(index.cells.samples) == (fanout == 4)
+        assert tuples(index.nearest(targets)) == sorted(expected)
+
+
+def test_the_candidates_per_target_stay_flat_when_the_top_tree_is_outgrown(spark):
+    per_target = []
+    for count in (2_000, 40_000):
+        point = (f"rand({seed}) / {scale} AS {name}" for seed, (name, scale) in enumerate(zip("xyz", (1, 100, 1))))
+        rows = spark.range(count).selectExpr("string(id) AS player", "'all' AS pool", *point)
+        located = NeighbourIndex.build(rows, SPACE, depth=5, cell_rows=100, fanout=20).candidates
+        sizes = [size for (size,) in tuples(located.groupBy("cell").count(), "count")]
+        per_target.append(sum(size * size for size in sizes) / count)
+    assert per_target[1] <= 1.6 * per_target[0] <= 400
 
 
 def test_one_name_a_list_and_a_table_agree_with_everyone(spark, odd_folder):
@@ -94,10 +107,24 @@ def test_other_weights_change_the_scores(spark, odd_folder):
     assert [row[3] for row in scaled] == pytest.approx([2 * row[3] for row in plain], abs=0.02)
 
 
+def test_the_approximate_search_has_one_pass_and_does_not_depend_on_settings(spark):
+    rows = [(f"player {number}", "all", 5, *point) for number, point in enumerate(awkward_points(3000, 4).tolist())]
+    rows = spark.createDataFrame(rows, "player string, pool string, wanted int, x double, y double, z double")
+    results = []
+    for group_rows in (100, 100_000):
+        with settings(spark, {GROUP_ROWS.key: group_rows}):
+            index = NeighbourIndex.build(rows, SPACE, depth=5, cell_rows=150)
+            results.append(tuples(index.nearly_nearest(rows, probes=2)))
+    assert results[0] == results[1]
+    assert 0.9 <= len(set(results[0]) & set(tuples(index.nearest(rows)))) / len(results[0]) < 1
+    assert executed_plan(index.nearly_nearest(rows, 2)).split("Initial Plan")[0].count("FlatMapGroupsInPandas") == 1
+
+
 def test_the_approximate_search_gives_true_scores_and_misses_few(spark):
     folder = data_dir("sf0.01")
-    with settings(spark, {GROUP_ROWS.key: 450}):
-        found = records(approx_similar_players(spark, folder))
+    space = CareerSpace.build(*read_tables(spark, folder, "season_stats", "player_bios"))
+    index = NeighbourIndex.build(space.candidates(space.targets()), space.distance, depth=5, cell_rows=150)
+    found = records(index.nearly_nearest(space.wanting(5), PROBES))
     truth = run_sql(f"SELECT * FROM {RANKED_CANDIDATES} WHERE rank <= 200", folder).to_pylist()
     scores = {(row["target"], row["player"]): row["score"] for row in truth}
     best = {(row["target"], row["player"]) for row in truth if row["rank"] <= 5}
