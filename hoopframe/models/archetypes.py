@@ -58,7 +58,7 @@ def _refine(careers: DataFrame, rule: Centres, count: int) -> tuple[Centres, lis
     groups = _summarise(careers, rule, rule)
     for _ in range(MAX_REFINEMENTS):
         if not groups:
-            break
+            return rule, groups
         means = [tuple(group.centre) for group in groups]
         mixed = [group for group in groups if group.is_mixed]
         if len(groups) < count and mixed:
@@ -69,9 +69,9 @@ def _refine(careers: DataFrame, rule: Centres, count: int) -> tuple[Centres, lis
         following = _summarise(careers, means, rule)
         moved = sum(group.moved for group in following) / sum(group.players for group in following)
         if len(rule) == len(groups) == len(means) and moved <= UNSETTLED_SHARE:
-            break
+            return rule, groups
         rule, groups = means, following
-    return rule, groups
+    raise RuntimeError(f"The archetypes have not settled after {MAX_REFINEMENTS} refinements.")
 
 
 def _summarise(careers: DataFrame, rule: Centres, previous: Centres) -> list[Row]:

@@ -2,14 +2,14 @@
 
 The model is ``per = mean + player effect + season effect``, with a unit ridge penalty on both effects.
 Given the season effects, each player's effect has a closed form. Substituting it leaves one linear
-equation per season, whose coefficients are sums over careers. So the exact minimum takes one pass over
-the careers and a solve whose size depends on the calendar, not on the number of players.
+equation per season. Conjugate gradients solve these with one pass over the careers per step, and need only
+one number per season. The block of the commonest seasons serves as preconditioner, so that a calendar of
+ordinary length is solved in the first step, and any other in a few more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,51 +22,83 @@ from hoopframe.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-MAX_SEASONS = 1_000
+COMMON_SEASONS = 256
+TOLERANCE = 1e-12
+
+# Takes, for each row of a batch of careers, the number of its career and of its season, and its ``per``.
+CareerTerms = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def era_adjusted_ratings(stats: DataFrame) -> DataFrame:
     """Each player's rated ``seasons``, plain ``mean_per`` and ``rating``: the overall mean plus their effect."""
-    careers = rated_seasons(stats).groupBy("player").agg(F.expr("collect_list(struct(season, per)) AS years"))
-    careers = materialize(careers)
-    total = "aggregate(years, 0D, (total, year) -> total + year.per)"
+    rated = rated_seasons(stats).groupBy("player")
+    careers = materialize(rated.agg(F.expr("collect_list(struct(season, per)) AS years"), F.expr("sum(per) AS total")))
     seasons, mean, effects = _season_effects(careers)
-    effect = f"map_from_arrays(array({', '.join(map(str, seasons))}), array({', '.join(f'{e!r}D' for e in effects)}))"
-    surplus = f"aggregate(years, 0D, (total, year) -> total + year.per - {mean!r}D - {effect}[year.season])"
-    return careers.selectExpr(
+
+    @F.arrow_udf("double")
+    def era_total(played: pa.Array) -> pa.Array:
+        own = effects[np.searchsorted(seasons, played.flatten())]
+        return pa.array(np.bincount(played.value_parent_indices(), own, len(played)), pa.float64())
+
+    return careers.withColumn("era", era_total("years.season")).selectExpr(
         "player",
         "bigint(size(years)) AS seasons",
-        f"{total} / size(years) AS mean_per",
-        f"{mean!r}D + {surplus} / (size(years) + 1) AS rating",
+        "total / seasons AS mean_per",
+        f"{mean!r}D + (total - seasons * {mean!r}D - era) / (seasons + 1) AS rating",
     )
 
 
-def _season_effects(careers: DataFrame) -> tuple[list[int], float, list[float]]:
+def _season_effects(careers: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
     """The seasons, the mean rating over all rows, and each season's effect at the minimum."""
     by_season = careers.selectExpr("inline(years)").groupBy("season").agg(F.count("*"), F.sum("per"))
-    totals = by_season.orderBy("season").take(MAX_SEASONS + 1)
-    if len(totals) > MAX_SEASONS:
-        raise ValueError(f"There are over {MAX_SEASONS} distinct seasons; the season column must hold years.")
-    if not totals:
-        return [0], 0.0, [0.0]
-    seasons, rows, sums = map(np.array, zip(*totals))
-    mean = float(sums.sum() / rows.sum())
-
-    parts = careers.select("years").mapInArrow(partial(_player_terms, seasons, mean), "cell long, value double")
-    equations = np.column_stack([np.diag(rows + 1.0), sums - rows * mean])
-    for cell, value in parts.groupBy("cell").sum("value").collect():
-        equations.flat[cell] -= value
-    return seasons.tolist(), mean, np.linalg.solve(equations[:, :-1], equations[:, -1]).tolist()
-
-
-def _player_terms(seasons: np.ndarray, mean: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What a partition's player effects take out of the season equations, as cells of one flat matrix."""
-    terms = np.zeros((len(seasons), len(seasons) + 1))
-    for batch in batches:
-        career, years = batch["years"].value_parent_indices().to_numpy(), batch["years"].flatten()
-        played = np.zeros((batch.num_rows, len(seasons)))
-        played[career, np.searchsorted(seasons, years.field("season").to_numpy())] = 1
-        surplus = np.bincount(career, years.field("per").to_numpy() - mean, batch.num_rows)
-        terms += (played / (played.sum(axis=1, keepdims=True) + 1)).T @ np.column_stack([played, surplus])
-    cells = np.flatnonzero(terms)
-    yield pa.record_batch({"cell": cells, "value": terms.flat[cells]})
+    seasons, rows, sums = (column.to_numpy() for column in by_season.toArrow().sort_by("season").columns)
+    if not len(seasons):
+        return seasons, 0.0, sums
+    mean, common = float(sums.sum() / rows.sum()), np.sort(np.argsort(-rows)[:COMMON_SEASONS])
+
+    def absorbed(career: np.ndarray, season: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What the player effects take out of each season's equation, if the rows have these values."""
+        return np.bincount(season, (np.bincount(career, values) / (np.bincount(career) + 1))[career], len(seasons))
+
+    def first_terms(career: np.ndarray, season: np.ndarray, per: np.ndarray) -> np.ndarray:
+        played, is_common = np.zeros((career[-1] + 1, len(common))), np.isin(season, common)
+        played[career[is_common], np.searchsorted(common, season[is_common])] = 1
+        return np.append(absorbed(career, season, per - mean), played.T / (np.bincount(career) + 1) @ played)
+
+    surplus, shared = np.split(_add_up(careers, seasons, first_terms), [len(seasons)])
+    block = np.diag(rows[common] + 1.0) - shared.reshape(len(common), -1)
+
+    def left_side(effects: np.ndarray) -> np.ndarray:
+        taken = _add_up(careers, seasons, lambda career, season, _: absorbed(career, season, effects[season]))
+        return (rows + 1) * effects - taken
+
+    def rough_solution(residual: np.ndarray) -> np.ndarray:
+        effects = residual / (rows + 1)
+        effects[common] = np.linalg.solve(block, residual[common])
+        return effects
+
+    return seasons, mean, _conjugate_gradients(left_side, rough_solution, sums - rows * mean - surplus)
+
+
+def _add_up(careers: DataFrame, seasons: np.ndarray, terms: CareerTerms) -> np.ndarray:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            career, years = batch["years"].value_parent_indices().to_numpy(), batch["years"].flatten()
+            values = terms(career, np.searchsorted(seasons, years.field("season")), years.field("per").to_numpy())
+            yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
+
+    parts = careers.select("years").mapInArrow(partial_sums, "cell long, value double")
+    return parts.groupBy("cell").sum("value").toArrow().sort_by("cell")[1].to_numpy()
+
+
+def _conjugate_gradients(left_side: Callable, rough_solution: Callable, right_side: np.ndarray) -> np.ndarray:
+    solution, residual = np.zeros(len(right_side)), right_side
+    direction = rough_solution(residual)
+    error = first_error = residual @ direction
+    while error > TOLERANCE**2 * first_error:
+        image = left_side(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        rough = rough_solution(residual)
+        direction, error = rough + residual @ rough / error * direction, residual @ rough
+    return solution

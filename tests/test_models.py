@@ -34,8 +34,11 @@ def lead_over_commonest_label(rows):
     return (sum(row["predicted"] == row["label"] for row in held_out) - commonest) / len(held_out)
 
 
-def test_ratings_solve_the_penalised_least_squares_problem(spark, odd_folder):
-    rows = run_sql(f"SELECT player, season, per FROM {SEASON_ROWS} WHERE per IS NOT NULL", odd_folder).to_pandas()
+@pytest.mark.parametrize("calendar", ["ordinary", "of 1001 seasons"])
+def test_ratings_solve_the_penalised_least_squares_problem(spark, odd_folder, tmp_path, calendar):
+    many = [{"player": f"player {n % 37}", "season": n % 1001, "per": float(n * n % 23)} for n in range(2500)]
+    folder = odd_folder if calendar == "ordinary" else write_tables(tmp_path, season_stats=many)
+    rows = run_sql(f"SELECT player, season, per FROM {SEASON_ROWS} WHERE per IS NOT NULL", folder).to_pandas()
     players, seasons = sorted(set(rows.player)), sorted(set(rows.season))
     design = np.column_stack([*(rows.player == name for name in players), *(rows.season == s for s in seasons)]) * 1.0
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (rows.per - rows.per.mean()))
@@ -43,7 +46,7 @@ def test_ratings_solve_the_penalised_least_squares_problem(spark, odd_folder):
     expected = [
         (name, len(per), per.mean(), rows.per.mean() + effect) for name, per, effect in zip(players, own, effects)
     ]
-    assert_same_rows(tuples(era_adjusted_ratings(read_table(spark, odd_folder, "season_stats"))), expected)
+    assert_same_rows(tuples(era_adjusted_ratings(read_table(spark, folder, "season_stats"))), expected)
 
 
 def converged_k_means_cost(points, count, generator):
@@ -86,6 +89,12 @@ def test_archetypes_use_every_type_that_the_distinct_careers_allow(spark, distin
     assert tuples(members.select("archetype").distinct()) == [(archetype,) for archetype in range(min(distinct, 8))]
 
 
+def test_archetypes_that_do_not_settle_are_refused(stats, monkeypatch):
+    monkeypatch.setattr("hoopframe.models.archetypes.MAX_REFINEMENTS", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        find_archetypes(stats)
+
+
 def test_positions_are_learned_without_the_held_out_labels(spark, stats):
     bios = read_table(spark, data_dir("sf0.01"), "player_bios")
     rows = records(classify_positions(stats, bios))
@@ -170,3 +179,12 @@ def test_routing_from_a_single_example(spark):
         (1, "player_profile", False, "player_profile"),
         (2, None, False, "player_profile"),
     ]
+
+
+def test_routing_learns_a_tool_that_one_question_in_a_thousand_needs(spark):
+    # These chat turns are made up for the test.
+    texts = [*(f"Who is player {number % 50}?" for number in range(3000)), *["Playoff bracket please"] * 3, "playoff bracket"]
+    turns = [{"conv_id": 1, "sent_at": at(0), "role": "user", "content": text} for text in texts]
+    calls = [{"message_id": number, "tool": "profile" if number <= 3000 else "playoffs"} for number in range(1, 3004)]
+    routed = route_questions(table(spark, "chat_messages", turns), table(spark, "tool_calls", calls))
+    assert set(tuples(routed, "label", "predicted")) == {("profile", "profile"), ("playoffs",) * 2, (None, "playoffs")}
