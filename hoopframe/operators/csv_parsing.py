@@ -144,7 +144,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     digests = checked.selectExpr(*FILE, "line_no", "header_fields", verdict, "unhex(md5(line)) AS digest")
     sums = ", ".join(f"sum(cast(xxhash64({seed}, place, digest) AS decimal(20)))" for seed in (1, 2))
     counts = ("empty_lines", "rejected", "accepted")
-    files = number_rows(digests, FILE, ["line_no"], "place").groupBy(*FILE).agg(
+    files = number_rows(materialize(digests), FILE, ["line_no"], "place").groupBy(*FILE).agg(
         F.expr("max(header_fields) AS header_fields"),
         F.expr("count_if(verdict <> 'header') AS data_lines"),
         *(F.expr(f"count_if(verdict = '{count}') AS {count}") for count in counts),

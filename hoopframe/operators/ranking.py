@@ -3,6 +3,8 @@
 A plain window gives each group to one task. These operators give the same answers while a group holds
 a large share of a table. Orders are SQL sort terms such as ``pts DESC`` (nulls last) or
 ``team NULLS LAST``, and must tell any two different rows of a group apart.
+
+Those that count the groups first read their input more than once, so ``materialize`` a joined or parsed one.
 """
 
 from __future__ import annotations

@@ -5,12 +5,15 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopframe import Analyst
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
+from hoopframe.operators.leaders import answer_position_leaders
 from hoopframe.session import BROADCAST_BYTES
+from hoopframe.sources.tables import read_tables
 from hoopframe.sources.workspace import materialize, shared_folder
-from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, executed_plan, settings
+from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, executed_plan, settings, table, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_PARTITIONS = {
@@ -55,6 +58,29 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
+def test_the_message_log_is_shuffled_once(spark):
+    plan = executed_plan(QUERIES["conversation_last_k"](spark, data_dir("sf0.001")))
+    assert plan.split("Initial Plan")[0].count("Exchange") == 1
+
+
+def test_one_long_leaderboard_leaves_the_others_trimmed(spark, odd_folder):
+    board = {"position": "", "season": 2015, "sort_by": "pts"}
+    calls = table(spark, "tool_calls", [board | {"row_limit": limit} for limit in (7, 1001)])
+    answers = answer_position_leaders(calls, *read_tables(spark, odd_folder, "season_stats", "player_bios"))
+    plan = executed_plan(answers)
+    assert "row_number(), 7, Partial" in plan and "vorp" not in plan
+    short, long = (tuples(answers.where(f"call_id = {call}"), "rank", "stat_id") for call in (1, 2))
+    assert short == long[:7] and len(long) > 7
+
+
+def test_size_estimates_do_not_snowball_over_checkpoints(spark):
+    rows = spark.range(2)
+    for _ in range(6):
+        rows = materialize(rows.join(rows.toDF("other"), F.expr("id = other")).select("id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert tuples(rows) == [(0,), (1,)]
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     stored = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     assert spark.conf.get("spark.checkpoint.dir") in stored
@@ -71,7 +97,8 @@ def test_results_outlive_everything_that_an_executor_holds(spark, odd_folder, as
     assert_matches_sql(result, STATED_IN_SQL[name], odd_folder)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
