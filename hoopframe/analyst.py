@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.assistant.replies import answer_questions
+from hoopframe.jobs.analyses import answer_calls
 from hoopframe.jobs.templates import run_template
 from hoopframe.operators import careers, comparison, similarity, strengths
 from hoopframe.operators.bios import answer_profiles
@@ -77,10 +78,14 @@ class Analyst:
         """Run ``career_search``, ``season_search``, ``position_leaders`` or ``efficiency_leaders``."""
         return run_template(name, self.stats, self.bios, **arguments)
 
-    def ask(self, *questions: str) -> DataFrame:
-        """Worded replies to questions in plain English."""
-        asked = self._listed(questions, "question").selectExpr("xxhash64(question) AS call_id", "question")
-        return answer_questions(asked, self.stats, self.bios).select("question", "tool", "reply")
+    def call(self, name: str, **arguments: object) -> DataFrame:
+        """Run one of the six analyses as the assistant would, and give its rows as JSON."""
+        return answer_calls(name, self.stats, self.bios, **arguments)
+
+    def ask(self, *questions: str, output: str | None = None) -> DataFrame:
+        """Worded replies to questions in plain English. The rows behind them are written to ``output``."""
+        asked = self._listed(questions, "question").selectExpr("xxhash64(question) AS message_id", "question")
+        return answer_questions(asked, self.stats, self.bios, output).select("message_id", "question", "tool", "reply")
 
     @cached_property
     def _space(self) -> similarity.CareerSpace:

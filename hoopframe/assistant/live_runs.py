@@ -9,21 +9,24 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.assistant.replies import answer_questions
 from hoopframe.operators.serving import MAX_CONCURRENT_REQUESTS, TIMEOUT_SECONDS
 from hoopframe.session import ship_with_tasks
-from hoopframe.sources.schemas import TABLES
+from hoopframe.sources.schemas import TABLES, ddl
 from hoopframe.sources.tables import write_table
-from hoopframe.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
 # Takes a question and the seconds it may wait, and returns the response.
 Ask = Callable[[str, float], str]
 
+OUTCOME = {"response_id": "bigint", "response": "string", "start_time": "double", "end_time": "double", "error": "string"}
+# Each task numbers its responses in a lane of its own.
+ID_LANES = 1024
+
 
 def run_against_endpoint(
     cases: DataFrame,
@@ -35,36 +38,35 @@ def run_against_endpoint(
 ) -> DataFrame:
     """Ask an external assistant, with at most ``concurrency`` requests open, and time each one.
 
-    ``connect`` is called once in every task. A request that fails or takes too long is recorded with a
-    null response and an ``error``. The questions of a lost task are asked again.
+    ``connect`` is called once in every task. Every case gets a row. One without a question, or whose request
+    fails or takes too long, has a null response and an ``error``. The questions of a lost task are asked
+    again. A ``response_id`` follows from the time of asking, so a retry of the run has higher ones.
     """
+    if not 0 < concurrency <= ID_LANES:
+        raise ValueError(f"concurrency must be from 1 to {ID_LANES}.")
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ask = connect()
+        ask, ids = connect(), _response_ids(TaskContext.get().partitionId())
         for batch in batches:
-            outcomes = [_timed(ask, question, timeout) for question in batch.pop("question")]
-            yield batch.join(pd.DataFrame(outcomes, batch.index, ["response", "start_time", "end_time", "error"]))
-
-    schema = """call_id bigint, suite_id bigint, name string,
-                response string, start_time double, end_time double, error string"""
-    return _record(_questions(cases).repartition(concurrency, "call_id").mapInPandas(ask_all, schema), run_id, output)
+            outcomes = [(next(ids), *_timed(ask, question, timeout)) for question in batch.pop("query")]
+            yield batch.join(pd.DataFrame(outcomes, batch.index, list(OUTCOME)))
 
-
-def run_against_tables(cases: DataFrame, stats: DataFrame, bios: DataFrame, run_id: int, output: str) -> DataFrame:
-    """Ask the built-in assistant. It answers all questions together, so all share one start and end time."""
-    started = time.time()
-    answers = materialize(answer_questions(_questions(cases), stats, bios))
-    timed = answers.selectExpr(
-        "*", "reply AS response", f"{started}D AS start_time", f"{time.time()}D AS end_time", "string(NULL) AS error"
-    )
-    return _record(timed, run_id, output)
+    questions = cases.repartition(concurrency, "case_id").select("suite_id", "name", "query")
+    answers = questions.mapInPandas(ask_all, f"suite_id bigint, name string, {ddl(OUTCOME)}")
+    in_run = answers.withColumn("run_id", F.lit(run_id).cast("bigint"))
+    return write_table(in_run.select(*TABLES["agent_responses"], "error"), output, f"run-{int(run_id)}")
 
 
-def _questions(cases: DataFrame) -> DataFrame:
-    return cases.where("query IS NOT NULL").selectExpr("case_id AS call_id", "suite_id", "name", "query AS question")
+def _response_ids(lane: int) -> Iterator[int]:
+    microseconds = 0
+    while True:
+        microseconds = max(microseconds + 1, time.time_ns() // 1000)
+        yield microseconds * ID_LANES + lane
 
 
-def _timed(ask: Ask, question: str, timeout: float) -> tuple[str | None, float, float, str | None]:
+def _timed(ask: Ask, question: str | None, timeout: float) -> tuple[str | None, float | None, float | None, str | None]:
+    if question is None:
+        return None, None, None, "no question"
     started = time.time()
     try:
         response, error = ask(question, timeout), None
@@ -74,9 +76,3 @@ def _timed(ask: Ask, question: str, timeout: float) -> tuple[str | None, float,
     if ended - started >= timeout:
         response, error = None, error or "timed out"
     return response, started, ended, error
-
-
-def _record(answers: DataFrame, run_id: int, output: str) -> DataFrame:
-    in_run = answers.withColumn("run_id", F.lit(run_id).cast("bigint"))
-    numbered = in_run.withColumn("response_id", F.xxhash64("run_id", "call_id"))
-    return write_table(numbered.select(*TABLES["agent_responses"], "error"), output, f"run-{int(run_id)}")

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.analyst import Analyst
+from hoopframe.assistant.live_runs import run_against_endpoint
+from hoopframe.jobs.analyses import ANALYSES
 from hoopframe.jobs.reports import evaluate_case_files, write_career_report
 from hoopframe.jobs.templates import TEMPLATES
 from hoopframe.plans.registry import all_queries
 from hoopframe.session import build_session
-from hoopframe.sources.tables import read_table, write_table
+from hoopframe.sources.tables import CATALOG_PREFIX, read_table, write_table
 from hoopframe.streaming.statistics import load_arriving_files
 
 PLAYER_ANALYSES = ("profile", "career", "progression", "similar", "strengths", "compare")
+CALL_ARGUMENTS = {"player": str, "player2": str, "row_limit": int}
 TEMPLATE_ARGUMENTS = {
     "fragment": str, "position": str, "season": int, "sort_by": str, "min_games": int, "row_limit": int
 }
@@ -46,16 +50,31 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _player(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.analysis == "compare" and len(options.names) != 2:
         raise ValueError("compare takes two names.")
-    return getattr(Analyst.from_folder(spark, options.data), options.analysis)(*options.names)
+    if options.analysis != "similar" and options.limit is not None:
+        raise ValueError("Only similar takes --limit.")
+    analysis = getattr(Analyst.from_folder(spark, options.data), options.analysis)
+    return analysis(*options.names, **_given(options, ["limit"]))
+
+
+def _call(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Analyst.from_folder(spark, options.data).call(options.analysis, **_given(options, CALL_ARGUMENTS))
 
 
 def _template(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    given = {name: value for name in TEMPLATE_ARGUMENTS if (value := getattr(options, name)) is not None}
-    return Analyst.from_folder(spark, options.data).template(options.template, **given)
+    return Analyst.from_folder(spark, options.data).template(options.template, **_given(options, TEMPLATE_ARGUMENTS))
+
+
+def _given(options: argparse.Namespace, names: Iterable[str]) -> dict[str, object]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Analyst.from_folder(spark, options.data).ask(*options.questions)
+    return Analyst.from_folder(spark, options.data).ask(*options.questions, output=options.output)
+
+
+def _live_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    cases, connect = read_table(spark, options.data, "test_cases"), pkgutil.resolve_name(options.assistant)
+    return run_against_endpoint(cases, connect, options.run_id, options.output)
 
 
 def _career_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,6 +90,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_arriving_files(spark, options.inbox, options.output, interval=options.interval).finish()
 
 
+def _in_catalog(namespace: str) -> str:
+    return CATALOG_PREFIX + namespace
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hoopframe", description="Basketball player analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -82,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--master", help="Spark master; leave it out under spark-submit")
         added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         if needs_data:
-            added.add_argument("--data", required=True, help="folder of input tables")
+            source = added.add_mutually_exclusive_group(required=True)
+            source.add_argument("--data", help="folder of input tables")
+            source.add_argument("--namespace", dest="data", type=_in_catalog, help="catalog namespace of input tables")
         return added
 
     run = command("run", _run, "run a ready-made query")
@@ -92,13 +117,24 @@ def _parser() -> argparse.ArgumentParser:
     player = command("player", _player, "analyse players by name")
     player.add_argument("analysis", choices=PLAYER_ANALYSES)
     player.add_argument("names", nargs="+")
+    player.add_argument("--limit", type=int, help="how many similar players to list")
 
+    call = command("call", _call, "answer one call of an analysis as JSON")
+    call.add_argument("analysis", choices=ANALYSES)
     template = command("template", _template, "run a search or leaderboard")
     template.add_argument("template", choices=TEMPLATES)
-    for name, kind in TEMPLATE_ARGUMENTS.items():
-        template.add_argument(f"--{name.replace('_', '-')}", type=kind)
-
-    command("ask", _ask, "answer questions in plain English").add_argument("questions", nargs="+")
+    for added, arguments in ((call, CALL_ARGUMENTS), (template, TEMPLATE_ARGUMENTS)):
+        for name, kind in arguments.items():
+            added.add_argument(f"--{name.replace('_', '-')}", type=kind)
+
+    ask = command("ask", _ask, "answer questions in plain English")
+    ask.add_argument("questions", nargs="+")
+    ask.add_argument("--output", help="folder for all the rows behind the replies")
+
+    live = command("live-run", _live_run, "put every test question to an assistant, and time and record its responses")
+    live.add_argument("assistant", help="module:function that returns a function of a question and a timeout")
+    live.add_argument("--run-id", type=int, required=True)
+    live.add_argument("--output", required=True, help="folder for the responses")
 
     report = command("career-report", _career_report, "load CSV files and write a career report", needs_data=False)
     report.add_argument("delivery", help="folder with seasons_stats/ and player_data/")

@@ -14,7 +14,7 @@ from hoopframe.operators.bios import UNKNOWN_POSITION, first_bio
 from hoopframe.operators.careers import career_stats
 from hoopframe.operators.case_parsing import case_rows, parse_case_files
 from hoopframe.operators.csv_parsing import BIOS_LAYOUT, STATS_LAYOUT
-from hoopframe.operators.evaluation import CASE_RESULT_COLUMNS, runs_of, score_runs, summarise_runs
+from hoopframe.operators.evaluation import CASE_RESULT_COLUMNS, run_reports, runs_of, score_runs, summarise_runs
 from hoopframe.operators.joins import join_skewed
 from hoopframe.sources.catalog import Namespace
 from hoopframe.sources.files import read_case_files, read_delivery
@@ -41,16 +41,40 @@ class EvaluationReport(NamedTuple):
     run_summaries: DataFrame
 
 
+def report_runs(
+    cases: DataFrame, responses: DataFrame, output: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """One report per run of stored cases: its case results, overall figures and ``timestamp`` in epoch seconds.
+
+    With an ``output``, each is written to ``run_reports`` as a JSON document and returned as read back.
+    """
+    made = (as_of or datetime.now(timezone.utc)).timestamp()
+    stamped = run_reports(score_runs(cases, responses)).withColumn("timestamp", F.lit(made))
+    return write_json(stamped, output, "run_reports") if output else stamped
+
+
+def write_case_report(
+    cases: DataFrame, responses: DataFrame, output: str, as_of: datetime | None = None
+) -> EvaluationReport:
+    """Write ``case_results`` and stamped ``run_summaries`` of stored cases as flat JSON, for suites of any size."""
+    scored = materialize(score_runs(cases, responses))
+    results = scored.select("run_id", "case_id", *CASE_RESULT_COLUMNS)
+    summaries = summarise_runs(scored).withColumn("timestamp", F.lit(as_of or datetime.now(timezone.utc)))
+    writes = (partial(write_json, results, output, "case_results"), partial(write_json, summaries, output, "run_summaries"))
+    return EvaluationReport(*run_together(cases.sparkSession, *writes))
+
+
 def evaluate_case_files(
-    case_location: str, responses: DataFrame, output: str | None = None, as_of: datetime | None = None
+    case_files: str | DataFrame, responses: DataFrame, output: str | None = None, as_of: datetime | None = None
 ) -> EvaluationReport:
-    """Score recorded responses against JSON case files.
+    """Score recorded responses against JSON case files, given by their location or as a table of their texts.
 
     With an ``output``, ``case_results`` and ``run_summaries`` are written there as JSON and returned as
     read back, and unreadable files are set aside. The summaries are stamped ``as_of``, by default now.
     """
     spark = responses.sparkSession
-    files = materialize(parse_case_files(read_case_files(spark, case_location)))
+    files = read_case_files(spark, case_files) if isinstance(case_files, str) else case_files
+    files = materialize(parse_case_files(files))
     scored = materialize(score_runs(case_rows(files), responses))
     results = scored.select("run_id", "suite_id", "case_no", *CASE_RESULT_COLUMNS)
 

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # The criteria are read as raw JSON first, so that one odd value does not cost the whole file.
 CASE_SCHEMA = "struct<name: string, query: string, success_criteria: string>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number that stands outside a string, and that number if it is a whole valid value.
+NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def parse_case_files(files: DataFrame) -> DataFrame:
@@ -15,12 +20,13 @@ def parse_case_files(files: DataFrame) -> DataFrame:
 
     Spark's JSON reader takes a lone object for an array and ignores whatever follows the first value. So
     the text is read as the first element of an outer array, whose second element, a digest of the text,
-    has to come out intact.
+    has to come out intact. Numbers are put in quotes beforehand, so that they keep their spelling.
     """
-    closed = F.expr("""concat('[', content, ',[{"name":"', md5(content), '"}]]')""")
+    quoted = F.regexp_replace("content", NEXT_NUMBER, '$1"$2"')
+    closed = F.concat(F.lit("["), quoted, F.lit(',[{"name":"'), F.md5("content"), F.lit('"}]]'))
     parsed = files.withColumn("parts", F.from_json(closed, f"array<array<{CASE_SCHEMA}>>", STRICT_JSON))
     whole = """size(parts) = 2 AND get(get(parts, 1), 0).name = md5(content)
-               AND forall(get(parts, 0), element -> element IS NOT NULL)"""
+               AND forall(get(parts, 0), element -> element IS NOT NULL) AND json_array_length(content) IS NOT NULL"""
     checked = parsed.selectExpr("suite_id", "content", f"if({whole}, get(parts, 0), NULL) AS cases")
     return checked.selectExpr("*", "cases IS NULL AS rejected")
 

@@ -15,6 +15,7 @@ from hoopframe.operators.ranking import number_rows, top_rows
 from hoopframe.sources.workspace import materialize
 
 CASE_RESULT_COLUMNS = ("test_name", "query", "response", "success_criteria_met", "success_rate", "response_time")
+RUN_MEANS = ("avg(success_rate) AS overall_success_rate", "avg(response_time) AS average_response_time")
 
 
 def runs_of(responses: DataFrame) -> DataFrame:
@@ -57,10 +58,15 @@ def criterion_checks(cases: DataFrame, responses: DataFrame) -> DataFrame:
 def summarise_runs(scored: DataFrame) -> DataFrame:
     """One row per run of ``score_runs``. The success rate is a mean over cases, not over pooled criteria."""
     return scored.groupBy("run_id", "suite_id").agg(
-        F.expr("count(*) AS cases"),
-        F.expr("count(response_id) AS answered"),
-        F.expr("avg(success_rate) AS overall_success_rate"),
-        F.expr("avg(response_time) AS average_response_time"),
+        F.expr("count(*) AS cases"), F.expr("count(response_id) AS answered"), *map(F.expr, RUN_MEANS)
+    )
+
+
+def run_reports(scored: DataFrame) -> DataFrame:
+    """One nested row per run of ``score_runs``: the ``test_results`` in the order of its cases, and their means."""
+    entry = f"struct(case_id, struct({', '.join(CASE_RESULT_COLUMNS)}) AS result)"
+    return scored.groupBy("run_id", "suite_id").agg(
+        F.expr(f"sort_array(collect_list({entry})).result AS test_results"), *map(F.expr, RUN_MEANS)
     )
 
 

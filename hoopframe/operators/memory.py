@@ -1,30 +1,22 @@
-"""The assistant's memory of a conversation: its latest messages, and earlier ones that bear on a question."""
+"""The assistant's short-term memory of a conversation: its latest messages, now and at the time of each call."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.functions.text import words
-from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
-from hoopframe.operators.ranking import look_back, top_rows
+from hoopframe.operators.ranking import look_back
 from hoopframe.sources.workspace import materialize
 
 BUFFER_MESSAGES = 10
-RECALLED_MESSAGES = 3
-MESSAGE = ("conv_id", "message_id", "sent_at", "is_question")
-
-# English function words and chat fillers, which say nothing about what a message is about.
-STOP_WORDS = """a about again an and any anything are as at be by can could did do does for from had has have hello
-    here hi how i in is it me no of ok okay on one or other our please quick same thanks that the their there
-    this to was we were what when where which who will with would yes you your""".split()
 
 
 def last_messages(messages: DataFrame, size: int = BUFFER_MESSAGES) -> DataFrame:
     """The latest distinct messages of every conversation, with a ``slot`` from 1 for the oldest of them."""
     columns = ("message_id", "sent_at", "role", "content")
-    distinct = messages.select("conv_id", *columns).distinct()
-    latest = top_rows(distinct, ["conv_id"], ["sent_at DESC", "message_id DESC"], size)
+    # Copies share a rank, so the log can be trimmed before the shuffle and made distinct after it.
+    rank = "dense_rank() OVER (PARTITION BY conv_id ORDER BY sent_at DESC, message_id DESC) AS rank"
+    latest = messages.selectExpr("conv_id", *columns, rank).where(f"rank <= {int(size)}").distinct()
     return latest.selectExpr("conv_id", "max(rank) OVER (PARTITION BY conv_id) - rank + 1 AS slot", *columns)
 
 
@@ -35,60 +27,10 @@ def history_at_calls(calls: DataFrame, messages: DataFrame, size: int = BUFFER_M
     )
     sent = sent.distinct().selectExpr("*", "struct(id, chars) AS message").drop("chars")
     called = calls.selectExpr("conv_id", "called_at AS at", "true AS is_call", "call_id AS id").distinct()
-    timeline = sent.unionByName(called, allowMissingColumns=True)
+    timeline = materialize(sent.unionByName(called, allowMissingColumns=True))
     return look_back(timeline, ["conv_id"], ["at", "is_call", "id"], "message", size, "seen").selectExpr(
         "id AS call_id",
         "conv_id",
         "seen.id AS history",
         "aggregate(seen.chars, 0L, (total, chars) -> total + chars) AS history_chars",
     )
-
-
-def message_phrases(messages: DataFrame) -> DataFrame:
-    """Each distinct content word, and pair of neighbouring ones, of distinct messages, as a ``phrase``."""
-    content_words = f"filter(words, word -> word NOT IN {tuple(STOP_WORDS)}) AS words"
-    worded = messages.withColumn("words", words("content")).selectExpr(*MESSAGE, content_words)
-    pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
-    return worded.selectExpr(*MESSAGE, f"explode(array_union(words, {pairs})) AS phrase")
-
-
-def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES) -> DataFrame:
-    """For each user message, the earlier messages of its conversation that are closest to it in content.
-
-    Two messages are as close as the most telling phrase they share. A phrase scores its number of words
-    times ``ln(1 + messages / messages with the phrase)``, so a full name beats a common word. Ties go to
-    the more recent message. Only the latest ``limit`` holders of each phrase can therefore be among the
-    best, which makes the search exact without pairing the messages of a conversation.
-    """
-    said = messages.where("content IS NOT NULL").selectExpr("*", "role <=> 'user' AS is_question")
-    said = materialize(spread(said.select(*MESSAGE, "content").distinct(), "message_id"))
-    asked = materialize(message_phrases(said.where("is_question")).select("phrase").distinct())
-    phrases = materialize(join_skewed(message_phrases(said), broadcast_if_small(asked), "phrase", "left_semi"))
-
-    topic = ["conv_id", "phrase"]
-    score = F.expr(f"size(split(phrase, ' ')) * ln(1 + {said.count()}L / count(*)) AS score")
-    topics = phrases.groupBy(*topic).agg(F.expr("count(*) > 1 AND max(is_question) AS is_shared"))
-    held = join_skewed(phrases, topics.where("is_shared"), topic, "left_semi")
-    held = materialize(join_skewed(held, phrases.groupBy("phrase").agg(score), "phrase"))
-
-    # A question looks back just before it takes its own place among the holders of the phrase.
-    timeline = held.selectExpr("*", "explode(if(is_question, array(false, true), array(true))) AS holds")
-    timeline = timeline.selectExpr(
-        *topic, "sent_at", "message_id", "holds", "score", "if(holds, struct(sent_at, message_id), NULL) AS holder"
-    )
-    found = look_back(timeline, topic, ["sent_at", "message_id", "holds"], "holder", limit, "earlier")
-    # The matches of one question are at most ``limit`` for each phrase of its own text.
-    matches = "transform(earlier, held -> struct(score, held.sent_at AS at, held.message_id AS id, phrase))"
-    gathered = found.groupBy("conv_id", "message_id").agg(
-        F.expr(f"sort_array(flatten(collect_list({matches})), false) AS matches")
-    )
-    best = gathered.selectExpr("*", f"posexplode(slice(array_distinct(matches.id), 1, {int(limit)})) AS (place, id)")
-    return best.selectExpr("*", "matches[array_position(matches.id, id) - 1] AS best").selectExpr(
-        "conv_id",
-        "message_id",
-        "place + 1 AS rank",
-        "id AS recalled_id",
-        "best.at AS recalled_at",
-        "best.phrase AS shared_phrase",
-        "best.score",
-    )

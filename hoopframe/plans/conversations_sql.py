@@ -16,3 +16,16 @@ CALL_CHAT_HISTORY = f"""
           FROM {CALLS} c LEFT JOIN {MESSAGES} m ON m.conv_id = c.conv_id AND sent_at <= called_at
           QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY sent_at DESC, m.message_id DESC) <= 10)
     GROUP BY call_id, conv_id"""
+
+QUESTION_TRACES = f"""
+    WITH followed AS (
+        SELECT *, lead(struct_pack(message_id, sent_at, role, content))
+                      OVER (PARTITION BY conv_id ORDER BY sent_at, message_id) AS following
+        FROM {MESSAGES} WHERE role IN ('user', 'assistant')),
+    listed AS (
+        SELECT message_id, list(struct_pack(call_id, tool) ORDER BY called_at, call_id) AS calls FROM {CALLS} GROUP BY 1)
+    SELECT message_id, conv_id, sent_at AS asked_at, content AS question, coalesce(calls, []) AS calls,
+           answer.message_id AS reply_id, answer.content AS reply,
+           (epoch_us(answer.sent_at) - epoch_us(sent_at)) / 1e6 AS reply_seconds
+    FROM (SELECT *, if(following.role = 'assistant', following, NULL) AS answer FROM followed WHERE role = 'user')
+    LEFT JOIN listed USING (message_id)"""

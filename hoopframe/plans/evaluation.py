@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopframe.assistant import live_runs
 from hoopframe.jobs import reports
 from hoopframe.operators import evaluation, serving
-from hoopframe.sources.tables import read_table, read_tables, write_json
-from hoopframe.sources.workspace import new_folder, subfolder
+from hoopframe.sources.tables import read_table, read_tables
+from hoopframe.sources.workspace import new_folder
 
 
 def _cases_and_responses(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -33,25 +30,23 @@ def eval_suite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the scores of the stored test cases as JSON, and read them back."""
-    return write_json(eval_case_scores(spark, data_dir), output or new_folder(spark, "report"), "case_results")
+    """Write the scores of the stored test cases and a summary of each run as JSON, and read the scores back."""
+    cases, responses = _cases_and_responses(spark, data_dir)
+    return reports.write_case_report(cases, responses, output or new_folder(spark, "report")).case_results
+
+
+def eval_run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write one JSON report per run of the stored cases, with its case results, overall figures and timestamp."""
+    return reports.report_runs(*_cases_and_responses(spark, data_dir), output or new_folder(spark, "report"))
 
 
 def eval_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the suites that came as JSON files, and write case results and run summaries as JSON."""
-    responses = read_table(spark, data_dir, "agent_responses")
-    case_files = subfolder(data_dir, "case_files.parquet")
+    case_files, responses = read_tables(spark, data_dir, "case_files", "agent_responses")
     report = reports.evaluate_case_files(case_files, responses, output or new_folder(spark, "report"))
     return report.run_summaries.select("run_id", "suite_id", "cases", "overall_success_rate", "average_response_time")
 
 
-def eval_live_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Put every test question to the built-in assistant, and record its responses as a new run."""
-    cases, stats, bios = read_tables(spark, data_dir, "test_cases", "season_stats", "player_bios")
-    run_id = time.time_ns() // 1000
-    return live_runs.run_against_tables(cases, stats, bios, run_id, output or new_folder(spark, "live-run"))
-
-
 def eval_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that scored worse than in the previous run of their suite."""
     return evaluation.regressions(*_cases_and_responses(spark, data_dir))

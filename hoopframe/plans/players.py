@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopframe.jobs.analyses import answer_calls
+from hoopframe.jobs.loading import publish
 from hoopframe.operators import careers, comparison, strengths
 from hoopframe.operators.bios import answer_profiles, player_profiles
 from hoopframe.operators.requests import logged_calls, logged_pairs
-from hoopframe.sources.tables import read_table, read_tables
+from hoopframe.sources.catalog import Namespace
+from hoopframe.sources.tables import CATALOG_PREFIX, read_table, read_tables, write_table
+from hoopframe.sources.workspace import new_folder
 
 
 def player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +75,15 @@ def compare_common_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every compared pair year by year, over the seasons that both played."""
     calls, stats = read_tables(spark, data_dir, "tool_calls", "season_stats")
     return comparison.compare_common_seasons(logged_pairs(calls), stats)
+
+
+def catalog_call_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Store the answer to every logged call of the six analyses, from catalog tables that are published if need be."""
+    output, names = output or new_folder(spark, "answers"), ("season_stats", "player_bios")
+    if namespace is None:
+        namespace = "hoopframe_calls"
+        publish(dict(zip(names, read_tables(spark, data_dir, *names))), Namespace(spark, namespace, output))
+    stats, bios = read_tables(spark, CATALOG_PREFIX + namespace, *names)
+    return write_table(answer_calls(read_table(spark, data_dir, "tool_calls"), stats, bios), output, "call_answers")

@@ -9,19 +9,19 @@ import math
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from hoopframe import Analyst
 from hoopframe.assistant.interpretation import interpret
-from hoopframe.assistant.live_runs import run_against_endpoint, run_against_tables
+from hoopframe.assistant.live_runs import run_against_endpoint
 from hoopframe.assistant.replies import CLARIFY, NOTHING_FOUND
 from hoopframe.models.routing import user_questions
 from hoopframe.operators.evaluation import score_runs, summarise_runs
-from hoopframe.operators.memory import STOP_WORDS, recall_messages
+from hoopframe.operators.recall import STOP_WORDS, recall_messages
 from hoopframe.sources.schemas import MEASURES
-from hoopframe.sources.tables import read_tables
+from hoopframe.sources.tables import read_output, read_table, read_tables
 from tests.support import assert_same_rows, at, data_dir, records, table, tuples
 
 PLAYERS = {"Ann Ash": ("G", 30.0), "Ann Ash Jr.": ("G", 10.0), "Bo Strong": ("G-F", 20.0), "Ed O'Hara": ("C", 5.0)}
@@ -32,7 +32,7 @@ EXPECTED_REPLIES = {
     "What are Ed O'Hara's career averages?": "Over 3 season(s), Ed O'Hara averaged 5.0 points",
     "Career numbers for Zed Zane, please.": "No stats found for Zed Zane.",
     "Find 1 players close to Ann Ash Jr.": "Statistically closest to Ann Ash Jr.: Bo Strong.",
-    "Show Bo Strong year by year.": "Points of Bo Strong: 20.0 in 2001, 20.0 in 2002, 20.0 in 2003.",
+    "Show Bo Strong year by year.": "Points/rebounds/assists of Bo Strong: 20.0/20.0/20.0 in 2001, 20.0/20.0/20.0 in",
     "What is Ed O'Hara good at?": "For position C, Ed O'Hara stands out in nothing and falls short in nothing.",
     "Compare Bo Strong and Ann Ash's career statistics.": "Bo Strong against Ann Ash, on average: 20.0 to 30.0 points",
     "Zed Zane or Ann Ash?": "Could not find stats for both Zed Zane and Ann Ash.",
@@ -41,8 +41,28 @@ EXPECTED_REPLIES = {
     "Who were the top 2 scorers in the 2002 season?": "Leaders of 2002 by pts: Ann Ash, Bo Strong.",
     "Most efficient centers of 2003, 41 games or more?": "Leaders of 2003 by per: Ed O'Hara.",
     "Who led 1950 in TRB?": NOTHING_FOUND,
-    "Thanks!": CLARIFY,
-    "": CLARIFY,
+    "How many points did Ann Ash score in 2002?": "Points/rebounds/assists of Ann Ash: 30.0/30.0/30.0 in 2002.",
+    "Who led 2002 in dunks?": CLARIFY["statistic"],
+    "Thanks!": CLARIFY["subject"],
+    "": CLARIFY["subject"],
+}
+# The tool or what is unclear, then the players, season, statistic and limit that are read.
+EXPECTED_READINGS = {
+    "Who led 2015 in Win Shares?": ("position_leaders", [], 2015, "ws", 5),
+    "Top Scorers of 2015?": ("position_leaders", [], 2015, "pts", 5),
+    "Who had the best free throw percentage in 2015?": ("position_leaders", [], 2015, "ft_pct", 5),
+    "Who were the top ten scorers in 2015?": ("position_leaders", [], 2015, "pts", 10),
+    "top 1000 scorers in 2015": ("position_leaders", [], 2015, "pts", 1000),
+    "Top 2000 by VORP in 1999": ("position_leaders", [], 1999, "vorp", 2000),
+    "top 99999999999 passers of 1999": ("position_leaders", [], 1999, "ast", 2**31 - 1),
+    "The two hundred twenty-five best three-point shooters of 1999": ("position_leaders", [], 1999, "fg3_pct", 225),
+    "Best guards of 1999": ("position_leaders", [], 1999, "pts", 5),
+    "Who had the most turnovers in 2015?": ("statistic", [], None, None, None),
+    "Best guards by wingspan in 2015": ("statistic", [], None, None, None),
+    "Who leads in assists?": ("season", [], None, None, None),
+    "Career Stats for Ann Ash": ("career_stats", ["Ann Ash"], None, None, None),
+    "Which 12 players resemble Bo Strong most?": ("similar_players", ["Bo Strong"], None, None, 12),
+    "Weaknesses of Ann Ash and Zed Zane": ("player_strengths", ["Ann Ash", "Zed Zane"], None, None, None),
 }
 
 
@@ -64,11 +84,27 @@ def test_every_kind_of_question_gets_its_reply(analyst):
     assert beginnings == sorted(EXPECTED_REPLIES.items())
 
 
+def test_arguments_are_read_or_asked_for(spark, analyst):
+    questions = spark.createDataFrame(enumerate(EXPECTED_READINGS), "message_id long, question string")
+    read = interpret(questions, analyst.stats, analyst.bios)
+    found = tuples(read, "question", "coalesce(tool, unclear)", "players", "season", "sort_by", "row_limit")
+    assert {row[0]: row[1:] for row in found} == EXPECTED_READINGS
+
+
+def test_no_name_and_no_result_row_is_dropped(spark, analyst, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoopframe.assistant.replies.INTRODUCED_MATCHES", 1)
+    questions = ("Compare Ann Ash, Bo Strong and Ed O'Hara", "Which players match _?", "Seasons of anyone called Ash.")
+    replies = dict(tuples(analyst.ask(*questions, output=str(tmp_path)), "question", "reply"))
+    assert re.findall("Ann Ash against (.*?),", replies[questions[0]]) == ["Bo Strong", "Ed O'Hara"]
+    for tool, rows in {"compare_players": 2, "career_search": 4, "season_search": 6}.items():
+        assert tuples(read_output(spark, tmp_path, tool).groupBy("message_id").count(), "count") == [(rows,)]
+
+
 def test_interpretation_agrees_with_the_logged_calls(spark):
     names = ("chat_messages", "tool_calls", "season_stats", "player_bios")
     messages, calls, stats, bios = read_tables(spark, data_dir("sf0.01"), *names)
-    read = interpret(user_questions(messages).selectExpr("message_id AS call_id", "content AS question"), stats, bios)
-    both = read.alias("read").join(calls.alias("logged"), read.call_id == calls.message_id)
+    read = interpret(user_questions(messages).selectExpr("message_id", "content AS question"), stats, bios)
+    both = read.alias("read").join(calls.alias("logged"), "message_id")
     columns = ("tool", "player", "player2", "fragment", "season")
     shares = [f"avg(int(read.{c} <=> logged.{c})) FILTER (WHERE logged.{c} IS NOT NULL) AS {c}" for c in columns]
     agreement = both.selectExpr(*shares).first().asDict()
@@ -77,14 +113,13 @@ def test_interpretation_agrees_with_the_logged_calls(spark):
     assert min(agreement.values()) >= 0.9, agreement
 
 
-def test_a_run_against_the_tables_can_be_scored(spark, analyst, tmp_path):
-    half = {"name": "half", "query": "Who is Ann Ash?", "success_criteria": ["ANN", "2001", "pts", "steals"]}
-    whole = {"name": "whole", "query": "Who is Bo Strong?", "success_criteria": ["Bo Strong"]}
-    cases = table(spark, "test_cases", [case | {"suite_id": 1} for case in (half, whole)])
-    responses = run_against_tables(cases, analyst.stats, analyst.bios, 7, str(tmp_path))
-    (summary,) = records(summarise_runs(score_runs(cases, responses)))
-    assert (summary["run_id"], summary["answered"], summary["overall_success_rate"]) == (7, 2, 0.75)
-    assert summary["average_response_time"] > 0
+def test_a_retry_of_a_live_run_replaces_its_scores(spark, tmp_path):
+    cases = table(spark, "test_cases", [{"suite_id": 1, "name": "a", "query": "Who?", "success_criteria": ["ann"]}])
+    first, retry = (
+        run_against_endpoint(cases, lambda text=text: lambda *_: text, 7, str(tmp_path), concurrency=1)
+        for text in ("Bo", "Ann")
+    )
+    assert tuples(summarise_runs(score_runs(cases, retry.union(first))), "overall_success_rate") == [(1.0,)]
 
 
 def test_a_run_against_an_endpoint_records_failures_and_timeouts(spark, tmp_path):
@@ -101,12 +136,51 @@ def test_a_run_against_an_endpoint_records_failures_and_timeouts(spark, tmp_path
     assert Counter((row["name"], row["response"], row["error"]) for row in responses) == {
         ("slow", None, "timed out"): 1,
         ("broken", None, "KeyError('broken')"): 1,
+        (None, None, "no question"): 1,
         ("fine", "an answer", None): 12,
     }
+    assert len({row["response_id"] for row in responses}) == len(questions)
+    responses = [row for row in responses if row["name"]]
+    assert all((row["end_time"] - row["start_time"] >= 1) == (row["name"] == "slow") for row in responses)
     for row in responses:
         assert sum(other["start_time"] <= row["start_time"] < other["end_time"] for other in responses) <= 2
 
 
+def closest_by_comparing_all(messages):
+    said = sorted((m for m in messages if m["content"] is not None), key=lambda m: (m["sent_at"], m["message_id"]))
+    words = [set(re.findall(r"[^\W_]+", message["content"].lower())) - set(STOP_WORDS) for message in said]
+    holders = Counter(word for own in words for word in own)
+
+    def square(terms):
+        return sum(math.log(1 + len(said) / holders[word]) ** 2 for word in terms)
+
+    before, expected = defaultdict(list), []
+    for place, (question, own) in enumerate(zip(said, words)):
+        matches = [
+            (round(square(own & words[other]) / math.sqrt(square(own) * square(words[other])), 12), other)
+            for other in before[question["conv_id"]]
+            if question["role"] == "user" and own & words[other]
+        ]
+        best = enumerate(sorted(matches, reverse=True)[:3], start=1)
+        expected += [(question["message_id"], rank, said[other]["message_id"], score) for rank, (score, other) in best]
+        before[question["conv_id"]].append(place)
+    return expected
+
+
+def test_recall_adds_up_what_two_messages_share(spark):
+    texts = ["Ash playoffs: rebounds average, 2015", "my cat is named Biscuit honestly"]
+    texts += ["Ash: playoffs average rebounds 2015, honestly?", *["2015 rebounds playoffs Ash average"] * 5]
+    turns = [{"conv_id": n // 3, "sent_at": at(n), "role": "user", "content": text} for n, text in enumerate(texts)]
+    recalled = recall_messages(table(spark, "chat_messages", turns)).where("message_id = 3")
+    assert tuples(recalled, "rank", "recalled_id") == [(1, 1), (2, 2)]
+
+
+def test_recall_misses_little_in_the_sample_conversations(spark):
+    messages = read_table(spark, data_dir("sf0.01"), "chat_messages")
+    expected = {row[::2] for row in closest_by_comparing_all(records(messages.distinct()))}
+    assert len(expected & set(tuples(recall_messages(messages), "message_id", "recalled_id"))) >= 0.98 * len(expected)
+
+
 def test_recall_agrees_with_comparing_all_messages(spark, as_if_large):
     generator = random.Random(0)
     vocabulary = ["Ann", "ann", "Ash", "points", "the", "of", "Größe", "🏀", "2015", "rare", "Bo,", "Strong?"]
@@ -120,25 +194,5 @@ def test_recall_agrees_with_comparing_all_messages(spark, as_if_large):
         }
         for number in range(150)
     ]
-
-    def phrases(message):
-        kept = [word for word in re.findall(r"\w+", message["content"].lower()) if word not in STOP_WORDS]
-        return {*kept, *map(" ".join, zip(kept, kept[1:]))}
-
-    said = sorted((m for m in messages if m["content"] is not None), key=lambda m: (m["sent_at"], m["message_id"]))
-    holders = Counter(phrase for message in said for phrase in phrases(message))
-    worth = {phrase: len(phrase.split()) * math.log(1 + len(said) / count) for phrase, count in holders.items()}
-    expected = []
-    for place, question in enumerate(said):
-        matches = [
-            (max(map(worth.get, shared)), index, earlier["message_id"])
-            for index, earlier in enumerate(said[:place])
-            if question["role"] == "user"
-            and earlier["conv_id"] == question["conv_id"]
-            and (shared := phrases(earlier) & phrases(question))
-        ]
-        best = enumerate(sorted(matches, reverse=True)[:3], start=1)
-        expected += [(question["message_id"], rank, recalled, score) for rank, (score, _, recalled) in best]
-
-    recalled = recall_messages(table(spark, "chat_messages", messages + messages[:30]))
-    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), expected)
+    recalled = recall_messages(table(spark, "chat_messages", messages + messages[:30]), reach=60)
+    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), closest_by_comparing_all(messages))

@@ -3,7 +3,9 @@ from __future__ import annotations
 import pytest
 
 from hoopframe.cli import main
-from hoopframe.sources.tables import read_output
+from hoopframe.jobs.loading import publish
+from hoopframe.sources.catalog import Namespace
+from hoopframe.sources.tables import read_output, read_tables
 from tests.support import QUERIES, STATED_IN_SQL, assert_matches_sql
 
 
@@ -29,3 +31,21 @@ def test_a_refused_template_call_is_explained(spark, odd_folder, capsys):
     with pytest.raises(SystemExit):
         main(["template", "position_leaders", "--season", "2015", "--data", odd_folder])
     assert "takes position, season, sort_by, row_limit" in capsys.readouterr().err
+
+
+def test_catalog_tables_serve_like_files(spark, odd_folder, tmp_path, capsys):
+    names = ("season_stats", "player_bios")
+    publish(dict(zip(names, read_tables(spark, odd_folder, *names))), Namespace(spark, "league", str(tmp_path)))
+    for name in ("career_stats", "stream_top_scorers"):
+        main(["run", name, "--namespace", "league", "--output", str(tmp_path), "--show", "0"])
+        assert_matches_sql(read_output(spark, tmp_path, f"{name}_result"), STATED_IN_SQL[name], odd_folder)
+    main(["player", "similar", "Twin 13", "--limit", "7", "--namespace", "league"])
+    assert capsys.readouterr().out.count("Twin 13") == 7
+    main(["call", "similar_players", "--player", "Twin 13", "--row-limit", "2", "--namespace", "league"])
+    assert capsys.readouterr().out.count('"target":"Twin 13"') == 2
+
+
+def test_an_argument_that_an_analysis_does_not_take_is_refused(spark, odd_folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["call", "career_stats", "--row-limit", "2", "--data", odd_folder])
+    assert "career_stats takes player" in capsys.readouterr().err
