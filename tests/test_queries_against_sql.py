@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
 
 import pytest
 
-from hoopframe.plans import steps
-from tests.support import AS_IF_LARGE, QUERIES, STATED_IN_SQL, assert_matches_sql, data_dir, settings, write_tables
-
-MAIN_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
-
-
-def started_together(request: pytest.FixtureRequest, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
-    """Start the check for every selected test of a class. Small queries mostly wait, so they overlap well."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(check, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+from tests.support import (
+    AS_IF_LARGE,
+    QUERIES,
+    STATED_IN_SQL,
+    assert_matches_sql,
+    data_dir,
+    settings,
+    started_together,
+    write_tables,
+)
 
 
 def comparison_with_sql(spark, folder: str) -> Callable[[str], None]:
@@ -43,7 +40,7 @@ class TestOnOddTablesWithThePlansForLargeData:
         with settings(spark, AS_IF_LARGE):
             yield from started_together(request, comparison_with_sql(spark, odd_folder))
 
-    @pytest.mark.parametrize("name", [name for name in MAIN_QUERIES if name in STATED_IN_SQL])
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
     def test_matches_its_sql(self, checks, name):
         checks[name].result()
 
@@ -55,6 +52,6 @@ class TestOnEmptyTables:
         folder = write_tables(tmp_path_factory.mktemp("empty"))
         yield from started_together(request, lambda name: QUERIES[name](spark, folder).isEmpty())
 
-    @pytest.mark.parametrize("name", MAIN_QUERIES)
+    @pytest.mark.parametrize("name", QUERIES)
     def test_gives_rows_only_where_it_describes_columns(self, emptiness, name):
         assert emptiness[name].result() == (name not in ("catalog_publish", "ingest_csv", "metric_correlations"))
