@@ -13,12 +13,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import as_fraction, document_key, whole_text, with_facts
-from hoopframe.llm.minhash import band_buckets, fixed_width, shingle_hashes
+from hoopframe.llm.columns import as_fraction, document_key, with_facts
+from hoopframe.llm.minhash import band_buckets, shingle_lists
 from hoopframe.llm.union_find import add_links, find_roots, with_root
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
 from hoopframe.sources.workspace import materialize
 
+BLANKS = " \t\v\f\r"
+
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int = 9, bands: int = 8) -> DataFrame:
     """Take repeated lines out of ``text``, and add their positions, from 0, as ``removed_lines``.
@@ -33,12 +35,13 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
     result. An empty table stays empty.
     """
     ratio = as_fraction(threshold)
-    lines = docs.select(document_key(), F.posexplode(F.split(whole_text(), "\n")).alias("position", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
-    stars = materialize(_stars(materialize(band_buckets(lines, shingle_size, bands))))
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    lines = lines.where(F.btrim("line", F.lit(BLANKS)) != "").withColumn("line_id", F.xxhash64("line"))
+    signatures = materialize(band_buckets(lines, shingle_size, bands))
+    stars = materialize(_stars(signatures))
 
-    candidates = stars.selectExpr("explode(array(pivot, line_id)) AS line_id", "true AS compared").distinct()
-    marked = with_facts(lines, F.col("line_id"), candidates)
+    marked = lines.join(broadcast_if_small(materialize(_suspects(signatures, stars))), "line_id")
     occurrences = materialize(marked.selectExpr("document", "position", "line_id", "if(compared, line, NULL) AS line"))
     texts = materialize(occurrences.dropna(subset="line").groupBy("line_id").agg(F.any_value("line").alias("line")))
 
@@ -62,13 +65,19 @@ def _stars(signatures: DataFrame) -> DataFrame:
     return join_skewed(members, pivots, "bucket").where("line_id <> pivot").select("pivot", "line_id").distinct()
 
 
+def _suspects(signatures: DataFrame, stars: DataFrame) -> DataFrame:
+    """The lines that can be removed at all: those with copies, and those that have to be ``compared``."""
+    candidates = stars.selectExpr("explode(array(pivot, line_id)) AS line_id", "true AS compared")
+    repeated = signatures.where("copies > 1").selectExpr("line_id", "false")
+    return candidates.union(repeated).groupBy("line_id").agg(F.max("compared").alias("compared"))
+
+
 def _differences(pairs: DataFrame, texts: DataFrame, shingle_size: int) -> DataFrame:
     """Add ``pivot_size``, the pivot's shingles that are ``missing`` from the line, and the line's ``extra`` ones."""
     both = join_skewed(join_skewed(pairs, texts, "line_id"), texts.toDF("pivot", "pivot_line"), "pivot")
     pair = ("pivot", "line_id")
-    wide = spread(both, *pair).selectExpr(*pair, f"{fixed_width('line')} AS own", f"{fixed_width('pivot_line')} AS base")
-    own, base = (shingle_hashes(name, shingle_size) for name in ("own", "base"))
-    return wide.selectExpr(*pair, f"{own} AS own", f"array_distinct({base}) AS base").selectExpr(
+    lists = shingle_lists(spread(both, *pair), pair, ["line", "pivot_line"], shingle_size)
+    return lists.selectExpr(*pair, "line AS own", "array_distinct(pivot_line) AS base").selectExpr(
         *pair, "size(base) AS pivot_size", "array_except(base, own) AS missing", "array_except(own, base) AS extra"
     )
 
@@ -82,7 +91,8 @@ def _unsettled(differences: DataFrame, rooted_stars: DataFrame) -> DataFrame:
     """The lines of the stars that still have several roots, and whether they are ``in_largest`` component."""
     camps = rooted_stars.groupBy("pivot", "root").agg(F.expr("count(*) AS n")).groupBy("pivot")
     divided = camps.agg(F.expr("count(*) AS camps"), F.expr("max(struct(n, root)).root AS largest")).where("camps > 1")
-    lines = join_skewed(rooted_stars, divided, "pivot").selectExpr(*rooted_stars.columns, "root = largest AS in_largest")
+    lines = join_skewed(rooted_stars, divided, "pivot")
+    lines = lines.selectExpr(*rooted_stars.columns, "root = largest AS in_largest")
     return materialize(differences.join(lines, ["pivot", "line_id"]))
 
 
@@ -113,9 +123,7 @@ def _rival_pairs(differences: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _later_lines(occurrences: DataFrame) -> DataFrame:
     """Per document, the positions of the lines that are not the first with their ``root``."""
-    repeated = materialize(occurrences.groupBy("root").agg(F.expr("count(*) AS n")).where("n > 1").select("root"))
-    placed = occurrences.join(broadcast_if_small(repeated), "root", "left_semi")
-    placed = placed.selectExpr("root", "struct(document.doc_id IS NULL AS unnamed, document, position) AS place")
+    placed = occurrences.selectExpr("root", "struct(document.doc_id IS NULL AS unnamed, document, position) AS place")
     firsts = placed.groupBy("root").agg(F.min("place").alias("first"))
     later = join_skewed(placed, firsts, "root").where("place <> first").select("place.*")
     return later.groupBy("document").agg(F.expr("sort_array(collect_set(position)) AS removed_lines"))

@@ -8,6 +8,7 @@ one-permutation hashing (Li, Owen and Zhang, 2012), and short lines need no spec
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,46 +16,46 @@ from pyspark.sql import functions as F
 BAND_ROWS = 4
 # In UTF-32 a character lies at a known offset, so that cutting a shingle costs the same in any line.
 CHARACTER_BYTES = 4
-# Updating an aggregate costs more than comparing hashes, so each row brings it this many shingles.
+# Updating an aggregate costs more than hashing a shingle, so each row brings it this many.
 SHINGLES_PER_ROW = 16
-
-
-def fixed_width(line: str) -> str:
-    return f"encode({line}, 'UTF-32')"
-
-
-def shingle_hashes(characters: str, size: int) -> str:
-    """SQL for the 64-bit hashes of all shingles of a ``fixed_width`` line. A shorter line is one shingle."""
-    starts = f"sequence(1, {_last_start(characters, size)}, {CHARACTER_BYTES})"
-    return f"transform({starts}, start -> xxhash64({_shingle(characters, 'start', size)}))"
+HASHES = [f"h{step}" for step in range(SHINGLES_PER_ROW)]
 
 
 def band_buckets(lines: DataFrame, shingle_size: int, bands: int) -> DataFrame:
-    """The ``buckets`` of each distinct ``line_id``, one per band.
+    """Each distinct ``line_id`` with its ``buckets``, one per band, and its number of ``copies``.
 
     Two lines of similarity ``s`` share one with a chance of about ``1 - (1 - s ** 4) ** bands``. Copies are
     merged before the only shuffle, whose partitioning the signatures keep.
     """
-    distinct = lines.groupBy("line_id").agg(F.any_value("line").alias("line"))
-    encoded = distinct.selectExpr("line_id", f"{fixed_width('line')} AS characters")
-    encoded = encoded.selectExpr("*", f"{_last_start('characters', shingle_size)} AS last")
-    runs = encoded.selectExpr("*", f"explode(sequence(1, last, {CHARACTER_BYTES * SHINGLES_PER_ROW})) AS first")
-    starts = {f"h{step}": f"least(first + {CHARACTER_BYTES * step}, last)" for step in range(SHINGLES_PER_ROW)}
-    hashes = (f"hash({_shingle('characters', start, shingle_size)}) AS {name}" for name, start in starts.items())
-
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in starts)}))" for mask in _masks(bands * BAND_ROWS)]
+    distinct = lines.groupBy("line_id").agg(F.any_value("line").alias("line"), F.expr("count(*) AS copies"))
+    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in HASHES)}))" for mask in _masks(bands * BAND_ROWS)]
     buckets = ", ".join(f"xxhash64({band}, {', '.join(minima[band::bands])})" for band in range(bands))
-    return runs.selectExpr("line_id", *hashes).groupBy("line_id").agg(F.expr(f"array({buckets}) AS buckets"))
+    by_line = _hashed(distinct, shingle_size, "hash").groupBy("line_id")
+    return by_line.agg(F.expr(f"array({buckets}) AS buckets"), F.max("copies").alias("copies"))
 
 
-def _masks(count: int) -> list[int]:
-    """Evenly spaced 32-bit numbers, in a fixed random order."""
-    return random.Random(0).sample([(2 * step + 1) * 2**31 // count - 2**31 for step in range(count)], count)
+def shingle_lists(rows: DataFrame, key: Sequence[str], lines: Sequence[str], shingle_size: int) -> DataFrame:
+    """Per distinct ``key``, the 64-bit hashes of all shingles of each of the columns ``lines``, with repeats.
+
+    This is several times faster than ``transform``, for which Spark generates no code.
+    """
+    stacked = rows.select(*key, F.posexplode(F.array(*lines)).alias("side", "line"))
+    own = f"flatten(collect_list(array({', '.join(HASHES)})) FILTER (WHERE side = {{}})) AS {{}}".format
+    lists = [F.expr(own(side, name)) for side, name in enumerate(lines)]
+    return _hashed(stacked, shingle_size, "xxhash64").groupBy(*key).agg(*lists)
 
 
-def _last_start(characters: str, size: int) -> str:
-    return f"greatest(length({characters}) - {CHARACTER_BYTES * int(size) - 1}, 1)"
+def _hashed(rows: DataFrame, size: int, function: str) -> DataFrame:
+    """Replace each ``line`` by rows of ``HASHES``, filled up with its last shingle. A short line is one shingle."""
+    others, width = rows.drop("line").columns, CHARACTER_BYTES * int(size)
+    last = f"greatest(length(wide) - {width - 1}, 1) AS last"
+    encoded = rows.selectExpr(*others, "encode(line, 'UTF-32') AS wide", last)
+    runs = encoded.selectExpr("*", f"explode(sequence(1, last, {CHARACTER_BYTES * SHINGLES_PER_ROW})) AS first")
+    starts = (f"least(first + {CHARACTER_BYTES * step}, last)" for step in range(SHINGLES_PER_ROW))
+    hashes = (f"{function}(substring(wide, {start}, {width})) AS {name}" for start, name in zip(starts, HASHES))
+    return runs.selectExpr(*others, *hashes)
 
 
-def _shingle(characters: str, start: str, size: int) -> str:
-    return f"substring({characters}, {start}, {CHARACTER_BYTES * int(size)})"
+def _masks(count: int) -> list[int]:
+    """Evenly spaced 32-bit numbers, in a fixed random order."""
+    return random.Random(0).sample([(2 * step + 1) * 2**31 // count - 2**31 for step in range(count)], count)

@@ -1,8 +1,9 @@
 """Distributed union-find in DataFrame operations only.
 
-In each pass every set is united with its first neighbour, and the links are rewritten between the united
-sets until none is left. The first pass orders nodes by number, which finishes a star around its lowest node
-at once. Later passes order them by a fresh hash, so that even a long chain shrinks by a constant share.
+In each pass every set is hooked under its first neighbour, the paths are compressed, and the links are
+rewritten between the united sets, until none is left. The first pass orders nodes by number, which finishes
+a star around its lowest node at once. Later passes order them by a fresh hash, so that even a long chain
+shrinks by a constant share.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from hoopframe.sources.workspace import materialize
 
 # A link brings at most two nodes, each stored with its parent and a routing hash.
 PARENT_BYTES_PER_LINK = 2 * 24
+# How many steps further up each node is moved in a pass. A longer path is left for the next one.
+COMPRESSION_STEPS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -22,20 +25,18 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has the integers ``a`` and ``b``. Direction, repeats, loops and links with a null do not matter.
     """
-    links = materialize(links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a <> b"))
+    links = materialize(links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a <> b").distinct())
     forest = []
     while n_links := links.count():
         size = PARENT_BYTES_PER_LINK * n_links
-        parents = materialize(_unite(links, seed=len(forest)))
+        hooked = materialize(_hook(links, seed=len(forest)))
+        parents = materialize(_climb(hooked, [(hooked, size)] * COMPRESSION_STEPS))
         links = materialize(_relink(links, broadcast_if_within(parents, size)))
         forest.append((parents, size))
     if not forest:
         return links.toDF("node", "root")
-    roots = forest[0][0]
-    for parents, size in forest[1:]:
-        above = broadcast_if_within(parents.toDF("parent", "grandparent"), size)
-        roots = join_skewed(roots, above, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) parent")
-    return materialize(roots.toDF("node", "root"))
+    roots = _climb(forest[0][0], forest[1:]).toDF("node", "root")
+    return materialize(roots) if forest[1:] else roots
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
@@ -53,13 +54,21 @@ def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(moved.unionByName(merged).distinct())
 
 
-def _unite(links: DataFrame, seed: int) -> DataFrame:
+def _hook(links: DataFrame, seed: int) -> DataFrame:
     order = f"xxhash64({{}}, {seed})".format if seed else str
     offers = links.selectExpr("explode(array(a, b)) AS node", f"if({order('a')} < {order('b')}, a, b) AS offer")
     return offers.groupBy("node").agg(F.expr(f"min_by(offer, {order('offer')}) AS parent"))
 
 
+def _climb(nodes: DataFrame, steps: list[tuple[DataFrame, int]]) -> DataFrame:
+    """Replace each ``parent`` by its own parent in each of the tables, which come with their sizes."""
+    for parents, size in steps:
+        above = broadcast_if_within(parents.toDF("parent", "grandparent"), size)
+        nodes = join_skewed(nodes, above, "parent", "left").selectExpr("node", "nvl(grandparent, parent) AS parent")
+    return nodes
+
+
 def _relink(links: DataFrame, parents: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        links = join_skewed(links, parents.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("parent", end)
+        links = join_skewed(links, parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
