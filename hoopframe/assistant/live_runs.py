@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 # Takes a question and the seconds it may wait, and returns the response.
 Ask = Callable[[str, float], str]
 
-OUTCOME = {"response_id": "bigint", "response": "string", "start_time": "double", "end_time": "double", "error": "string"}
+OUTCOME = dict(response_id="bigint", response="string", start_time="double", end_time="double", error="string")
 # Each task numbers its responses in a lane of its own.
 ID_LANES = 1024
 

@@ -60,7 +60,8 @@ def write_case_report(
     scored = materialize(score_runs(cases, responses))
     results = scored.select("run_id", "case_id", *CASE_RESULT_COLUMNS)
     summaries = summarise_runs(scored).withColumn("timestamp", F.lit(as_of or datetime.now(timezone.utc)))
-    writes = (partial(write_json, results, output, "case_results"), partial(write_json, summaries, output, "run_summaries"))
+    tables = {"case_results": results, "run_summaries": summaries}
+    writes = [partial(write_json, rows, output, name) for name, rows in tables.items()]
     return EvaluationReport(*run_together(cases.sparkSession, *writes))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopframe.operators.ranking import look_back
 from hoopframe.sources.workspace import materialize

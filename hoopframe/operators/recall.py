@@ -50,7 +50,7 @@ def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES, reach:
 
 def _word_vectors(said: DataFrame) -> DataFrame:
     """Each message as a ``vector`` of length 1: a map from the hash of a word to its weight."""
-    held = said.selectExpr("message_id", "explode(array_distinct(words)) AS text").withColumn("word", F.xxhash64("text"))
+    held = said.selectExpr("message_id", "explode(array_distinct(transform(words, word -> xxhash64(word)))) AS word")
     weights = materialize(held.groupBy("word").agg(F.expr(f"ln(1 + {said.count()}L / count(*)) AS weight")))
     weighted = join_skewed(held, broadcast_if_small(weights), "word").groupBy("message_id")
     vectors = weighted.agg(

@@ -31,7 +31,8 @@ def trace_questions(messages: DataFrame, calls: DataFrame) -> Screened:
     questions = spoken.where("role = 'user'").selectExpr("message_id", "sent_at AS asked_at", "content AS question")
     replies = spoken.where("role = 'assistant'").selectExpr("message_id AS reply_id", "sent_at", "content AS reply")
     listed = F.sort_array(F.collect_list(F.struct(*CALL_ORDER, *CALL_DETAILS))).alias("calls")
-    called = questions.join(exchanges, "message_id").join(calls.distinct().groupBy("message_id").agg(listed), "message_id", "left")
+    lists = calls.distinct().groupBy("message_id").agg(listed)
+    called = questions.join(exchanges, "message_id").join(lists, "message_id", "left")
     traces = join_skewed(called, replies, "reply_id", "left").selectExpr(
         *("message_id", "conv_id", "asked_at", "question", "coalesce(calls, array()) AS calls", "reply_id", "reply"),
         "(unix_micros(sent_at) - unix_micros(asked_at)) / 1e6 AS reply_seconds",

@@ -23,7 +23,8 @@ QUESTION_TRACES = f"""
                       OVER (PARTITION BY conv_id ORDER BY sent_at, message_id) AS following
         FROM {MESSAGES} WHERE role IN ('user', 'assistant')),
     listed AS (
-        SELECT message_id, list(struct_pack(call_id, tool) ORDER BY called_at, call_id) AS calls FROM {CALLS} GROUP BY 1)
+        SELECT message_id, list(struct_pack(call_id, tool) ORDER BY called_at, call_id) AS calls
+        FROM {CALLS} GROUP BY message_id)
     SELECT message_id, conv_id, sent_at AS asked_at, content AS question, coalesce(calls, []) AS calls,
            answer.message_id AS reply_id, answer.content AS reply,
            (epoch_us(answer.sent_at) - epoch_us(sent_at)) / 1e6 AS reply_seconds

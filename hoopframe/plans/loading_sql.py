@@ -126,7 +126,8 @@ CAREER_TABLE_REFRESH = f"""
            coalesce(player IN (FROM names), false) AS touched
     FROM {CORRECTED_STATS} WHERE player IS NOT NULL GROUP BY player"""
 
-_FOLDED = "nullif(trim(regexp_replace(lower(replace(strip_accents(player), '*', '')), ' +', ' ', 'g'), ' '), '') AS name"
+_FOLDED = """
+    nullif(trim(regexp_replace(lower(replace(strip_accents(player), '*', '')), ' +', ' ', 'g'), ' '), '') AS name"""
 
 LINK_PLAYER_SOURCES = f"""
     WITH places AS (

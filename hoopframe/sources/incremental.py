@@ -135,7 +135,9 @@ class IncrementalTable:
     def _scan(self, buckets: Iterable[tuple[str, list]]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
         paths = [subfolder(self.folder, f"{name}/{bucket}") for bucket, parts in buckets for name, _ in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _first_to_merge(parts: list) -> int:

@@ -183,7 +183,8 @@ def test_routing_from_a_single_example(spark):
 
 def test_routing_learns_a_tool_that_one_question_in_a_thousand_needs(spark):
     # These chat turns are made up for the test.
-    texts = [*(f"Who is player {number % 50}?" for number in range(3000)), *["Playoff bracket please"] * 3, "playoff bracket"]
+    texts = [f"Who is player {number % 50}?" for number in range(3000)]
+    texts += [*["Playoff bracket please"] * 3, "playoff bracket"]
     turns = [{"conv_id": 1, "sent_at": at(0), "role": "user", "content": text} for text in texts]
     calls = [{"message_id": number, "tool": "profile" if number <= 3000 else "playoffs"} for number in range(1, 3004)]
     routed = route_questions(table(spark, "chat_messages", turns), table(spark, "tool_calls", calls))
