@@ -1,6 +1,6 @@
-"""Byte-level BPE encoding and decoding by batched merge rounds in numpy.
+"""Byte-level BPE encoding and decoding by batched merge steps in numpy.
 
-The symbols of all distinct words of a batch lie in one flat array. In each round every word merges its
+The symbols of all distinct words of a batch lie in one flat array. In each step every word merges its
 pair of lowest rank, which is found by binary search over the sorted pair keys, and finished words leave.
 """
 

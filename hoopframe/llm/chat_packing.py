@@ -79,7 +79,9 @@ def _intervals_through(node: dict) -> list[tuple[int, int]]:
     return [*before, (node["start"], node["end"])]
 
 
-def pack_conversations(turns: DataFrame, codec: BytePairCodec, pack_size: int = 8192, max_turns: int = 1024) -> DataFrame:
+def pack_conversations(
+    turns: DataFrame, codec: BytePairCodec, pack_size: int = 8192, max_turns: int = 1024
+) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as packs with the columns of ``PACKS``.
 
     A pack holds its turns (``nodes``) depth first, each once. A token attends to the earlier tokens of its
@@ -94,7 +96,8 @@ def pack_conversations(turns: DataFrame, codec: BytePairCodec, pack_size: int =
     Rows are ordered by turn, nulls last, then by role and text. A null role or text is empty, repeated rows
     are turns of their own, and rows with a null ``conv_id`` form one conversation. No rows give no packs.
     """
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *(whole_text(name).alias(name) for name in ("role", "text")))
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
     numbered = number_rows(rows, ["conv_id"], ["turn NULLS LAST", "role", "text"], "place")
     digest = "substring(unhex(sha2(length(role) || ':' || role || text, 256)), 1, 16) AS digest"
     parts = numbered.groupBy("conv_id", F.expr(f"int((place - 1) DIV {int(max_turns)}) AS part"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import batched
@@ -18,6 +19,7 @@ from hoopframe.sources.workspace import materialize
 
 Kernel = Callable[[pa.Array], Sequence]
 ROWS_AT_ONCE = 64
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -25,6 +27,10 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def document_key() -> Column:
     """Tells documents apart where ids are null or repeated. Rows equal in id and text are one document."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
@@ -37,6 +43,17 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark free the shuffle files behind it now instead of at its next clean-up."""
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:
@@ -88,7 +105,8 @@ def with_facts(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     key_column, *names = facts.columns
     match, found = unused_name(rows, "_match"), unused_name(rows, "_found")
     packed = materialize(facts.select(F.col(key_column).alias(match), F.struct(*names).alias(found)))
-    return _unpack(rows.withColumn(match, key).join(broadcast_if_small(packed), match, "left").drop(match), found, names)
+    joined = rows.withColumn(match, key).join(broadcast_if_small(packed), match, "left")
+    return _unpack(joined.drop(match), found, names)
 
 
 def preserving(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -8,13 +8,12 @@ that do not fit, and the rest are verified on the words themselves.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import as_fraction, document_key, whole_text, with_facts
+from hoopframe.llm.columns import as_fraction, document_key, lower_ascii, whole_text, with_facts
 from hoopframe.operators.joins import join_skewed
 from hoopframe.sources.workspace import materialize
 
@@ -43,7 +42,8 @@ def find_contamination(
     sources = materialize(_windows(benchmark, window_words))
     share, whole = as_fraction(containment).as_integer_ratio()
     windows = sources.select("window").distinct().selectExpr("*", f"least(size(window), {int(shingle_words)}) AS width")
-    windows = windows.selectExpr("*", "size(window) - width + 1 AS n", f"(n * {share} + {whole - 1}) DIV {whole} AS needed")
+    needed = f"(n * {share} + {whole - 1}) DIV {whole} AS needed"
+    windows = windows.selectExpr("*", "size(window) - width + 1 AS n", needed)
     widths = [row.width for row in windows.select("width").distinct().collect()] or [shingle_words]
 
     corpus = docs.select(document_key(), _words().alias("words"))
@@ -62,7 +62,7 @@ def find_contamination(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0)
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -96,8 +96,9 @@ def _sieved_shingles(corpus: DataFrame, widths: Sequence[int], wanted: DataFrame
 
 def _occurrences(shingles: DataFrame, prefixes: DataFrame, reach: int) -> DataFrame:
     """The ``start`` of each ``window`` in each ``document``. Only the words around a shingle are shuffled."""
-    around = (f"greatest(position - {int(reach)}, 0) AS skipped", f"slice(words, skipped + 1, {2 * int(reach)}) AS around")
-    probes = shingles.selectExpr("document", "token", "position", "size(words) AS n_words", *around)
+    skipped = f"greatest(position - {int(reach)}, 0) AS skipped"
+    around = f"slice(words, skipped + 1, {2 * int(reach)}) AS around"
+    probes = shingles.selectExpr("document", "token", "position", "size(words) AS n_words", skipped, around)
     aligned = join_skewed(probes, prefixes, "token").withColumn("start", F.expr("position - offset"))
     fitting = aligned.where("n_words >= size(window) AND start BETWEEN 0 AND n_words - size(window)")
     same = "i -> slice(around, greatest(start - skipped, 0) + i, width) = slice(window, i, width)"

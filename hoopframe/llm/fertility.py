@@ -83,7 +83,8 @@ class FertilityMeter:
         n_fallbacks = count_marked(self._is_byte[pieces], word_offsets[words.offsets])
 
         ratios = ((word_chars + n_words) / np.maximum(n_tokens, 1), n_fallbacks / np.maximum(n_pieces, 1), entropy)
-        return [*statistics, n_tokens, *(pa.array(ratio, mask=n_words == 0) for ratio in ratios), _scripts(data, offsets)]
+        defined = [pa.array(ratio, mask=n_words == 0) for ratio in ratios]
+        return [*statistics, n_tokens, *defined, _scripts(data, offsets)]
 
     @cached_property
     def _ranks(self) -> WordMemo:
@@ -180,8 +181,7 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     The band is that of ``lang`` or, where that is null or has none, that of the script. With neither, only
     the base rules count. Bands widen for short texts, and a value on the edge is inside.
     """
-    facts, (by_language, by_script) = bands.select("band", F.struct("*").alias("fitted")), _bands()
-    facts = facts.toDF("name", "band")
+    facts, (by_language, by_script) = bands.select("band", F.struct("*")).toDF("name", "band"), _bands()
     # The columns that are about to be replaced hold the two candidates meanwhile.
     rows = with_facts(with_facts(measured, by_language, facts), by_script, facts.toDF("name", "kept"))
     fitted, widening = F.coalesce("band", "kept"), F.expr(f"sqrt(1 + {NOISY_WORDS} / greatest(n_words, 1))")

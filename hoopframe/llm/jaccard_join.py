@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -78,7 +79,8 @@ def _components(docs: DataFrame, width: int, ratio: Fraction, block_shingles: in
     sets = materialize(sets.agg(F.min("node").alias("node"), F.expr("count(*) AS copies"), earliest))
 
     neighbourhoods = find_roots(_key_links(signed, sets)).withColumnRenamed("root", "neighbourhood")
-    wanted = sets.join(neighbourhoods, "node").select("earliest.document", "node", "neighbourhood", "n_shingles", "copies")
+    wanted = sets.select("earliest.document", "node", "n_shingles", "copies")
+    wanted = wanted.join(neighbourhoods, "node").select(*wanted.columns, "neighbourhood")
     members = with_facts(docs.select("doc_id", "text"), document_key(), wanted).where("node IS NOT NULL")
     members = materialize(members.withColumn("text", whole_text()).drop("doc_id").distinct())
     found = materialize(_links_within(members, width, ratio, block_shingles))
@@ -118,7 +120,7 @@ def _key_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
     ranked = held.join(broadcast_if_small(shared), "key").withColumn("level", level).withColumn("place", commonness)
     needed = F.lit([keys_in_common(level) for level in range(LEVELS)])[F.col("level")]
     kept = materialize(ranked.where(F.col("place") >= needed).selectExpr("key", "node AS a"))
-    return join_skewed(kept, kept.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b").distinct()
+    return join_skewed(kept, kept.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
 
 
 def _links_within(members: DataFrame, width: int, ratio: Fraction, block_shingles: int) -> DataFrame:
@@ -156,7 +158,7 @@ def _core(crowded: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     @F.arrow_udf("boolean")
     def in_core(texts: pa.Array, centres: pa.Array) -> pa.Array:
         marks = []
-        for own, centre in zip((own for part in slices(texts, 1 << 20) for own in shingle_sets(part, width)), centres):
+        for own, centre in zip(_sets_of(texts, width), centres):
             distance = len(np.setxor1d(own, np.frombuffer(centre.as_py(), np.uint64), assume_unique=True))
             marks.append((whole + share) * distance <= (whole - share) * len(own))
         return pa.array(marks, pa.bool_())
@@ -183,7 +185,7 @@ def _block_pairs(placed: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _traverse(rows: pa.Table, width: int, ratio: Fraction) -> pa.Table:
     node, copies, block, left = (rows[name].to_numpy() for name in ("node", "copies", "block", "left"))
-    sets = SignedSets([own for part in slices(rows["text"].combine_chunks(), 1 << 20) for own in shingle_sets(part, width)])
+    sets = SignedSets(list(_sets_of(rows["text"].combine_chunks(), width)))
     roots, n_linked = np.arange(len(node)), np.zeros(len(node), np.int64)
     for first, second in sets.similar_pairs(block == left, ratio):
         np.add.at(n_linked, first, copies[second])
@@ -193,3 +195,7 @@ def _traverse(rows: pa.Table, width: int, ratio: Fraction) -> pa.Table:
             while (roots != roots[roots]).any():
                 roots = roots[roots]
     return pa.table({"node": node, "partner": node[roots], "n_linked": n_linked}).filter(n_linked > 0)
+
+
+def _sets_of(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    return (own for part in slices(texts, 1 << 20) for own in shingle_sets(part, width))

@@ -134,12 +134,13 @@ def train_language_identifier(docs: DataFrame, buckets: int = 5_000_011, toleran
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for group in pa.table(batch).group_by(["lang", "held_back"], use_threads=False).aggregate([]).to_pylist():
-            lang, held_back = group["lang"], group["held_back"]
-            texts = batch["text"].filter(pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_back"], held_back)))
+            own = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
+            texts = batch["text"].filter(own)
             parts = pa.concat_arrays([pc.value_counts(character_grams(part)[0]) for part in slices(texts, SLICE_BYTES)])
             grams, which = np.unique(parts.field("values"), return_inverse=True)
             totals = np.bincount(which, parts.field("counts")).astype(np.int64)
-            yield pa.record_batch({name: pa.repeat(group[name], len(grams)) for name in group} | {"gram": grams, "n": totals})
+            labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
+            yield pa.record_batch(labels | {"gram": grams, "n": totals})
 
 
 def _store_models(counts: DataFrame, buckets: int) -> dict[str, CharacterModel]:
@@ -155,7 +156,8 @@ def _store_models(counts: DataFrame, buckets: int) -> dict[str, CharacterModel]:
     own_key = f"2 * k * {buckets} + gram % {buckets}"
     context_key = f"(2 * k + 1) * {buckets} + shiftright(gram, {SYMBOL_BITS}) % {buckets}"
     entries = grams.selectExpr("lang", "n", f"explode(array(int({own_key}), int({context_key}))) AS key")
-    entries = materialize(entries.groupBy("lang", "key").agg(F.expr("float(sum(n)) n"), F.expr("float(count(*)) kinds")))
+    totals = (F.expr("float(sum(n)) AS n"), F.expr("float(count(*)) AS kinds"))
+    entries = materialize(entries.groupBy("lang", "key").agg(*totals))
     if entries.count() > MAX_ENTRIES:
         raise ValueError(f"The models would hold over {MAX_ENTRIES} entries; train with fewer buckets.")
     stored, models = entries.toArrow().sort_by("key"), {}

@@ -71,4 +71,4 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             elif active:
                 keys.append(key)
                 matches.append(list(active))
-        yield pa.record_batch({"key": pa.array(keys, pa.string()), "prefixes": pa.array(matches, pa.list_(pa.string()))})
+        yield pa.record_batch([keys, matches], pa.schema({"key": pa.string(), "prefixes": pa.list_(pa.string())}))

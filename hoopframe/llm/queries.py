@@ -37,7 +37,8 @@ URL_RULES = (
     ("com", "/fr/", ALLOW),
     ("com", "/de/", BLOCK),
 )
-CHAT_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+CHAT_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    formatted_chars long"""
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,7 +79,8 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Pack conversations, read them back from the packs, and give digests that show that nothing changed."""
     codec = standard_codec(tokenizer_dir)
     read_back = unpack_conversations(pack_conversations(turns, codec), codec)
-    return map_rows(read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "depth"), _digests, CHAT_DIGESTS)
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "depth")
+    return map_rows(in_order, _digests, CHAT_DIGESTS)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +138,8 @@ def _fold(folds: int) -> Column:
 
 
 def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= DECISION_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
 def _id_digests(id_lists: pa.Array) -> list[list]:

@@ -105,11 +105,11 @@ def train_toxicity_model(
     labels: DataFrame,
     max_rows: int = 8_000,
     max_bytes: int = 24 << 20,
-    epochs: int = 5,
+    epochs: int = 10,
     alpha: float = 3.0,
     beta: float = 1.0,
-    l1: float = 2.0,
-    l2: float = 0.01,
+    l1: float = 1.0,
+    l2: float = 0.001,
 ) -> ToxicityModel:
     """Fit the model. ``labels`` has ``doc_id`` and ``label``, which is 1 for a toxic document.
 

@@ -7,12 +7,10 @@ host, and a second one finds the ruled paths within those.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import whole_text, with_facts
+from hoopframe.llm.columns import lower_ascii, whole_text, with_facts
 from hoopframe.llm.prefix_join import join_prefixes
 from hoopframe.operators.joins import join_skewed
 from hoopframe.sources.workspace import materialize
@@ -34,7 +32,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     once, and either table may be empty.
     """
     host, path = (F.regexp_extract(whole_text("url"), HOST_AND_PATH, group) for group in (1, 2))
-    pages = pages.withColumns({"host": _lower_ascii(host), "path": path})
+    pages = pages.withColumns({"host": lower_ascii(host), "path": path})
     places = materialize(pages.select("host", "path").distinct().withColumn("key", _host_key()))
     rules = materialize(_usable(rules))
 
@@ -51,17 +49,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def _usable(rules: DataFrame) -> DataFrame:
     """One row per host and path, with a ``choice`` that is the greater the more the rule takes precedence."""
-    named = rules.select(_lower_ascii(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
+    named = rules.select(lower_ascii(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
     valid = named.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     single = valid.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     choice = "struct(length(host || path) AS size, length(host) AS host_size, host || path AS rule, verdict)"
     return single.select("host", _path_key(_host_key()).alias("prefix"), F.expr(choice).alias("choice"))
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _host_key() -> Column:
     return F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("."))
 
