@@ -6,6 +6,8 @@ inverted index, and a question is scored against the latest few earlier entries
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from hoopframe.sources.workspace import materialize
 
 RECALLED_MESSAGES = 3
 ENTRIES_PER_KEY = 16
+DIMENSIONS = 32
+# How many random hyperplanes make each key of a vector. Coarse keys serve short conversations, fine ones long.
+PLANES_PER_KEY = (0, *[3] * 6, *[5] * 10, *[7] * 14, 12, 12, 20)
 MESSAGE = ("conv_id", "message_id", "sent_at", "is_question")
 
 # English function words and chat fillers, which say nothing about what a message is about.
@@ -36,14 +41,52 @@ def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES, reach:
     said = spread(said.select(*MESSAGE, "content").distinct(), "message_id").withColumn("words", words("content"))
     said = materialize(said.selectExpr(*MESSAGE, f"filter(words, word -> word NOT IN {tuple(STOP_WORDS)}) AS words"))
     word_pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
-    pairs = _candidates(said.selectExpr(*MESSAGE, f"explode(array_union(words, {word_pairs})) AS key"), reach)
-
-    vectors = materialize(_word_vectors(said))
-    both = join_skewed(pairs.join(vectors, "message_id"), vectors.toDF("recalled_id", "other"), "recalled_id")
+    entries = said.selectExpr(*MESSAGE, f"explode(array_union(words, {word_pairs})) AS key")
+    asked = materialize(entries.where("is_question").select("key").distinct())
+    pairs = _candidates(join_skewed(entries, broadcast_if_small(asked), "key", "left_semi"), reach)
     shared = "array_intersect(map_keys(vector), map_keys(other))"
     cosine = f"aggregate({shared}, 0D, (total, word) -> total + vector[word] * other[word])"
+    return _closest(pairs, materialize(_word_vectors(said)), cosine, limit)
+
+
+def recall_by_embedding(
+    messages: DataFrame,
+    embeddings: DataFrame,
+    limit: int = RECALLED_MESSAGES,
+    reach: int = ENTRIES_PER_KEY,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """As ``recall_messages``, by the cosine of stored vectors, which also knows related words.
+
+    A message takes no part if its vector is missing, all zeros or of another length. The keys of the index say
+    on which side of some fixed random hyperplanes a vector lies.
+    """
+    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS length"
+    usable = embeddings.selectExpr("*", length).where(f"size(embedding) = {int(dimensions)} AND length > 0")
+    said = messages.selectExpr("*", "role <=> 'user' AS is_question").select(*MESSAGE).distinct()
+    said = spread(said.join(usable, "message_id"), "message_id")
+    said = materialize(said.selectExpr(*MESSAGE, "transform(embedding, x -> x / length) AS vector"))
+    generator = np.random.default_rng(0)
+    planes = [generator.normal(size=(dimensions, count)) for count in PLANES_PER_KEY]
+
+    @F.arrow_udf("array<long>")
+    def keys(vectors: pa.Array) -> pa.Array:
+        points = vectors.flatten().to_numpy().reshape(-1, dimensions)
+        sides = np.column_stack([(points @ own > 0) @ (1 << np.arange(own.shape[1])) for own in planes])
+        return pa.array(list(sides * len(planes) + np.arange(len(planes))), pa.list_(pa.int64()))
+
+    # All vectors share the first key, which is enough to reach the whole of a short conversation.
+    sized = join_skewed(said, said.groupBy("conv_id").count(), "conv_id")
+    used = F.slice(keys("vector"), 1, F.when(F.col("count") > reach, len(planes)).otherwise(1))
+    pairs = _candidates(sized.select(*MESSAGE, F.explode(used).alias("key")), reach)
+    cosine = " + ".join(f"get(vector, {axis}) * get(other, {axis})" for axis in range(dimensions))
+    return _closest(pairs, said.select("message_id", "vector"), cosine, limit)
+
+
+def _closest(pairs: DataFrame, vectors: DataFrame, cosine: str, limit: int) -> DataFrame:
+    both = join_skewed(pairs.join(vectors, "message_id"), vectors.toDF("recalled_id", "other"), "recalled_id")
     # Rounding lets scores that are equal but for the order of summation tie.
-    scored = both.selectExpr(*pairs.columns, f"round({cosine}, 12) AS score")
+    scored = both.selectExpr(*pairs.columns, f"rint(({cosine}) * 1e12) / 1e12 AS score")
     best = top_rows(scored, ["message_id"], ["score DESC", "recalled_at DESC", "recalled_id DESC"], limit)
     return best.select("conv_id", "message_id", "rank", "recalled_id", "recalled_at", "score")
 
@@ -63,8 +106,7 @@ def _word_vectors(said: DataFrame) -> DataFrame:
 def _candidates(entries: DataFrame, reach: int) -> DataFrame:
     """Each question with the ``reach`` latest earlier messages of its conversation under each ``key``."""
     place = ["conv_id", "key"]
-    asked = materialize(entries.where("is_question").select("key").distinct())
-    entries = materialize(join_skewed(entries, broadcast_if_small(asked), "key", "left_semi"))
+    entries = materialize(entries)
     shared = entries.groupBy(*place).agg(F.expr("count(*) > 1 AND max(is_question) AS is_shared")).where("is_shared")
     # A question looks back just before it takes its own place among the entries.
     timeline = join_skewed(entries, shared, place, "left_semi").selectExpr(

@@ -78,6 +78,7 @@ TABLES = {
         "role": "string",
         "content": "string",
     },
+    "message_embeddings": {"message_id": "bigint", "embedding": "array<float>"},
 }
 PLAYER_TABLES = ("season_stats", "player_bios", "player_origins")
 

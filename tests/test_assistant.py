@@ -11,6 +11,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from hoopframe import Analyst
@@ -19,7 +20,7 @@ from hoopframe.assistant.live_runs import run_against_endpoint
 from hoopframe.assistant.replies import CLARIFY, NOTHING_FOUND
 from hoopframe.models.routing import user_questions
 from hoopframe.operators.evaluation import score_runs, summarise_runs
-from hoopframe.operators.recall import STOP_WORDS, recall_messages
+from hoopframe.operators.recall import STOP_WORDS, recall_by_embedding, recall_messages
 from hoopframe.sources.schemas import MEASURES
 from hoopframe.sources.tables import read_output, read_table, read_tables
 from tests.support import assert_same_rows, at, data_dir, records, table, tuples
@@ -196,3 +197,21 @@ def test_recall_agrees_with_comparing_all_messages(spark, as_if_large):
     ]
     recalled = recall_messages(table(spark, "chat_messages", messages + messages[:30]), reach=60)
     assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), closest_by_comparing_all(messages))
+
+
+def test_recall_by_vectors_gives_true_scores_and_misses_few_even_in_long_conversations(spark):
+    messages, embeddings = read_tables(spark, data_dir("sf0.01"), "chat_messages", "message_embeddings")
+    stored = {key: np.array(vector) for key, vector in tuples(embeddings) if len(vector or []) == 32 and any(vector)}
+    unit = {key: vector / np.linalg.norm(vector) for key, vector in stored.items()}
+    found = {(row["message_id"], row["rank"]): row for row in records(recall_by_embedding(messages, embeddings))}
+    before, hits = defaultdict(list), []
+    for _, key, conv_id, role in tuples(messages.distinct(), "sent_at", "message_id", "conv_id", "role"):
+        earlier = before[conv_id] if key in unit else []
+        best = sorted((unit[key] @ unit[other] for other in earlier if role == "user"), reverse=True)[:3]
+        for rank in range(1, len(best) + 1):
+            row = found.pop((key, rank))
+            assert row["recalled_id"] in earlier and row["score"] == pytest.approx(unit[key] @ unit[row["recalled_id"]])
+            hits.append((len(earlier), row["score"] >= best[-1] - 1e-6))
+        earlier.append(key)
+    assert not found and all(hit for length, hit in hits if length <= 16)
+    assert np.mean([hit for length, hit in hits if length > 50]) >= 0.9
