@@ -8,6 +8,7 @@ the size of the corpus, and drops nothing: entries that collide add up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -31,8 +32,8 @@ CALIBRATION_FOLDS = 10
 MIN_CALIBRATION_TEXTS = 8
 # At this length, chance moves a text's cross-entropy as much as its subject does.
 NOISY_LENGTH = 200
-# The stored entries of all languages together, at 12 bytes each, that may be broadcast.
-MAX_ENTRIES = 10_000_000
+# Each order has a table of grams and one of contexts.
+TABLES = 2 * ORDER
 SLICE_BYTES = 2 << 20
 PREDICTION = "language string, confidence double, cross_entropy double, rejected boolean"
 
@@ -115,22 +116,27 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def train_language_identifier(docs: DataFrame, buckets: int = 5_000_011, tolerance: float = 4.0) -> LanguageIdentifier:
+def train_language_identifier(docs: DataFrame, slots: int = 40_000_000, tolerance: float = 4.0) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
 
-    A language stores at most ``2 * ORDER * buckets`` entries; choose a prime. It rejects a text whose
-    cross-entropy lies over ``tolerance`` standard deviations above that of its own unseen texts, or never
-    if it has too few texts to tell.
+    All languages share ``slots`` hash values (at most a billion), and only those in use are stored, at 12
+    bytes each. A language rejects a text whose cross-entropy lies over ``tolerance`` standard deviations above
+    that of its own unseen texts, or never if it has too few texts to tell.
     """
     texts = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0)
     partial = texts.mapInArrow(_count_grams, "lang string, held_back boolean, gram long, n long")
     counts = materialize(partial.groupBy("lang", "held_back", "gram").agg(F.sum("n").alias("n")))
+    buckets = _prime_up_to(min(slots, 10**9) // (TABLES * max(counts.select("lang").distinct().count(), 1)))
     trial = LanguageIdentifier(_store_models(counts.where("NOT held_back"), buckets))
     calibration = _calibrate(identify_languages(texts.where("held_back"), trial), tolerance)
     return LanguageIdentifier(_store_models(counts, buckets), calibration)
 
 
+def _prime_up_to(limit: int) -> int:
+    return next(n for n in range(max(limit, 2), 1, -1) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for group in pa.table(batch).group_by(["lang", "held_back"], use_threads=False).aggregate([]).to_pylist():
@@ -157,10 +163,7 @@ def _store_models(counts: DataFrame, buckets: int) -> dict[str, CharacterModel]:
     context_key = f"(2 * k + 1) * {buckets} + shiftright(gram, {SYMBOL_BITS}) % {buckets}"
     entries = grams.selectExpr("lang", "n", f"explode(array(int({own_key}), int({context_key}))) AS key")
     totals = (F.expr("float(sum(n)) AS n"), F.expr("float(count(*)) AS kinds"))
-    entries = materialize(entries.groupBy("lang", "key").agg(*totals))
-    if entries.count() > MAX_ENTRIES:
-        raise ValueError(f"The models would hold over {MAX_ENTRIES} entries; train with fewer buckets.")
-    stored, models = entries.toArrow().sort_by("key"), {}
+    stored, models = entries.groupBy("lang", "key").agg(*totals).toArrow().sort_by("key"), {}
     for lang in sorted(stored["lang"].unique().to_pylist()):
         own = stored.filter(pc.equal(stored["lang"], lang))
         models[lang] = CharacterModel(*(own[name].to_numpy() for name in ("key", "n", "kinds")), buckets)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import assert_same_rows, records
@@ -82,21 +84,14 @@ def assert_clutter_survives(rows: Iterable[Mapping]) -> None:
     assert all(row[name] == name for row in rows for name in WORKING_NAMES)
 
 
-def assert_runs_no_python(spark: SparkSession, since: int) -> None:
-    """No query that the session has run from its query number ``since`` on had a Python step."""
-    plans = [plan for number, plan in executed_plans(spark).items() if number >= since]
-    assert plans and not any(re.search("Python|InPandas|InArrow", plan) for plan in plans)
-
-
-def executed_plans(spark: SparkSession) -> dict[int, str]:
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    listed = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(200)
-    runs = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
-    return {run.executionId(): run.physicalPlanDescription() for run in runs}
-
-
-def next_query_number(spark: SparkSession) -> int:
-    return max(executed_plans(spark), default=-1) + 1
+def records_without_python(query: Callable[[], DataFrame]) -> list[dict]:
+    """The rows of a query that has no Python step, neither in its last plan nor behind any checkpoint."""
+    with patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=ClassicFrame.checkpoint) as checkpoint:
+        result = query()
+    for rows in (result, *(call.args[0] for call in checkpoint.call_args_list)):
+        assert not re.search("Python|InPandas|InArrow", rows._jdf.queryExecution().optimizedPlan().toString())
+    assert checkpoint.called
+    return records(result)
 
 
 def components(count: int, links: Iterable[tuple[int, int]]) -> list[int]:

@@ -15,12 +15,11 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_clutter_survives,
     assert_matches_sql,
-    assert_runs_no_python,
     cluttered,
     documents,
     edited,
-    next_query_number,
     prose,
+    records_without_python,
     table,
 )
 from tests.support import data_dir, records, tuples
@@ -56,9 +55,7 @@ def test_hits_equal_brute_force_without_python(spark, as_if_large, containment):
     docs = table(spark, "documents", [(n % 5 or None, text) for n, text in enumerate(texts)] * 2)
     benchmark = cluttered(table(spark, "benchmark", items), "window")
 
-    since = next_query_number(spark)
-    rows = records(find_contamination(cluttered(docs, "n_hit", "words"), benchmark, containment=containment))
-    assert_runs_no_python(spark, since)
+    rows = records_without_python(lambda: find_contamination(cluttered(docs, "n_hit"), benchmark, 10, containment))
     assert len(rows) == 2 * len(texts)
     for row in rows:
         hit = [word for span in row["hit_spans"] for word in range(span["start"], span["end"])]

@@ -29,7 +29,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def identifier(labelled):
-    return train_language_identifier(labelled, buckets=199_999_991)
+    return train_language_identifier(labelled, slots=10**9)
 
 
 def textbook_cross_entropy(training, text):
@@ -75,8 +75,8 @@ def test_unknown_languages_are_rejected_and_known_ones_are_not(identifier):
 
 
 def test_a_small_key_space_bounds_the_model_and_still_tells_languages_apart(labelled):
-    small = train_language_identifier(labelled, buckets=1009)
-    assert all(len(model.keys) <= 2 * ORDER * 1009 for model in small.models.values())
+    small = train_language_identifier(labelled, slots=24_000)
+    assert sum(len(model.keys) for model in small.models.values()) <= 24_000
     assert list(small.predict(pa.array([prose(30, 999), TEXTS["harsh"][0]]))[0]) == ["soft", "harsh"]
 
 
