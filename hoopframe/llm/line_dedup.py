@@ -13,11 +13,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import as_fraction, document_key, with_facts
+from hoopframe.llm.columns import as_fraction, document_key, settle, with_facts
 from hoopframe.llm.minhash import band_buckets, shingle_lists
 from hoopframe.llm.union_find import add_links, find_roots, with_root
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
-from hoopframe.sources.workspace import materialize
 
 BLANKS = " \t\v\f\r"
 
@@ -37,19 +36,18 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
     ratio = as_fraction(threshold)
     keyed = docs.select(document_key(), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    lines = lines.where(F.btrim("line", F.lit(BLANKS)) != "").withColumn("line_id", F.xxhash64("line"))
-    signatures = materialize(band_buckets(lines, shingle_size, bands))
-    stars = materialize(_stars(signatures))
+    lines = lines.withColumn("line_id", F.xxhash64("line"))
+    signatures = settle(band_buckets(lines.where(F.ltrim("line", F.lit(BLANKS)) != ""), shingle_size, bands))
+    stars = settle(_stars(signatures))
 
-    marked = lines.join(broadcast_if_small(materialize(_suspects(signatures, stars))), "line_id")
-    occurrences = materialize(marked.selectExpr("document", "position", "line_id", "if(compared, line, NULL) AS line"))
-    texts = materialize(occurrences.dropna(subset="line").groupBy("line_id").agg(F.any_value("line").alias("line")))
+    marked = lines.join(broadcast_if_small(settle(_suspects(signatures, stars))), "line_id")
+    occurrences = settle(marked.selectExpr("document", "position", "line_id", "if(compared, line, NULL) AS line"))
+    texts = occurrences.dropna(subset="line").groupBy("line_id").agg(F.any_value("line").alias("line"))
 
-    differences = materialize(_differences(stars, texts, shingle_size))
+    differences = settle(_differences(stars, texts, shingle_size))
     roots = find_roots(_verified(differences, ratio))
-    rivals = materialize(_rival_pairs(_unsettled(differences, with_root(stars, roots, "line_id")), ratio))
-    if not rivals.isEmpty():
-        roots = add_links(roots, _verified(materialize(_differences(rivals, texts, shingle_size)), ratio))
+    unsettled = _unsettled(differences, with_root(stars, roots, "line_id"), ratio)
+    roots = add_links(roots, _verified_rivals(_rival_pairs(unsettled, ratio), unsettled, ratio))
 
     removed = _later_lines(with_root(occurrences.drop("line"), broadcast_if_small(roots), "line_id"))
     return _without_lines(with_facts(docs, document_key(), removed))
@@ -58,9 +56,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
 def _stars(signatures: DataFrame) -> DataFrame:
     """Each line with the ``pivot`` of each of its buckets: the member with the most company in all its bands."""
     members = signatures.select("line_id", F.explode_outer("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1"))
+    shared = settle(members.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1"))
     members = members.join(broadcast_if_small(shared), "bucket")
-    members = materialize(members.selectExpr("bucket", "line_id", "sum(size) OVER (PARTITION BY line_id) AS company"))
+    members = settle(members.selectExpr("bucket", "line_id", "sum(size) OVER (PARTITION BY line_id) AS company"))
     pivots = members.groupBy("bucket").agg(F.expr("max(struct(company, line_id)).line_id AS pivot"))
     return join_skewed(members, pivots, "bucket").where("line_id <> pivot").select("pivot", "line_id").distinct()
 
@@ -87,44 +85,62 @@ def _verified(differences: DataFrame, ratio: Fraction) -> DataFrame:
     return differences.where(similar).selectExpr("pivot AS a", "line_id AS b")
 
 
-def _unsettled(differences: DataFrame, rooted_stars: DataFrame) -> DataFrame:
-    """The lines of the stars that still have several roots, and whether they are ``in_largest`` component."""
+def _unsettled(differences: DataFrame, rooted_stars: DataFrame, ratio: Fraction) -> DataFrame:
+    """The lines of the stars that still have several roots, and whether they are ``in_largest`` component.
+
+    With threshold ``t``, a line's ``cost`` is ``missing + t * extra`` and its star's ``budget`` is ``(1 - t) *
+    pivot_size``, both scaled to integers. Two lines are similar exactly if their gain, which is ``1 + t`` for
+    each of the ``changes`` that they share, reaches their costs less the budget.
+    """
+    share, whole = ratio.as_integer_ratio()
     camps = rooted_stars.groupBy("pivot", "root").agg(F.expr("count(*) AS n")).groupBy("pivot")
-    divided = camps.agg(F.expr("count(*) AS camps"), F.expr("max(struct(n, root)).root AS largest")).where("camps > 1")
-    lines = join_skewed(rooted_stars, divided, "pivot")
-    lines = lines.selectExpr(*rooted_stars.columns, "root = largest AS in_largest")
-    return materialize(differences.join(lines, ["pivot", "line_id"]))
+    divided = camps.agg(F.expr("count(*) AS camps"), F.max_by("root", "n").alias("largest")).where("camps > 1")
+    lines = join_skewed(rooted_stars, settle(divided), "pivot")
+    unsettled = differences.join(lines, ["pivot", "line_id"]).selectExpr(
+        *rooted_stars.columns,
+        "root = largest AS in_largest",
+        f"{whole}L * size(missing) + {share}L * size(extra) AS cost",
+        f"{whole - share}L * pivot_size AS budget",
+        "concat(missing, extra) AS changes",
+    )
+    return settle(unsettled)
 
 
-def _rival_pairs(differences: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs within a star that have different roots and could still be similar.
+def _rival_pairs(unsettled: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs ``a`` and ``b`` within a star that have different roots and could still be similar.
 
-    With threshold ``t``, let a line's cost be ``missing + t * extra`` and the star's budget ``(1 - t) *
-    pivot_size``. Two lines are similar exactly if ``(1 + t)`` times the number of differences they share
-    reaches their costs less the budget. Of two lines with different roots, one is over the budget alone, so
-    they must share a difference. They are paired on the rarest, which must leave enough commoner ones.
+    One of the two is over the budget alone, so they must share a change. They are paired on the rarest that
+    they share, which must leave enough commoner ones.
     """
     share, whole = ratio.as_integer_ratio()
-    costs = (f"{whole}L * size(missing) + {share}L * size(extra) AS cost", f"{whole - share}L * pivot_size AS budget")
-    held = differences.selectExpr("*", *costs).withColumn("shingle", F.explode(F.concat("missing", "extra")))
-    held = held.withColumn("difference", F.xxhash64("pivot", "shingle"))
-    counted = held.groupBy("difference").agg(F.expr("count(*) AS holders"), F.expr("min(root) < max(root) AS mixed"))
-    contested = broadcast_if_small(materialize(counted.where("mixed").drop("mixed")))
-    remaining = "row_number() OVER (PARTITION BY pivot, line_id ORDER BY holders DESC, difference)"
-    ranked = held.join(contested, "difference").selectExpr("*", f"{whole + share}L * {remaining} AS gain")
+    held = unsettled.withColumn("shingle", F.explode("changes")).withColumn("change", F.xxhash64("pivot", "shingle"))
+    counted = held.groupBy("change").agg(F.expr("count(*) AS holders"), F.expr("min(root) < max(root) AS mixed"))
+    contested = broadcast_if_small(settle(counted.where("mixed").drop("mixed")))
+    remaining = "row_number() OVER (PARTITION BY pivot, line_id ORDER BY holders DESC, change)"
+    ranked = held.join(contested, "change").selectExpr("*", f"{whole + share}L * {remaining} AS gain")
     usable = ranked.where("gain >= if(cost > budget, cost - budget, cost)")
-    usable = materialize(usable.selectExpr("difference", "struct(line_id, root, in_largest, cost, budget, gain) AS a"))
-    pairs = join_skewed(usable.where("NOT a.in_largest"), usable.withColumnRenamed("a", "b"), "difference").where(
+    usable = settle(usable.selectExpr("change", "struct(pivot, line_id, root, in_largest, cost, budget, gain) a"))
+    pairs = join_skewed(usable.where("NOT a.in_largest"), usable.withColumnRenamed("a", "b"), "change").where(
         """a.root <> b.root AND (b.in_largest OR a.line_id < b.line_id)
            AND least(a.gain, b.gain) >= a.cost + b.cost - a.budget"""
     )
-    return pairs.selectExpr("least(a.line_id, b.line_id) pivot", "greatest(a.line_id, b.line_id) line_id").distinct()
+    return pairs.selectExpr("a.pivot", "a.line_id AS a", "b.line_id AS b").distinct()
+
+
+def _verified_rivals(pairs: DataFrame, unsettled: DataFrame, ratio: Fraction) -> DataFrame:
+    pairs = settle(pairs)
+    unsettled = unsettled.join(broadcast_if_small(pairs.selectExpr("explode(array(a, b)) line_id")), "line_id", "semi")
+    for end in ("a", "b"):
+        own = unsettled.selectExpr("pivot", f"line_id AS {end}", f"struct(cost, budget, changes) AS of_{end}")
+        pairs = join_skewed(pairs, own, ["pivot", end])
+    gain = f"{ratio.denominator + ratio.numerator}L * size(array_intersect(of_a.changes, of_b.changes))"
+    return pairs.where(f"{gain} >= of_a.cost + of_b.cost - of_a.budget").select("a", "b")
 
 
 def _later_lines(occurrences: DataFrame) -> DataFrame:
     """Per document, the positions of the lines that are not the first with their ``root``."""
     placed = occurrences.selectExpr("root", "struct(document.doc_id IS NULL AS unnamed, document, position) AS place")
-    firsts = placed.groupBy("root").agg(F.min("place").alias("first"))
+    firsts = placed.groupBy("root").agg(F.min("place").alias("first"), F.expr("count(*) AS n")).where("n > 1")
     later = join_skewed(placed, firsts, "root").where("place <> first").select("place.*")
     return later.groupBy("document").agg(F.expr("sort_array(collect_set(position)) AS removed_lines"))
 

@@ -1,8 +1,8 @@
 """MinHash bands over the character shingles of lines, in DataFrame operations only.
 
-A shingle is hashed once. Each MinHash function is the minimum of those hashes under its own XOR mask. The
-masks differ in their highest bits, so each function looks first at another share of the shingles, as in
-one-permutation hashing (Li, Owen and Zhang, 2012), and short lines need no special case.
+Signatures come from one-permutation hashing (Shrivastava and Li, "Densifying one permutation hashing via
+rotation", 2014). Every shingle is hashed once, the highest bits choose a bin, and each bin keeps its minimum.
+An empty bin takes that of the next filled one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ BAND_ROWS = 4
 # In UTF-32 a character lies at a known offset, so that cutting a shingle costs the same in any line.
 CHARACTER_BYTES = 4
 # Updating an aggregate costs more than hashing a shingle, so each row brings it this many.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 12
 HASHES = [f"h{step}" for step in range(SHINGLES_PER_ROW)]
 
 
@@ -27,11 +27,34 @@ def band_buckets(lines: DataFrame, shingle_size: int, bands: int) -> DataFrame:
     Two lines of similarity ``s`` share one with a chance of about ``1 - (1 - s ** 4) ** bands``. Copies are
     merged before the only shuffle, whose partitioning the signatures keep.
     """
+    if bands not in (1, 2, 4, 8, 16):
+        raise ValueError("The number of bands must be a power of two up to 16.")
+    bins = range(bands * BAND_ROWS)
     distinct = lines.groupBy("line_id").agg(F.any_value("line").alias("line"), F.expr("count(*) AS copies"))
-    minima = [f"min(least({', '.join(f'{name} ^ {mask}' for name in HASHES)}))" for mask in _masks(bands * BAND_ROWS)]
-    buckets = ", ".join(f"xxhash64({band}, {', '.join(minima[band::bands])})" for band in range(bands))
-    by_line = _hashed(distinct, shingle_size, "hash").groupBy("line_id")
-    return by_line.agg(F.expr(f"array({buckets}) AS buckets"), F.max("copies").alias("copies"))
+    minima = _bin_minima(_hashed(distinct, shingle_size, "hash"), bins)
+    circle = minima.withColumn("minima", F.concat("minima", F.slice("minima", 1, 1)))
+    # The number of filled bins before a bin is the place of the next filled one.
+    values = [f"get(minima, bit_count(filled & {(1 << number) - 1}L))" for number in bins]
+    random.Random(0).shuffle(values)
+    buckets = ", ".join(f"xxhash64({band}, {', '.join(values[band::bands])})" for band in range(bands))
+    return circle.selectExpr("line_id", f"array({buckets}) AS buckets", "copies")
+
+
+def _bin_minima(hashed: DataFrame, bins: range) -> DataFrame:
+    """Per line, one bit for each ``filled`` bin and the ``minima`` of those. A row updates only the bins it has."""
+    low_bits = 32 - bins[-1].bit_length()
+    touched = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {low_bits}))" for name in HASHES)
+
+    def minimum(number: int) -> str:
+        # The mask turns the hashes of this bin into the lowest integers, none of which is 0.
+        masked = ", ".join(f"{name} ^ int({(number << low_bits) - 2**31})" for name in HASHES)
+        return f"nvl(min(least({masked})) FILTER (WHERE touched & shiftleft(1L, {number}) <> 0), 0)"
+
+    return hashed.withColumn("touched", F.expr(touched)).groupBy("line_id").agg(
+        F.expr(f"array_remove(array({', '.join(map(minimum, bins))}), 0) AS minima"),
+        F.bit_or("touched").alias("filled"),
+        F.max("copies").alias("copies"),
+    )
 
 
 def shingle_lists(rows: DataFrame, key: Sequence[str], lines: Sequence[str], shingle_size: int) -> DataFrame:
@@ -54,8 +77,3 @@ def _hashed(rows: DataFrame, size: int, function: str) -> DataFrame:
     starts = (f"least(first + {CHARACTER_BYTES * step}, last)" for step in range(SHINGLES_PER_ROW))
     hashes = (f"{function}(substring(wide, {start}, {width})) AS {name}" for start, name in zip(starts, HASHES))
     return runs.selectExpr(*others, *hashes)
-
-
-def _masks(count: int) -> list[int]:
-    """Evenly spaced 32-bit numbers, in a fixed random order."""
-    return random.Random(0).sample([(2 * step + 1) * 2**31 // count - 2**31 for step in range(count)], count)
