@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -22,6 +23,7 @@ from hoopframe.llm.columns import whole_text, with_kernel
 from hoopframe.llm.flat import code_points, cut_bytes, cut_items, flat_bytes, flat_items, offsets_of, owners
 from hoopframe.llm.word_memo import WordMemo
 
+SLICE_BYTES = 2 << 20
 NO_MERGE = np.iinfo(np.int32).max
 # The endings that the byte-level split keeps together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -178,7 +180,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     The string of a special token in a text becomes its id. A null or empty text has no ids. Each row is
     encoded on its own without a shuffle, so repeated rows stay repeated and an empty table stays empty.
     """
-    return with_kernel(docs, whole_text(), lambda texts: [codec.encode(texts)], "token_ids array<int>", 2 << 20)
+    return with_kernel(docs, whole_text(), lambda texts: [codec.encode(texts)], "token_ids array<int>", SLICE_BYTES)
 
 
 def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -188,3 +190,19 @@ def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
     ids = F.coalesce(F.col("token_ids"), F.array()).cast("array<int>")
     return with_kernel(rows, ids, lambda id_lists: [codec.decode(id_lists)], "decoded string")
+
+
+def encode_and_decode(
+    docs: DataFrame, codec: BytePairCodec, derive: Callable[[pa.Array, list[str]], Sequence], schema: str
+) -> DataFrame:
+    """``encode_texts`` and ``decode_tokens`` in one step, adding what ``derive`` makes of the ids and the texts.
+
+    ``derive`` returns one array for each column of ``schema``. A task then needs one Python worker instead of
+    one for each step, and only a slice of the ids is in memory at a time.
+    """
+
+    def both_ways(texts: pa.Array) -> Sequence:
+        id_lists = codec.encode(texts)
+        return derive(id_lists, codec.decode(id_lists))
+
+    return with_kernel(docs, whole_text(), both_ways, schema, SLICE_BYTES)

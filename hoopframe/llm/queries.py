@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.bpe import BytePairCodec, decode_tokens, encode_texts
+from hoopframe.llm.bpe import BytePairCodec, encode_and_decode
 from hoopframe.llm.chat_packing import pack_conversations, unpack_conversations
-from hoopframe.llm.columns import map_rows, with_kernel
+from hoopframe.llm.columns import map_rows
 from hoopframe.llm.decontamination import find_contamination
 from hoopframe.llm.fertility import FertilityMeter, apply_bands, fit_bands, measure_texts
 from hoopframe.llm.flat import flat_items
@@ -122,11 +122,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = standard_codec(tokenizer_dir)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), codec)
-    digested = with_kernel(encoded, F.col("token_ids"), _id_digests, "n_tokens long, ids_sha256 string")
-    decoded = decode_tokens(digested, codec)
-    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    docs, codec = read_corpus_table(spark, data_dir, "documents"), standard_codec(tokenizer_dir)
+    digested = encode_and_decode(docs, codec, _token_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
@@ -142,10 +140,11 @@ def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
-def _id_digests(id_lists: pa.Array) -> list[list]:
+def _token_digests(id_lists: pa.Array, decoded: list[str]) -> list[list]:
     ids, offsets = flat_items(id_lists)
     spans = [ids[start:end].astype("<u4") for start, end in pairwise(offsets)]
-    return [list(map(len, spans)), [hashlib.sha256(span).hexdigest() for span in spans]]
+    digests = ([hashlib.sha256(value).hexdigest() for value in values] for values in (spans, map(str.encode, decoded)))
+    return [list(map(len, spans)), *digests]
 
 
 def _digests(turns: Iterator[dict]) -> Iterator[dict]:
