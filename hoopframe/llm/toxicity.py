@@ -3,6 +3,9 @@
 Each feature has its own learning rate, so rare insults are learned as fast as common words, and the L1
 penalty leaves most weights at exactly zero (McMahan et al., "Ad click prediction: a view from the
 trenches", 2013). Only the others are sent to the executors.
+
+In training, a feature is scaled by how unevenly the two classes use it (Wang and Manning, "Baselines and
+bigrams", 2012). That keeps the model from explaining a long toxic text by its many harmless words.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from hoopframe.llm.training import labelled_sample, sigmoid
 HASH_BITS = 22
 # Words are paired with the next word, which gives bigrams, and with the two after it, which gives skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
+# A word also counts as its stems of so many bytes, so that the inflected forms of an insult share their evidence.
+STEM_BYTES = range(4, 9)
+# Added to both counts of a feature before they are compared, so that a rare one cannot look decisive by chance.
+PRIOR_COUNT = 10
 ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN\p{So}]"
 
@@ -49,11 +56,15 @@ class ToxicityModel:
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and of the feature, for every lower-cased word and pair of words."""
+    """The number of the text and of the feature, for every lower-cased word, stem and pair of words."""
     data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "))
     words = find_words(data, offsets, ASCII_SEPARATORS)
     hashes, text = span_hashes(data, words.starts, words.ends), owners(words.offsets)
     found = [(text, hashes)]
+    for size in STEM_BYTES:
+        long_enough = words.ends - words.starts >= size
+        starts = words.starts[long_enough]
+        found.append((text[long_enough], mix(span_hashes(data, starts, starts + size))))
     for distance in PAIR_DISTANCES:
         within = text[distance:] == text[:-distance]
         pairs = mix(hashes[:-distance] * GOLDEN + hashes[distance:] + (distance > 1))
@@ -69,6 +80,16 @@ def _distinct(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 
+def _log_count_ratios(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Per feature, the absolute log ratio of its counts in the two classes, as if they were of one size."""
+    counts = np.zeros((2, 1 << HASH_BITS), np.float32)
+    for features, label in zip(examples, labels):
+        counts[label, features] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    harmless, toxic = counts * (totals.sum() / totals) + PRIOR_COUNT
+    return np.abs(np.log(toxic / harmless))
+
+
 def fit_ftrl(
     examples: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: float, beta: float, l1: float, l2: float
 ) -> ToxicityModel:
@@ -77,6 +98,7 @@ def fit_ftrl(
     The penalties grow with the examples seen, to ``l1`` and ``l2`` per epoch, so that more epochs do not
     wear them off. The bias is a coordinate of its own without a penalty.
     """
+    scales = _log_count_ratios(examples, labels)
     pulls, squares = np.zeros((2, 1 << HASH_BITS), np.float32)
     bias = bias_square = 0.0
 
@@ -88,16 +110,17 @@ def fit_ftrl(
     for epoch in range(1, epochs + 1):
         for example in random.permutation(len(examples)):
             features = examples[example].astype(np.intp)
-            pull, square = pulls[features], squares[features]
+            pull, square, values = pulls[features], squares[features], scales[features]
             weights = weights_of(pull, square, epoch)
-            gradient = float(sigmoid(bias + weights.sum()) - labels[example])
+            error = float(sigmoid(bias + (weights * values).sum()) - labels[example])
+            gradient = error * values
             grown = square + gradient**2
             pulls[features] = pull + gradient - (np.sqrt(grown) - np.sqrt(square)) / alpha * weights
             squares[features] = grown
-            bias_square += gradient**2
-            bias -= alpha * gradient / (beta + bias_square**0.5)
+            bias_square += error**2
+            bias -= alpha * error / (beta + bias_square**0.5)
     kept = np.flatnonzero(np.abs(pulls) > l1 * epochs)
-    return ToxicityModel(kept, weights_of(pulls[kept], squares[kept], epochs), bias)
+    return ToxicityModel(kept, weights_of(pulls[kept], squares[kept], epochs) * scales[kept], bias)
 
 
 def train_toxicity_model(
@@ -106,7 +129,7 @@ def train_toxicity_model(
     max_rows: int = 8_000,
     max_bytes: int = 24 << 20,
     epochs: int = 10,
-    alpha: float = 3.0,
+    alpha: float = 1.0,
     beta: float = 1.0,
     l1: float = 1.0,
     l2: float = 0.001,

@@ -84,7 +84,7 @@ def test_toxicity_on_held_out_documents(spark):
     rows = records(queries.toxicity_scores(spark, data_dir("sf0.1")))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     truth, predicted = held_out_outcomes(rows, "sf0.1", "toxic")
-    assert predicted[truth == 1].mean() >= 0.65 and predicted[truth == 0].mean() <= 0.01
+    assert predicted[truth == 1].mean() >= 0.8 and predicted[truth == 0].mean() <= 0.01
 
 
 def test_held_out_labels_do_not_reach_a_score(spark, tmp_path):
@@ -108,6 +108,13 @@ def test_skip_grams_catch_a_phrase_anywhere_with_few_weights(spark):
     assert len(model.features) < 50
 
 
+def test_an_unseen_form_of_an_insult_is_caught_by_its_stem(spark):
+    texts = [prose(40, n) + f" nitwit{n}" * (n % 2) for n in range(200)]
+    model = train_toxicity_model(documents(spark, texts), labels(spark, [(n, n % 2) for n in range(200)]))
+    unseen = [f"{prose(40, 5000)} {word}" for word in ("Nitwittery", "nitrogen", "nit", "")]
+    assert (model.probabilities(pa.array(unseen)) >= 0.7).tolist() == [True, False, False, False]
+
+
 @pytest.mark.parametrize(
     ("train", "score", "column", "options"),
     [
