@@ -8,7 +8,7 @@ into packs of a training sequence's size, and Spark spreads even one crowded bra
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, compress, pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hoopframe.llm.bpe import BytePairCodec
 from hoopframe.llm.chat_template import parse_turn, render_turn, unescape
 from hoopframe.llm.columns import map_rows, whole_text
-from hoopframe.llm.flat import flat_items
+from hoopframe.llm.flat import count_marked, cut_items, flat_items, offsets_of
 from hoopframe.operators.ranking import number_rows
 
 PACKS = """token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -33,19 +33,24 @@ ENCODED_AT_ONCE = 512
 
 class Turn(NamedTuple):
     digest: bytes
-    token_ids: list[int]
-    loss_mask: list[bool]
+    token_ids: np.ndarray
+    loss_mask: np.ndarray
 
 
 class Pack:
     """One training sequence under construction, with the path of the conversation that was added last."""
 
     def __init__(self) -> None:
-        self.token_ids, self.position_ids, self.loss_mask, self.nodes, self.conversations = [], [], [], [], []
+        self.size, self.nodes, self.conversations = 0, [], []
+        self._pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self._path: list[tuple[bytes, int]] = []
 
+    def as_row(self) -> dict:
+        tokens = zip(("token_ids", "position_ids", "loss_mask"), map(np.concatenate, zip(*self._pieces)))
+        return dict(tokens, nodes=self.nodes, conversations=self.conversations)
+
     def size_with(self, turns: list[Turn]) -> int:
-        return len(self.token_ids) + sum(len(turn.token_ids) for turn in turns[self._shared(turns) :])
+        return self.size + sum(len(turn.token_ids) for turn in turns[self._shared(turns) :])
 
     def add(self, conv_id: int | None, part: int, turns: list[Turn]) -> None:
         del self._path[self._shared(turns) :]
@@ -62,12 +67,12 @@ class Pack:
     def _grow(self, turn: Turn) -> None:
         parent = self._path[-1][1] if self._path else None
         ancestors = [] if parent is None else _intervals_through(self.nodes[parent])
-        start, position = len(self.token_ids), sum(end - begin for begin, end in ancestors)
-        self.token_ids += turn.token_ids
-        self.loss_mask += turn.loss_mask
-        self.position_ids += range(position, position + len(turn.token_ids))
+        start, position = self.size, sum(end - begin for begin, end in ancestors)
+        position_ids = np.arange(position, position + len(turn.token_ids), dtype=np.int32)
+        self._pieces.append((turn.token_ids, position_ids, turn.loss_mask))
+        self.size += len(turn.token_ids)
         self._path.append((turn.digest, len(self.nodes)))
-        node = {"start": start, "end": len(self.token_ids), "parent": parent, "ancestors": ancestors}
+        node = {"start": start, "end": self.size, "parent": parent, "ancestors": ancestors}
         self.nodes.append(node | {"n_conversations": 0})
 
 
@@ -106,13 +111,13 @@ def pack_conversations(
     def fill_packs(conversations: Iterator[dict]) -> Iterator[dict]:
         pack = Pack()
         for conv_id, part, tokenised in _tokenise(conversations, codec):
-            outgrows = pack.size_with(tokenised) > max(pack_size, len(pack.token_ids))
+            outgrows = pack.size_with(tokenised) > max(pack_size, pack.size)
             if pack.conversations and (outgrows or len(pack.conversations) >= pack_size):
-                yield vars(pack)
+                yield pack.as_row()
                 pack = Pack()
             pack.add(conv_id, part, tokenised)
         if pack.conversations:
-            yield vars(pack)
+            yield pack.as_row()
 
     return map_rows(parts.orderBy("turns.digest", "conv_id", "part"), fill_packs, PACKS)
 
@@ -126,8 +131,8 @@ def _tokenise(conversations: Iterator[dict], codec: BytePairCodec) -> Iterator[t
         trained = [mark for turn in turns for mark in (False, turn["role"] == TRAINED_ROLE, False)]
         mask = np.repeat(trained, np.diff(offsets))
         tokenised = (
-            Turn(turn["digest"], ids[start:end].tolist(), mask[start:end].tolist())
-            for turn, (start, end) in zip(turns, pairwise(offsets[::3]))
+            Turn(turn["digest"], ids[start:end], mask[start:end])
+            for turn, (start, end) in zip(turns, pairwise(offsets[::3].tolist()))
         )
         for row in rows:
             yield row["conv_id"], row["part"], [next(tokenised) for _ in row["turns"]]
@@ -143,15 +148,14 @@ def unpack_conversations(packs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def _read_pack(pack: dict, codec: BytePairCodec) -> Iterator[dict]:
-    spans = [slice(node["start"], node["end"]) for node in pack["nodes"]]
-    whole = [pack["token_ids"][span] for span in spans]
-    masked = [list(compress(ids, pack["loss_mask"][span])) for ids, span in zip(whole, spans)]
-    decoded, decoded_masked = (codec.decode(pa.array(ids, pa.list_(pa.int32()))) for ids in (whole, masked))
+    ids, mask = pack["token_ids"], pack["loss_mask"]
+    edges = np.array([0, *(node["end"] for node in pack["nodes"])])
+    whole, masked = cut_items(ids, edges), cut_items(ids[mask], offsets_of(count_marked(mask, edges)))
     turn_at = {}
-    for span, formatted, trained in zip(spans, decoded, decoded_masked):
+    for node, formatted, trained in zip(pack["nodes"], codec.decode(whole), codec.decode(masked)):
         role, text = parse_turn(formatted)
         turn = {"role": role, "text": text, "loss_text": unescape(trained), "formatted_chars": len(formatted)}
-        turn_at[span.start] = (turn, span.stop)
+        turn_at[node["start"]] = (turn, node["end"])
     for conversation in pack["conversations"]:
         last, depth = pack["nodes"][conversation["last_node"]], 0
         for interval in (*last["ancestors"], last):

@@ -9,13 +9,13 @@ from __future__ import annotations
 import re
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
-_NEEDS_BACKSLASH = re.compile(r"(?=\\)|(?<=#)(?=#)|(?<=<)(?=/turn>)")
+_BEFORE_BACKSLASH = re.compile(r"\\|#(?=#)|<(?=/turn>)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(rf"{TURN_START}((?:\\.|[^\\:])*+){ROLE_END}(.*){TURN_END}", re.DOTALL)
 
 
 def escape(text: str) -> str:
-    return _NEEDS_BACKSLASH.sub(r"\\", text)
+    return _BEFORE_BACKSLASH.sub(r"\g<0>\\", text)
 
 
 def unescape(text: str) -> str:

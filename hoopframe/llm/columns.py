@@ -85,12 +85,15 @@ def with_kernel(rows: DataFrame, source: Column, kernel: Kernel, schema: str, sl
 
 
 def map_rows(rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
-    """Stream each partition in order through ``step``, holding only a few rows at a time as Python objects."""
+    """Stream each partition in order through ``step``, holding only a few rows at a time as Python objects.
+
+    Lists of numbers or booleans arrive as numpy arrays, and ``step`` may return them as such.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(first, ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), ROWS_AT_ONCE))
-        for results in batched(step(row for part in parts for row in part.to_pylist()), ROWS_AT_ONCE):
+        for results in batched(step(row for part in parts for row in _records(part)), ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -119,5 +122,14 @@ def preserving(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataF
     return stepped.select(*("text" if name == "text" else F.col("_others")[name].alias(name) for name in docs.columns))
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    def values(column: pa.Array) -> Sequence:
+        is_numeric_list = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+        return column.to_numpy(zero_copy_only=False) if is_numeric_list else column.to_pylist()
+
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
+
+
 def _unpack(rows: DataFrame, packed: str, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
