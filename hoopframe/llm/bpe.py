@@ -2,12 +2,16 @@
 
 The symbols of all distinct words of a batch lie in one flat array. In each step every word merges its
 pair of lowest rank, which is found by binary search over the sorted pair keys, and finished words leave.
+
+A pair can only be forestalled by a token that grows up to it from a pair of lower rank, and no token is
+longer than the longest in the vocabulary. So in a very long word, distant parts merge in the same step.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -55,6 +59,11 @@ class BytePairCodec:
         self._pair_keys = keys[self._pair_ranks]
         self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int32)
 
+        # Distant parts are independent only if every merge ranks after those that make its two halves.
+        made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
+        in_order = all(made_at.get(half, -1) < rank for rank, merge in enumerate(merges) for half in merge)
+        self._reach = max(map(len, spelling.values())) if in_order else sys.maxsize
+
     def encode(self, texts: pa.Array, match_added: bool = True) -> pa.Array:
         """The ids of each text. Without ``match_added``, the strings of special tokens are ordinary text."""
         data, offsets = flat_bytes(texts)
@@ -93,10 +102,10 @@ class BytePairCodec:
         finished, ranks = [], self._ranks(symbols, word, np.arange(len(symbols)))
         while len(symbols):
             firsts = np.flatnonzero(np.diff(word, prepend=-1))
-            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(word)))
-            stays = lowest != NO_MERGE
+            stays = np.repeat(np.minimum.reduceat(ranks, firsts) != NO_MERGE, np.diff(firsts, append=len(word)))
             finished.append((symbols[~stays], word[~stays]))
-            left = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = (ranks != NO_MERGE) & (ranks == _lowest_nearby(ranks, firsts, self._reach))
+            left = _without_overlaps(np.flatnonzero(is_due), ranks)
             symbols[left] = self._merged_ids[ranks[left]]
             stays[left + 1] = False
             ranks[left] = ranks[left - 1] = -1
@@ -116,10 +125,22 @@ class BytePairCodec:
         return np.where(known, self._pair_ranks[found], NO_MERGE)
 
 
-def _without_overlaps(positions: np.ndarray) -> np.ndarray:
-    """Of consecutive positions, as of the pairs in ``aaaa``, every other one from the left."""
+def _lowest_nearby(ranks: np.ndarray, word_firsts: np.ndarray, reach: int) -> np.ndarray:
+    """Per pair, the lowest rank of its word within its block of ``reach`` pairs and the blocks on both sides."""
+    opens_word, opens_block = np.zeros((2, len(ranks)), bool)
+    opens_word[word_firsts] = opens_block[::reach] = True
+    firsts = np.flatnonzero(opens_word | opens_block)
+    own, continuing = np.minimum.reduceat(ranks, firsts), np.flatnonzero(~opens_word[firsts])
+    lowest = own.copy()
+    lowest[continuing] = np.minimum(own[continuing], own[continuing - 1])
+    lowest[continuing - 1] = np.minimum(lowest[continuing - 1], own[continuing])
+    return np.repeat(lowest, np.diff(firsts, append=len(ranks)))
+
+
+def _without_overlaps(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of a run of equal pairs, as in ``aaaa``, every other one from the left. A run waits for its first pair."""
     run_start = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
-    return positions[(positions - run_start) % 2 == 0]
+    return positions[((positions - run_start) % 2 == 0) & (ranks[run_start - 1] != ranks[run_start])]
 
 
 def word_cuts(data: bytes, offsets: np.ndarray, unbroken: list[tuple[int, int]]) -> np.ndarray:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import string
 import struct
 from hashlib import sha256
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,6 +59,23 @@ def test_very_long_words(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+@pytest.mark.parametrize("signs", ["aeo", "-=.*_#", "0129", "ÃÂ"])
+def test_runs_that_span_several_blocks_pair_up_from_their_start(codec, library, signs):
+    generator = random.Random(0)
+    texts = [
+        "".join(sign * generator.randint(1, longest) for sign in generator.choices(signs, k=40))
+        for longest in (3, 20, 400, 900) * 5
+    ]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
+def test_a_very_long_word_takes_few_merge_steps(codec, library):
+    texts = ["".join(random.Random(0).choices(string.ascii_letters, k=100_000))]
+    with patch.object(codec, "_ranks", wraps=codec._ranks) as look_up:
+        assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+    assert look_up.call_count < 1000
+
+
 def test_any_ids_decode_as_in_the_library(codec, library):
     generator = random.Random(0)
     lists = [[], *(generator.choices([*range(256), 447, 50256, 50257, 99_999], k=8) for _ in range(500))]
