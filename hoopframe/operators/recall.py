@@ -6,16 +6,23 @@ inverted index, and a question is scored against the latest few earlier entries
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.text import words
+from hoopframe.operators.earlier_matches import best_earlier
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
 from hoopframe.operators.ranking import look_back, top_rows
+from hoopframe.session import ship_with_tasks
 from hoopframe.sources.workspace import materialize
 
+ship_with_tasks(__name__)
+
 RECALLED_MESSAGES = 3
 ENTRIES_PER_KEY = 16
 DIMENSIONS = 32
@@ -29,24 +36,18 @@ STOP_WORDS = """a about again an and any anything are as at be by can could did
     this to was we were what when where which who will with would yes you your""".split()
 
 
-def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES, reach: int = ENTRIES_PER_KEY) -> DataFrame:
+def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES) -> DataFrame:
     """For each user message, the earlier messages of its conversation with the highest TF-IDF cosine ``score``.
 
     A message is the set of its content words, each weighing ``ln(1 + messages / messages with the word)``.
-    Ties go to the more recent message. The keys of the index are words and pairs of neighbouring words. A
-    message is missed only if, under every key that it shares with the question, ``reach`` later ones stand
-    between them; so the result is exact in short conversations and for rare words.
+    Ties go to the more recent message, and one that shares no word with the question is never recalled. The
+    result is that of comparing all messages, however long the conversation is.
     """
     said = messages.where("content IS NOT NULL").selectExpr("*", "role <=> 'user' AS is_question")
     said = spread(said.select(*MESSAGE, "content").distinct(), "message_id").withColumn("words", words("content"))
     said = materialize(said.selectExpr(*MESSAGE, f"filter(words, word -> word NOT IN {tuple(STOP_WORDS)}) AS words"))
-    word_pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
-    entries = said.selectExpr(*MESSAGE, f"explode(array_union(words, {word_pairs})) AS key")
-    asked = materialize(entries.where("is_question").select("key").distinct())
-    pairs = _candidates(join_skewed(entries, broadcast_if_small(asked), "key", "left_semi"), reach)
-    shared = "array_intersect(map_keys(vector), map_keys(other))"
-    cosine = f"aggregate({shared}, 0D, (total, word) -> total + vector[word] * other[word])"
-    return _closest(pairs, materialize(_word_vectors(said)), cosine, limit)
+    said = said.select(*MESSAGE).distinct().join(_word_vectors(said), "message_id")
+    return best_earlier(said, _word_cosines, _blocks_by_words, limit, above=0)
 
 
 def recall_by_embedding(
@@ -92,15 +93,52 @@ def _closest(pairs: DataFrame, vectors: DataFrame, cosine: str, limit: int) -> D
 
 
 def _word_vectors(said: DataFrame) -> DataFrame:
-    """Each message as a ``vector`` of length 1: a map from the hash of a word to its weight."""
+    """Each message as a ``vector`` of length 1: the hashes of its words with their weights, the commonest first."""
     held = said.selectExpr("message_id", "explode(array_distinct(transform(words, word -> xxhash64(word)))) AS word")
     weights = materialize(held.groupBy("word").agg(F.expr(f"ln(1 + {said.count()}L / count(*)) AS weight")))
     weighted = join_skewed(held, broadcast_if_small(weights), "word").groupBy("message_id")
     vectors = weighted.agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(word, weight)))) AS weights"),
+        F.expr("sort_array(collect_list(struct(weight, word))) AS terms"),
         F.expr("sqrt(sum(weight * weight)) AS length"),
     )
-    return vectors.selectExpr("message_id", "transform_values(weights, (word, weight) -> weight / length) AS vector")
+    scaled = "transform(terms, term -> struct(term.word AS word, term.weight / length AS weight))"
+    return vectors.selectExpr("message_id", f"{scaled} AS vector")
+
+
+def _word_cosines(questions: pa.Array, messages: pa.Array) -> Iterator[np.ndarray]:
+    """Add up the products of weights along an inverted index of the messages."""
+    held, weights = (field.to_numpy() for field in messages.flatten().flatten())
+    order = np.argsort(held, kind="stable")
+    holders = np.repeat(np.arange(len(messages)), messages.value_lengths().to_numpy())[order]
+    held, weights = held[order], weights[order]
+    asked, factors = (field.to_numpy() for field in questions.flatten().flatten())
+    terms = zip(np.searchsorted(held, asked), np.searchsorted(held, asked, "right"), factors)
+    for length in questions.value_lengths().to_pylist():
+        scores = np.zeros(len(messages))
+        for start, end, factor in islice(terms, length):
+            scores[holders[start:end]] += factor * weights[start:end]
+        yield scores
+
+
+def _blocks_by_words(questions: DataFrame, said: DataFrame) -> DataFrame:
+    """Send each question to the older blocks in which one of its words leaves room for a score over its floor.
+
+    A cosine is at most the product of the two vectors' lengths up to the rarest word that they share.
+    """
+
+    def lengths(rows: DataFrame) -> DataFrame:
+        terms = rows.selectExpr("*", "posexplode(vector) AS (position, term)").drop("vector")
+        so_far = "PARTITION BY conv_id, place ORDER BY position ROWS UNBOUNDED PRECEDING"
+        return terms.selectExpr("*", "term.word", f"sqrt(sum(term.weight * term.weight) OVER ({so_far})) AS length")
+
+    questions = materialize(questions)
+    held = lengths(join_skewed(said, questions.select("conv_id").distinct(), "conv_id", "left_semi"))
+    index = held.groupBy("conv_id", "word", F.col("block").alias("visit")).agg(F.max("length").alias("longest"))
+    # Scores are rounded to 1e-12, so one that beats the floor is well beyond this margin.
+    needed = "floor + 1e-13"
+    met = join_skewed(lengths(questions).where(f"length > {needed}"), index, ["conv_id", "word"])
+    visits = met.where(f"visit < block AND length * longest > {needed}").select("conv_id", "place", "visit")
+    return questions.join(visits.distinct(), ["conv_id", "place"])
 
 
 def _candidates(entries: DataFrame, reach: int) -> DataFrame:

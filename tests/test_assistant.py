@@ -195,7 +195,31 @@ def test_recall_agrees_with_comparing_all_messages(spark, as_if_large):
         }
         for number in range(150)
     ]
-    recalled = recall_messages(table(spark, "chat_messages", messages + messages[:30]), reach=60)
+    recalled = recall_messages(table(spark, "chat_messages", messages + messages[:30]))
+    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), closest_by_comparing_all(messages))
+
+
+def test_a_question_recalls_its_copy_behind_many_messages_with_the_same_phrase(spark):
+    texts = ["Ann Ash rebounds", *(f"Ann Ash rebounds in game {n}" for n in range(40)), "Ann Ash rebounds"]
+    turns = [{"conv_id": 1, "sent_at": at(n), "role": "user", "content": text} for n, text in enumerate(texts)]
+    recalled = recall_messages(table(spark, "chat_messages", turns)).where("message_id = 42 AND rank = 1")
+    assert tuples(recalled, "recalled_id", "recalled_at", "score") == [(1, at(0), 1.0)]
+
+
+def test_recall_is_exact_in_one_long_conversation(spark):
+    generator = random.Random(1)
+    vocabulary, shares = [f"word{n}" for n in range(300)], [1 / (n + 1) for n in range(300)]
+    messages = [
+        {
+            "message_id": number,
+            "conv_id": 1,
+            "sent_at": at(generator.randrange(3000)),
+            "role": "assistant" if number % 30 else "user",
+            "content": " ".join(generator.choices(vocabulary, shares, k=generator.randrange(1, 6))),
+        }
+        for number in range(9000)
+    ]
+    recalled = recall_messages(table(spark, "chat_messages", messages))
     assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), closest_by_comparing_all(messages))
 
 
