@@ -1,7 +1,6 @@
 """The assistant's long-term memory: for each question, the closest earlier messages of its conversation.
 
-Comparing all messages of a busy conversation with each other would not scale. So messages are filed in an
-inverted index, and a question is scored against the latest few earlier entries under each of its keys.
+Closeness is a cosine, of weighted words or of stored vectors. Both searches are exact.
 """
 
 from __future__ import annotations
@@ -17,17 +16,14 @@ from pyspark.sql import functions as F
 from hoopframe.functions.text import words
 from hoopframe.operators.earlier_matches import best_earlier
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
-from hoopframe.operators.ranking import look_back, top_rows
 from hoopframe.session import ship_with_tasks
 from hoopframe.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
 RECALLED_MESSAGES = 3
-ENTRIES_PER_KEY = 16
 DIMENSIONS = 32
-# How many random hyperplanes make each key of a vector. Coarse keys serve short conversations, fine ones long.
-PLANES_PER_KEY = (0, *[3] * 6, *[5] * 10, *[7] * 14, 12, 12, 20)
+QUESTIONS_AT_ONCE = 64
 MESSAGE = ("conv_id", "message_id", "sent_at", "is_question")
 
 # English function words and chat fillers, which say nothing about what a message is about.
@@ -54,42 +50,29 @@ def recall_by_embedding(
     messages: DataFrame,
     embeddings: DataFrame,
     limit: int = RECALLED_MESSAGES,
-    reach: int = ENTRIES_PER_KEY,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """As ``recall_messages``, by the cosine of stored vectors, which also knows related words.
 
-    A message takes no part if its vector is missing, all zeros or of another length. The keys of the index say
-    on which side of some fixed random hyperplanes a vector lies.
+    A message takes no part if its vector is missing, all zeros or of another length. Every other earlier message
+    counts, however old, so the work grows with the square of a conversation's length.
     """
     length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS length"
     usable = embeddings.selectExpr("*", length).where(f"size(embedding) = {int(dimensions)} AND length > 0")
     said = messages.selectExpr("*", "role <=> 'user' AS is_question").select(*MESSAGE).distinct()
     said = spread(said.join(usable, "message_id"), "message_id")
-    said = materialize(said.selectExpr(*MESSAGE, "transform(embedding, x -> x / length) AS vector"))
-    generator = np.random.default_rng(0)
-    planes = [generator.normal(size=(dimensions, count)) for count in PLANES_PER_KEY]
+    said = said.selectExpr(*MESSAGE, "transform(embedding, x -> x / length) AS vector")
 
-    @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        points = vectors.flatten().to_numpy().reshape(-1, dimensions)
-        sides = np.column_stack([(points @ own > 0) @ (1 << np.arange(own.shape[1])) for own in planes])
-        return pa.array(list(sides * len(planes) + np.arange(len(planes))), pa.list_(pa.int64()))
+    def cosines(questions: pa.Array, candidates: pa.Array) -> Iterator[np.ndarray]:
+        asked, held = (vectors.flatten().to_numpy().reshape(-1, dimensions) for vectors in (questions, candidates))
+        for first in range(0, len(asked), QUESTIONS_AT_ONCE):
+            yield from asked[first : first + QUESTIONS_AT_ONCE] @ held.T
 
-    # All vectors share the first key, which is enough to reach the whole of a short conversation.
-    sized = join_skewed(said, said.groupBy("conv_id").count(), "conv_id")
-    used = F.slice(keys("vector"), 1, F.when(F.col("count") > reach, len(planes)).otherwise(1))
-    pairs = _candidates(sized.select(*MESSAGE, F.explode(used).alias("key")), reach)
-    cosine = " + ".join(f"get(vector, {axis}) * get(other, {axis})" for axis in range(dimensions))
-    return _closest(pairs, said.select("message_id", "vector"), cosine, limit)
+    return best_earlier(said, cosines, _all_older_blocks, limit, above=-np.inf)
 
 
-def _closest(pairs: DataFrame, vectors: DataFrame, cosine: str, limit: int) -> DataFrame:
-    both = join_skewed(pairs.join(vectors, "message_id"), vectors.toDF("recalled_id", "other"), "recalled_id")
-    # Rounding lets scores that are equal but for the order of summation tie.
-    scored = both.selectExpr(*pairs.columns, f"rint(({cosine}) * 1e12) / 1e12 AS score")
-    best = top_rows(scored, ["message_id"], ["score DESC", "recalled_at DESC", "recalled_id DESC"], limit)
-    return best.select("conv_id", "message_id", "rank", "recalled_id", "recalled_at", "score")
+def _all_older_blocks(questions: DataFrame, said: DataFrame) -> DataFrame:
+    return questions.selectExpr("*", "explode(sequence(0L, block - 1)) AS visit")
 
 
 def _word_vectors(said: DataFrame) -> DataFrame:
@@ -139,17 +122,3 @@ def _blocks_by_words(questions: DataFrame, said: DataFrame) -> DataFrame:
     met = join_skewed(lengths(questions).where(f"length > {needed}"), index, ["conv_id", "word"])
     visits = met.where(f"visit < block AND length * longest > {needed}").select("conv_id", "place", "visit")
     return questions.join(visits.distinct(), ["conv_id", "place"])
-
-
-def _candidates(entries: DataFrame, reach: int) -> DataFrame:
-    """Each question with the ``reach`` latest earlier messages of its conversation under each ``key``."""
-    place = ["conv_id", "key"]
-    entries = materialize(entries)
-    shared = entries.groupBy(*place).agg(F.expr("count(*) > 1 AND max(is_question) AS is_shared")).where("is_shared")
-    # A question looks back just before it takes its own place among the entries.
-    timeline = join_skewed(entries, shared, place, "left_semi").selectExpr(
-        "*", "explode(if(is_question, array(false, true), array(true))) AS holds"
-    )
-    timeline = materialize(timeline.selectExpr("*", "if(holds, struct(message_id, sent_at), NULL) AS entry"))
-    found = look_back(timeline, place, ["sent_at", "message_id", "holds"], "entry", reach, "earlier")
-    return found.selectExpr("conv_id", "message_id", "inline(earlier) AS (recalled_id, recalled_at)").distinct()

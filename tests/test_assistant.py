@@ -239,3 +239,20 @@ def test_recall_by_vectors_gives_true_scores_and_misses_few_even_in_long_convers
         earlier.append(key)
     assert not found and all(hit for length, hit in hits if length <= 16)
     assert np.mean([hit for length, hit in hits if length > 50]) >= 0.9
+
+
+def test_recall_by_vectors_is_exact_in_a_conversation_of_twenty_thousand_messages(spark):
+    generator, count = np.random.default_rng(0), 20_000
+    # Many vectors come several times, and a tenth of all are the same one.
+    which = generator.integers(count, size=count) * (generator.random(count) > 0.1)
+    vectors = generator.normal(size=(count, 32)).astype(np.float32).astype(float)[which]
+    roles = ["assistant" if n % 10 else "user" for n in range(count)]
+    turns = [{"message_id": n, "conv_id": 1, "sent_at": at(n // 2), "role": role} for n, role in enumerate(roles)]
+    stored = [{"message_id": n, "embedding": vector} for n, vector in enumerate(vectors.tolist())]
+    unit, expected = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
+    for question in range(0, count, 10):
+        scores = np.round(unit[:question] @ unit[question], 12)
+        best = np.argsort(scores, kind="stable")[::-1][:3].tolist()
+        expected += [(question, rank, other, float(scores[other])) for rank, other in enumerate(best, start=1)]
+    recalled = recall_by_embedding(table(spark, "chat_messages", turns), table(spark, "message_embeddings", stored))
+    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), expected)
