@@ -7,8 +7,9 @@ into packs of a training sequence's size, and Spark spreads even one crowded bra
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 
 from hoopframe.llm.bpe import BytePairCodec
 from hoopframe.llm.chat_template import parse_turn, render_turn, unescape
-from hoopframe.llm.columns import map_rows, whole_text
+from hoopframe.llm.columns import map_rows, whole_text, with_facts
 from hoopframe.llm.flat import count_marked, cut_items, flat_items, offsets_of
+from hoopframe.operators.joins import spread
 from hoopframe.operators.ranking import number_rows
 
 PACKS = """token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start: int, end: int, parent: int, n_conversations: int,
                        ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, part: int, last_node: int>>"""
+    conversations array<struct<conv_id: bigint, part: int, last_node: int, previous_part: int, token_offset: int>>"""
 TURNS = "conv_id bigint, part int, depth int, role string, text string, loss_text string, formatted_chars bigint"
 TRAINED_ROLE = "assistant"
 ENCODED_AT_ONCE = 512
@@ -52,22 +54,23 @@ class Pack:
     def size_with(self, turns: list[Turn]) -> int:
         return self.size + sum(len(turn.token_ids) for turn in turns[self._shared(turns) :])
 
-    def add(self, conv_id: int | None, part: int, turns: list[Turn]) -> None:
+    def add(self, conv_id: int | None, part: int, token_offset: int, turns: list[Turn]) -> None:
         del self._path[self._shared(turns) :]
         for turn in turns[len(self._path) :]:
-            self._grow(turn)
+            self._grow(turn, token_offset)
         for _, node in self._path:
             self.nodes[node]["n_conversations"] += 1
-        self.conversations.append({"conv_id": conv_id, "part": part, "last_node": self._path[-1][1]})
+        link = {"previous_part": part - 1 if part else None, "token_offset": token_offset}
+        self.conversations.append({"conv_id": conv_id, "part": part, "last_node": self._path[-1][1], **link})
 
     def _shared(self, turns: list[Turn]) -> int:
         differing = (depth for depth, (turn, (digest, _)) in enumerate(zip(turns, self._path)) if turn.digest != digest)
         return next(differing, min(len(turns), len(self._path)))
 
-    def _grow(self, turn: Turn) -> None:
+    def _grow(self, turn: Turn, token_offset: int) -> None:
         parent = self._path[-1][1] if self._path else None
         ancestors = [] if parent is None else _intervals_through(self.nodes[parent])
-        start, position = self.size, sum(end - begin for begin, end in ancestors)
+        start, position = self.size, token_offset + sum(end - begin for begin, end in ancestors)
         position_ids = np.arange(position, position + len(turn.token_ids), dtype=np.int32)
         self._pieces.append((turn.token_ids, position_ids, turn.loss_mask))
         self.size += len(turn.token_ids)
@@ -95,34 +98,69 @@ def pack_conversations(
     texts; weigh it by a node's ``n_conversations`` to train as if nothing were merged.
 
     A pack has at most ``pack_size`` tokens and as many conversations, unless a single one needs more tokens.
-    A conversation of over ``max_turns`` goes on in further parts, each a context of its own; nothing is cut
-    off. Which conversations share a pack depends on partitioning, but what each one sees does not.
+    Which conversations share a pack depends on partitioning, but what each one sees does not.
+
+    A conversation of over ``max_turns`` is stored in several parts, which may lie in different packs. A part's
+    positions go on from its ``token_offset``, the number of tokens before it. Its tokens also attend to the
+    ``last_node`` of the same ``conv_id``'s ``previous_part``, and to all that this node attends to.
 
     Rows are ordered by turn, nulls last, then by role and text. A null role or text is empty, repeated rows
     are turns of their own, and rows with a null ``conv_id`` form one conversation. No rows give no packs.
     """
     texts = (whole_text(name).alias(name) for name in ("role", "text"))
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
-    numbered = number_rows(rows, ["conv_id"], ["turn NULLS LAST", "role", "text"], "place")
-    digest = "substring(unhex(sha2(length(role) || ':' || role || text, 256)), 1, 16) AS digest"
-    parts = numbered.groupBy("conv_id", F.expr(f"int((place - 1) DIV {int(max_turns)}) AS part"))
-    parts = parts.agg(F.expr(f"sort_array(collect_list(struct(place, {digest}, role, text))) AS turns"))
+    sizes = rows.groupBy(F.struct("conv_id").alias("conversation")).agg(F.count("*").alias("n_turns"))
+    sized = with_facts(rows, F.struct("conv_id"), sizes.where(F.col("n_turns") > max_turns))
+    links = _links(_parts(sized.where("n_turns IS NOT NULL").drop("n_turns"), max_turns), codec)
+    parts = with_facts(_parts(rows, max_turns), F.struct("conv_id", "part"), links)
 
     def fill_packs(conversations: Iterator[dict]) -> Iterator[dict]:
         pack = Pack()
-        for conv_id, part, tokenised in _tokenise(conversations, codec):
+        for row, tokenised in _tokenise(conversations, codec):
+            # Equal turns are shared only if all that came before them is equal too.
+            tokenised[0] = tokenised[0]._replace(digest=(row["history"] or b"") + tokenised[0].digest)
             outgrows = pack.size_with(tokenised) > max(pack_size, pack.size)
             if pack.conversations and (outgrows or len(pack.conversations) >= pack_size):
                 yield pack.as_row()
                 pack = Pack()
-            pack.add(conv_id, part, tokenised)
+            pack.add(row["conv_id"], row["part"], row["token_offset"] or 0, tokenised)
         if pack.conversations:
             yield pack.as_row()
 
-    return map_rows(parts.orderBy("turns.digest", "conv_id", "part"), fill_packs, PACKS)
+    return map_rows(parts.orderBy("history", "turns.digest", "conv_id", "part"), fill_packs, PACKS)
+
+
+def _parts(rows: DataFrame, max_turns: int) -> DataFrame:
+    """One row for every ``max_turns`` consecutive ``turns`` of a conversation."""
+    numbered = number_rows(rows, ["conv_id"], ["turn NULLS LAST", "role", "text"], "place")
+    digest = "substring(unhex(sha2(length(role) || ':' || role || text, 256)), 1, 16) AS digest"
+    parts = numbered.groupBy("conv_id", F.expr(f"int((place - 1) DIV {int(max_turns)}) AS part"))
+    return parts.agg(F.expr(f"sort_array(collect_list(struct(place, {digest}, role, text))) AS turns"))
+
+
+def _links(parts: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """What each part hands on to the next: the number of tokens so far, and a digest of the turns so far."""
+
+    def measure(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            ((_, turns),) = _tokenise(iter([row]), codec)
+            digest = hashlib.sha256(b"".join(turn.digest for turn in turns)).digest()
+            tokens = sum(len(turn.token_ids) for turn in turns)
+            yield {"conv_id": row["conv_id"], "part": row["part"], "tokens": tokens, "digest": digest}
+
+    def carry(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(rows, lambda row: row["conv_id"]):
+            offset, history = 0, b""
+            for row in own:
+                offset, history = offset + row["tokens"], hashlib.sha256(history + row["digest"]).digest()
+                yield {"key": {"conv_id": conv_id, "part": row["part"] + 1}, "token_offset": offset, "history": history}
+
+    measured = map_rows(spread(parts, "conv_id", "part"), measure, "conv_id long, part int, tokens long, digest binary")
+    in_order = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(in_order, carry, "key struct<conv_id: long, part: int>, token_offset int, history binary")
 
 
-def _tokenise(conversations: Iterator[dict], codec: BytePairCodec) -> Iterator[tuple[int | None, int, list[Turn]]]:
+def _tokenise(conversations: Iterator[dict], codec: BytePairCodec) -> Iterator[tuple[dict, list[Turn]]]:
     """Header, body and footer are encoded apart, so that no token straddles the edge of the loss mask."""
     for rows in batched(conversations, ENCODED_AT_ONCE):
         turns = [turn for row in rows for turn in row["turns"]]
@@ -135,7 +173,7 @@ def _tokenise(conversations: Iterator[dict], codec: BytePairCodec) -> Iterator[t
             for turn, (start, end) in zip(turns, pairwise(offsets[::3].tolist()))
         )
         for row in rows:
-            yield row["conv_id"], row["part"], [next(tokenised) for _ in row["turns"]]
+            yield row, [next(tokenised) for _ in row["turns"]]
 
 
 def unpack_conversations(packs: DataFrame, codec: BytePairCodec) -> DataFrame:

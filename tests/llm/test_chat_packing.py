@@ -81,6 +81,26 @@ def test_a_long_conversation_and_a_crowd_of_copies_are_split_not_cut(spark, code
     assert tuples(unpack_conversations(packs, codec), "conv_id", "8 * part + depth", "role", "text") == rows
 
 
+def test_positions_and_ancestors_go_on_through_the_parts_of_a_long_conversation(spark, codec):
+    rest = [(ROLES[n % 2], f"turn {n % 4}") for n in range(2100)]
+    conversations = {conv_id: [("system", first), *rest] for conv_id, first in [(1, "a"), (2, "a"), (None, "b")]}
+    rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    packs = records(pack_conversations(table(spark, "conversations", rows), codec))
+    parts = {(member["conv_id"], member["part"]): (pack, member) for pack in packs for member in pack["conversations"]}
+    for conv_id, own in conversations.items():
+        ids = codec.encode(pa.array([piece for turn in own for piece in render_turn(*turn)])).flatten().to_pylist()
+        part, seen = 2, []
+        while part is not None:
+            pack, member = parts[conv_id, part]
+            last = pack["nodes"][member["last_node"]]
+            visible = [at for span in (*last["ancestors"], last) for at in range(span["start"], span["end"])]
+            seen = [(pack["position_ids"][at], pack["token_ids"][at]) for at in visible] + seen
+            assert seen[0][0] == len(ids) - len(seen) == member["token_offset"]
+            assert last["n_conversations"] == (1 if conv_id is None else 2)
+            part = member["previous_part"]
+        assert seen == list(enumerate(ids))
+
+
 def test_odd_rows_are_read_back_in_their_defined_order(spark):
     ordered = {
         1: [(n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, "<|endoftext|>", "\\### user: </turn>\n\\"])],
