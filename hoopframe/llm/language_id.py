@@ -2,8 +2,8 @@
 
 Spark counts the 4-grams of all labelled texts and derives the continuation counts of the lower orders
 (Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998). Grams and
-contexts are then hashed into a fixed key space and stored in sorted arrays. That bounds a model whatever
-the size of the corpus, and drops nothing: entries that collide add up.
+contexts are then stored in sorted arrays. Only keys in use take room, so the key space is by default wide
+enough to give every gram a key of its own, however many languages and texts there are.
 """
 
 from __future__ import annotations
@@ -34,13 +34,15 @@ MIN_CALIBRATION_TEXTS = 8
 NOISY_LENGTH = 200
 # Each order has a table of grams and one of contexts.
 TABLES = 2 * ORDER
+# With this many buckets in a table no two grams collide, and all tables together still fit a signed 64-bit key.
+ALL_GRAMS = 1 << SYMBOL_BITS * ORDER
 SLICE_BYTES = 2 << 20
 PREDICTION = "language string, confidence double, cross_entropy double, rejected boolean"
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Sorted hash ``keys`` of grams and contexts, with their counts and numbers of distinct continuations."""
+    """Sorted ``keys`` of grams and contexts, with their counts and numbers of distinct continuations."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -52,22 +54,22 @@ class CharacterModel:
         chance = np.full(len(grams), 1 / N_SYMBOLS)
         for order in range(1, ORDER + 1):
             ending = grams & ((1 << SYMBOL_BITS * order) - 1)
-            count, _ = self._look_up(2 * order, ending)
-            total, kinds = self._look_up(2 * order + 1, ending >> SYMBOL_BITS)
+            count, _ = self._look_up(2 * order - 2, ending)
+            total, kinds = self._look_up(2 * order - 1, ending >> SYMBOL_BITS)
             discount = self._discount(order)
             mass = np.maximum(count - discount, 0) + discount * kinds * chance
             chance = np.where(total > 0, np.minimum(mass / np.maximum(total, 1), 1), chance)
         return -np.log2(chance)
 
     def _look_up(self, table: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = (table * self.buckets + grams % self.buckets).astype(self.keys.dtype)
+        keys = table * self.buckets + grams % self.buckets
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         found = self.keys[at] == keys
         return self.counts[at] * found, self.kinds[at] * found
 
     def _discount(self, order: int) -> float:
         """Ney's estimate from the grams counted once and twice, which tends to 0.75 where there are few."""
-        start, end = np.searchsorted(self.keys, [2 * order * self.buckets, (2 * order + 1) * self.buckets])
+        start, end = np.searchsorted(self.keys, [(2 * order - 2) * self.buckets, (2 * order - 1) * self.buckets])
         once, twice = (np.count_nonzero(self.counts[start:end] == times) for times in (1, 2))
         return (once + 6) / (once + 2 * twice + 8)
 
@@ -116,18 +118,22 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def train_language_identifier(docs: DataFrame, slots: int = 40_000_000, tolerance: float = 4.0) -> LanguageIdentifier:
+def train_language_identifier(docs: DataFrame, slots: int | None = None, tolerance: float = 4.0) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
 
-    All languages share ``slots`` hash values (at most a billion), and only those in use are stored, at 12
-    bytes each. A language rejects a text whose cross-entropy lies over ``tolerance`` standard deviations above
-    that of its own unseen texts, or never if it has too few texts to tell.
+    A model takes 16 bytes for each distinct gram and context. To bound that at the cost of accuracy, give the
+    number of hash ``slots`` that all languages share; entries that collide then add up.
+
+    A language rejects a text whose cross-entropy lies over ``tolerance`` standard deviations above that of its
+    own unseen texts, or never if it has too few texts to tell.
     """
     texts = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0)
     partial = texts.mapInArrow(_count_grams, "lang string, held_back boolean, gram long, n long")
     counts = materialize(partial.groupBy("lang", "held_back", "gram").agg(F.sum("n").alias("n")))
-    buckets = _prime_up_to(min(slots, 10**9) // (TABLES * max(counts.select("lang").distinct().count(), 1)))
+    buckets = ALL_GRAMS
+    if slots is not None:
+        buckets = _prime_up_to(min(slots, 10**9) // (TABLES * max(counts.select("lang").distinct().count(), 1)))
     trial = LanguageIdentifier(_store_models(counts.where("NOT held_back"), buckets))
     calibration = _calibrate(identify_languages(texts.where("held_back"), trial), tolerance)
     return LanguageIdentifier(_store_models(counts, buckets), calibration)
@@ -159,9 +165,9 @@ def _store_models(counts: DataFrame, buckets: int) -> dict[str, CharacterModel]:
     extended = by_order.groupBy("lang", "k", F.expr(f"{ending('k + 1')} AS gram")).agg(F.sum("n").alias("n"))
     grams = extended.groupBy("lang", "k", F.expr(f"{ending('k')} AS gram"))
     grams = grams.agg(F.expr(f"sum(if(k = {ORDER}, n, 1)) AS n"))
-    own_key = f"2 * k * {buckets} + gram % {buckets}"
-    context_key = f"(2 * k + 1) * {buckets} + shiftright(gram, {SYMBOL_BITS}) % {buckets}"
-    entries = grams.selectExpr("lang", "n", f"explode(array(int({own_key}), int({context_key}))) AS key")
+    own_key = f"(2 * k - 2) * {buckets}L + gram % {buckets}L"
+    context_key = f"(2 * k - 1) * {buckets}L + shiftright(gram, {SYMBOL_BITS}) % {buckets}L"
+    entries = grams.selectExpr("lang", "n", f"explode(array({own_key}, {context_key})) AS key")
     totals = (F.expr("float(sum(n)) AS n"), F.expr("float(count(*)) AS kinds"))
     stored, models = entries.groupBy("lang", "key").agg(*totals).toArrow().sort_by("key"), {}
     for lang in sorted(stored["lang"].unique().to_pylist()):

@@ -60,6 +60,16 @@ def test_cross_entropies_follow_the_textbook_formula(identifier):
     assert entropies == pytest.approx(np.array(expected), rel=1e-5)
 
 
+def test_unseen_grams_take_no_counts_from_others_among_a_hundred_languages(spark):
+    # Made-up texts of random letters, which hold many distinct grams.
+    generator = random.Random(0)
+    varied, unseen = ("".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for size in (60_000, 30))
+    rows = [(0, varied, "varied"), *((n, "bada", f"other {n}") for n in range(1, 100))]
+    model = train_language_identifier(table(spark, "documents", rows)).models["varied"]
+    found = model.surprisals(character_grams(pa.array([unseen]))[0]).mean()
+    assert found == pytest.approx(textbook_cross_entropy([varied], unseen), rel=1e-5)
+
+
 def test_the_chances_after_a_context_add_up_to_one(identifier):
     context = character_grams(pa.array(["bada"]))[0][-1] & ~N_SYMBOLS
     assert np.exp2(-identifier.models["soft"].surprisals(context + np.arange(1, N_SYMBOLS + 1))).sum() == pytest.approx(
