@@ -3,6 +3,5 @@
 from hoopframe.analyst import Analyst
 from hoopframe.session import build_session
 from hoopframe.sources.tables import read_output
-from hoopframe.sources.versions import current_path
 
-__all__ = ["Analyst", "build_session", "current_path", "read_output"]
+__all__ = ["Analyst", "build_session", "read_output"]

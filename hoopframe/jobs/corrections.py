@@ -1,4 +1,7 @@
-"""Applying corrections to the stored statistics, and to the career table that is derived from them."""
+"""Applying corrections to the stored statistics, and to the career table that is derived from them.
+
+Each job writes the changed table beside the stored one and then gives it the name, so a stop leaves one of the two.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,11 @@ from hoopframe.functions.distance import FEATURES
 from hoopframe.operators.careers import career_summary
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
 from hoopframe.operators.ranking import top_rows
-from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.schemas import STAT_FIELDS
-from hoopframe.sources.workspace import materialize, subfolder
+from hoopframe.sources.tables import find_output, read_output, write_table
+from hoopframe.sources.workspace import materialize
 
+CORRECTED_STATS, CAREERS = "corrected_stats", "careers"
 # Of several updates for one row, the highest in these columns wins.
 UPDATE_ORDER = ("issued_at", "update_id")
 CAREER_TABLE_MEASURES = (*FEATURES, "ws")
@@ -23,68 +27,76 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return top_rows(updates, ["stat_id"], [f"{column} DESC" for column in UPDATE_ORDER], 1).drop("rank")
 
 
-def _stats_table(stats: DataFrame, output: str) -> tuple[IncrementalTable, DataFrame]:
-    never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
-    rows, folder = stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated), subfolder(output, "corrected_stats")
-    return IncrementalTable(stats.sparkSession, folder, rows.schema, ["stat_id"], UPDATE_ORDER), rows
-
-
-def open_stats_table(stats: DataFrame, output: str) -> IncrementalTable:
+def open_stats_table(stats: DataFrame, output: str) -> DataFrame:
     """The correctable table ``<output>/corrected_stats`` as it stands. Only a new one starts from ``stats``.
 
     Each row remembers the update that last set it, so an older update that comes later changes nothing.
     """
-    table, rows = _stats_table(stats, output)
-    if table.is_new():
-        table.replace(rows)
-    return table
+    _stored_if_first(_uncorrected(stats), output, CORRECTED_STATS)
+    return read_output(stats.sparkSession, output, CORRECTED_STATS)
 
 
-def store_corrected_stats(stats: DataFrame, updates: DataFrame, output: str) -> IncrementalTable:
+def store_corrected_stats(stats: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Make ``<output>/corrected_stats`` the given ``stats`` with the updates merged in, whatever it held."""
-    table, rows = _stats_table(stats, output)
-    with table.in_one_step():
-        table.replace(rows)
-        merge_updates(table, updates)
-    return table
+    target = _stored_if_first(_uncorrected(stats), output, CORRECTED_STATS)
+    return write_table(with_updates(target, updates), output, CORRECTED_STATS)
 
 
-def merge_updates(table: IncrementalTable, updates: DataFrame) -> None:
-    """Replace or add whole rows, marking each ``outcome`` as ``updated`` or ``inserted``.
+def merge_updates(output: str, updates: DataFrame) -> DataFrame:
+    """Merge further updates into ``<output>/corrected_stats``. Merging an update again changes nothing."""
+    stored = read_output(updates.sparkSession, output, CORRECTED_STATS)
+    return write_table(with_updates(stored, updates), output, CORRECTED_STATS)
 
-    Merging an update again changes nothing, so batch merges and a stream's replays can follow one another.
+
+def with_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The correctable table with whole rows replaced or added, and their ``outcome`` ``updated`` or ``inserted``.
+
+    As long as the updated ids are few enough to broadcast, the other rows are not shuffled.
     """
     winners = materialize(winning_updates(updates))
-    stored = table.read(around=winners).join(broadcast_if_small(winners.select("stat_id")), "stat_id", "left_semi")
-    marked = winners.join(stored.selectExpr("stat_id", "'updated' AS outcome"), "stat_id", "left")
-    table.upsert(marked.fillna({"outcome": "inserted"}))
+    ids = broadcast_if_small(winners.select("stat_id"))
+    touched, untouched = (stored.join(ids, "stat_id", how) for how in ("left_semi", "left_anti"))
+    outcomes = touched.selectExpr("stat_id", "if(outcome = 'kept', 'updated', outcome) AS outcome")
+    marked = winners.join(outcomes, "stat_id", "left").fillna({"outcome": "inserted"})
+    return untouched.unionByName(winning_updates(touched.unionByName(marked)))
 
 
-def store_careers(stats: DataFrame, output: str, updates: DataFrame | None = None) -> IncrementalTable:
+def store_careers(stats: DataFrame, output: str, updates: DataFrame | None = None) -> DataFrame:
     """Make ``<output>/careers`` the career means of ``stats``, refreshed for any ``updates``, whatever it held."""
     careers = career_summary(stats, CAREER_TABLE_MEASURES).selectExpr("*", "false AS touched")
-    table = IncrementalTable(stats.sparkSession, subfolder(output, "careers"), careers.schema, ["player"])
-    with table.in_one_step():
-        table.replace(careers)
-        if updates is not None:
-            refresh_careers(table, stats, updates)
-    return table
+    if updates is not None:
+        careers = _refreshed(_stored_if_first(careers, output, CAREERS), stats, updates)
+    return write_table(careers, output, CAREERS)
 
 
-def refresh_careers(table: IncrementalTable, stats: DataFrame, updates: DataFrame) -> None:
-    """Recompute only the names that corrections add rows to or take rows from, and delete emptied ones.
+def refresh_careers(output: str, stats: DataFrame, updates: DataFrame) -> DataFrame:
+    """Recompute in ``<output>/careers`` only the names that corrections touch, and leave out emptied ones.
 
     ``updates`` holds all corrections that ``stats`` does not have yet, so a refresh can be repeated.
     """
+    return write_table(_refreshed(read_output(stats.sparkSession, output, CAREERS), stats, updates), output, CAREERS)
+
+
+def _uncorrected(stats: DataFrame) -> DataFrame:
+    never_updated = ("timestamp(NULL) AS issued_at", "bigint(NULL) AS update_id", "'kept' AS outcome")
+    return stats.selectExpr("stat_id", *STAT_FIELDS, *never_updated)
+
+
+def _stored_if_first(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Store the rows that a table starts from. An existing table stays, so its readers never lose a correction."""
+    return rows if find_output(rows.sparkSession, output, name) else write_table(rows, output, name)
+
+
+def _refreshed(careers: DataFrame, stats: DataFrame, updates: DataFrame) -> DataFrame:
     winners = materialize(winning_updates(updates).select("stat_id", "player", "season", *CAREER_TABLE_MEASURES))
     replaced = broadcast_if_small(winners.select("stat_id"))
     affected = stats.join(replaced, "stat_id", "left_semi").select("player").union(winners.select("player"))
     # A name that an earlier refresh touched may since have lost its correction to a newer one.
     names = affected.selectExpr("player", "true AS touched").union(
-        table.read().where("touched").selectExpr("player", "false AS touched")
+        careers.where("touched").selectExpr("player", "false AS touched")
     )
-    names = materialize(names.dropna().groupBy("player").agg(F.expr("max(touched) AS touched")))
+    names = broadcast_if_small(materialize(names.dropna().groupBy("player").agg(F.expr("max(touched) AS touched"))))
 
     rows = stats.join(replaced, "stat_id", "left_anti").select(winners.columns).union(winners)
-    careers = career_summary(join_skewed(rows, broadcast_if_small(names), "player", "left_semi"), CAREER_TABLE_MEASURES)
-    table.upsert(names.join(careers, "player", "left"), delete_where="stat_rows IS NULL")
+    recomputed = career_summary(join_skewed(rows, names, "player", "left_semi"), CAREER_TABLE_MEASURES)
+    return careers.join(names, "player", "left_anti").unionByName(recomputed.join(names, "player"))

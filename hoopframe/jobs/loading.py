@@ -1,4 +1,4 @@
-"""Loading delivered files into typed tables. A rerun replaces each table by a new version and adds no rows.
+"""Loading delivered files into typed tables. A rerun replaces each table and adds no rows.
 
 Each job returns what it stored and what it set aside, both as read back.
 """

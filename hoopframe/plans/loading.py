@@ -79,13 +79,13 @@ def season_stats_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """Merge corrected and new rows into the stored statistics."""
     stats, updates = read_tables(spark, data_dir, "season_stats", "stat_updates")
     table = corrections.store_corrected_stats(stats, updates, output or new_folder(spark, "corrected"))
-    return table.read().selectExpr("stat_id", *STAT_FIELDS, "outcome")
+    return table.selectExpr("stat_id", *STAT_FIELDS, "outcome")
 
 
 def career_table_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store career means, then recompute only the names that corrections touch."""
     stats, updates = read_tables(spark, data_dir, "season_stats", "stat_updates")
-    return corrections.store_careers(stats, output or new_folder(spark, "careers"), updates).read()
+    return corrections.store_careers(stats, output or new_folder(spark, "careers"), updates)
 
 
 def link_player_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,8 +49,6 @@ class Setting:
 GROUP_ROWS = Setting("spark.hoopframe.groupRows", 100_000)
 # The largest measured table that is broadcast; larger ones are joined by shuffle.
 BROADCAST_BYTES = Setting("spark.hoopframe.broadcastBytes", 32 * 1024 * 1024)
-# How many buckets a new keyed table gets. A batch of changes reads and rewrites only those that it touches.
-TABLE_BUCKETS = Setting("spark.hoopframe.tableBuckets", 8)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopframe.sources.tables import write_table
-from hoopframe.sources.versions import current_path
+from hoopframe.sources.workspace import subfolder, time_stamped_name
 
 
 @dataclass(frozen=True)
@@ -36,14 +35,14 @@ class Namespace:
         existing = catalog.tableExists(qualified)
         if existing and catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} is not an external table, so replacing it would delete its data.")
-        location = self.location or catalog.getDatabase(self.name).locationUri
-        stored, path = write_table(rows, location, table), current_path(self.spark, location, table)
-        if existing and self._holds_parquet_of(qualified, stored):
+        path = subfolder(self.location or catalog.getDatabase(self.name).locationUri, f"{table}/{time_stamped_name()}")
+        rows.write.parquet(path)
+        if existing and self._holds_parquet_of(qualified, rows):
             self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": qualified, "path": path})
             catalog.refreshTable(qualified)
         else:
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": qualified})
-            catalog.createTable(qualified, path, "parquet", stored.schema)
+            catalog.createTable(qualified, path, "parquet", rows.schema.toNullable())
         return self.read(table)
 
     def _holds_parquet_of(self, qualified: str, rows: DataFrame) -> bool:

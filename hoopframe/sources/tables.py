@@ -1,6 +1,10 @@
 """Input tables, and the Parquet tables and JSON reports that jobs write.
 
 Wherever a ``data_dir`` is asked for, ``catalog:<namespace>`` names catalog tables instead of a folder.
+
+An output is an ordinary folder of files, ``<output>/<name>``, that any reader can open. It is written under
+``_unfinished`` and gets its name only when it is complete. What had that name before moves to ``_replaced``, so a
+failed run leaves the earlier result in place, and no run deletes anything.
 """
 
 from __future__ import annotations
@@ -14,13 +18,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from hoopframe.sources.schemas import TABLES, ddl
-from hoopframe.sources.versions import VersionLog, attempt_name, current_path
-from hoopframe.sources.workspace import subfolder
+from hoopframe.sources.workspace import exists, move, names_in, subfolder, time_stamped_name
 
 T = TypeVar("T")
 
 CATALOG_PREFIX = "catalog:"
-# If a session sets this, every Parquet output also gets a name in that namespace, which follows its versions.
+# If a session sets this, every Parquet output also gets a view of its name in that namespace.
 OUTPUT_NAMESPACE_SETTING = "spark.hoopframe.outputNamespace"
 
 # Null fields stay in the text, and times keep their microseconds.
@@ -75,28 +78,31 @@ def _as_declared(rows: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the next version of the Parquet table ``<output>/<name>``, and return it as stored."""
+    """Make ``rows`` the Parquet table ``<output>/<name>``, and return it as stored. They may come from that table."""
     spark = rows.sparkSession
-    path = _write_version(spark, rows.write.format("parquet").partitionBy(*partition_by), subfolder(output, name))
+    path = save_whole(spark, rows.write.format("parquet").partitionBy(*partition_by), output, name)
     if namespace := spark.conf.get(OUTPUT_NAMESPACE_SETTING, None):
         _point_view(spark, namespace, name, path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_json(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write the next version of ``<output>/<name>`` with one JSON document per row, and read it back."""
+    """Make ``<output>/<name>`` hold one JSON document for each of ``rows``, and read it back."""
     spark = rows.sparkSession
-    path = _write_version(spark, rows.write.format("json").options(**JSON_OPTIONS), subfolder(output, name))
+    path = save_whole(spark, rows.write.format("json").options(**JSON_OPTIONS), output, name)
     return spark.read.schema(rows.schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
 
 
-def _write_version(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    log = VersionLog(spark, folder)
-    number, _ = log.latest()
-    attempt = attempt_name(number)
-    writer.save(subfolder(folder, attempt))
-    log.add(number, {"whole": attempt})
-    return subfolder(folder, attempt)
+def save_whole(spark: SparkSession, writer: DataFrameWriter, output: str, name: str) -> str:
+    """Run a write so that ``<output>/<name>`` shows all of it or none of it, and return that path."""
+    stamp, path = time_stamped_name(), subfolder(output, name)
+    draft = subfolder(output, f"_unfinished/{stamp}")
+    writer.save(draft)
+    if exists(spark, path):
+        move(spark, path, subfolder(output, f"_replaced/{name}/{stamp}"))
+    move(spark, draft, path)
+    spark.catalog.refreshByPath(path)
+    return path
 
 
 def _point_view(spark: SparkSession, namespace: str, name: str, path: str) -> None:
@@ -110,9 +116,19 @@ def quoted(identifier: str) -> str:
     return f"`{identifier.replace('`', '``')}`"
 
 
+def find_output(spark: SparkSession, output: str, name: str) -> str | None:
+    """The folder of an output, if any. After a run that stopped between its two moves, that is the earlier one."""
+    path, replaced = subfolder(output, name), subfolder(output, f"_replaced/{name}")
+    if exists(spark, path):
+        return path
+    return next((subfolder(replaced, stamp) for stamp in reversed(names_in(spark, replaced))), None)
+
+
 def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
     """A table as the latest finished run of ``write_table`` left it."""
-    return spark.read.parquet(current_path(spark, output, name))
+    if path := find_output(spark, output, name):
+        return spark.read.parquet(path)
+    raise FileNotFoundError(f"{output} holds no table {name}.")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

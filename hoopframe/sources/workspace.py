@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
-def folder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
-    """The bytes in each folder directly under ``parent``, by its name."""
-    files, path = hadoop_path(spark, parent)
-    folders = [status.getPath() for status in files.listStatus(path) if status.isDirectory()]
-    return {folder.getName(): files.getContentSummary(folder).getLength() for folder in folders}
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if it is missing."""
+    files, path = hadoop_path(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken."""
+    files, path = hadoop_path(spark, target)
+    files.mkdirs(path.getParent())
+    if files.exists(path) or not files.rename(hadoop_path(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def time_stamped_name() -> str:
+    """A new folder name. Such names sort in the order in which they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,12 +69,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return subfolder(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, for a result that is read several times.
+
+    With ``free_shuffles``, Spark lets go of the shuffle files behind it now instead of at its next clean-up.
+    """
     spark = rows.sparkSession
     shared_folder(spark)
     # A checkpoint keeps the column identities of its origin, which makes a join between the two ambiguous.
-    stored = rows.toDF(*rows.columns).checkpoint()
+    origin = rows.toDF(*rows.columns)
+    stored = origin.checkpoint()
+    if free_shuffles:
+        origin._jdf.queryExecution().executedPlan().execute().cleanShuffleDependencies(False)
     plan = stored._jdf.queryExecution().analyzed()
     if plan.stats().sizeInBytes() < 2**63:
         return stored

@@ -11,60 +11,55 @@ from hoopframe.operators.joins import join_skewed
 from hoopframe.operators.memory import BUFFER_MESSAGES, last_messages
 from hoopframe.operators.requests import logged_calls
 from hoopframe.operators.serving import hourly_errors
-from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.workspace import materialize, subfolder
-from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
+from hoopframe.streaming.runner import BatchFolders, LiveTable, highest, no_rows, start, touched_by, upsert_changes
 
 
 def answer_profile_calls(calls: DataFrame, bios: DataFrame, output: str, interval: str | None = None) -> LiveTable:
     """Append one row to ``profile_answers`` for each profile request, however late it is repeated."""
     requests = logged_calls(calls, "player_profile", "called_at", "player")
-    schema = answer_profiles(no_rows(requests), bios).schema
-    table = IncrementalTable(calls.sparkSession, subfolder(output, "profile_answers"), schema)
+    answers = BatchFolders.like(answer_profiles(no_rows(requests), bios), subfolder(output, "profile_answers"))
 
     def write(batch: DataFrame, number: int) -> None:
         # The batch is read more than once, and the state behind it should be updated only once.
         new = materialize(batch)
-        table.append(answer_profiles(new, touched_by(new, bios, "player")), number)
+        answers.write(answer_profiles(new, touched_by(new, bios, "player")), number)
 
-    return start(requests, write, table, interval)
+    return LiveTable(start(requests, write, answers.folder, interval), answers.read)
 
 
 def keep_case_scores(cases: DataFrame, responses: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep ``case_scores`` current. The score of the highest ``response_id`` stands, whenever it arrives."""
+    """Add each batch's scores to ``case_scores``. That of the highest ``response_id`` stands, whenever it arrives."""
 
     def scored(batch: DataFrame) -> DataFrame:
         answered = score(join_skewed(final_answers(batch), cases, ["suite_id", "name"]))
         return answered.select("run_id", "case_id", "response_id", "success_rate", "response_time")
 
-    folder, schema = subfolder(output, "case_scores"), scored(no_rows(responses)).schema
-    table = IncrementalTable(cases.sparkSession, folder, schema, ["run_id", "case_id"], newest=["response_id"])
-    return start(responses, lambda batch, number: table.upsert(scored(batch), number), table, interval)
+    scores = BatchFolders.like(scored(no_rows(responses)), subfolder(output, "case_scores"))
+    query = start(responses, lambda batch, number: scores.write(scored(batch), number), scores.folder, interval)
+    return LiveTable(query, lambda: highest(scores.read(), ["run_id", "case_id"], "response_id"))
 
 
 def keep_conversation_buffers(
     messages: DataFrame, output: str, size: int = BUFFER_MESSAGES, interval: str | None = None
 ) -> LiveTable:
-    """Keep ``conversation_buffers`` current, rewriting only the conversations that a batch touches.
+    """Add each batch's latest messages of every conversation to ``conversation_buffers``. The latest of all stand.
 
-    A batch is trimmed to each conversation's latest messages before the shuffle, which per-key state
-    could not do, so a busy shared room does not fall to one task.
+    A batch reads nothing that is stored. It is trimmed before the shuffle, which per-key state could not do, so
+    a busy shared room does not fall to one task.
     """
+    recent = BatchFolders.like(messages, subfolder(output, "conversation_buffers"))
 
-    def buffers(candidates: DataFrame) -> DataFrame:
-        return last_messages(candidates, size).groupBy("conv_id").agg(
+    def buffers() -> DataFrame:
+        return last_messages(recent.read(), size).groupBy("conv_id").agg(
             F.expr("sort_array(collect_list(struct(sent_at, message_id, role, content))) AS messages"),
             F.expr("max(sent_at) AS last_sent_at"),
         )
 
-    folder, schema = subfolder(output, "conversation_buffers"), buffers(no_rows(messages)).schema
-    table = IncrementalTable(messages.sparkSession, folder, schema, ["conv_id"])
-
     def write(batch: DataFrame, number: int) -> None:
-        touched = touched_by(batch, table.read(around=batch), "conv_id")
-        table.upsert(buffers(batch.unionByName(touched.selectExpr("conv_id", "inline(messages)"))), number)
+        recent.write(last_messages(batch, size), number)
 
-    return start(messages, write, table, interval)
+    return LiveTable(start(messages, write, recent.folder, interval), buffers)
 
 
 def keep_error_alerts(responses: DataFrame, output: str, interval: str | None = None) -> LiveTable:

@@ -1,29 +1,77 @@
-"""Starting a stream that writes each batch exactly once."""
+"""Starting a stream that writes each batch exactly once, to a partition of its own."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hoopframe.operators.joins import broadcast_if_small, join_skewed
-from hoopframe.sources.incremental import IncrementalTable
-from hoopframe.sources.workspace import subfolder
+from hoopframe.operators.ranking import top_rows
+from hoopframe.sources.tables import save_whole
+from hoopframe.sources.workspace import exists, names_in, subfolder
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running stream and the table that it maintains, which can be read at any time."""
+    """A running stream, and a function to ``read`` the table that it maintains at any time."""
 
     query: StreamingQuery
-    table: IncrementalTable
+    read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
         """Wait until the stream has stopped, and read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.read()
+
+
+@dataclass(frozen=True)
+class BatchFolders:
+    """An ordinary Parquet table that is partitioned by ``batch``, the number of the batch that wrote a row."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    @classmethod
+    def like(cls, rows: DataFrame, folder: str) -> BatchFolders:
+        return cls(rows.sparkSession, folder, rows.schema)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch, unless an earlier attempt has."""
+        if self.has(batch):
+            # A stream saves the state behind a replayed batch only if the batch is computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            save_whole(self.spark, rows.select(self.schema.names).write.format("parquet"), self.folder, f"{batch=}")
+
+    def has(self, batch: int) -> bool:
+        return exists(self.spark, subfolder(self.folder, f"{batch=}"))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.history().drop("batch")
+
+    def history(self) -> DataFrame:
+        """The rows of all batches, each with its ``batch``."""
+        paths = [self.folder] if exists(self.spark, self.folder) else []
+        return self.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(*paths)
+
+    def before(self, limit: float = math.inf) -> Iterator[DataFrame]:
+        """The rows of each batch whose number is below ``limit``, going back in time."""
+        names = (name.partition("=") for name in names_in(self.spark, self.folder))
+        for batch in sorted((int(value) for column, _, value in names if column == "batch"), reverse=True):
+            if batch < limit:
+                yield self.spark.read.schema(self.schema).parquet(subfolder(self.folder, f"{batch=}"))
+
+
+def highest(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """For each key, the row that is highest in ``column``."""
+    return top_rows(rows, key, [f"{column} DESC"], 1, "_place").drop("_place")
 
 
 def no_rows(stream: DataFrame) -> DataFrame:
@@ -37,9 +85,12 @@ def touched_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], table: IncrementalTable, interval: str | None
-) -> LiveTable:
-    """Call ``write`` with each batch and its number, which is the same if the batch is replayed."""
+    stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, interval: str | None
+) -> StreamingQuery:
+    """Call ``write`` with each batch and its number, which is the same if the batch is replayed.
+
+    Spark's checkpoint goes to ``_progress`` in the folder, where readers of the table pass over it.
+    """
     blank = no_rows(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -49,10 +100,11 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return LiveTable(writer.option("checkpointLocation", subfolder(table.folder, "progress")).start(), table)
+    return writer.option("checkpointLocation", subfolder(folder, "_progress")).start()
 
 
 def upsert_changes(changes: DataFrame, folder: str, key: Sequence[str], interval: str | None) -> LiveTable:
-    """Keep a table equal to a streaming aggregation by writing only the groups that each batch changed."""
-    table = IncrementalTable(changes.sparkSession, folder, changes.schema, key)
-    return start(changes, table.upsert, table, interval)
+    """Follow a streaming aggregation by writing only the groups that each batch changed. The latest row stands."""
+    written = BatchFolders.like(changes, folder)
+    query = start(changes, written.write, folder, interval)
+    return LiveTable(query, lambda: highest(written.history(), key, "batch").drop("batch"))

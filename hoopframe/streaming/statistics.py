@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopframe.jobs.corrections import merge_updates, open_stats_table
+from hoopframe.jobs.corrections import open_stats_table, winning_updates, with_updates
 from hoopframe.operators.careers import CAREER_MEASURES, displayed
 from hoopframe.operators.csv_parsing import REJECTED_COLUMNS, STATS_LAYOUT, CsvLayout, parse_lines, ranked_files
 from hoopframe.operators.leaders import TOP_SCORERS, contenders, rank_in_seasons
 from hoopframe.operators.ranking import running_total
 from hoopframe.operators.requests import select_players
 from hoopframe.sources.files import number_lines, stream_csv_text
-from hoopframe.sources.incremental import IncrementalTable
 from hoopframe.sources.schemas import ddl
 from hoopframe.sources.tables import run_together
 from hoopframe.sources.workspace import materialize, subfolder
-from hoopframe.streaming.runner import LiveTable, no_rows, start, touched_by, upsert_changes
+from hoopframe.streaming.runner import BatchFolders, LiveTable, no_rows, start, touched_by, upsert_changes
 
 # The portions of a batch are numbered in the low bits of its number.
 PORTION_BITS = 24
@@ -31,15 +30,15 @@ class GrowingLoad:
     def __init__(self, spark: SparkSession, output: str, layout: CsvLayout = STATS_LAYOUT) -> None:
         folder = subfolder(output, layout.table)
         self.layout = layout
-        self.accepted = IncrementalTable(spark, folder, StructType.fromDDL(ddl(layout.columns)))
-        self.rejected = IncrementalTable(spark, f"{folder}_rejected", StructType.fromDDL(ddl(REJECTED_COLUMNS)))
+        self.accepted = BatchFolders(spark, folder, StructType.fromDDL(ddl(layout.columns)))
+        self.rejected = BatchFolders(spark, f"{folder}_rejected", StructType.fromDDL(ddl(REJECTED_COLUMNS)))
 
     def append(self, lines: DataFrame, number: int) -> None:
         """Add whole files. Their row ids carry on from those of the latest batch that stored any."""
-        ranks = (ranked_files(rows, self.layout) for rows in self.accepted.latest_first())
+        ranks = (ranked_files(rows, self.layout) for rows in self.accepted.before(number))
         rows, rejected = parse_lines(lines, self.layout, earlier_files=next(filter(None, ranks), 0))
-        set_aside = partial(self.rejected.append, rejected, number)
-        run_together(lines.sparkSession, partial(self.accepted.append, rows, number), set_aside)
+        set_aside = partial(self.rejected.write, rejected, number)
+        run_together(lines.sparkSession, partial(self.accepted.write, rows, number), set_aside)
 
 
 def load_arriving_files(
@@ -56,7 +55,8 @@ def load_arriving_files(
     def write(text: DataFrame, number: int) -> None:
         load.append(materialize(number_lines(text, layout.source)), number)
 
-    return start(stream_csv_text(spark, inbox, files_per_batch), write, load.accepted, interval)
+    query = start(stream_csv_text(spark, inbox, files_per_batch), write, load.accepted.folder, interval)
+    return LiveTable(query, load.accepted.read)
 
 
 def load_arriving_lines(
@@ -75,10 +75,11 @@ def load_arriving_lines(
 
     def write(batch: DataFrame, number: int) -> None:
         for portion, files in enumerate(_portions(batch, lines_per_commit), start=number << PORTION_BITS):
-            if not (load.accepted.has_batch(portion) and load.rejected.has_batch(portion)):
+            if not (load.accepted.has(portion) and load.rejected.has(portion)):
                 load.append(files, portion)
 
-    return start(lines.where(F.col("source") == layout.source), write, load.accepted, interval)
+    query = start(lines.where(F.col("source") == layout.source), write, load.accepted.folder, interval)
+    return LiveTable(query, load.accepted.read)
 
 
 def _portions(lines: DataFrame, size: int) -> list[DataFrame]:
@@ -104,19 +105,26 @@ def keep_career_stats(stats: DataFrame, output: str, interval: str | None = None
 def keep_top_scorers(
     stats: DataFrame, bios: DataFrame, output: str, limit: int = TOP_SCORERS, interval: str | None = None
 ) -> LiveTable:
-    """Keep ``top_scorers`` current. Each batch competes with the stored boards, which are all the state."""
+    """Keep ``top_scorers`` current. Each batch competes with the boards of the one before, which are all the state."""
     rows = stats.where("season IS NOT NULL").select("season", "stat_id", "player", "team", "pts")
-    schema = rank_in_seasons(contenders(no_rows(rows), bios, limit), "pts", limit).schema
-    table = IncrementalTable(stats.sparkSession, subfolder(output, "top_scorers"), schema)
+    blank = rank_in_seasons(contenders(no_rows(rows), bios, limit), "pts", limit)
+    boards = BatchFolders.like(blank, subfolder(output, "top_scorers"))
 
     def write(batch: DataFrame, number: int) -> None:
-        field = contenders(batch, touched_by(batch, bios, "player"), limit).unionByName(table.read().drop("rank"))
-        table.replace(rank_in_seasons(field, "pts", limit), number)
+        holders = next(boards.before(number), blank).drop("rank")
+        field = contenders(batch, touched_by(batch, bios, "player"), limit).unionByName(holders)
+        boards.write(rank_in_seasons(field, "pts", limit), number)
 
-    return start(rows, write, table, interval)
+    return LiveTable(start(rows, write, boards.folder, interval), lambda: next(boards.before(), blank))
 
 
 def apply_corrections(stats: DataFrame, updates: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Merge a stream of updates, in any order and with repeats, into a stored copy of the static ``stats``."""
-    table = open_stats_table(stats, output)
-    return start(updates, lambda batch, _: merge_updates(table, batch), table, interval)
+    """Correct a stored copy of the static ``stats`` by a stream of updates, in any order and with repeats.
+
+    A batch only adds its winning updates to ``corrections``, and these are applied on reading. Passing them to
+    ``merge_updates`` at any time writes them into the stored copy, and changes no result.
+    """
+    open_stats_table(stats, output)
+    log = BatchFolders.like(updates, subfolder(output, "corrections"))
+    query = start(updates, lambda batch, number: log.write(winning_updates(batch), number), log.folder, interval)
+    return LiveTable(query, lambda: with_updates(open_stats_table(stats, output), log.read()))

@@ -19,7 +19,7 @@ def test_a_query_is_run_and_stored_with_its_tables(spark, odd_folder, tmp_path):
     main(["run", "stat_row_validation", "--data", odd_folder, "--output", str(tmp_path)])
     stored = read_output(spark, tmp_path, "stat_row_validation_result")
     assert_matches_sql(stored, STATED_IN_SQL["stat_row_validation"], odd_folder)
-    assert any(tmp_path.glob("validated_stats/*/verdict=clean"))
+    assert any(tmp_path.glob("validated_stats/verdict=clean"))
 
 
 def test_a_player_is_looked_up(spark, odd_folder, capsys):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from hoopframe.sources.tables import stream_table
-from hoopframe.streaming.statistics import GrowingLoad, load_arriving_files, load_arriving_lines
+from hoopframe.sources.tables import read_table, stream_table
+from hoopframe.streaming.assistant_logs import keep_conversation_buffers
+from hoopframe.streaming.statistics import GrowingLoad, apply_corrections, load_arriving_files, load_arriving_lines
 from tests.odd_tables import OddTables
 from tests.support import QUERIES, STATED_IN_SQL, arrow_table, assert_matches_sql, at, tuples, write_files, write_tables
 
@@ -27,7 +29,7 @@ STREAMED_TABLES = {
 
 def forget_last_batch(output):
     """Leave the stream as if it had stopped after writing its last batch but before noting that."""
-    (commits,) = output.glob("*/progress/commits")
+    (commits,) = output.glob("*/_progress/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -49,6 +51,27 @@ def test_shuffled_arrivals_with_stops_and_a_replay(spark, tmp_path, name, stream
             forget_last_batch(output)
         pq.write_table(arrow_table(streamed, arrivals[part]), inbox / f"part-{part}.parquet")
         assert_matches_sql(QUERIES[name](spark, str(tmp_path), str(output)), STATED_IN_SQL[name], str(tmp_path))
+    (progress,) = output.glob("*/_progress")
+    assert spark.read.parquet(str(progress.parent)).select("batch").distinct().count() == 3
+
+
+@pytest.mark.parametrize("streamed", ["stat_updates", "chat_messages"])
+def test_a_batch_reads_nothing_that_earlier_ones_stored(spark, tmp_path, streamed):
+    inbox, output = tmp_path / "in" / f"{streamed}.parquet", tmp_path / "out"
+    stats = read_table(spark, write_tables(tmp_path, season_stats=[{"pts": 1.0}]), "season_stats")
+    jobs = {"stat_updates": partial(apply_corrections, stats), "chat_messages": keep_conversation_buffers}
+    inbox.mkdir(parents=True)
+    running = jobs[streamed](stream_table(spark, str(inbox.parent), streamed), str(output), interval="0 seconds")
+    for part in range(2):
+        row = {"stat_id": 1, "conv_id": 1, "issued_at": at(part), "sent_at": at(part)}
+        pq.write_table(arrow_table(streamed, [row]), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(inbox / f"part-{part}.parquet")
+        running.query.processAllAvailable()
+        # The damage is made up for the test: a batch that opened any of these files would fail.
+        for stored in output.rglob("*.parquet"):
+            stored.write_bytes(b"unreadable")
+    running.query.stop()
+    assert len(list(output.glob("*/batch=*"))) == 2
 
 
 def test_a_stream_of_corrections_can_follow_a_batch_merge(spark, tmp_path):
