@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.models.linear import fit_linear
+from hoopframe.operators.careers import career_means
+from hoopframe.operators.joins import join_skewed
+from hoopframe.operators.requests import select_players
+from hoopframe.operators.similarity import CareerSpace, is_complete
+from hoopframe.sources.workspace import materialize
 
 FIRST_TRAINING_SEASON = 1985
 ESTIMATED = ("stl", "blk")
@@ -13,9 +18,14 @@ ESTIMATED = ("stl", "blk")
 PREDICTORS = ("games", "pts", "trb", "ast", "ws")
 
 
-def with_estimates(stats: DataFrame, first_training_season: int = FIRST_TRAINING_SEASON) -> DataFrame:
-    """Add non-negative ``stl_estimate`` and ``blk_estimate``. A missing predictor takes its training mean."""
-    training = stats.where(f"season >= {int(first_training_season)}")
+def with_estimates(
+    stats: DataFrame, first_training_season: int = FIRST_TRAINING_SEASON, known: DataFrame | None = None
+) -> DataFrame:
+    """Add non-negative ``stl_estimate`` and ``blk_estimate``. A missing predictor takes its training mean.
+
+    The models learn from the later seasons of the ``known`` rows, which by default are all of ``stats``.
+    """
+    training = (stats if known is None else known).where(f"season >= {int(first_training_season)}")
     means = training.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in PREDICTORS)).first()
     features = [f"coalesce({name}, {mean!r}D)" for name, mean in zip(PREDICTORS, means)]
     fitted = {name: fit_linear(training, features, name) or "0D" for name in ESTIMATED}
@@ -33,3 +43,28 @@ def fill_defense(stats: DataFrame) -> DataFrame:
     """The statistics with estimates in place of missing steals and blocks. Blank rows stay blank."""
     filled = {name: F.expr(f"coalesce({name}, if(games IS NULL, NULL, {name}_estimate))") for name in ESTIMATED}
     return with_estimates(stats).withColumns(filled).selectExpr(*stats.columns)
+
+
+def backtest_similarity(
+    stats: DataFrame, bios: DataFrame, first_known_season: int = FIRST_TRAINING_SEASON
+) -> DataFrame:
+    """How far lists of nearest players move when steals and blocks are estimated, tried where the truth is known.
+
+    Every complete career that began before ``first_known_season`` has both hidden from the models. It gets its
+    true means and their estimates, its ``known_nearest`` and ``estimated_nearest`` players, and how many of
+    those are ``shared``. In the second search all hidden careers carry estimates, as targets and as candidates.
+    """
+    known = CareerSpace.build(stats, bios)
+    early = select_players(stats.where(f"season < {int(first_known_season)}")).select("player").distinct()
+    rows = with_estimates(select_players(stats, early), first_known_season, join_skewed(stats, early, "player", "anti"))
+    estimates = career_means(rows.where("pts IS NOT NULL"), [f"{name}_estimate" for name in ESTIMATED])
+    hidden = materialize(known.vectors.where(is_complete()).select("player", *ESTIMATED).join(estimates, "player"))
+
+    beside = known.vectors.join(hidden.drop(*ESTIMATED), "player", "left")
+    swapped = beside.withColumns({name: F.coalesce(f"{name}_estimate", name) for name in ESTIMATED})
+    compared = hidden
+    for name, space in {"known_nearest": known, "estimated_nearest": CareerSpace(materialize(swapped))}.items():
+        in_order = F.expr("sort_array(collect_list(struct(rank, player))).player")
+        lists = space.nearest(hidden).groupBy("target").agg(in_order).toDF("player", name)
+        compared = compared.join(lists, "player", "left").withColumn(name, F.coalesce(name, F.array()))
+    return compared.selectExpr("*", "size(array_intersect(known_nearest, estimated_nearest)) AS shared")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.jobs import derived
-from hoopframe.models.defense import fill_defense
+from hoopframe.models.defense import backtest_similarity, fill_defense
 from hoopframe.operators import similarity
 from hoopframe.operators.requests import logged_calls
 from hoopframe.sources.tables import read_tables
@@ -41,6 +41,11 @@ def similar_players_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_players(fill_defense(stats), bios)
 
 
+def all_eras_similarity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far early players' nearest players move when their known steals and blocks are hidden and estimated."""
+    return backtest_similarity(*read_tables(spark, data_dir, "season_stats", "player_bios"))
+
+
 def similar_player_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pools of substitutes: players joined by chains of mutual similarity."""
     return similarity.substitute_groups(*read_tables(spark, data_dir, "season_stats", "player_bios"))

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from hoopframe.functions.distance import CAREER_DISTANCE, FEATURES
 from hoopframe.jobs.derived import write_archetypes
 from hoopframe.models.archetypes import find_archetypes
-from hoopframe.models.defense import estimate_defense
+from hoopframe.models.defense import backtest_similarity, estimate_defense
 from hoopframe.models.outlook import next_season_outlook
 from hoopframe.models.positions import classify_positions
 from hoopframe.models.ratings import era_adjusted_ratings
 from hoopframe.models.routing import route_questions
+from hoopframe.operators.similarity import CareerSpace, is_complete
 from hoopframe.plans.shared_sql import SEASON_ROWS, VECTORS
 from hoopframe.plans.similarity import similar_players_all_eras
 from hoopframe.sources.tables import read_output, read_table, read_tables
+from hoopframe.sources.workspace import materialize
 from tests.support import assert_same_rows, at, data_dir, records, run_sql, table, tuples, write_tables
 
 
@@ -189,3 +191,27 @@ def test_routing_learns_a_tool_that_one_question_in_a_thousand_needs(spark):
     calls = [{"message_id": number, "tool": "profile" if number <= 3000 else "playoffs"} for number in range(1, 3004)]
     routed = route_questions(table(spark, "chat_messages", turns), table(spark, "tool_calls", calls))
     assert set(tuples(routed, "label", "predicted")) == {("profile", "profile"), ("playoffs",) * 2, (None, "playoffs")}
+
+
+def test_hidden_defense_is_estimated_far_better_than_by_the_average(spark):
+    stats, bios = read_tables(spark, data_dir("sf0.1"), "season_stats", "player_bios")
+    rows, space = records(backtest_similarity(stats, bios)), CareerSpace.build(stats, bios)
+    hidden = [row["player"] for row in rows]
+    is_hidden, vectors = F.col("player").isin(hidden), space.vectors
+    for name in ("stl", "blk"):
+        average = space.vectors.where(is_complete()).where(~is_hidden).select(F.avg(name)).first()[0]
+        error = sum(abs(row[name] - row[f"{name}_estimate"]) for row in rows)
+        assert error <= 0.6 * sum(abs(row[name] - average) for row in rows)
+        vectors = vectors.withColumn(name, F.when(is_hidden, average).otherwise(F.col(name)))
+    known = [(row["player"], rank, name) for row in rows for rank, name in enumerate(row["known_nearest"], start=1)]
+    assert len(rows) > 1000 and sorted(known) == tuples(space.nearest(hidden), "target", "rank", "player")
+    by_average = set(tuples(CareerSpace(materialize(vectors)).nearest(hidden), "target", "player"))
+    assert sum(row["shared"] for row in rows) >= 1.25 * len(by_average & {row[::2] for row in known})
+
+
+def test_hidden_defense_does_not_reach_its_estimates(spark):
+    stats, bios = read_tables(spark, data_dir("sf0.001"), "season_stats", "player_bios")
+    is_early = F.expr("min(season) OVER (PARTITION BY player) < 1985")
+    altered = stats.withColumns({name: F.col(name) + F.when(is_early, 50).otherwise(0) for name in ("stl", "blk")})
+    estimates = ("player", "stl_estimate", "blk_estimate")
+    assert_same_rows(*(tuples(backtest_similarity(rows, bios), *estimates) for rows in (stats, altered)))
