@@ -19,7 +19,9 @@ from hoopframe.sources.workspace import materialize
 
 Kernel = Callable[[pa.Array], Sequence]
 ROWS_AT_ONCE = 64
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a row of a few numbers takes in a broadcast hash table.
+HASH_ENTRY_BYTES = 64
+PLAIN_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -31,6 +33,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def plain_words() -> Column:
+    """The runs of ASCII letters and digits and of other than ASCII characters in ``text``, with A-Z lower-cased."""
+    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(PLAIN_WORD), 0)
+
+
 def document_key() -> Column:
     """Tells documents apart where ids are null or repeated. Rows equal in id and text are one document."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
@@ -45,13 +52,7 @@ def as_fraction(threshold: float) -> Fraction:
 
 def settle(rows: DataFrame) -> DataFrame:
     """``materialize``, and have Spark free the shuffle files behind it now instead of at its next clean-up."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(rows)
-    finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(rows, free_shuffles=True)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -107,7 +108,7 @@ def with_facts(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """
     key_column, *names = facts.columns
     match, found = unused_name(rows, "_match"), unused_name(rows, "_found")
-    packed = materialize(facts.select(F.col(key_column).alias(match), F.struct(*names).alias(found)))
+    packed = settle(facts.select(F.col(key_column).alias(match), F.struct(*names).alias(found)))
     joined = rows.withColumn(match, key).join(broadcast_if_small(packed), match, "left")
     return _unpack(joined.drop(match), found, names)
 

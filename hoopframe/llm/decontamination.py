@@ -13,11 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import as_fraction, document_key, lower_ascii, whole_text, with_facts
+from hoopframe.llm.columns import PLAIN_WORD, as_fraction, document_key, plain_words, whole_text, with_facts
 from hoopframe.operators.joins import join_skewed
 from hoopframe.sources.workspace import materialize
 
-WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # A sieve has at most this many rows of two longs, however large the benchmark is, so it can be broadcast.
 SIEVE_SLOTS = 1 << 20
 
@@ -37,7 +36,7 @@ def find_contamination(
 
     A null text has no words, and an item without words has no window. An item with a null id hits words but
     is not listed. Repeated items count once, repeated documents each get the result, and either table may
-    be empty.
+    be empty. Texts are read whole, so each one must fit in a task.
     """
     sources = materialize(_windows(benchmark, window_words))
     share, whole = as_fraction(containment).as_integer_ratio()
@@ -46,13 +45,13 @@ def find_contamination(
     windows = windows.selectExpr("*", "size(window) - width + 1 AS n", needed)
     widths = [row.width for row in windows.select("width").distinct().collect()] or [shingle_words]
 
-    corpus = docs.select(document_key(), _words().alias("words"))
+    corpus = docs.select(document_key(), plain_words().alias("words"))
     prefixes = materialize(_rarest_shingles(windows, corpus, widths))
     hits = _occurrences(_sieved_shingles(corpus, widths, prefixes), prefixes, window_words)
     found = with_facts(docs, document_key(), _per_document(hits, sources))
     return found.withColumns(
         {
-            "n_words": F.regexp_count(whole_text(), F.lit(WORD)).cast("long"),
+            "n_words": F.regexp_count(whole_text(), F.lit(PLAIN_WORD)).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)),
             "hit_spans": F.coalesce("hit_spans", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -61,12 +60,8 @@ def find_contamination(
     )
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0)
-
-
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
+    items = benchmark.select("item_id", plain_words().alias("words")).where("size(words) > 0")
     starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {int(size)} + 1, 1))) AS start")
     return starts.selectExpr("item_id", f"slice(words, start, {int(size)}) AS window").distinct()
 

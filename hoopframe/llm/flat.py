@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITESPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_FIRST, MIX_SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 

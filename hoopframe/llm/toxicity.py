@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hoopframe.llm.columns import whole_text, with_kernel
-from hoopframe.llm.flat import GOLDEN, find_words, flat_bytes, mix, owners, slices, span_hashes
+from hoopframe.llm.flat import GOLDEN, NOT_ALPHANUMERIC, find_words, flat_bytes, mix, owners, slices, span_hashes
 from hoopframe.llm.training import labelled_sample, sigmoid
 
 HASH_BITS = 22
@@ -29,7 +29,6 @@ PAIR_DISTANCES = (1, 2, 3)
 STEM_BYTES = range(4, 9)
 # Added to both counts of a feature before they are compared, so that a rare one cannot look decisive by chance.
 PRIOR_COUNT = 10
-ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN\p{So}]"
 
 
@@ -58,7 +57,7 @@ class ToxicityModel:
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and of the feature, for every lower-cased word, stem and pair of words."""
     data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "))
-    words = find_words(data, offsets, ASCII_SEPARATORS)
+    words = find_words(data, offsets, NOT_ALPHANUMERIC)
     hashes, text = span_hashes(data, words.starts, words.ends), owners(words.offsets)
     found = [(text, hashes)]
     for size in STEM_BYTES:
