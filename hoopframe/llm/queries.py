@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopframe.llm import whitening
 from hoopframe.llm.bpe import BytePairCodec, encode_and_decode
 from hoopframe.llm.chat_packing import pack_conversations, unpack_conversations
 from hoopframe.llm.columns import map_rows
@@ -22,7 +23,9 @@ from hoopframe.llm.fertility import FertilityMeter, apply_bands, fit_bands, meas
 from hoopframe.llm.flat import flat_items
 from hoopframe.llm.jaccard_join import jaccard_components
 from hoopframe.llm.language_id import identify_languages, train_language_identifier
+from hoopframe.llm.lexical_search import search_documents
 from hoopframe.llm.line_dedup import deduplicate_lines
+from hoopframe.llm.passage_dedup import remove_repeated_passages
 from hoopframe.llm.quality_classifier import score_quality, train_quality_model
 from hoopframe.llm.toxicity import score_toxicity, train_toxicity_model
 from hoopframe.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -127,6 +130,51 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in a 200-byte string that occurs twice, and a digest of the rest."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_bytes=200).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, limit=50, k1=2.0, b=0.5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding, on a grid of 64ths, with figures of the fit.
+
+    ``deviation`` is the squared distance from the mean of the ``n`` distinct vectors, times ``n`` squared. It is
+    exact, and null where it does not fit 64 bits.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(whitening.is_finite("embedding"))
+    rows = finite.selectExpr("vec_id", "transform(embedding, entry -> try_add(floor(64 * double(entry)), 1000000)) x")
+    distinct = whitening.distinct_vectors(rows, "x")
+    fit = whitening.fit_whitening(distinct, components=16, count_copies=False)
+    results = materialize(whitening.whiten_distinct(distinct, fit))
+    joined = whitening.join_back(rows, "x", _with_deviations(results).drop("copies"))
+    explained = F.lit(fit.explained.tolist()).cast("array<double>")
+    return joined.selectExpr("*", "posexplode(whitened) AS (axis, value)").select(
+        *map(F.expr, ("vec_id", "axis + 1 AS component", "n", "deviation", "value AS whitened")),
+        explained[F.col("axis")].alias("explained"),
+        F.lit(whitening.identity_error(results)).alias("identity_error"),
+    )
+
+
+def _with_deviations(distinct: DataFrame) -> DataFrame:
+    by_dimension = distinct.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_dimension.collect())]).cast("array<long>")
+    gaps = F.zip_with("vector", sums, lambda entry, total: F.try_subtract(F.try_multiply("n", entry), total))
+    squares = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return distinct.withColumn("n", F.lit(distinct.count()).cast("long")).withColumn("deviation", squares)
+
+
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 

@@ -71,3 +71,43 @@ BENCHMARK_CONTAMINATION = f"""
     SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(items, 0) AS n_items,
            sha256(coalesce(listed, '')) AS items_sha256, n IS NOT NULL AS contaminated
     FROM corpus LEFT JOIN hits USING (doc_id)"""
+
+REPEATED_BYTES = """
+    WITH strings AS (
+        SELECT doc_id, start, substr(hex(text), 2 * start + 1, 400) AS digits
+        FROM (SELECT doc_id, text, unnest(range(strlen(text) - 199)) AS start FROM documents)),
+    repeats AS (SELECT doc_id, start FROM strings QUALIFY count(*) OVER (PARTITION BY digits) > 1),
+    steps AS (
+        SELECT doc_id, start - lag(start, 1, -201) OVER (PARTITION BY doc_id ORDER BY start) AS step FROM repeats),
+    totals AS (
+        SELECT doc_id, sum(least(step, 200)) AS removed, count_if(step > 200) AS spans FROM steps GROUP BY doc_id)
+    SELECT doc_id, coalesce(strlen(text), 0) AS n_bytes, coalesce(removed, 0)::BIGINT AS n_removed,
+           coalesce(spans, 0)::BIGINT AS n_spans
+    FROM documents LEFT JOIN totals USING (doc_id)"""
+
+BENCHMARK_SEARCH = f"""
+    WITH corpus AS (SELECT doc_id, {_PLAIN_WORDS} AS terms, len(terms) AS n FROM documents WHERE n > 0),
+    whole AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM corpus),
+    postings AS (
+        SELECT doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT doc_id, n, unnest(terms) AS term FROM corpus) GROUP BY doc_id, n, term),
+    parts AS (
+        SELECT item_id, doc_id, tf, floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS weight,
+               50 + 50 * n * n_documents // n_terms AS damping
+        FROM (SELECT DISTINCT item_id, unnest({_PLAIN_WORDS}) AS term FROM benchmark)
+        JOIN postings USING (term), whole),
+    scores AS (
+        SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 20 * damping)))::BIGINT AS score
+        FROM parts GROUP BY item_id, doc_id HAVING score > 0)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+    FROM scores QUALIFY rank <= 50"""
+
+EMBEDDING_DEVIATIONS = """
+    WITH gridded AS (
+        SELECT vec_id, list_transform(embedding, lambda entry: floor(64 * entry::DOUBLE)::BIGINT + 1000000) AS x
+        FROM embeddings WHERE len(list_filter(embedding, lambda entry: isfinite(entry))) = len(embedding)),
+    entries AS (
+        SELECT x, generate_subscripts(x, 1) AS dimension, unnest(x) AS entry FROM (SELECT DISTINCT x FROM gridded)),
+    totals AS (SELECT dimension, count(*) AS n, sum(entry) AS total FROM entries GROUP BY dimension)
+    SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+    FROM gridded JOIN entries USING (x) JOIN totals USING (dimension) GROUP BY vec_id, n"""

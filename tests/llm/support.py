@@ -106,8 +106,8 @@ def components(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         expected = pa.table(connection.sql(sql))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(records(result), expected.to_pylist())
