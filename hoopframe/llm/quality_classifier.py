@@ -110,7 +110,7 @@ def train_quality_model(
     """Fit the network with Adam. ``labels`` has ``doc_id`` and ``label``, which is 1 for good quality.
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes``; see ``labelled_sample``.
-    Both classes weigh the same. Without any labelled document, the model scores everything 0.5.
+    Both classes weigh the same. Unless both have a labelled document, the model scores everything 0.5.
     """
     texts, targets = labelled_sample(docs, labels, max_rows, max_bytes)
     random = np.random.default_rng(seed)
@@ -136,5 +136,6 @@ def score_quality(docs: DataFrame, model: ByteConvNet) -> DataFrame:
 
     A null text scores as an empty one, which is one chunk of padding. Each row is scored on its own without
     a shuffle, so repeated rows stay repeated and an empty table stays empty.
+    Texts are read whole, so each one must fit in a task.
     """
     return with_kernel(docs, whole_text(), lambda texts: [model.probabilities(texts)], "quality_score double")

@@ -136,7 +136,8 @@ def train_toxicity_model(
     """Fit the model. ``labels`` has ``doc_id`` and ``label``, which is 1 for a toxic document.
 
     It learns from a sample of at most ``max_rows`` whole texts and ``max_bytes``, of which toxic ones may
-    fill half however rare they are; see ``labelled_sample``. Without any, the model scores everything 0.5.
+    fill half however rare they are; see ``labelled_sample``. Unless both classes have a labelled document, the
+    model scores everything 0.5.
     """
     texts, targets = labelled_sample(docs, labels, max_rows, max_bytes)
     return fit_ftrl(_examples(texts), targets, epochs, alpha, beta, l1, l2)
@@ -155,5 +156,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no words gets the score of the bias alone. Each row is scored on its own
     without a shuffle, so repeated rows stay repeated and an empty table stays empty.
+    Texts are read whole, so each one must fit in a task.
     """
     return with_kernel(docs, whole_text(), lambda texts: [model.probabilities(texts)], "toxicity_score double")

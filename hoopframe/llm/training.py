@@ -17,6 +17,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     ``labels`` has ``doc_id`` and ``label``. Rows with a null id, without a document, or with a label other
     than 0 and 1 are passed over, and copies of a text count once per class. Texts are drawn in the order of
     their hashes, so the sample depends neither on ids nor on partitioning. Only the drawn texts are moved.
+    One class alone teaches no difference, so the sample is then empty.
     """
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     sizes = texts.selectExpr("doc_id", "draw", "octet_length(text) AS size")
@@ -31,6 +32,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         if size <= room[label]:
             room[label] -= size
             drawn.append({"draw": draw, "label": label})
+    drawn = drawn if {row["label"] for row in drawn} == {0, 1} else []
     chosen = pa.Table.from_pylist(drawn, pa.schema({"draw": pa.int64(), "label": pa.int32()}))
     fetched = texts.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), "draw").drop("doc_id").distinct()
     sample = fetched.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +16,7 @@ import pytest
 from hoopframe.llm import queries
 from hoopframe.llm.quality_classifier import (
     CHUNK_BYTES,
+    CHUNK_STRIDE,
     FILTER_WIDTH,
     PADDING,
     ByteConvNet,
@@ -19,7 +24,7 @@ from hoopframe.llm.quality_classifier import (
     score_quality,
     train_quality_model,
 )
-from hoopframe.llm.toxicity import score_toxicity, train_toxicity_model
+from hoopframe.llm.toxicity import fit_ftrl, hashed_features, score_toxicity, train_toxicity_model
 from hoopframe.llm.training import labelled_sample
 from tests.llm.support import ODD_TEXTS, assert_clutter_survives, cluttered, documents, prose, table, write_tables
 from tests.support import data_dir, records, tuples
@@ -58,6 +63,68 @@ def test_every_run_of_bytes_lies_in_a_chunk(length):
     assert all(any(text[start : start + 16] in chunk for chunk in own) for start in range(length))
 
 
+@pytest.mark.parametrize("text", ["", "ab", "Größe 🏀 " * 9, prose(250, seed=3)])
+def test_the_network_matches_plain_loops(text):
+    model, symbols = random_network(), [*text.encode(), *[PADDING] * (CHUNK_BYTES - len(text.encode()))]
+
+    def peak(start, feature):
+        places = range(start, start + CHUNK_BYTES - FILTER_WIDTH + 1)
+        sums = (sum(model.filters[tap, symbols[at + tap], feature] for tap in range(FILTER_WIDTH)) for at in places)
+        return max(0, max(sums) + model.filter_bias[feature])
+
+    last = len(symbols) - CHUNK_BYTES
+    peaks = [[peak(start, feature) for start in (*range(0, last, CHUNK_STRIDE), last)] for feature in range(3)]
+    logit = math.sumprod([*map(np.mean, peaks), *map(max, peaks)], model.head) + model.head_bias[0]
+    assert model.probabilities(pa.array(["before", text, "after"]))[1] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_hashed_features_stand_for_words_stems_bigrams_and_skip_grams():
+    def plain(text):
+        words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+        stems = [("stem", word[:size]) for word in words for size in range(4, 9) if len(word) >= size]
+        return [*words, *stems, *((gap > 1, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:]))]
+
+    def usage(pairs):
+        """Which texts have each feature and how often, whatever the features are called."""
+        texts_of = defaultdict(list)
+        for number, feature in pairs:
+            texts_of[feature].append(number)
+        return sorted(map(sorted, texts_of.values()))
+
+    texts = ["", "One", "one, two; ONE «two» three_four", "two one Größenwahn größer", prose(12, 0), prose(14, 0)]
+    expected = [(number, feature) for number, text in enumerate(texts) for feature in plain(text)]
+    assert usage(zip(*hashed_features(pa.array(texts)))) == usage(expected)
+
+
+def test_the_fit_matches_ftrl_one_coordinate_at_a_time():
+    generator, (epochs, alpha, beta, l1, l2) = random.Random(0), (3, 0.5, 1.0, 0.2, 0.1)
+    targets = [int(n % 3 == 0) for n in range(90)]
+    examples = [generator.sample(range(10 * label, 30 + 10 * label), 8) for label in targets]
+    counts = [Counter(f for own, label in zip(examples, targets) if label == side for f in own) for side in (0, 1)]
+    whole = sum(own.total() + 1 for own in counts)
+    x = [abs(math.log(np.divide(*(own[f] * whole / (own.total() + 1) + 10 for own in counts)))) for f in range(40)]
+    z, n, bias, bias_n, order = [0.0] * 40, [0.0] * 40, 0.0, 0.0, np.random.default_rng(0)
+
+    def weight(f, epoch):
+        excess = max(abs(z[f]) - l1 * epoch, 0)
+        return -math.copysign(excess, z[f]) / ((beta + math.sqrt(n[f])) / alpha + l2 * epoch)
+
+    for epoch in range(1, epochs + 1):
+        for at in order.permutation(len(examples)):
+            w = {f: weight(f, epoch) for f in examples[at]}
+            error = 1 / (1 + math.exp(-bias - sum(w[f] * x[f] for f in w))) - targets[at]
+            for f in w:
+                gradient = error * x[f]
+                z[f] += gradient - (math.sqrt(n[f] + gradient**2) - math.sqrt(n[f])) / alpha * w[f]
+                n[f] += gradient**2
+            bias_n += error**2
+            bias -= alpha * error / (beta + math.sqrt(bias_n))
+    model = fit_ftrl(list(map(np.array, examples)), np.array(targets), epochs, alpha, beta, l1, l2)
+    expected = {f: weight(f, epochs) * x[f] for f in range(40) if weight(f, epochs)}
+    assert 0 < len(expected) < 40 and dict(zip(model.features, model.weights)) == pytest.approx(expected, abs=1e-4)
+    assert model.bias == pytest.approx(bias, abs=1e-4)
+
+
 def test_gradients_match_finite_differences():
     model, texts, targets = random_network(), pa.array(["", "short", prose(150, seed=2)]), np.array([0, 1, 1])
 
@@ -96,6 +163,14 @@ def test_held_out_labels_do_not_reach_a_score(spark, tmp_path):
     assert scores[0] == scores[1] and all(predicted == doc_id % 2 for doc_id, _, _, predicted in scores[0])
 
 
+def test_held_out_labels_do_not_reach_a_quality_score(spark, tmp_path):
+    docs, scores = [(n, prose(12, n) + " $$$" * (1 - n % 2)) for n in range(60)], []
+    for flip in (0, 1):
+        marks = [(n, n % 2 ^ (flip and zlib.crc32(b"%d" % n) % 4 == 2)) for n in range(60)]
+        scores.append(tuples(queries.quality_scores(spark, write_tables(tmp_path, documents=docs, labels=marks))))
+    assert scores[0] == scores[1] and all(predicted == doc_id % 2 for doc_id, _, _, predicted in scores[0])
+
+
 def test_skip_grams_catch_a_phrase_anywhere_with_few_weights(spark):
     def text(seed, toxic):
         first, second = ("utter", "turnip") if toxic else ("turnip", "utter")
@@ -137,3 +212,8 @@ class TestOnOddTables:
         model = train(documents(spark, []), labels(spark, []), **options)
         assert tuples(score(documents(spark, [None, "some text"]), model), column) == [(0.5,), (0.5,)]
         assert score(documents(spark, []), model).isEmpty()
+
+    @pytest.mark.parametrize("label", [0, 1])
+    def test_with_labels_of_one_class_the_model_is_undecided(self, spark, train, score, column, options, label):
+        docs = documents(spark, ["labelled", "other"])
+        assert tuples(score(docs, train(docs, labels(spark, [(0, label)]), **options)), column) == [(0.5,), (0.5,)]

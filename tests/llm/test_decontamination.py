@@ -77,3 +77,7 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_the_sample_documents(spark):
     assert_matches_sql(benchmark_contamination(spark, data_dir("sf0.01")), BENCHMARK_CONTAMINATION, data_dir("sf0.01"))
+
+
+def test_an_empty_corpus_stays_empty(spark):
+    assert find_contamination(table(spark, "documents", []), table(spark, "benchmark", [(1, "some item")])).isEmpty()
