@@ -1,14 +1,15 @@
-"""The exact best earlier messages for each question, found in tasks of bounded size.
+"""The best earlier messages for each question, found in tasks of bounded size.
 
 A conversation is cut into blocks of consecutive messages. A question is first scored within its own block, which
-settles short conversations and gives it a ``floor``: the score that an older message has to beat. It then visits
-every older block that may hold such a message. Where no block can be ruled out, the work grows with the square of
-the conversation's length, but each pair of blocks is scored on its own.
+settles short conversations and gives it a ``floor``: the score that an older message has to beat. The older
+messages of long conversations are then merged where their vectors are equal, and searched through an index of
+their content, in which their age plays no part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,63 +25,97 @@ ship_with_tasks(__name__)
 
 # From the vectors of questions and of messages: each question's cosines with all the messages.
 Cosines = Callable[[pa.Array, pa.Array], Iterator[np.ndarray]]
-# From questions with their ``floor``, and all messages: each question once for every block that it has to ``visit``.
-Route = Callable[[DataFrame, DataFrame], DataFrame]
 
 BLOCK_MESSAGES = 4096
-MATCHES = "conv_id {conv_id}, message_id {message_id}, recalled_id {message_id}, recalled_at long, score double"
+# An entry of an index stands for up to this many messages with the same vector.
+ENTRY_COPIES = 256
+# Scores are rounded to one part in so many, which lets those tie that are equal but for the order of summation.
+SCORE_STEPS = 1e12
+BEST_FIRST = ("score DESC", "recalled DESC")
+MATCHES = """conv_id {conv_id}, message_id {message_id}, score double,
+    recalled struct<place: int, message_id: {message_id}, sent_at: long>"""
 
 
-def best_earlier(said: DataFrame, cosines: Cosines, route: Route, limit: int, above: float) -> DataFrame:
+@dataclass(frozen=True)
+class OlderMessages:
+    """What is left to search in long conversations.
+
+    ``questions`` has ``conv_id``, ``message_id``, ``vector`` and ``start``, the first place in its block. Each of
+    the ``entries`` has a ``vector`` and its ``copies``, and is known by ``conv_id`` and its ``first`` place.
+    """
+
+    questions: DataFrame
+    entries: DataFrame
+    limit: int
+    above: float
+
+    def open_questions(self, found: DataFrame) -> DataFrame:
+        """The questions whose matches can still improve, with the ``floor`` and ``floor_place`` of the weakest."""
+        weakest = found.where(F.col("rank") == self.limit)
+        weakest = weakest.selectExpr("message_id", "score AS floor", "recalled.place AS floor_place")
+        defaults = {"floor": F.coalesce("floor", F.lit(self.above)), "floor_place": F.coalesce("floor_place", "start")}
+        floored = self.questions.join(weakest, "message_id", "left").withColumns(defaults)
+        return floored.where("floor < 1 OR floor_place < start")
+
+    def improve(self, found: DataFrame, scored: DataFrame) -> DataFrame:
+        """The best matches among those ``found`` and the pairs of a question and an entry that were ``scored``."""
+        latest = f"slice(reverse(filter(copies, copy -> copy.place < start)), 1, {int(self.limit)})"
+        beside = join_skewed(scored, self.entries.drop("vector"), ["conv_id", "first"])
+        matches = beside.selectExpr("conv_id", "message_id", "score", f"explode({latest}) AS recalled")
+        rivals = top_rows(matches, ["message_id"], BEST_FIRST, self.limit).unionByName(found).drop("rank").distinct()
+        return materialize(top_rows(rivals, ["message_id"], BEST_FIRST, self.limit))
+
+
+def best_earlier(
+    said: DataFrame, cosines: Cosines, search: Callable[[OlderMessages, DataFrame], DataFrame], limit: int, above: float
+) -> DataFrame:
     """Rank each question's ``limit`` closest earlier messages that score over ``above``. Ties go to the later one.
 
-    ``said`` has the columns ``conv_id``, ``message_id``, ``sent_at``, ``is_question`` and ``vector``.
+    ``said`` has the columns ``conv_id``, ``message_id``, ``sent_at``, ``is_question`` and ``vector``. ``search``
+    improves the matches from a question's own block by older ones.
     """
     size = min(BLOCK_MESSAGES, GROUP_ROWS.value(said.sparkSession))
     said = materialize(said.where("conv_id IS NOT NULL").withColumn("sent_at", F.unix_micros("sent_at")))
     said = number_rows(said, ["conv_id"], ["sent_at", "message_id"], "place")
-    said = materialize(said.selectExpr("*", f"(place - 1) DIV {size} AS block"))
-    lowest = F.lit(float(above))
-    own = {"floor": lowest, "visit": F.col("block"), "is_candidate": F.lit(True)}
-    found = _score_blocks(said.withColumns(own), cosines, limit)
-    questions = said.where("is_question AND block > 0")
-    if not questions.isEmpty():
-        found = materialize(found)
-        floors = found.groupBy("message_id").agg(F.expr(f"if(count(*) = {int(limit)}, min(score), NULL) AS floor"))
-        questions = questions.join(floors, "message_id", "left").withColumn("floor", F.coalesce("floor", lowest))
-        visitors = materialize(route(questions.where("floor < 1"), said).withColumn("is_candidate", F.lit(False)))
-        meetings = visitors.select("conv_id", "visit", "block").distinct()
-        visited = join_skewed(said.withColumnRenamed("block", "visit"), meetings, ["conv_id", "visit"])
-        visited = visited.withColumns({"floor": lowest, "is_question": F.lit(False), "is_candidate": F.lit(True)})
-        found = found.unionByName(_score_blocks(visitors.unionByName(visited), cosines, limit))
-    best = top_rows(found, ["message_id"], ["score DESC", "recalled_at DESC", "recalled_id DESC"], limit)
-    recalled_at = F.timestamp_micros("recalled_at").alias("recalled_at")
-    return best.select("conv_id", "message_id", "rank", "recalled_id", recalled_at, "score")
-
-
-def _score_blocks(rows: DataFrame, cosines: Cosines, limit: int) -> DataFrame:
-    """The best matches of the questions of each ``block`` among the candidates of the block that they ``visit``."""
-
-    def score(meeting: pa.Table) -> pa.Table:
-        questions = meeting.filter(meeting["is_question"])
-        candidates = meeting.filter(meeting["is_candidate"]).sort_by("place")
-        earlier = np.searchsorted(candidates["place"].to_numpy(), questions["place"].to_numpy())
-        scored = cosines(questions["vector"].combine_chunks(), candidates["vector"].combine_chunks())
+    said = materialize(said.selectExpr("*", f"place - (place - 1) % {size} AS start"))
+    found = top_rows(_score_blocks(said, cosines, limit, above), ["message_id"], BEST_FIRST, limit)
+    questions = said.where("is_question AND start > 1").select("conv_id", "message_id", "vector", "start")
+    if limit > 0 and not questions.isEmpty():
+        found = search(OlderMessages(questions, _entries(said, questions), limit, above), materialize(found))
+    recalled = ("recalled.message_id AS recalled_id", "timestamp_micros(recalled.sent_at) AS recalled_at")
+    return found.selectExpr("conv_id", "message_id", "rank", *recalled, "score")
+
+
+def _entries(said: DataFrame, questions: DataFrame) -> DataFrame:
+    ends = questions.groupBy("conv_id").agg(F.max("start").alias("end"))
+    older = join_skewed(said, ends, "conv_id").where("place < end").withColumn("content", F.xxhash64("vector"))
+    numbered = number_rows(materialize(older), ["conv_id", "content"], ["place"], "nth")
+    copies = F.expr("sort_array(collect_list(struct(place, message_id, sent_at))) AS copies")
+    merged = numbered.groupBy("conv_id", "vector", F.expr(f"(nth - 1) DIV {ENTRY_COPIES}")).agg(copies)
+    return materialize(merged.selectExpr("conv_id", "copies[0].place AS first", "vector", "copies"))
+
+
+def _score_blocks(said: DataFrame, cosines: Cosines, limit: int, above: float) -> DataFrame:
+    """The best matches of each question among the earlier messages of its own block."""
+
+    def score(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        questions = block.filter(block["is_question"])
+        earlier = np.searchsorted(block["place"].to_numpy(), questions["place"].to_numpy())
+        scored = cosines(questions["vector"].combine_chunks(), block["vector"].combine_chunks())
         asking, recalled, kept = [], [], []
-        for question, (count, floor, scores) in enumerate(zip(earlier, questions["floor"].to_numpy(), scored)):
-            # Rounding lets scores that are equal but for the order of summation tie.
-            scores = np.rint(scores[:count] * 1e12) / 1e12
-            best = _highest(scores, floor, limit)
+        for question, (count, scores) in enumerate(zip(earlier, scored)):
+            scores = np.rint(scores[:count] * SCORE_STEPS) / SCORE_STEPS
+            best = _highest(scores, above, limit)
             asking += [question] * len(best)
             recalled += best.tolist()
             kept += scores[best].tolist()
         asking = questions.select(["conv_id", "message_id"]).take(np.array(asking, np.int64))
-        recalled = candidates.select(["message_id", "sent_at"]).take(np.array(recalled, np.int64))
-        columns = [*asking.columns, *recalled.columns, pa.array(kept, pa.float64())]
-        return pa.table(columns, names=["conv_id", "message_id", "recalled_id", "recalled_at", "score"])
+        recalled = block.select(["place", "message_id", "sent_at"]).to_struct_array().take(np.array(recalled, np.int64))
+        return asking.append_column("score", pa.array(kept, pa.float64())).append_column("recalled", recalled)
 
-    keys, types = ("conv_id", "block", "visit"), dict(rows.dtypes)
-    return spread(rows, *keys).groupBy(*keys).applyInArrow(score, MATCHES.format(**types))
+    keys = ("conv_id", "start")
+    return spread(said, *keys).groupBy(*keys).applyInArrow(score, MATCHES.format(**dict(said.dtypes)))
 
 
 def _highest(scores: np.ndarray, floor: float, limit: int) -> np.ndarray:

@@ -1,11 +1,12 @@
 """The assistant's long-term memory: for each question, the closest earlier messages of its conversation.
 
-Closeness is a cosine, of weighted words or of stored vectors. Both searches are exact.
+Closeness is a cosine, of weighted words or of stored vectors. A message's age never keeps it from being found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 from hoopframe.functions.text import words
 from hoopframe.operators.earlier_matches import best_earlier
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
+from hoopframe.operators.vector_index import as_matrix, search_by_vectors
+from hoopframe.operators.word_index import search_by_words
 from hoopframe.session import ship_with_tasks
+from hoopframe.sources.tables import Screened
 from hoopframe.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
 RECALLED_MESSAGES = 3
-DIMENSIONS = 32
+VECTOR_RECALL = 0.95
 QUESTIONS_AT_ONCE = 64
 MESSAGE = ("conv_id", "message_id", "sent_at", "is_question")
 
@@ -43,82 +47,72 @@ def recall_messages(messages: DataFrame, limit: int = RECALLED_MESSAGES) -> Data
     said = spread(said.select(*MESSAGE, "content").distinct(), "message_id").withColumn("words", words("content"))
     said = materialize(said.selectExpr(*MESSAGE, f"filter(words, word -> word NOT IN {tuple(STOP_WORDS)}) AS words"))
     said = said.select(*MESSAGE).distinct().join(_word_vectors(said), "message_id")
-    return best_earlier(said, _word_cosines, _blocks_by_words, limit, above=0)
+    return best_earlier(said, _word_cosines, search_by_words, limit, above=0.0)
+
+
+def screen_embeddings(embeddings: DataFrame, dimensions: int | None = None) -> Screened:
+    """The stored vectors that can be compared, with their ``length``, and the others with a ``reason``.
+
+    All need the same number of ``dimensions``, by default the commonest, and a length that is finite and not 0.
+    """
+    if dimensions is None:
+        dimensions = embeddings.selectExpr("nvl(mode(nullif(array_size(embedding), 0), true), 0)").first()[0]
+    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS length"
+    reason = f"""CASE WHEN embedding IS NULL THEN 'missing' WHEN size(embedding) <> {int(dimensions)} THEN 'other_size'
+                      WHEN length = 0 THEN 'all_zeros'
+                      WHEN (length < double('inf')) IS NOT TRUE THEN 'not_finite' END AS reason"""
+    checked = embeddings.selectExpr("message_id", "embedding", length, reason)
+    return Screened(checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL").drop("length"))
 
 
 def recall_by_embedding(
     messages: DataFrame,
     embeddings: DataFrame,
     limit: int = RECALLED_MESSAGES,
-    dimensions: int = DIMENSIONS,
+    dimensions: int | None = None,
+    recall: float = VECTOR_RECALL,
 ) -> DataFrame:
     """As ``recall_messages``, by the cosine of stored vectors, which also knows related words.
 
-    A message takes no part if its vector is missing, all zeros or of another length. Every other earlier message
-    counts, however old, so the work grows with the square of a conversation's length.
+    A message takes part if ``screen_embeddings`` accepts its vector. Conversations of up to 4,096 messages are
+    searched exactly. In longer ones an index finds about the share ``recall`` of the older matches, as measured
+    in each run, and always with true scores. With ``recall=1`` every pair is scored instead, which is exact and
+    grows with the square of a conversation's length.
     """
-    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x)) AS length"
-    usable = embeddings.selectExpr("*", length).where(f"size(embedding) = {int(dimensions)} AND length > 0")
     said = messages.selectExpr("*", "role <=> 'user' AS is_question").select(*MESSAGE).distinct()
-    said = spread(said.join(usable, "message_id"), "message_id")
+    said = spread(said.join(screen_embeddings(embeddings, dimensions).accepted, "message_id"), "message_id")
     said = said.selectExpr(*MESSAGE, "transform(embedding, x -> x / length) AS vector")
+    return best_earlier(said, _vector_cosines, partial(search_by_vectors, recall=recall), limit, above=-np.inf)
 
-    def cosines(questions: pa.Array, candidates: pa.Array) -> Iterator[np.ndarray]:
-        asked, held = (vectors.flatten().to_numpy().reshape(-1, dimensions) for vectors in (questions, candidates))
-        for first in range(0, len(asked), QUESTIONS_AT_ONCE):
-            yield from asked[first : first + QUESTIONS_AT_ONCE] @ held.T
-
-    return best_earlier(said, cosines, _all_older_blocks, limit, above=-np.inf)
 
-
-def _all_older_blocks(questions: DataFrame, said: DataFrame) -> DataFrame:
-    return questions.selectExpr("*", "explode(sequence(0L, block - 1)) AS visit")
+def _vector_cosines(questions: pa.Array, messages: pa.Array) -> Iterator[np.ndarray]:
+    for first in range(0, len(questions), QUESTIONS_AT_ONCE):
+        yield from as_matrix(questions.slice(first, QUESTIONS_AT_ONCE)) @ as_matrix(messages).T
 
 
 def _word_vectors(said: DataFrame) -> DataFrame:
-    """Each message as a ``vector`` of length 1: the hashes of its words with their weights, the commonest first."""
+    """Each message as a unit ``vector``: hashed words, the commonest first, with weights and the length so far."""
     held = said.selectExpr("message_id", "explode(array_distinct(transform(words, word -> xxhash64(word)))) AS word")
     weights = materialize(held.groupBy("word").agg(F.expr(f"ln(1 + {said.count()}L / count(*)) AS weight")))
-    weighted = join_skewed(held, broadcast_if_small(weights), "word").groupBy("message_id")
-    vectors = weighted.agg(
-        F.expr("sort_array(collect_list(struct(weight, word))) AS terms"),
-        F.expr("sqrt(sum(weight * weight)) AS length"),
+    so_far = "sum(weight * weight) OVER (PARTITION BY message_id ORDER BY weight, word ROWS UNBOUNDED PRECEDING)"
+    weighted = join_skewed(held, broadcast_if_small(weights), "word").selectExpr("*", f"sqrt({so_far}) AS length")
+    vectors = weighted.groupBy("message_id").agg(
+        F.expr("sort_array(collect_list(struct(weight, word, length))) AS terms"), F.max("length").alias("whole")
     )
-    scaled = "transform(terms, term -> struct(term.word AS word, term.weight / length AS weight))"
+    scaled = "transform(terms, t -> struct(t.word AS word, t.weight / whole AS weight, t.length / whole AS length))"
     return vectors.selectExpr("message_id", f"{scaled} AS vector")
 
 
 def _word_cosines(questions: pa.Array, messages: pa.Array) -> Iterator[np.ndarray]:
     """Add up the products of weights along an inverted index of the messages."""
-    held, weights = (field.to_numpy() for field in messages.flatten().flatten())
+    held, weights, _ = (field.to_numpy() for field in messages.flatten().flatten())
     order = np.argsort(held, kind="stable")
     holders = np.repeat(np.arange(len(messages)), messages.value_lengths().to_numpy())[order]
     held, weights = held[order], weights[order]
-    asked, factors = (field.to_numpy() for field in questions.flatten().flatten())
+    asked, factors, _ = (field.to_numpy() for field in questions.flatten().flatten())
     terms = zip(np.searchsorted(held, asked), np.searchsorted(held, asked, "right"), factors)
     for length in questions.value_lengths().to_pylist():
         scores = np.zeros(len(messages))
         for start, end, factor in islice(terms, length):
             scores[holders[start:end]] += factor * weights[start:end]
         yield scores
-
-
-def _blocks_by_words(questions: DataFrame, said: DataFrame) -> DataFrame:
-    """Send each question to the older blocks in which one of its words leaves room for a score over its floor.
-
-    A cosine is at most the product of the two vectors' lengths up to the rarest word that they share.
-    """
-
-    def lengths(rows: DataFrame) -> DataFrame:
-        terms = rows.selectExpr("*", "posexplode(vector) AS (position, term)").drop("vector")
-        so_far = "PARTITION BY conv_id, place ORDER BY position ROWS UNBOUNDED PRECEDING"
-        return terms.selectExpr("*", "term.word", f"sqrt(sum(term.weight * term.weight) OVER ({so_far})) AS length")
-
-    questions = materialize(questions)
-    held = lengths(join_skewed(said, questions.select("conv_id").distinct(), "conv_id", "left_semi"))
-    index = held.groupBy("conv_id", "word", F.col("block").alias("visit")).agg(F.max("length").alias("longest"))
-    # Scores are rounded to 1e-12, so one that beats the floor is well beyond this margin.
-    needed = "floor + 1e-13"
-    met = join_skewed(lengths(questions).where(f"length > {needed}"), index, ["conv_id", "word"])
-    visits = met.where(f"visit < block AND length * longest > {needed}").select("conv_id", "place", "visit")
-    return questions.join(visits.distinct(), ["conv_id", "place"])

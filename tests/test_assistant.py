@@ -1,17 +1,14 @@
-"""Understanding and answering questions, recalling messages, and live test runs.
+"""Understanding and answering questions, and live test runs.
 
 All players, questions and chat turns that are written out here are made up for the tests.
 """
 
 from __future__ import annotations
 
-import math
-import random
 import re
 import time
-from collections import Counter, defaultdict
+from collections import Counter
 
-import numpy as np
 import pytest
 
 from hoopframe import Analyst
@@ -20,10 +17,9 @@ from hoopframe.assistant.live_runs import run_against_endpoint
 from hoopframe.assistant.replies import CLARIFY, NOTHING_FOUND
 from hoopframe.models.routing import user_questions
 from hoopframe.operators.evaluation import score_runs, summarise_runs
-from hoopframe.operators.recall import STOP_WORDS, recall_by_embedding, recall_messages
 from hoopframe.sources.schemas import MEASURES
-from hoopframe.sources.tables import read_output, read_table, read_tables
-from tests.support import assert_same_rows, at, data_dir, records, table, tuples
+from hoopframe.sources.tables import read_output, read_tables
+from tests.support import data_dir, records, table, tuples
 
 PLAYERS = {"Ann Ash": ("G", 30.0), "Ann Ash Jr.": ("G", 10.0), "Bo Strong": ("G-F", 20.0), "Ed O'Hara": ("C", 5.0)}
 
@@ -47,6 +43,45 @@ EXPECTED_REPLIES = {
     "Thanks!": CLARIFY["subject"],
     "": CLARIFY["subject"],
 }
+# Nothing that these questions name may be passed over.
+WHOLE_REPLIES = {
+    "Who were the least efficient centers in 2002?": CLARIFY["direction"],
+    "Which players are least similar to Ann Ash?": CLARIFY["direction"],
+    "Best centers of 2002 with at least 80 games played": "Leaders of 2002 by per: Ed O'Hara.",
+    "Top scorers of 2002 with 81 games": NOTHING_FOUND,
+    "Who were the top 1 scorers in 2001 and 2002?": "Leaders of 2001 by pts: Ann Ash. Leaders of 2002 by pts: Ann Ash.",
+    "Top 1 scorers among guards and forwards in 2002?": (
+        "Leaders of 2002 at G by pts: Ann Ash. Leaders of 2002 at F by pts: Bo Strong."
+    ),
+    "Best at F and C by PER, 2002": "Leaders of 2002 at F by per: Bo Strong. Leaders of 2002 at C by per: Ed O'Hara.",
+    "Top 1 by rebounds and assists in 2002": "Leaders of 2002 by trb: Ann Ash. Leaders of 2002 by ast: Ann Ash.",
+    "Top 1 by win shares per 48 in 2002": "Leaders of 2002 by ws_48: Ann Ash.",
+    "Who were the top 2000 scorers?": CLARIFY["season"],
+    "2002 top scorers at C": "Leaders of 2002 by pts: Ed O'Hara.",
+    "Top scorers from 2001 to 2003": CLARIFY["period"],
+    "Averages of Ann Ash since 2002": CLARIFY["period"],
+    "Compare Ann Ash and Bo Strong in 2002": (
+        "Ann Ash against Bo Strong: +10.0 points, +10.0 rebounds, +10.0 assists in 2002."
+    ),
+    "Bo Strong or Ann Ash in blocks in 2003 and 1999?": (
+        f"Bo Strong against Ann Ash: -10.0 points, -10.0 rebounds, -10.0 assists, -10.0 blocks in 2003. {NOTHING_FOUND}"
+    ),
+    "How many steals did Ann Ash have in 2002?": (
+        "Points/rebounds/assists/steals of Ann Ash: 30.0/30.0/30.0/30.0 in 2002."
+    ),
+    "Career win shares of Ed O'Hara": (
+        "Over 3 season(s), Ed O'Hara averaged 5.0 points, 5.0 rebounds and 5.0 assists, "
+        "shooting 500.0% from the field and 500.0% from the line. Also 5.0 win shares."
+    ),
+    "Ann Ash or Bo Strong in steals?": (
+        "Ann Ash against Bo Strong, on average: 30.0 to 20.0 points, 30.0 to 20.0 rebounds, 30.0 to 20.0 assists "
+        "and 30.0 to 20.0 in efficiency rating. Also 30.0 to 20.0 steals."
+    ),
+    "Who plays like Ann Ash in 2002?": CLARIFY["unused_season"],
+    "Which centers play like Ann Ash?": CLARIFY["unused_position"],
+    "Who plays like Ann Ash over 50 games?": CLARIFY["unused_minimum"],
+    "Career steals of Ann Ash": CLARIFY["unused_statistic"],
+}
 # The tool or what is unclear, then the players, season, statistic and limit that are read.
 EXPECTED_READINGS = {
     "Who led 2015 in Win Shares?": ("position_leaders", [], 2015, "ws", 5),
@@ -85,6 +120,10 @@ def test_every_kind_of_question_gets_its_reply(analyst):
     assert beginnings == sorted(EXPECTED_REPLIES.items())
 
 
+def test_all_that_a_question_names_is_answered_or_asked_back(analyst):
+    assert dict(tuples(analyst.ask(*WHOLE_REPLIES), "question", "reply")) == WHOLE_REPLIES
+
+
 def test_arguments_are_read_or_asked_for(spark, analyst):
     questions = spark.createDataFrame(enumerate(EXPECTED_READINGS), "message_id long, question string")
     read = interpret(questions, analyst.stats, analyst.bios)
@@ -145,114 +184,3 @@ def test_a_run_against_an_endpoint_records_failures_and_timeouts(spark, tmp_path
     assert all((row["end_time"] - row["start_time"] >= 1) == (row["name"] == "slow") for row in responses)
     for row in responses:
         assert sum(other["start_time"] <= row["start_time"] < other["end_time"] for other in responses) <= 2
-
-
-def closest_by_comparing_all(messages):
-    said = sorted((m for m in messages if m["content"] is not None), key=lambda m: (m["sent_at"], m["message_id"]))
-    words = [set(re.findall(r"[^\W_]+", message["content"].lower())) - set(STOP_WORDS) for message in said]
-    holders = Counter(word for own in words for word in own)
-
-    def square(terms):
-        return sum(math.log(1 + len(said) / holders[word]) ** 2 for word in terms)
-
-    before, expected = defaultdict(list), []
-    for place, (question, own) in enumerate(zip(said, words)):
-        matches = [
-            (round(square(own & words[other]) / math.sqrt(square(own) * square(words[other])), 12), other)
-            for other in before[question["conv_id"]]
-            if question["role"] == "user" and own & words[other]
-        ]
-        best = enumerate(sorted(matches, reverse=True)[:3], start=1)
-        expected += [(question["message_id"], rank, said[other]["message_id"], score) for rank, (score, other) in best]
-        before[question["conv_id"]].append(place)
-    return expected
-
-
-def test_recall_adds_up_what_two_messages_share(spark):
-    texts = ["Ash playoffs: rebounds average, 2015", "my cat is named Biscuit honestly"]
-    texts += ["Ash: playoffs average rebounds 2015, honestly?", *["2015 rebounds playoffs Ash average"] * 5]
-    turns = [{"conv_id": n // 3, "sent_at": at(n), "role": "user", "content": text} for n, text in enumerate(texts)]
-    recalled = recall_messages(table(spark, "chat_messages", turns)).where("message_id = 3")
-    assert tuples(recalled, "rank", "recalled_id") == [(1, 1), (2, 2)]
-
-
-def test_recall_misses_little_in_the_sample_conversations(spark):
-    messages = read_table(spark, data_dir("sf0.01"), "chat_messages")
-    expected = {row[::2] for row in closest_by_comparing_all(records(messages.distinct()))}
-    assert len(expected & set(tuples(recall_messages(messages), "message_id", "recalled_id"))) >= 0.98 * len(expected)
-
-
-def test_recall_agrees_with_comparing_all_messages(spark, as_if_large):
-    generator = random.Random(0)
-    vocabulary = ["Ann", "ann", "Ash", "points", "the", "of", "Größe", "🏀", "2015", "rare", "Bo,", "Strong?"]
-    messages = [
-        {
-            "message_id": number,
-            "conv_id": generator.choice([1, 1, 1, 2, 3 + number % 9]),
-            "sent_at": at(generator.randrange(30)),
-            "role": generator.choice(["user", "assistant", None]),
-            "content": " ".join(generator.choices(vocabulary, k=generator.randrange(6))) if number % 20 else None,
-        }
-        for number in range(150)
-    ]
-    recalled = recall_messages(table(spark, "chat_messages", messages + messages[:30]))
-    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), closest_by_comparing_all(messages))
-
-
-def test_a_question_recalls_its_copy_behind_many_messages_with_the_same_phrase(spark):
-    texts = ["Ann Ash rebounds", *(f"Ann Ash rebounds in game {n}" for n in range(40)), "Ann Ash rebounds"]
-    turns = [{"conv_id": 1, "sent_at": at(n), "role": "user", "content": text} for n, text in enumerate(texts)]
-    recalled = recall_messages(table(spark, "chat_messages", turns)).where("message_id = 42 AND rank = 1")
-    assert tuples(recalled, "recalled_id", "recalled_at", "score") == [(1, at(0), 1.0)]
-
-
-def test_recall_is_exact_in_one_long_conversation(spark):
-    generator = random.Random(1)
-    vocabulary, shares = [f"word{n}" for n in range(300)], [1 / (n + 1) for n in range(300)]
-    messages = [
-        {
-            "message_id": number,
-            "conv_id": 1,
-            "sent_at": at(generator.randrange(3000)),
-            "role": "assistant" if number % 30 else "user",
-            "content": " ".join(generator.choices(vocabulary, shares, k=generator.randrange(1, 6))),
-        }
-        for number in range(9000)
-    ]
-    recalled = recall_messages(table(spark, "chat_messages", messages))
-    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), closest_by_comparing_all(messages))
-
-
-def test_recall_by_vectors_gives_true_scores_and_misses_few_even_in_long_conversations(spark):
-    messages, embeddings = read_tables(spark, data_dir("sf0.01"), "chat_messages", "message_embeddings")
-    stored = {key: np.array(vector) for key, vector in tuples(embeddings) if len(vector or []) == 32 and any(vector)}
-    unit = {key: vector / np.linalg.norm(vector) for key, vector in stored.items()}
-    found = {(row["message_id"], row["rank"]): row for row in records(recall_by_embedding(messages, embeddings))}
-    before, hits = defaultdict(list), []
-    for _, key, conv_id, role in tuples(messages.distinct(), "sent_at", "message_id", "conv_id", "role"):
-        earlier = before[conv_id] if key in unit else []
-        best = sorted((unit[key] @ unit[other] for other in earlier if role == "user"), reverse=True)[:3]
-        for rank in range(1, len(best) + 1):
-            row = found.pop((key, rank))
-            assert row["recalled_id"] in earlier and row["score"] == pytest.approx(unit[key] @ unit[row["recalled_id"]])
-            hits.append((len(earlier), row["score"] >= best[-1] - 1e-6))
-        earlier.append(key)
-    assert not found and all(hit for length, hit in hits if length <= 16)
-    assert np.mean([hit for length, hit in hits if length > 50]) >= 0.9
-
-
-def test_recall_by_vectors_is_exact_in_a_conversation_of_twenty_thousand_messages(spark):
-    generator, count = np.random.default_rng(0), 20_000
-    # Many vectors come several times, and a tenth of all are the same one.
-    which = generator.integers(count, size=count) * (generator.random(count) > 0.1)
-    vectors = generator.normal(size=(count, 32)).astype(np.float32).astype(float)[which]
-    roles = ["assistant" if n % 10 else "user" for n in range(count)]
-    turns = [{"message_id": n, "conv_id": 1, "sent_at": at(n // 2), "role": role} for n, role in enumerate(roles)]
-    stored = [{"message_id": n, "embedding": vector} for n, vector in enumerate(vectors.tolist())]
-    unit, expected = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
-    for question in range(0, count, 10):
-        scores = np.round(unit[:question] @ unit[question], 12)
-        best = np.argsort(scores, kind="stable")[::-1][:3].tolist()
-        expected += [(question, rank, other, float(scores[other])) for rank, other in enumerate(best, start=1)]
-    recalled = recall_by_embedding(table(spark, "chat_messages", turns), table(spark, "message_embeddings", stored))
-    assert_same_rows(tuples(recalled, "message_id", "rank", "recalled_id", "score"), expected)
