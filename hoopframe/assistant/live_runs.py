@@ -1,6 +1,7 @@
 """Test runs: putting every test question to an assistant and recording what it says, ready for scoring.
 
-A run is written to ``<output>/run-<run_id>`` before it is returned, so reading it never asks again.
+Each attempt at a run adds a partition to ``<output>/run-<run_id>`` before it is returned, so reading it never
+asks again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from hoopframe.operators.serving import MAX_CONCURRENT_REQUESTS, TIMEOUT_SECONDS
 from hoopframe.session import ship_with_tasks
 from hoopframe.sources.schemas import TABLES, ddl
-from hoopframe.sources.tables import write_table
+from hoopframe.sources.tables import save_whole
+from hoopframe.sources.workspace import subfolder, time_stamped_name
 
 ship_with_tasks(__name__)
 
@@ -54,7 +56,9 @@ def run_against_endpoint(
     questions = cases.repartition(concurrency, "case_id").select("suite_id", "name", "query")
     answers = questions.mapInPandas(ask_all, f"suite_id bigint, name string, {ddl(OUTCOME)}")
     in_run = answers.withColumn("run_id", F.lit(run_id).cast("bigint"))
-    return write_table(in_run.select(*TABLES["agent_responses"], "error"), output, f"run-{int(run_id)}")
+    responses, folder = in_run.select(*TABLES["agent_responses"], "error"), subfolder(output, f"run-{int(run_id)}")
+    path = save_whole(cases.sparkSession, responses.write.format("parquet"), folder, f"attempt={time_stamped_name()}")
+    return cases.sparkSession.read.schema(responses.schema).parquet(path)
 
 
 def _response_ids(lane: int) -> Iterator[int]:
