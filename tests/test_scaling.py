@@ -67,7 +67,9 @@ def test_one_long_leaderboard_leaves_the_others_trimmed(spark, odd_folder):
     board = {"position": "", "season": 2015, "sort_by": "pts"}
     calls = table(spark, "tool_calls", [board | {"row_limit": limit} for limit in (7, 1001)])
     answers = answer_position_leaders(calls, *read_tables(spark, odd_folder, "season_stats", "player_bios"))
-    plan = executed_plan(answers)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = executed_plan(answers)
+    assert "GreaterThanOrEqual(season,2015), LessThanOrEqual(season,2015)" in plan
     assert "row_number(), 7, Partial" in plan and "vorp" not in plan
     short, long = (tuples(answers.where(f"call_id = {call}"), "rank", "stat_id") for call in (1, 2))
     assert short == long[:7] and len(long) > 7
