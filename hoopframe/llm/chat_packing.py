@@ -1,15 +1,16 @@
-"""Chat formatting into prefix trees, so that turns which conversations share are trained on only once.
+"""Chat formatting into one prefix tree, so that turns which conversations share are stored and trained on once.
 
-Sorted by the digests of their turns, conversations come in the depth-first order of their prefix tree. Each
-then adds only the turns in which it differs from the one before. The tree is never held whole: it is cut
-into packs of a training sequence's size, and Spark spreads even one crowded branch over many tasks.
+Turns with the same history are one node, which belongs to the first conversation that has it. The nodes of one
+conversation form a branch. Sorting the branches by where they fork off puts the tree in depth-first order, and a
+running total of their lengths gives every token its place in one stream. The stream is cut into packs of equal
+size. No task ever holds the tree, a crowd of conversations, or all of one long conversation.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from itertools import batched, groupby, pairwise
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,186 +20,129 @@ from pyspark.sql import functions as F
 
 from hoopframe.llm.bpe import BytePairCodec
 from hoopframe.llm.chat_template import parse_turn, render_turn, unescape
-from hoopframe.llm.columns import map_rows, whole_text, with_facts
-from hoopframe.llm.flat import count_marked, cut_items, flat_items, offsets_of
-from hoopframe.operators.joins import spread
-from hoopframe.operators.ranking import number_rows
-
-PACKS = """token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start: int, end: int, parent: int, n_conversations: int,
-                       ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: bigint, part: int, last_node: int, previous_part: int, token_offset: int>>"""
-TURNS = "conv_id bigint, part int, depth int, role string, text string, loss_text string, formatted_chars bigint"
-TRAINED_ROLE = "assistant"
-ENCODED_AT_ONCE = 512
-
-
-class Turn(NamedTuple):
-    digest: bytes
-    token_ids: np.ndarray
-    loss_mask: np.ndarray
-
-
-class Pack:
-    """One training sequence under construction, with the path of the conversation that was added last."""
-
-    def __init__(self) -> None:
-        self.size, self.nodes, self.conversations = 0, [], []
-        self._pieces: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self._path: list[tuple[bytes, int]] = []
-
-    def as_row(self) -> dict:
-        tokens = zip(("token_ids", "position_ids", "loss_mask"), map(np.concatenate, zip(*self._pieces)))
-        return dict(tokens, nodes=self.nodes, conversations=self.conversations)
-
-    def size_with(self, turns: list[Turn]) -> int:
-        return self.size + sum(len(turn.token_ids) for turn in turns[self._shared(turns) :])
-
-    def add(self, conv_id: int | None, part: int, token_offset: int, turns: list[Turn]) -> None:
-        del self._path[self._shared(turns) :]
-        for turn in turns[len(self._path) :]:
-            self._grow(turn, token_offset)
-        for _, node in self._path:
-            self.nodes[node]["n_conversations"] += 1
-        link = {"previous_part": part - 1 if part else None, "token_offset": token_offset}
-        self.conversations.append({"conv_id": conv_id, "part": part, "last_node": self._path[-1][1], **link})
+from hoopframe.llm.columns import map_rows, settle, whole_text
+from hoopframe.llm.flat import flat_items
+from hoopframe.operators.joins import join_skewed
+from hoopframe.operators.ranking import number_rows, running_total
 
-    def _shared(self, turns: list[Turn]) -> int:
-        differing = (depth for depth, (turn, (digest, _)) in enumerate(zip(turns, self._path)) if turn.digest != digest)
-        return next(differing, min(len(turns), len(self._path)))
-
-    def _grow(self, turn: Turn, token_offset: int) -> None:
-        parent = self._path[-1][1] if self._path else None
-        ancestors = [] if parent is None else _intervals_through(self.nodes[parent])
-        start, position = self.size, token_offset + sum(end - begin for begin, end in ancestors)
-        position_ids = np.arange(position, position + len(turn.token_ids), dtype=np.int32)
-        self._pieces.append((turn.token_ids, position_ids, turn.loss_mask))
-        self.size += len(turn.token_ids)
-        self._path.append((turn.digest, len(self.nodes)))
-        node = {"start": start, "end": self.size, "parent": parent, "ancestors": ancestors}
-        self.nodes.append(node | {"n_conversations": 0})
+TOKENISED = "chat struct<conv_id: long>, depth int, digest decimal(28), token_ids array<int>, loss_mask array<boolean>"
+DECODED = "start long, depth int, role string, text string, loss_text string, formatted_chars long"
+TRAINED_ROLE = "assistant"
+TURNS_AT_ONCE = 1024
 
 
-def _intervals_through(node: dict) -> list[tuple[int, int]]:
-    """The token intervals of a node's ancestors and of itself, joined where they touch."""
-    before = node["ancestors"]
-    if before and before[-1][1] == node["start"]:
-        return [*before[:-1], (before[-1][0], node["end"])]
-    return [*before, (node["start"], node["end"])]
+class PackedChats(NamedTuple):
+    """The token stream in ``packs``, and the ``spans`` of it that make up each of the ``conversations``.
 
+    Every ``start`` and ``end`` is a place in the stream, and intervals are half-open. Place ``p`` is token
+    ``p % pack_size`` of pack ``p // pack_size``.
+    """
 
-def pack_conversations(
-    turns: DataFrame, codec: BytePairCodec, pack_size: int = 8192, max_turns: int = 1024
-) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as packs with the columns of ``PACKS``.
+    packs: DataFrame
+    conversations: DataFrame
+    pack_size: int
 
-    A pack holds its turns (``nodes``) depth first, each once. A token attends to the earlier tokens of its
-    node and to the node's ``ancestors``, which are half-open intervals of the pack. ``position_ids`` count
-    along that path, so each conversation looks as it would alone. ``loss_mask`` covers the assistant's
-    texts; weigh it by a node's ``n_conversations`` to train as if nothing were merged.
 
-    A pack has at most ``pack_size`` tokens and as many conversations, unless a single one needs more tokens.
-    Which conversations share a pack depends on partitioning, but what each one sees does not.
+def pack_conversations(turns: DataFrame, codec: BytePairCodec, pack_size: int = 8192) -> PackedChats:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Shared turns are emitted once, however long.
 
-    A conversation of over ``max_turns`` is stored in several parts, which may lie in different packs. A part's
-    positions go on from its ``token_offset``, the number of tokens before it. Its tokens also attend to the
-    ``last_node`` of the same ``conv_id``'s ``previous_part``, and to all that this node attends to.
+    A ``pack`` has ``pack_size`` ``token_ids``, the last one fewer, and lists the ``nodes`` that it overlaps. A token
+    attends to the earlier tokens of its node and to the node's ``ancestors``, which are intervals of the stream
+    and may lie in earlier packs. ``position_ids`` count along that path, so each conversation looks as it would
+    alone. ``loss_mask`` covers the assistant's texts; weigh it by a node's ``n_conversations`` to train as if
+    nothing were merged. The result does not depend on partitioning. Histories are told apart by 88-bit hashes.
 
     Rows are ordered by turn, nulls last, then by role and text. A null role or text is empty, repeated rows
-    are turns of their own, and rows with a null ``conv_id`` form one conversation. No rows give no packs.
+    are turns of their own, and rows with a null ``conv_id`` form one conversation. No rows give no packs. A
+    conversation may have any length, but one turn must fit in a task.
     """
     texts = (whole_text(name).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
-    sizes = rows.groupBy(F.struct("conv_id").alias("conversation")).agg(F.count("*").alias("n_turns"))
-    sized = with_facts(rows, F.struct("conv_id"), sizes.where(F.col("n_turns") > max_turns))
-    links = _links(_parts(sized.where("n_turns IS NOT NULL").drop("n_turns"), max_turns), codec)
-    parts = with_facts(_parts(rows, max_turns), F.struct("conv_id", "part"), links)
-
-    def fill_packs(conversations: Iterator[dict]) -> Iterator[dict]:
-        pack = Pack()
-        for row, tokenised in _tokenise(conversations, codec):
-            # Equal turns are shared only if all that came before them is equal too.
-            tokenised[0] = tokenised[0]._replace(digest=(row["history"] or b"") + tokenised[0].digest)
-            outgrows = pack.size_with(tokenised) > max(pack_size, pack.size)
-            if pack.conversations and (outgrows or len(pack.conversations) >= pack_size):
-                yield pack.as_row()
-                pack = Pack()
-            pack.add(row["conv_id"], row["part"], row["token_offset"] or 0, tokenised)
-        if pack.conversations:
-            yield pack.as_row()
-
-    return map_rows(parts.orderBy("history", "turns.digest", "conv_id", "part"), fill_packs, PACKS)
-
-
-def _parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """One row for every ``max_turns`` consecutive ``turns`` of a conversation."""
-    numbered = number_rows(rows, ["conv_id"], ["turn NULLS LAST", "role", "text"], "place")
-    digest = "substring(unhex(sha2(length(role) || ':' || role || text, 256)), 1, 16) AS digest"
-    parts = numbered.groupBy("conv_id", F.expr(f"int((place - 1) DIV {int(max_turns)}) AS part"))
-    return parts.agg(F.expr(f"sort_array(collect_list(struct(place, {digest}, role, text))) AS turns"))
-
-
-def _links(parts: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """What each part hands on to the next: the number of tokens so far, and a digest of the turns so far."""
-
-    def measure(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            ((_, turns),) = _tokenise(iter([row]), codec)
-            digest = hashlib.sha256(b"".join(turn.digest for turn in turns)).digest()
-            tokens = sum(len(turn.token_ids) for turn in turns)
-            yield {"conv_id": row["conv_id"], "part": row["part"], "tokens": tokens, "digest": digest}
-
-    def carry(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(rows, lambda row: row["conv_id"]):
-            offset, history = 0, b""
-            for row in own:
-                offset, history = offset + row["tokens"], hashlib.sha256(history + row["digest"]).digest()
-                yield {"key": {"conv_id": conv_id, "part": row["part"] + 1}, "token_offset": offset, "history": history}
-
-    measured = map_rows(spread(parts, "conv_id", "part"), measure, "conv_id long, part int, tokens long, digest binary")
-    in_order = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(in_order, carry, "key struct<conv_id: long, part: int>, token_offset int, history binary")
-
-
-def _tokenise(conversations: Iterator[dict], codec: BytePairCodec) -> Iterator[tuple[dict, list[Turn]]]:
+    rows = turns.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"), "turn", *texts)
+    numbered = number_rows(rows, ["chat"], ["turn NULLS LAST", "role", "text"], "place")
+    digest = "cast(xxhash64(place, role, text) AS decimal(19)) * 16777216 + (hash(place, role, text) >> 8) AS digest"
+    marked = numbered.selectExpr("chat", "place - 1 AS depth", digest, "role", "text")
+    tokenised = settle(map_rows(marked, partial(_tokenise, codec), TOKENISED))
+
+    held = settle(_owned_turns(settle(tokenised.selectExpr("chat", "depth", "digest", "size(token_ids) AS length"))))
+    paths = settle(_paths(held))
+    packs = _packs(_nodes(held, paths).join(tokenised, ["chat", "depth"]), pack_size)
+    return PackedChats(packs, paths.select("chat.conv_id", "spans"), pack_size)
+
+
+def _tokenise(codec: BytePairCodec, rows: Iterator[dict]) -> Iterator[dict]:
     """Header, body and footer are encoded apart, so that no token straddles the edge of the loss mask."""
-    for rows in batched(conversations, ENCODED_AT_ONCE):
-        turns = [turn for row in rows for turn in row["turns"]]
+    for turns in batched(rows, TURNS_AT_ONCE):
         pieces = [piece for turn in turns for piece in render_turn(turn["role"], turn["text"])]
         ids, offsets = flat_items(codec.encode(pa.array(pieces, pa.string()), match_added=False))
         trained = [mark for turn in turns for mark in (False, turn["role"] == TRAINED_ROLE, False)]
         mask = np.repeat(trained, np.diff(offsets))
-        tokenised = (
-            Turn(turn["digest"], ids[start:end], mask[start:end])
-            for turn, (start, end) in zip(turns, pairwise(offsets[::3].tolist()))
-        )
-        for row in rows:
-            yield row, [next(tokenised) for _ in row["turns"]]
-
-
-def unpack_conversations(packs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Read every conversation back from the tokens that its last turn attends to, one row of ``TURNS`` per turn.
-
-    ``part`` and ``depth`` order the turns. ``loss_text`` is the unescaped text under the loss mask.
+        for turn, start, end in zip(turns, offsets[::3], offsets[3::3]):
+            yield turn | {"token_ids": ids[start:end], "loss_mask": mask[start:end]}
+
+
+def _owned_turns(turns: DataFrame) -> DataFrame:
+    """Each turn's ``position`` in its conversation, and the ``owner`` and ``n_conversations`` of its node."""
+    ended = running_total(turns, ["chat"], ["depth"], "length", "stop")
+    placed, node = settle(running_total(ended, ["chat"], ["depth"], "digest", "history")), ["depth", "history"]
+    holders = placed.groupBy(*node).agg(F.min("chat").alias("owner"), F.expr("count(*) AS n_conversations"))
+    return join_skewed(placed, holders, node).selectExpr("*", "stop - length AS position").drop("digest", "history")
+
+
+def _paths(held: DataFrame) -> DataFrame:
+    """The ``spans`` of each conversation: one for each branch that it runs along."""
+    stretches = settle(held.groupBy("chat", "owner").agg(F.min("position").alias("fork"), F.max("stop").alias("stop")))
+    # A branch is followed by those that fork off it, the deepest first.
+    route = "transform(sort_array(collect_list(struct(fork, owner))), at -> struct(-at.fork, at.owner)) AS route"
+    own = F.expr("max(stop - fork) FILTER (WHERE owner = chat) AS length")
+    branches = settle(stretches.groupBy("chat").agg(F.expr(route), own, F.max("stop").alias("stop")).dropna())
+    shifts = running_total(branches, [], ["route"], "length", "end").selectExpr("chat AS owner", "end - stop AS shift")
+    spans = "sort_array(collect_list(named_struct('start', fork + shift, 'end', stop + shift))) AS spans"
+    return join_skewed(stretches, shifts, "owner").groupBy("chat").agg(F.expr(spans), F.expr("max(shift) AS shift"))
+
+
+def _nodes(held: DataFrame, paths: DataFrame) -> DataFrame:
+    before = "transform(spans, span -> named_struct('start', span.start, 'end', least(span.end, position + shift)))"
+    node = f"""named_struct('start', position + shift, 'end', stop + shift, 'depth', depth,
+        'n_conversations', n_conversations, 'ancestors', filter({before}, span -> span.start < span.end)) AS node"""
+    return join_skewed(held.where("owner = chat"), paths, "chat").selectExpr("chat", "depth", "position", node)
+
+
+def _packs(nodes: DataFrame, pack_size: int) -> DataFrame:
+    size = f"{int(pack_size)}L"
+    pieces = nodes.selectExpr("*", f"explode(sequence(node.start DIV {size}, (node.end - 1) DIV {size})) AS pack")
+    skipped, length = f"greatest(pack * {size} - node.start, 0)", f"least((pack + 1) * {size}, node.end) - node.start"
+    piece = """struct(node, slice(token_ids, skipped + 1, length) AS ids, slice(loss_mask, skipped + 1, length) AS mask,
+                      position + skipped AS position)"""
+    pieces = pieces.selectExpr("*", f"int({skipped}) AS skipped", f"int({length} - {skipped}) AS length")
+    positions = "flatten(transform(pieces, one -> sequence(one.position, one.position + size(one.ids) - 1)))"
+    return pieces.groupBy("pack").agg(F.expr(f"sort_array(collect_list({piece})) AS pieces")).selectExpr(
+        *("pack", "flatten(pieces.ids) AS token_ids", f"{positions} AS position_ids"),
+        *("flatten(pieces.mask) AS loss_mask", "pieces.node AS nodes"),
+    )
+
+
+def unpack_conversations(packed: PackedChats, codec: BytePairCodec) -> DataFrame:
+    """Read every conversation back from its spans of the packs: ``conv_id`` and a row of ``DECODED`` per turn.
+
+    ``depth`` orders the turns. ``loss_text`` is the unescaped text under the loss mask.
     """
-    needed = packs.select("token_ids", "loss_mask", "nodes", "conversations")
-    return map_rows(needed, lambda rows: (turn for pack in rows for turn in _read_pack(pack, codec)), TURNS)
-
-
-def _read_pack(pack: dict, codec: BytePairCodec) -> Iterator[dict]:
-    ids, mask = pack["token_ids"], pack["loss_mask"]
-    edges = np.array([0, *(node["end"] for node in pack["nodes"])])
-    whole, masked = cut_items(ids, edges), cut_items(ids[mask], offsets_of(count_marked(mask, edges)))
-    turn_at = {}
-    for node, formatted, trained in zip(pack["nodes"], codec.decode(whole), codec.decode(masked)):
-        role, text = parse_turn(formatted)
-        turn = {"role": role, "text": text, "loss_text": unescape(trained), "formatted_chars": len(formatted)}
-        turn_at[node["start"]] = (turn, node["end"])
-    for conversation in pack["conversations"]:
-        last, depth = pack["nodes"][conversation["last_node"]], 0
-        for interval in (*last["ancestors"], last):
-            position = interval["start"]
-            while position < interval["end"]:
-                turn, position = turn_at[position]
-                yield conversation | turn | {"depth": depth}
-                depth += 1
+    size = f"{int(packed.pack_size)}L"
+    first, last = f"greatest(node.start - pack * {size}, 0)", f"least(node.end - pack * {size}, {size})"
+    cut = f"slice({{}}, int({first}) + 1, int({last} - {first}))".format
+    piece = f"struct(node.start, node.depth, struct(pack, {cut('token_ids')} ids, {cut('loss_mask')} mask) AS piece)"
+    pieces = packed.packs.selectExpr(f"inline(transform(nodes, node -> {piece}))").groupBy("start", "depth")
+    nodes = pieces.agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
+    nodes = nodes.selectExpr("start", "depth", "flatten(pieces.ids) AS ids", "flatten(pieces.mask) AS mask")
+    turns = map_rows(nodes, partial(_decode, codec), DECODED).selectExpr("*", f"start DIV {size} AS pack")
+
+    spans = packed.conversations.selectExpr("conv_id", "explode(spans) AS span")
+    crossed = spans.selectExpr("*", f"explode(sequence(span.start DIV {size}, (span.end - 1) DIV {size})) AS pack")
+    return join_skewed(crossed, turns, "pack").where("start >= span.start AND start < span.end").drop("pack", "span")
+
+
+def _decode(codec: BytePairCodec, rows: Iterator[dict]) -> Iterator[dict]:
+    for nodes in batched(rows, TURNS_AT_ONCE):
+        id_lists = ([node["ids"] for node in nodes], [node["ids"][node["mask"]] for node in nodes])
+        for node, formatted, trained in zip(nodes, *(codec.decode(pa.array(ids)) for ids in id_lists)):
+            role, text = parse_turn(formatted)
+            yield node | {"role": role, "text": text, "loss_text": unescape(trained), "formatted_chars": len(formatted)}

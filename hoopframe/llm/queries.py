@@ -82,7 +82,7 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Pack conversations, read them back from the packs, and give digests that show that nothing changed."""
     codec = standard_codec(tokenizer_dir)
     read_back = unpack_conversations(pack_conversations(turns, codec), codec)
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "depth")
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "depth")
     return map_rows(in_order, _digests, CHAT_DIGESTS)
 
 

@@ -13,8 +13,7 @@ from hypothesis import strategies as st
 from hoopframe.llm.chat_packing import pack_conversations, unpack_conversations
 from hoopframe.llm.chat_template import parse_turn, render_turn
 from hoopframe.llm.queries import chat_round_trip, standard_codec
-from hoopframe.sources.workspace import materialize
-from tests.llm.support import ODD_TEXTS, cluttered, table
+from tests.llm.support import ODD_TEXTS, cluttered, prose, table
 from tests.support import records, tuples
 
 ROLES = ("user", "assistant")
@@ -30,6 +29,35 @@ def turn_rows(conversations):
     return [(conv_id, n, *turn) for conv_id, turns in enumerate(conversations) for n, turn in enumerate(turns)]
 
 
+def as_stream(packed):
+    """The tokens of all packs as (id, position, is trained), and the distinct nodes in their order."""
+    packs = records(packed.packs.orderBy("pack"))
+    assert [pack["pack"] for pack in packs] == list(range(len(packs)))
+    assert all(len(pack["token_ids"]) == packed.pack_size for pack in packs[:-1])
+    tokens = [token for pack in packs for token in zip(pack["token_ids"], pack["position_ids"], pack["loss_mask"])]
+    return tokens, list({node["start"]: node for pack in packs for node in pack["nodes"]}.values())
+
+
+def assert_each_looks_as_it_would_alone(packed, conversations, codec):
+    """Returns the tokens and the nodes."""
+    (tokens, nodes), members = as_stream(packed), records(packed.conversations)
+    ending_at = {node["end"]: node for node in nodes}
+    assert sorted(member["conv_id"] for member in members) == list(range(len(conversations)))
+    for member in members:
+        last, own = ending_at[member["spans"][-1]["end"]], conversations[member["conv_id"]]
+        pieces = codec.encode(pa.array([piece for turn in own for piece in render_turn(*turn)])).to_pylist()
+        alone = [(token, n % 3 == 1 and own[n // 3][0] == "assistant") for n, ids in enumerate(pieces) for token in ids]
+        for spans in (member["spans"], (*last["ancestors"], last)):
+            visible = [token for span in spans for token in tokens[span["start"] : span["end"]]]
+            assert visible == [(token, position, trained) for position, (token, trained) in enumerate(alone)]
+    # Depth first: a node's parent is the latest node before it that is one level up.
+    path = []
+    for node in nodes:
+        assert path[node["depth"] - 1 : node["depth"]] == [span["end"] for span in node["ancestors"][-1:]]
+        path[node["depth"] :] = [node["end"]]
+    return tokens, nodes
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(role=HOSTILE, text=HOSTILE)
 def test_no_content_can_pose_as_a_control_string(role, text):
@@ -41,11 +69,10 @@ def test_no_content_can_pose_as_a_control_string(role, text):
 def test_shared_turns_are_emitted_once(spark, codec):
     start = [("system", "Be brief."), ("user", "Hi")]
     conversations = [[*start, ("assistant", reply)] for reply in ("Yes", "No", "No")] + [start[:1]]
-    (pack,) = records(pack_conversations(table(spark, "conversations", turn_rows(conversations)), codec))
+    (pack,) = records(pack_conversations(table(spark, "conversations", turn_rows(conversations)), codec).packs)
     (text,) = codec.decode(pa.array([pack["token_ids"]]))
     assert text.startswith("### system: Be brief.</turn>\n### user: Hi</turn>\n### assistant: ")
-    assert [node["parent"] for node in pack["nodes"]] == [None, 0, 1, 1]
-    assert sorted(node["n_conversations"] for node in pack["nodes"]) == [1, 2, 3, 4]
+    assert [(node["depth"], node["n_conversations"]) for node in pack["nodes"]] == [(0, 4), (1, 3), (2, 1), (2, 2)]
     assert pack["nodes"][3]["ancestors"] == [{"start": 0, "end": pack["nodes"][1]["end"]}]
     assert sum(pack["loss_mask"]) == 2
 
@@ -57,48 +84,26 @@ def test_each_conversation_attends_to_exactly_what_it_would_alone(spark, codec,
         for size in generator.choices(range(7), k=200)
     ]
     turns = table(spark, "conversations", turn_rows(conversations))
-    packs, seen, unmerged = records(pack_conversations(turns, codec, pack_size=300)), [], 0
-    for pack in packs:
-        assert len(pack["token_ids"]) <= 300
-        for member in pack["conversations"]:
-            last, own = pack["nodes"][member["last_node"]], conversations[member["conv_id"]]
-            visible = [at for span in (*last["ancestors"], last) for at in range(span["start"], span["end"])]
-            pieces = codec.encode(pa.array([piece for turn in own for piece in render_turn(*turn)])).to_pylist()
-            trained = [n % 3 == 1 and own[n // 3][0] == "assistant" for n, ids in enumerate(pieces) for _ in ids]
-            assert [pack["token_ids"][at] for at in visible] == sum(pieces, [])
-            assert [pack["position_ids"][at] for at in visible] == list(range(len(visible)))
-            assert [pack["loss_mask"][at] for at in visible] == trained
-            seen.append(member["conv_id"])
-            unmerged += len(visible)
-    assert sorted(seen) == list(range(200))
-    assert sum(len(pack["token_ids"]) for pack in packs) < unmerged / 2
+    _, nodes = assert_each_looks_as_it_would_alone(pack_conversations(turns, codec, 300), conversations, codec)
+    assert len(nodes) == len({tuple(own[: depth + 1]) for own in conversations for depth in range(len(own))})
 
 
 def test_a_long_conversation_and_a_crowd_of_copies_are_split_not_cut(spark, codec, as_if_large):
     rows = turn_rows([[("user", f"turn {n}") for n in range(50)], *[[("user", "same")]] * 100])
-    packs = materialize(pack_conversations(table(spark, "conversations", rows), codec, pack_size=30, max_turns=8))
-    assert max(tuples(packs, "size(conversations)")) <= (30,) and max(tuples(packs, "size(nodes)")) == (8,)
-    assert tuples(unpack_conversations(packs, codec), "conv_id", "8 * part + depth", "role", "text") == rows
-
-
-def test_positions_and_ancestors_go_on_through_the_parts_of_a_long_conversation(spark, codec):
-    rest = [(ROLES[n % 2], f"turn {n % 4}") for n in range(2100)]
-    conversations = {conv_id: [("system", first), *rest] for conv_id, first in [(1, "a"), (2, "a"), (None, "b")]}
-    rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
-    packs = records(pack_conversations(table(spark, "conversations", rows), codec))
-    parts = {(member["conv_id"], member["part"]): (pack, member) for pack in packs for member in pack["conversations"]}
-    for conv_id, own in conversations.items():
-        ids = codec.encode(pa.array([piece for turn in own for piece in render_turn(*turn)])).flatten().to_pylist()
-        part, seen = 2, []
-        while part is not None:
-            pack, member = parts[conv_id, part]
-            last = pack["nodes"][member["last_node"]]
-            visible = [at for span in (*last["ancestors"], last) for at in range(span["start"], span["end"])]
-            seen = [(pack["position_ids"][at], pack["token_ids"][at]) for at in visible] + seen
-            assert seen[0][0] == len(ids) - len(seen) == member["token_offset"]
-            assert last["n_conversations"] == (1 if conv_id is None else 2)
-            part = member["previous_part"]
-        assert seen == list(enumerate(ids))
+    packed = pack_conversations(table(spark, "conversations", rows), codec, pack_size=7)
+    assert max(tuples(packed.packs, "size(token_ids)", "size(nodes)")) == (7, 2)
+    assert tuples(unpack_conversations(packed, codec), "conv_id", "depth", "role", "text") == rows
+
+
+def test_a_prompt_longer_than_a_pack_and_thousands_of_turns_are_shared_like_any_others(spark, codec):
+    prompt, rest = ("system", prose(4500, seed=0)), [(ROLES[n % 2], f"turn {n % 4}") for n in range(2100)]
+    conversations = [[prompt, ("user", f"question {n}")] for n in range(50)]
+    conversations += [[("system", first), *rest, ("user", last)] for first, last in ("ax", "ay", "bx")]
+    packed = pack_conversations(table(spark, "conversations", turn_rows(conversations)), codec)
+    _, nodes = assert_each_looks_as_it_would_alone(packed, conversations, codec)
+    assert [node["n_conversations"] for node in nodes if node["end"] - node["start"] > 9000] == [50]
+    assert len(nodes) == 51 + 2 * 2101 + 3
+    assert all(len(node["ancestors"]) == (node["depth"] > 0) for node in nodes)
 
 
 def test_odd_rows_are_read_back_in_their_defined_order(spark):
@@ -115,9 +120,9 @@ def test_odd_rows_are_read_back_in_their_defined_order(spark):
         size = sum(len("".join(render_turn(role or "", text or ""))) for _, role, text in turns)
         expected[conv_id] = [len(turns), digests[0], len(trained), digests[1], size]
     rows = [(conv_id, *turn) for conv_id, turns in ordered.items() for turn in reversed(turns)]
-    found = chat_round_trip(cluttered(table(spark, "conversations", rows), "place", "part", "digest"))
+    found = chat_round_trip(cluttered(table(spark, "conversations", rows), "place", "chat", "digest"))
     assert {conv_id: rest for conv_id, *rest in tuples(found)} == expected
 
 
 def test_no_rows_give_no_packs(spark, codec):
-    assert pack_conversations(table(spark, "conversations", []), codec).isEmpty()
+    assert pack_conversations(table(spark, "conversations", []), codec).packs.isEmpty()
