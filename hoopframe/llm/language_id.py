@@ -1,42 +1,46 @@
 """Language identification by one interpolated Kneser-Ney character model per language.
 
-Spark counts the 4-grams of all labelled texts and derives the continuation counts of the lower orders
-(Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998). Grams and
-contexts are then stored in sorted arrays. Only keys in use take room, so the key space is by default wide
-enough to give every gram a key of its own, however many languages and texts there are.
+Spark counts the 4-grams of a bounded sample of labelled texts and derives the continuation counts of the lower
+orders (Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998). Grams and
+contexts are stored in sorted arrays, under 60-bit hashes of their whole code points. The sample bounds the
+models, however large the corpus and its alphabets are.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.llm.columns import whole_text, with_kernel
-from hoopframe.llm.flat import code_points, flat_bytes, offsets_of, slices
+from hoopframe.llm.flat import GOLDEN, code_points, cut_items, flat_bytes, mix, offsets_of, slices
+from hoopframe.operators.joins import broadcast_if_small
+from hoopframe.operators.ranking import top_rows
 from hoopframe.sources.workspace import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
-# A gram is its symbols side by side in one number, the last in the lowest bits. Symbol 0 precedes a text.
-SYMBOL_BITS = 15
-N_SYMBOLS = (1 << SYMBOL_BITS) - 1
+# A symbol is a code point plus 1. Symbol 0 precedes a text.
+N_SYMBOLS = 0x110000
 # One labelled text in so many is scored by a model that has not seen it, to calibrate rejection.
 CALIBRATION_FOLDS = 10
 MIN_CALIBRATION_TEXTS = 8
+# With fewer texts, a language's cross-entropy is taken to stray by at least this share of itself.
+LEAST_POOLED_SPREAD = 0.1
 # At this length, chance moves a text's cross-entropy as much as its subject does.
 NOISY_LENGTH = 200
 # Each order has a table of grams and one of contexts.
 TABLES = 2 * ORDER
-# With this many buckets in a table no two grams collide, and all tables together still fit a signed 64-bit key.
-ALL_GRAMS = 1 << SYMBOL_BITS * ORDER
+# With this many buckets in a table, all tables together still fit a signed 64-bit key.
+WIDE_BUCKETS = 1 << 60
 SLICE_BYTES = 2 << 20
+GRAM_COUNTS = "lang string, held_back boolean, keys array<long>, n long"
 PREDICTION = "language string, confidence double, cross_entropy double, rejected boolean"
 
 
@@ -48,31 +52,28 @@ class CharacterModel:
     counts: np.ndarray
     kinds: np.ndarray
     buckets: int
-
-    def surprisals(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that the last symbol of each gram costs after those before it."""
-        chance = np.full(len(grams), 1 / N_SYMBOLS)
-        for order in range(1, ORDER + 1):
-            ending = grams & ((1 << SYMBOL_BITS * order) - 1)
-            count, _ = self._look_up(2 * order - 2, ending)
-            total, kinds = self._look_up(2 * order - 1, ending >> SYMBOL_BITS)
-            discount = self._discount(order)
+    discounts: tuple[float, ...]
+
+    @classmethod
+    def from_tables(cls, keys: np.ndarray, counts: np.ndarray, kinds: np.ndarray, buckets: int) -> CharacterModel:
+        """Add Ney's discounts, from the grams counted once and twice. They tend to 0.75 where there are few."""
+        once, twice = (np.bincount(keys[counts == times] // buckets, minlength=TABLES)[::2] for times in (1, 2))
+        return cls(keys, counts, kinds, buckets, tuple((once + 6) / (once + 2 * twice + 8)))
+
+    def surprisals(self, keys: np.ndarray) -> np.ndarray:
+        """The bits that the last symbol of each gram costs after those before it, from their ``table_keys``."""
+        chance = np.full(keys.shape[1], 1 / N_SYMBOLS)
+        for grams, contexts, discount in zip(keys[::2], keys[1::2], self.discounts):
+            (count, _), (total, kinds) = self._look_up(grams), self._look_up(contexts)
             mass = np.maximum(count - discount, 0) + discount * kinds * chance
             chance = np.where(total > 0, np.minimum(mass / np.maximum(total, 1), 1), chance)
         return -np.log2(chance)
 
-    def _look_up(self, table: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = table * self.buckets + grams % self.buckets
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         found = self.keys[at] == keys
         return self.counts[at] * found, self.kinds[at] * found
 
-    def _discount(self, order: int) -> float:
-        """Ney's estimate from the grams counted once and twice, which tends to 0.75 where there are few."""
-        start, end = np.searchsorted(self.keys, [(2 * order - 2) * self.buckets, (2 * order - 1) * self.buckets])
-        once, twice = (np.count_nonzero(self.counts[start:end] == times) for times in (1, 2))
-        return (once + 6) / (once + 2 * twice + 8)
-
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -98,93 +99,112 @@ class LanguageIdentifier:
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character by language and text, and the lengths of the texts, none of which may be empty."""
-        grams, offsets = character_grams(texts)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = [np.add.reduceat(model.surprisals(distinct)[which], offsets[:-1]) for model in self.models.values()]
+        grams, which, offsets = character_grams(texts)
+        keys = table_keys(grams, next(iter(self.models.values())).buckets)
+        bits = [np.add.reduceat(model.surprisals(keys)[which], offsets[:-1]) for model in self.models.values()]
         return np.array(bits) / np.diff(offsets), np.diff(offsets)
 
 
-def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends at each character of the lower-cased texts, and the offsets of the texts."""
+def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams of lower-cased, non-empty texts; which of them ends at each character; the texts' offsets."""
     texts = pc.utf8_lower(texts)
-    symbols = (code_points(flat_bytes(texts)[0]) % N_SYMBOLS + 1).astype(np.int64)
     offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-    grams, firsts = symbols, offsets[:-1][np.diff(offsets) > 0]
-    for _ in range(ORDER - 1):
-        before = np.roll(grams, 1)
-        before[firsts] = 0
-        grams = before << SYMBOL_BITS | symbols
-    return grams, offsets
+    symbols = np.insert(code_points(flat_bytes(texts)[0]) + 1, np.repeat(offsets[:-1], ORDER - 1), 0)
+    windows, starts = sliding_window_view(symbols, ORDER), np.flatnonzero(symbols[ORDER - 1 :])
+    encoded = pa.array(_combined(windows)[starts]).dictionary_encode()
+    which, examples = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
+    examples[which] = starts
+    return windows[examples], which, offsets
+
+
+def table_keys(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """By table and gram: for each order, the key of the gram's ending of that length, and that of its context."""
+    parts = (grams[:, -order:stop] for order in range(1, ORDER + 1) for stop in (ORDER, ORDER - 1))
+    return np.array([table * buckets + mix(_combined(part)) % buckets for table, part in enumerate(parts)], np.int64)
 
 
-def train_language_identifier(docs: DataFrame, slots: int | None = None, tolerance: float = 4.0) -> LanguageIdentifier:
-    """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
+def _combined(symbols: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(symbols), np.uint64)
+    for column in symbols.T:
+        hashes *= GOLDEN
+        hashes += column
+    return hashes
 
-    A model takes 16 bytes for each distinct gram and context. To bound that at the cost of accuracy, give the
-    number of hash ``slots`` that all languages share; entries that collide then add up.
+
+def train_language_identifier(
+    docs: DataFrame, max_rows: int = 1000, max_bytes: int = 8 << 20, slots: int | None = None, tolerance: float = 4.0
+) -> LanguageIdentifier:
+    """Learn from at most ``max_rows`` whole texts of each ``lang``, and from its equal share of ``max_bytes``.
+
+    Texts are drawn in the order of their hashes, and copies count once. One that is null, empty, without a ``lang``
+    or longer than the whole share is passed over. A model takes 16 bytes for each distinct gram and
+    context of its sample. To shrink it further at the cost of accuracy, give the number of hash ``slots`` that
+    all languages share; entries that collide then add up.
 
     A language rejects a text whose cross-entropy lies over ``tolerance`` standard deviations above that of its
-    own unseen texts, or never if it has too few texts to tell.
+    own unseen texts. One with too few texts to tell takes the spread, and if need be the mean, of all languages.
     """
-    texts = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
-    texts = texts.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0)
-    partial = texts.mapInArrow(_count_grams, "lang string, held_back boolean, gram long, n long")
-    counts = materialize(partial.groupBy("lang", "held_back", "gram").agg(F.sum("n").alias("n")))
-    buckets = ALL_GRAMS
-    if slots is not None:
-        buckets = _prime_up_to(min(slots, 10**9) // (TABLES * max(counts.select("lang").distinct().count(), 1)))
+    texts = materialize(_sample(docs, max_rows, max_bytes))
+    buckets = max(slots // (TABLES * max(texts.select("lang").distinct().count(), 1)), 1) if slots else WIDE_BUCKETS
+    partial = texts.mapInArrow(lambda batches: _count_grams(batches, buckets), GRAM_COUNTS)
+    counts = materialize(partial.groupBy("lang", "held_back", "keys").agg(F.sum("n").alias("n")))
     trial = LanguageIdentifier(_store_models(counts.where("NOT held_back"), buckets))
-    calibration = _calibrate(identify_languages(texts.where("held_back"), trial), tolerance)
+    calibration = _calibrate(identify_languages(texts.where("held_back"), trial), trial.models, tolerance)
     return LanguageIdentifier(_store_models(counts, buckets), calibration)
 
 
-def _prime_up_to(limit: int) -> int:
-    return next(n for n in range(max(limit, 2), 1, -1) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+def _sample(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """``lang``, ``text`` and whether it is ``held_back``, which the second text of a language is."""
+    texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    texts = texts.where("lang IS NOT NULL AND text <> ''").withColumn("draw", F.xxhash64("text"))
+    sizes = materialize(texts.selectExpr("lang", "draw", "octet_length(text) AS size").distinct())
+    share = max_bytes // max(sizes.select("lang").distinct().count(), 1)
+    first = top_rows(sizes.where(F.col("size") <= share), ["lang"], ["draw"], max_rows)
+    used = first.selectExpr("*", "sum(size) OVER (PARTITION BY lang ORDER BY draw) AS used")
+    chosen = used.where(F.col("used") <= share).selectExpr("lang", "draw", f"rank % {CALIBRATION_FOLDS} = 2 held_back")
+    return texts.join(broadcast_if_small(materialize(chosen)), ["lang", "draw"]).distinct()
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for group in pa.table(batch).group_by(["lang", "held_back"], use_threads=False).aggregate([]).to_pylist():
             own = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
-            texts = batch["text"].filter(own)
-            parts = pa.concat_arrays([pc.value_counts(character_grams(part)[0]) for part in slices(texts, SLICE_BYTES)])
-            grams, which = np.unique(parts.field("values"), return_inverse=True)
-            totals = np.bincount(which, parts.field("counts")).astype(np.int64)
-            labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
-            yield pa.record_batch(labels | {"gram": grams, "n": totals})
+            for grams, which, _ in map(character_grams, slices(batch["text"].filter(own), SLICE_BYTES)):
+                keys = cut_items(table_keys(grams, buckets).T.ravel(), TABLES * np.arange(len(grams) + 1))
+                labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
+                yield pa.record_batch(labels | {"keys": keys, "n": np.bincount(which)})
 
 
 def _store_models(counts: DataFrame, buckets: int) -> dict[str, CharacterModel]:
     """The highest order keeps its counts. A shorter gram counts the distinct symbols seen before it."""
-
-    def ending(length: str) -> str:
-        return f"gram & (shiftleft(1L, {SYMBOL_BITS} * least({length}, {ORDER})) - 1)"
-
-    by_order = counts.select("lang", "gram", "n", F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("k"))
-    extended = by_order.groupBy("lang", "k", F.expr(f"{ending('k + 1')} AS gram")).agg(F.sum("n").alias("n"))
-    grams = extended.groupBy("lang", "k", F.expr(f"{ending('k')} AS gram"))
-    grams = grams.agg(F.expr(f"sum(if(k = {ORDER}, n, 1)) AS n"))
-    own_key = f"(2 * k - 2) * {buckets}L + gram % {buckets}L"
-    context_key = f"(2 * k - 1) * {buckets}L + shiftright(gram, {SYMBOL_BITS}) % {buckets}L"
-    entries = grams.selectExpr("lang", "n", f"explode(array({own_key}, {context_key})) AS key")
+    by_order = counts.selectExpr("*", f"explode(sequence(0, {TABLES - 2}, 2)) AS at")
+    own = by_order.selectExpr("lang", "keys[at] AS gram", "keys[at + 1] AS context", "get(keys, at + 2) AS longer", "n")
+    extended = own.groupBy("lang", "gram", "context", "longer").agg(F.sum("n").alias("n"))
+    grams = extended.groupBy("lang", "gram", "context").agg(F.expr("sum(if(longer IS NULL, n, 1)) AS n"))
+    entries = grams.selectExpr("lang", "n", "explode(array(gram, context)) AS key")
     totals = (F.expr("float(sum(n)) AS n"), F.expr("float(count(*)) AS kinds"))
     stored, models = entries.groupBy("lang", "key").agg(*totals).toArrow().sort_by("key"), {}
     for lang in sorted(stored["lang"].unique().to_pylist()):
         own = stored.filter(pc.equal(stored["lang"], lang))
-        models[lang] = CharacterModel(*(own[name].to_numpy() for name in ("key", "n", "kinds")), buckets)
+        models[lang] = CharacterModel.from_tables(*(own[name].to_numpy() for name in ("key", "n", "kinds")), buckets)
     return models
 
 
-def _calibrate(predictions: DataFrame, tolerance: float) -> dict[str, tuple[float, float]]:
+def _calibrate(predictions: DataFrame, languages: Iterable[str], tolerance: float) -> dict[str, tuple[float, float]]:
     """The mean and spread of cross-entropy per language, where a short text is expected to stray further."""
     weight = f"length(text) / (length(text) + {NOISY_LENGTH})"
     right = predictions.where("language = lang AND NOT rejected").selectExpr("lang", "cross_entropy h", f"{weight} w")
     mean = "sum(w * h) / sum(w)"
     spread = f"sqrt(greatest(sum(w * h * h) - sum(w * h) * {mean}, 0) / count(*))"
-    moments = right.groupBy("lang").agg(F.expr(mean), F.expr(f"{spread} AS spread"), F.expr("count(DISTINCT h) AS n"))
-    enough = moments.where(f"n >= {MIN_CALIBRATION_TEXTS}").collect()
-    return {lang: (centre, tolerance * deviation) for lang, centre, deviation, _ in enough}
+    figures = map(F.expr, (f"{mean} AS mean", f"{spread} AS spread", "count(*) AS n"))
+    moments, calibration = {row.lang: row for row in right.rollup("lang").agg(*figures).collect()}, {}
+    if pooled := moments.get(None):
+        share = max(pooled.spread / pooled.mean, LEAST_POOLED_SPREAD)
+        for lang in languages:
+            own = moments.get(lang, pooled)
+            is_known = lang in moments and own.n >= MIN_CALIBRATION_TEXTS
+            calibration[lang] = (own.mean, tolerance * (own.spread if is_known else share * own.mean))
+    return calibration
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -194,5 +214,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     ``rejected`` says that the text is too unlike even that language. A text that is null or has no letter is
     ``und`` and rejected, with confidence 0, and so is every text if no language was learned. Each row is
     scored on its own without a shuffle, so repeated rows stay repeated and an empty table stays empty.
+    Texts are read whole, so each one must fit in a task.
     """
     return with_kernel(docs, whole_text(), identifier.predict, PREDICTION, SLICE_BYTES)

@@ -10,7 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hoopframe.llm.language_id import N_SYMBOLS, ORDER, character_grams, identify_languages, train_language_identifier
+from hoopframe.llm.language_id import (
+    N_SYMBOLS,
+    ORDER,
+    character_grams,
+    identify_languages,
+    table_keys,
+    train_language_identifier,
+)
 from hoopframe.llm.queries import document_languages
 from tests.llm.support import ODD_TEXTS, assert_clutter_survives, cluttered, documents, prose, table
 from tests.support import data_dir, records, tuples
@@ -66,15 +73,47 @@ def test_unseen_grams_take_no_counts_from_others_among_a_hundred_languages(spark
     varied, unseen = ("".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for size in (60_000, 30))
     rows = [(0, varied, "varied"), *((n, "bada", f"other {n}") for n in range(1, 100))]
     model = train_language_identifier(table(spark, "documents", rows)).models["varied"]
-    found = model.surprisals(character_grams(pa.array([unseen]))[0]).mean()
+    grams, which, _ = character_grams(pa.array([unseen]))
+    found = model.surprisals(table_keys(grams, model.buckets))[which].mean()
     assert found == pytest.approx(textbook_cross_entropy([varied], unseen), rel=1e-5)
 
 
-def test_the_chances_after_a_context_add_up_to_one(identifier):
-    context = character_grams(pa.array(["bada"]))[0][-1] & ~N_SYMBOLS
-    assert np.exp2(-identifier.models["soft"].surprisals(context + np.arange(1, N_SYMBOLS + 1))).sum() == pytest.approx(
-        1, abs=1e-3
-    )
+def test_the_chances_after_a_context_add_up_to_one(labelled):
+    model = train_language_identifier(labelled).models["soft"]
+    grams = np.tile(character_grams(pa.array(["bada"]))[0][-1], (N_SYMBOLS, 1))
+    grams[:, -1] = np.arange(1, N_SYMBOLS + 1)
+    assert np.exp2(-model.surprisals(table_keys(grams, model.buckets))).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_characters_of_other_scripts_are_not_taken_for_known_ones(identifier):
+    texts = ["".join(chr(ord(sign) + shift) for sign in "bada kilo") for shift in (32_767, 32_768, 65_536)]
+    entropies, _ = identifier.cross_entropies(pa.array(texts))
+    assert entropies.min() > math.log2(N_SYMBOLS)
+
+
+def test_the_model_stops_growing_with_the_corpus_and_every_row_is_scored(spark):
+    # Made-up texts over 5,000 Han characters, in which nearly every gram is new.
+    generator, alphabet, sizes = random.Random(0), [chr(0x4E00 + n) for n in range(5000)], []
+    for count in (200, 800):
+        docs = table(spark, "documents", [(n, "".join(generator.choices(alphabet, k=300)), "xx") for n in range(count)])
+        trained = train_language_identifier(docs, max_bytes=100_000)
+        sizes.append(len(trained.models["xx"].keys))
+    assert sizes[1] == pytest.approx(sizes[0], rel=0.01) and sizes[1] < 2 * 100_000
+    assert tuples(identify_languages(docs, trained), "doc_id", "language") == [(n, "xx") for n in range(800)]
+
+
+def test_a_language_with_few_texts_can_reject(spark):
+    def written(text, script):
+        return "".join(chr(script + ord(sign) - ord("a")) if sign.isalpha() else sign for sign in text)
+
+    scripts = {"few": (0x430, 3), "single": (0x561, 1)}
+    rows = [(0, text, "soft") for text in TEXTS["soft"]]
+    rows += [(0, written(prose(400, n), own), lang) for lang, (own, count) in scripts.items() for n in range(count)]
+    trained = train_language_identifier(table(spark, "documents", rows))
+    soup = "".join(random.Random(0).choices("abdefiklmnoprstuv", k=300))
+    for lang, (script, _) in scripts.items():
+        language, _, _, rejected = trained.predict(pa.array([written(text, script) for text in (prose(60, 77), soup)]))
+        assert list(language) == [lang] * 2 and list(rejected) == [False, True]
 
 
 def test_unknown_languages_are_rejected_and_known_ones_are_not(identifier):
