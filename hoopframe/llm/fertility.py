@@ -25,6 +25,7 @@ from hoopframe.llm.columns import whole_text, with_facts, with_kernel
 from hoopframe.llm.flat import among, code_points, count_marked, cut_bytes, find_words, flat_bytes, flat_items, owners
 from hoopframe.llm.text_statistics import STATISTICS, text_statistics
 from hoopframe.llm.word_memo import WordMemo
+from hoopframe.sources.workspace import materialize
 
 # The split that goes with byte-level rank files.
 RANK_FILE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +37,8 @@ MAX_REPEAT_PERCENT = 20
 ENTROPY_HORIZON = 128
 # A text of so many words strays by chance as far as texts of one language differ among themselves.
 NOISY_WORDS = 100
+# The band of all documents serves rare scripts, for which it is no close guide. It reaches this many times as far.
+POOLED_BAND, POOLED_WIDENING = "all", 2
 MEASURES = "n_tokens long, chars_per_token double, byte_fallback_share double, token_entropy double, script string"
 
 
@@ -145,7 +148,7 @@ def measure_texts(docs: DataFrame, meter: FertilityMeter) -> DataFrame:
     - ``base_failed``: under ten words, or over a fifth of them repeated.
 
     A text that is null or has no words counts 0 throughout, has null ratios and fails. Repeated rows stay
-    repeated, and an empty table stays empty.
+    repeated, and an empty table stays empty. Texts are read whole, so each one must fit in a task.
     """
     measured = with_kernel(docs, whole_text(), meter.measure, f"{STATISTICS}, {MEASURES}", 2 << 20)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -153,14 +156,14 @@ def measure_texts(docs: DataFrame, meter: FertilityMeter) -> DataFrame:
 
 
 def fit_bands(measured: DataFrame, width: float = 3.0, min_documents: int = 20) -> DataFrame:
-    """Per ``band``, which is a language or a script, the centre of each rule and how far it may be left.
+    """Per ``band``, which is a language, a script or ``all``, the centre of each rule and how far it may be left.
 
     The reach is ``width`` interquartile ranges beyond the quartiles of all documents that pass the base
     rules. Quartiles are exact for measures rounded to three places, whose histogram is counted first, so a
-    dominant language is no hot key. A band needs ``min_documents``.
+    dominant language is no hot key. A language or a script needs ``min_documents``.
     """
     values = ", ".join(f"'{name}', rint({rule.measure} * 1000) / 1000" for name, rule in RULES.items())
-    banded = measured.where("NOT base_failed").withColumn("band", F.explode(F.array(*_bands())))
+    banded = measured.where("NOT base_failed").withColumn("band", F.explode(F.array(*_bands(measured))))
     rounded = banded.where("band IS NOT NULL").selectExpr("band", f"stack({len(RULES)}, {values}) AS (rule, x)")
     histogram = rounded.groupBy("band", "rule", "x").agg(F.expr("count(*) AS n"))
     quartiles = histogram.groupBy("band", "rule").agg(
@@ -170,21 +173,24 @@ def fit_bands(measured: DataFrame, width: float = 3.0, min_documents: int = 20)
     def band_of(name: str, rule: Rule) -> Column:
         low, high = (F.max(F.when(F.col("rule") == name, F.col("q")[side])) for side in (0, 1))
         reach = (width + 0.5) * F.greatest(high - low, F.lit(rule.least_spread))
+        reach *= F.when(F.col("band") == POOLED_BAND, POOLED_WIDENING).otherwise(1)
         return F.struct(((low + high) / 2).alias("centre"), reach.alias("reach")).alias(name)
 
-    return quartiles.where(F.col("n") >= min_documents).groupBy("band").agg(*(band_of(*rule) for rule in RULES.items()))
+    enough = quartiles.where((F.col("n") >= min_documents) | (F.col("band") == POOLED_BAND))
+    return enough.groupBy("band").agg(*(band_of(*rule) for rule in RULES.items()))
 
 
 def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Add the ``band`` that applies, the ``broken_rules`` and ``kept``: neither a base rule nor a band failed.
 
-    The band is that of ``lang`` or, where that is null or has none, that of the script. With neither, only
-    the base rules count. Bands widen for short texts, and a value on the edge is inside.
+    The band is that of ``lang``. Where that column is missing, null or has no band, it is that of the script, and
+    else the wide one of all documents. Bands widen for short texts, and a value on the edge is inside.
     """
-    facts, (by_language, by_script) = bands.select("band", F.struct("*")).toDF("name", "band"), _bands()
-    # The columns that are about to be replaced hold the two candidates meanwhile.
-    rows = with_facts(with_facts(measured, by_language, facts), by_script, facts.toDF("name", "kept"))
-    fitted, widening = F.coalesce("band", "kept"), F.expr(f"sqrt(1 + {NOISY_WORDS} / greatest(n_words, 1))")
+    # The columns that are about to be replaced hold the three candidates meanwhile.
+    rows, facts, holders = measured, materialize(bands.select("band", F.struct("*"))), ("band", "kept", "broken_rules")
+    for holder, name in zip(holders, _bands(measured)):
+        rows = with_facts(rows, name, facts.toDF("name", holder))
+    fitted, widening = F.coalesce(*holders), F.expr(f"sqrt(1 + {NOISY_WORDS} / greatest(n_words, 1))")
     broken = []
     for name, rule in RULES.items():
         distance = (F.expr(rule.measure) - fitted[name]["centre"]) / (fitted[name]["reach"] * widening)
@@ -194,5 +200,8 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     return rows.withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
 
 
-def _bands() -> tuple[Column, Column]:
-    return F.concat(F.lit("lang:"), "lang"), F.concat(F.lit("script:"), "script")
+def _bands(measured: DataFrame) -> tuple[Column, Column, Column]:
+    """The names of a document's bands, the closest first. A text without words has nothing to pool."""
+    lang = F.col("lang") if "lang" in measured.columns else F.lit(None)
+    pooled = F.when(F.col("n_words") > 0, POOLED_BAND)
+    return F.concat(F.lit("lang:"), lang), F.concat(F.lit("script:"), "script"), pooled

@@ -8,11 +8,12 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
 
-from hoopframe.llm.fertility import RANK_FILE_SPLIT, FertilityMeter, apply_bands, fit_bands, measure_texts
+from hoopframe.llm.fertility import RANK_FILE_SPLIT, RULES, FertilityMeter, apply_bands, fit_bands, measure_texts
 from hoopframe.llm.queries import fertility_verdicts, read_labels
 from hoopframe.llm.queries_sql import TEXT_STATISTICS
 from hoopframe.sources.workspace import materialize
@@ -39,12 +40,37 @@ def meter():
     return FertilityMeter.from_files(*map(vocabulary_file, FILES))
 
 
+def plain_counts(text):
+    words = [word.decode() for word in text.encode().split()]
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    counts = Counter(windows)
+    repeats = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    sizes = (len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)))
+    return *sizes, repeats, len(words) < 10 or 5 * repeats > len(words)
+
+
 def test_counts_of_odd_texts(spark, meter, tmp_path):
     on_the_limit = [f"a b c d e {prose(count, 0)} a b c d e" for count in (39, 40)]
     texts = [*ODD_TEXTS, *on_the_limit, "x\n \nx\n \nx \nX\nx", "a b c", "d e a b c", "d e", "<#*$%&|>é"]
     folder = write_tables(tmp_path, documents=enumerate(texts * 2))
     measured = measure_texts(spark.read.parquet(f"{folder}/documents.parquet"), meter)
     assert_matches_sql(measured.select(*BASE_COLUMNS), TEXT_STATISTICS, folder)
+    assert tuples(measured, *BASE_COLUMNS) == [(n, *plain_counts(text or "")) for n, text in enumerate(texts * 2)]
+
+
+def test_bands_follow_the_quartiles_and_need_no_language_column(spark, meter):
+    texts = [prose(20 + seed, seed) + " q7^z~j" * (seed % 9) for seed in range(70)]
+    texts += [text.translate(CYRILLIC) for text in texts[:19]]
+    measured = materialize(measure_texts(documents(spark, texts).select("doc_id", "text").coalesce(1), meter))
+    passed, bands = records(measured.where("NOT base_failed")), fit_bands(measured)
+    members = {"script:Latin": [row for row in passed if row["script"] == "Latin"], "all": passed}
+    assert {band for (band,) in tuples(apply_bands(measured, bands), "band")} == set(members)
+    for band in records(bands):
+        for name in ("chars_per_token", "byte_fallback_share"):
+            low, high = np.percentile([np.round(row[name], 3) for row in members[band["band"]]], [25, 75])
+            reach = 3.5 * max(high - low, RULES[name].least_spread) * (2 if band["band"] == "all" else 1)
+            assert band[name] == pytest.approx({"centre": (low + high) / 2, "reach": reach})
 
 
 def test_measures_match_the_tokenisers_word_by_word(spark, meter):
@@ -81,7 +107,8 @@ def test_each_language_or_script_is_judged_by_its_own_bands(spark, meter):
         ("xx", stammer, "lang:xx", "min_relative_entropy", False),
         ("rare", prose(200, 73), "script:Latin", None, True),
         (None, prose(200, 74).translate(CYRILLIC), "script:Cyrillic", None, True),
-        (None, soup("αβγδεζηθ", 5), None, None, True),
+        (None, soup("αβγδεζηθ", 5), "all", None, True),
+        (None, soup("𓀀𓀁𓀂𓀃", 4), "all", "max_byte_fallback_share", False),
         ("xx", "too short", "lang:xx", None, False),
         (None, None, None, None, False),
     ]
