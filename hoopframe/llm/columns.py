@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from hoopframe.llm.flat import slices
-from hoopframe.operators.joins import broadcast_if_small
+from hoopframe.operators.joins import broadcast_if_small, join_skewed
+from hoopframe.session import BROADCAST_BYTES
 from hoopframe.sources.workspace import materialize
 
 Kernel = Callable[[pa.Array], Sequence]
@@ -100,16 +101,27 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]],
     return rows.mapInArrow(run, schema)
 
 
-def with_facts(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, size: int, how: str = "inner") -> DataFrame:
+    """Join a ``table`` of at most ``size`` bytes on one integer: by broadcast if it fits, else with hot keys split.
+
+    The broadcast is keyed by that integer alone. With any further key, even a tiny one takes a whole memory page.
+    """
+    if size <= BROADCAST_BYTES.value(rows.sparkSession):
+        return rows.join(F.broadcast(table), key, how)
+    return join_skewed(rows, table.hint("merge"), key, how)
+
+
+def with_facts(rows: DataFrame, key: Column, facts: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """Add the columns of ``facts``, whose first column holds each ``key`` at most once; null without a match.
 
     The facts are measured, and broadcast if they fit. Otherwise both sides are shuffled, which lets
-    adaptive execution split a hot key.
+    adaptive execution split a hot key. Turn ``may_broadcast`` off for facts about a large share of the rows.
     """
     key_column, *names = facts.columns
     match, found = unused_name(rows, "_match"), unused_name(rows, "_found")
     packed = settle(facts.select(F.col(key_column).alias(match), F.struct(*names).alias(found)))
-    joined = rows.withColumn(match, key).join(broadcast_if_small(packed), match, "left")
+    packed = broadcast_if_small(packed) if may_broadcast else packed.hint("merge")
+    joined = rows.withColumn(match, key).join(packed, match, "left")
     return _unpack(joined.drop(match), found, names)
 
 

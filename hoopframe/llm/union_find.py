@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.operators.joins import broadcast_if_within, join_skewed
-from hoopframe.sources.workspace import materialize
+from hoopframe.llm.columns import HASH_ENTRY_BYTES, look_up, settle
+from hoopframe.session import GROUP_ROWS
 
-# A link brings at most two nodes, each stored with its parent and a routing hash.
-PARENT_BYTES_PER_LINK = 2 * 24
 # How many steps further up each node is moved in a pass. A longer path is left for the next one.
 COMPRESSION_STEPS = 3
 
@@ -25,33 +23,32 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has the integers ``a`` and ``b``. Direction, repeats, loops and links with a null do not matter.
     """
-    links = materialize(links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a <> b").distinct())
+    links = settle(links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a <> b"))
     forest = []
     while n_links := links.count():
-        size = PARENT_BYTES_PER_LINK * n_links
-        hooked = materialize(_hook(links, seed=len(forest)))
-        parents = materialize(_climb(hooked, [(hooked, size)] * COMPRESSION_STEPS))
-        links = materialize(_relink(links, broadcast_if_within(parents, size)))
+        # Once the links suit one task, a pass needs no shuffle. Each brings at most two nodes.
+        links = links.coalesce(1) if n_links <= GROUP_ROWS.value(links.sparkSession) else links
+        hooked, size = _hook(links, seed=len(forest)), 2 * HASH_ENTRY_BYTES * n_links
+        parents = settle(_climb(hooked, [(hooked, size)] * COMPRESSION_STEPS))
+        links = settle(_relink(links, parents, size))
         forest.append((parents, size))
     if not forest:
-        return links.toDF("node", "root")
+        return links.toDF("node", "root").limit(0)
     roots = _climb(forest[0][0], forest[1:]).toDF("node", "root")
-    return materialize(roots) if forest[1:] else roots
+    return settle(roots) if forest[1:] else roots
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
-    """Add the ``root`` of the column ``node``. A node without links is its own root."""
-    found = join_skewed(rows, roots.withColumnRenamed("node", node), node, "left")
+    """Add the ``root`` of the column ``node``, from a result of ``find_roots``. A node without links is its own."""
+    found = look_up(rows, roots.withColumnRenamed("node", node), node, HASH_ENTRY_BYTES * roots.count(), "left")
     return found.withColumn("root", F.coalesce("root", node))
 
 
 def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The result of ``find_roots`` after further ``links``. Only the components that they touch are worked on."""
-    for end in ("a", "b"):
-        links = with_root(links, roots, end).drop(end).withColumnRenamed("root", end)
-    merged = find_roots(links)
+    merged = find_roots(_relink(links, roots, HASH_ENTRY_BYTES * roots.count()))
     moved = with_root(roots.withColumnRenamed("root", "former"), merged, "former").drop("former")
-    return materialize(moved.unionByName(merged).distinct())
+    return settle(moved.unionByName(merged).distinct())
 
 
 def _hook(links: DataFrame, seed: int) -> DataFrame:
@@ -63,12 +60,15 @@ def _hook(links: DataFrame, seed: int) -> DataFrame:
 def _climb(nodes: DataFrame, steps: list[tuple[DataFrame, int]]) -> DataFrame:
     """Replace each ``parent`` by its own parent in each of the tables, which come with their sizes."""
     for parents, size in steps:
-        above = broadcast_if_within(parents.toDF("parent", "grandparent"), size)
-        nodes = join_skewed(nodes, above, "parent", "left").selectExpr("node", "nvl(grandparent, parent) AS parent")
+        nodes = _replace(nodes, "parent", parents, size).select("node", "parent")
     return nodes
 
 
-def _relink(links: DataFrame, parents: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = join_skewed(links, parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
+def _relink(links: DataFrame, parents: DataFrame, size: int) -> DataFrame:
+    links = _replace(_replace(links, "a", parents, size), "b", parents, size)
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _replace(rows: DataFrame, node: str, parents: DataFrame, size: int) -> DataFrame:
+    found = look_up(rows, parents.toDF(node, "above"), node, size, "left")
+    return found.withColumn(node, F.coalesce("above", node)).drop("above")
