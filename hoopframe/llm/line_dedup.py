@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.llm.columns import as_fraction, document_key, settle, with_facts
 from hoopframe.llm.minhash import band_buckets, shingle_lists
+from hoopframe.llm.rival_search import rival_pairs
 from hoopframe.llm.union_find import add_links, find_roots, with_root
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
 
@@ -31,7 +32,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
 
     Lines end at ``\\n``, and blank ones are never removed. A null text stays null, and a text that loses all
     its lines becomes empty. Rows that are equal in id and text count as one document, and each gets its
-    result. An empty table stays empty.
+    result. An empty table stays empty. Texts are read whole, so each one must fit in a task.
     """
     ratio = as_fraction(threshold)
     keyed = docs.select(document_key(), "text")
@@ -46,10 +47,10 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, shingle_size: int
 
     differences = settle(_differences(stars, texts, shingle_size))
     roots = find_roots(_verified(differences, ratio))
-    unsettled = _unsettled(differences, with_root(stars, roots, "line_id"), ratio)
-    roots = add_links(roots, _verified_rivals(_rival_pairs(unsettled, ratio), unsettled, ratio))
+    changed, weight = settle(_changes(with_root(differences, roots, "line_id"), ratio)), sum(ratio.as_integer_ratio())
+    roots = add_links(roots, _verified_rivals(rival_pairs(changed, weight), changed, weight))
 
-    removed = _later_lines(with_root(occurrences.drop("line"), broadcast_if_small(roots), "line_id"))
+    removed = _later_lines(with_root(occurrences.drop("line"), roots, "line_id"))
     return _without_lines(with_facts(docs, document_key(), removed))
 
 
@@ -85,56 +86,26 @@ def _verified(differences: DataFrame, ratio: Fraction) -> DataFrame:
     return differences.where(similar).selectExpr("pivot AS a", "line_id AS b")
 
 
-def _unsettled(differences: DataFrame, rooted_stars: DataFrame, ratio: Fraction) -> DataFrame:
-    """The lines of the stars that still have several roots, and whether they are ``in_largest`` component.
+def _changes(differences: DataFrame, ratio: Fraction) -> DataFrame:
+    """The lines of each star with their ``changes`` and their ``margin``.
 
-    With threshold ``t``, a line's ``cost`` is ``missing + t * extra`` and its star's ``budget`` is ``(1 - t) *
-    pivot_size``, both scaled to integers. Two lines are similar exactly if their gain, which is ``1 + t`` for
-    each of the ``changes`` that they share, reaches their costs less the budget.
+    At a threshold of ``p / q``, two lines may differ in ``(q - p) / (q + p)`` of their joint sizes. A line's margin
+    is its own part of that allowance less all its changes, times ``q + p``.
     """
     share, whole = ratio.as_integer_ratio()
-    camps = rooted_stars.groupBy("pivot", "root").agg(F.expr("count(*) AS n")).groupBy("pivot")
-    divided = camps.agg(F.expr("count(*) AS camps"), F.max_by("root", "n").alias("largest")).where("camps > 1")
-    lines = join_skewed(rooted_stars, settle(divided), "pivot")
-    unsettled = differences.join(lines, ["pivot", "line_id"]).selectExpr(
-        *rooted_stars.columns,
-        "root = largest AS in_largest",
-        f"{whole}L * size(missing) + {share}L * size(extra) AS cost",
-        f"{whole - share}L * pivot_size AS budget",
-        "concat(missing, extra) AS changes",
-    )
-    return settle(unsettled)
-
-
-def _rival_pairs(unsettled: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs ``a`` and ``b`` within a star that have different roots and could still be similar.
-
-    One of the two is over the budget alone, so they must share a change. They are paired on the rarest that
-    they share, which must leave enough commoner ones.
-    """
-    share, whole = ratio.as_integer_ratio()
-    held = unsettled.withColumn("shingle", F.explode("changes")).withColumn("change", F.xxhash64("pivot", "shingle"))
-    counted = held.groupBy("change").agg(F.expr("count(*) AS holders"), F.expr("min(root) < max(root) AS mixed"))
-    contested = broadcast_if_small(settle(counted.where("mixed").drop("mixed")))
-    remaining = "row_number() OVER (PARTITION BY pivot, line_id ORDER BY holders DESC, change)"
-    ranked = held.join(contested, "change").selectExpr("*", f"{whole + share}L * {remaining} AS gain")
-    usable = ranked.where("gain >= if(cost > budget, cost - budget, cost)")
-    usable = settle(usable.selectExpr("change", "struct(pivot, line_id, root, in_largest, cost, budget, gain) a"))
-    pairs = join_skewed(usable.where("NOT a.in_largest"), usable.withColumnRenamed("a", "b"), "change").where(
-        """a.root <> b.root AND (b.in_largest OR a.line_id < b.line_id)
-           AND least(a.gain, b.gain) >= a.cost + b.cost - a.budget"""
-    )
-    return pairs.selectExpr("a.pivot", "a.line_id AS a", "b.line_id AS b").distinct()
+    size, n_changes = "pivot_size - size(missing) + size(extra)", "size(missing) + size(extra)"
+    margin = f"{whole - share}L * ({size}) - {whole + share}L * ({n_changes}) AS margin"
+    return differences.selectExpr("pivot", "line_id", "root", margin, "concat(missing, extra) AS changes")
 
 
-def _verified_rivals(pairs: DataFrame, unsettled: DataFrame, ratio: Fraction) -> DataFrame:
+def _verified_rivals(pairs: DataFrame, changed: DataFrame, weight: int) -> DataFrame:
     pairs = settle(pairs)
-    unsettled = unsettled.join(broadcast_if_small(pairs.selectExpr("explode(array(a, b)) line_id")), "line_id", "semi")
+    changed = changed.join(broadcast_if_small(pairs.selectExpr("explode(array(a, b)) line_id")), "line_id", "semi")
     for end in ("a", "b"):
-        own = unsettled.selectExpr("pivot", f"line_id AS {end}", f"struct(cost, budget, changes) AS of_{end}")
+        own = changed.selectExpr("pivot", f"line_id AS {end}", f"struct(margin, changes) AS of_{end}")
         pairs = join_skewed(pairs, own, ["pivot", end])
-    gain = f"{ratio.denominator + ratio.numerator}L * size(array_intersect(of_a.changes, of_b.changes))"
-    return pairs.where(f"{gain} >= of_a.cost + of_b.cost - of_a.budget").select("a", "b")
+    gain = f"{2 * weight}L * size(array_intersect(of_a.changes, of_b.changes))"
+    return pairs.where(f"of_a.margin + of_b.margin + {gain} >= 0").select("a", "b")
 
 
 def _later_lines(occurrences: DataFrame) -> DataFrame:
