@@ -3,16 +3,14 @@
 1. Documents with equal sets are merged, so copies cost nothing further.
 2. One tree over a whole corpus would have full bitmaps in all its upper nodes. So the sets are first divided
    into neighbourhoods by keys that similar sets are certain to share. Most sets have no neighbour at all.
-3. A neighbourhood is cut by set size into blocks that fit a task. These are the top nodes of its tree, and
-   Spark prunes their pairs by size range.
-4. For each remaining pair of blocks, a task builds the signature trees and traverses them together. It
-   passes on one link per set and counts the rest, so no list of all pairs is ever formed.
+3. A task builds the signature tree of a neighbourhood and traverses it against itself. It passes on one link
+   per set and counts the rest, so no list of all pairs is ever formed.
+4. The tree of a crowded neighbourhood is spread over many tasks, and Spark prunes its top nodes; see ``crowds``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -20,20 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import as_fraction, document_key, unused_name, whole_text, with_facts, with_kernel
-from hoopframe.llm.flat import cut_items, offsets_of, slices
-from hoopframe.llm.shingle_sets import LEVELS, keys_in_common, pigeonhole_keys, shingle_sets
-from hoopframe.llm.signature_tree import SignedSets
+from hoopframe.llm.columns import as_fraction, document_key, settle, unused_name, whole_text, with_facts, with_kernel
+from hoopframe.llm.crowds import crowd_links
+from hoopframe.llm.flat import cut_items, offsets_of
+from hoopframe.llm.shingle_sets import LEVELS, each_set, keys_in_common, pigeonhole_keys, shingle_sets
+from hoopframe.llm.signature_tree import LINKS, SET_WEIGHT, SignedSets, as_links
 from hoopframe.llm.union_find import find_roots, with_root
 from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
-from hoopframe.operators.ranking import running_total, top_rows
-from hoopframe.sources.workspace import materialize
 
 BLOCK_SHINGLES = 1_000_000
-# What a set weighs in a block beyond its shingles. This bounds the sets, and so the pairs, of one task.
-SET_WEIGHT = 1000
-# How many members of a crowded neighbourhood vote on its typical set.
-VOTERS = 9
 
 
 def jaccard_components(
@@ -47,7 +40,8 @@ def jaccard_components(
     Shingles are told apart by 64-bit hashes. ``block_shingles`` sizes tasks and never changes the result.
 
     A text that is null or has no words is linked with nothing. Rows with a null or repeated id take part
-    like any other, and a component without any id has a null one. An empty table gives no rows.
+    like any other, and a component without any id has a null one. An empty table gives no rows. Texts are
+    read whole, so each one must fit in a task.
     """
     rows = _components(docs, shingle_words, as_fraction(threshold), block_shingles)
     return rows.selectExpr("document.doc_id", "n_shingles", "first.doc_id AS component_id", "n_links")
@@ -62,7 +56,7 @@ def drop_near_duplicates(
     """
     linked = _components(docs, shingle_words, as_fraction(threshold), block_shingles).where("n_links > 0")
     verdicts = linked.groupBy("document", F.expr("document = first AS stays")).agg(F.expr("count(*) AS n"))
-    verdicts, key = materialize(verdicts.where("NOT stays OR n > 1")), unused_name(docs, "_document")
+    verdicts, key = settle(verdicts.where("NOT stays OR n > 1")), unused_name(docs, "_document")
     affected, repeated = (part.select(F.col("document").alias(key)) for part in (verdicts, verdicts.where("stays")))
     keyed = docs.withColumn(key, document_key())
     kept = keyed.join(broadcast_if_small(affected), key, "left_anti")
@@ -73,20 +67,20 @@ def drop_near_duplicates(
 
 def _components(docs: DataFrame, width: int, ratio: Fraction, block_shingles: int) -> DataFrame:
     """Per row: its ``document`` key, ``n_shingles``, ``n_links`` and the ``first`` document of its component."""
-    signed = materialize(_signed(docs, width, ratio))
+    signed = settle(_signed(docs, width, ratio))
     sets = signed.where("n_shingles > 0").groupBy("digest", "n_shingles")
     earliest = F.expr("min(struct(document.doc_id IS NULL AS unnamed, document)) AS earliest")
-    sets = materialize(sets.agg(F.min("node").alias("node"), F.expr("count(*) AS copies"), earliest))
+    sets = settle(sets.agg(F.min("node").alias("node"), F.expr("count(*) AS copies"), earliest))
 
     neighbourhoods = find_roots(_key_links(signed, sets)).withColumnRenamed("root", "neighbourhood")
     wanted = sets.select("earliest.document", "node", "n_shingles", "copies")
     wanted = wanted.join(neighbourhoods, "node").select(*wanted.columns, "neighbourhood")
     members = with_facts(docs.select("doc_id", "text"), document_key(), wanted).where("node IS NOT NULL")
-    members = materialize(members.withColumn("text", whole_text()).drop("doc_id").distinct())
-    found = materialize(_links_within(members, width, ratio, block_shingles))
+    members = settle(members.withColumn("text", whole_text()).drop("doc_id").distinct())
+    found = settle(_links_within(members, width, ratio, block_shingles))
 
     rooted = with_root(sets, find_roots(found.selectExpr("node AS a", "partner AS b")), "node")
-    counted = materialize(rooted.join(found.groupBy("node").agg(F.sum("n_linked").alias("n_linked")), "node", "left"))
+    counted = settle(rooted.join(found.groupBy("node").agg(F.sum("n_linked").alias("n_linked")), "node", "left"))
     firsts = counted.groupBy("root").agg(F.expr("min(earliest).document AS first"))
     results = join_skewed(counted, firsts, "root").selectExpr("digest", "first", "copies - 1 + nvl(n_linked, 0) AS n")
     rows = join_skewed(signed.drop("keys"), results, "digest", "left")
@@ -112,90 +106,26 @@ def _key_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
     the documents that merely share a stock passage.
     """
     copies = signed.select("node").join(sets.select("node"), "node", "left_anti")
-    held = signed.join(broadcast_if_small(materialize(copies)), "node", "left_anti")
+    held = signed.join(broadcast_if_small(settle(copies)), "node", "left_anti")
     held = held.select("node", F.explode("keys").alias("key"))
-    shared = materialize(held.groupBy("key").agg(F.expr("count(*) AS holders")).where("holders > 1"))
+    shared = settle(held.groupBy("key").agg(F.expr("count(*) AS holders")).where("holders > 1"))
     level = F.col("key").bitwiseAND(LEVELS - 1).cast("int")
     commonness = F.expr("row_number() OVER (PARTITION BY node, level ORDER BY holders DESC, key)")
     ranked = held.join(broadcast_if_small(shared), "key").withColumn("level", level).withColumn("place", commonness)
     needed = F.lit([keys_in_common(level) for level in range(LEVELS)])[F.col("level")]
-    kept = materialize(ranked.where(F.col("place") >= needed).selectExpr("key", "node AS a"))
-    return join_skewed(kept, kept.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b")
+    kept = settle(ranked.where(F.col("place") >= needed).selectExpr("key", "node AS a"))
+    return join_skewed(kept, kept.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b").distinct()
 
 
 def _links_within(members: DataFrame, width: int, ratio: Fraction, block_shingles: int) -> DataFrame:
-    """Rows of a ``node``, a ``partner`` in its component, and ``n_linked``, a share of the rows linked to it."""
-    weight = f"n_shingles + {SET_WEIGHT}"
-    sizes = members.groupBy("neighbourhood").agg(F.expr(f"sum({weight}) AS weight"))
-    crowded = members.join(broadcast_if_small(sizes.where(F.col("weight") > block_shingles)), "neighbourhood", "semi")
-    marked = members.drop("text").join(_core(crowded, width, ratio), "node", "left").fillna(False, ["in_core"])
-    totals = running_total(materialize(marked), ["neighbourhood", "in_core"], ["n_shingles", "node"], weight, "total")
-    block = f"2 * ((total - ({weight})) DIV {int(block_shingles)}) + int(in_core)"
-    placed = materialize(totals.withColumn("block", F.expr(block)))
-
-    core = placed.where("in_core")
-    cliques = core.groupBy("neighbourhood").agg(F.min("node").alias("partner"), F.sum("copies").alias("together"))
-    certain = join_skewed(core, cliques, "neighbourhood").selectExpr("node", "partner", "together - copies AS n_linked")
-
-    task = ("neighbourhood", "left", "right")
-    texts = members.join(placed.select("node", "block"), "node")
-    dealt = spread(join_skewed(texts, _block_pairs(placed, ratio), ["neighbourhood", "block"]), *task)
-    return certain.union(dealt.groupBy(*task).applyInArrow(lambda rows: _traverse(rows, width, ratio), certain.schema))
-
-
-def _core(crowded: DataFrame, width: int, ratio: Fraction) -> DataFrame:
-    """Mark as ``in_core`` the nodes so close to their neighbourhood's typical set that any two are similar.
-
-    This follows from the triangle inequality, and spares a crowd of close copies all comparisons among
-    themselves. The choice of the typical set affects only how many are spared.
-    """
-    share, whole = ratio.as_integer_ratio()
-
-    def typical(voters: pa.Array) -> bytes:
-        shingles, votes = np.unique(np.concatenate(shingle_sets(voters, width)), return_counts=True)
-        return shingles[2 * votes > len(voters)].tobytes()
-
-    @F.arrow_udf("boolean")
-    def in_core(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        marks = []
-        for own, centre in zip(_sets_of(texts, width), centres):
-            distance = len(np.setxor1d(own, np.frombuffer(centre.as_py(), np.uint64), assume_unique=True))
-            marks.append((whole + share) * distance <= (whole - share) * len(own))
-        return pa.array(marks, pa.bool_())
-
-    voters = top_rows(crowded.withColumn("draw", F.xxhash64("text")), ["neighbourhood"], ["draw"], VOTERS)
-    ballots = voters.groupBy("neighbourhood").agg(F.collect_list("text").alias("texts"))
-    centres = with_kernel(ballots, F.col("texts"), lambda lists: [[typical(x.values) for x in lists]], "centre binary")
-    beside = join_skewed(crowded, centres.drop("texts"), "neighbourhood")
-    return beside.select("node", in_core("text", "centre").alias("in_core"))
-
-
-def _block_pairs(placed: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``block`` with each pair, ``left`` and ``right``, that it is in and whose sizes allow a link."""
-    share, whole = ratio.as_integer_ratio()
-    summary = F.expr("struct(block, bool_or(in_core) AS in_core, min(n_shingles) AS low, max(n_shingles) AS high)")
-    blocks = placed.groupBy("neighbourhood", "block").agg(summary.alias("a")).drop("block")
-    pairs = join_skewed(blocks, blocks.withColumnRenamed("a", "b"), "neighbourhood").where(
-        f"""a.block <= b.block AND NOT (a.in_core AND b.in_core)
-            AND {whole} * least(a.high, b.high) >= {share} * greatest(a.low, b.low)"""
-    )
-    ends = "explode(array_distinct(array(a.block, b.block))) AS block"
-    return pairs.selectExpr("neighbourhood", "a.block AS left", "b.block AS right", ends)
-
-
-def _traverse(rows: pa.Table, width: int, ratio: Fraction) -> pa.Table:
-    node, copies, block, left = (rows[name].to_numpy() for name in ("node", "copies", "block", "left"))
-    sets = SignedSets(list(_sets_of(rows["text"].combine_chunks(), width)))
-    roots, n_linked = np.arange(len(node)), np.zeros(len(node), np.int64)
-    for first, second in sets.similar_pairs(block == left, ratio):
-        np.add.at(n_linked, first, copies[second])
-        np.add.at(n_linked, second, copies[first])
-        while (roots[first] != roots[second]).any():
-            np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-    return pa.table({"node": node, "partner": node[roots], "n_linked": n_linked}).filter(n_linked > 0)
-
-
-def _sets_of(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    return (own for part in slices(texts, 1 << 20) for own in shingle_sets(part, width))
+    """The ``LINKS`` within every neighbourhood."""
+
+    def traverse(rows: pa.Table) -> pa.Table:
+        sets = SignedSets(list(each_set(rows["text"].combine_chunks(), width)))
+        return as_links(sets.similar_pairs(np.ones(len(rows), bool), ratio), rows)
+
+    sizes = members.groupBy("neighbourhood").agg(F.expr(f"sum(n_shingles + {SET_WEIGHT}) AS weight"))
+    crowded = broadcast_if_small(settle(sizes.where(F.col("weight") > block_shingles)))
+    small, large = (members.join(crowded, "neighbourhood", how) for how in ("left_anti", "left_semi"))
+    links = spread(small, "neighbourhood").groupBy("neighbourhood").applyInArrow(traverse, LINKS)
+    return links if crowded.isEmpty() else links.union(crowd_links(large, width, ratio, block_shingles))

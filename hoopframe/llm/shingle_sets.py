@@ -8,13 +8,14 @@ The keys rest on the pigeonhole principle (Arasu, Ganti and Kaushik, "Efficient
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from hoopframe.llm.flat import GOLDEN, find_words, flat_bytes, mix, span_hashes, window_hashes
+from hoopframe.llm.flat import GOLDEN, find_words, flat_bytes, mix, slices, span_hashes, window_hashes
 
 # The lowest bits of a key hold its level. Level k serves pairs that differ in fewer than 2 ** k shingles.
 LEVEL_BITS = 5
@@ -36,6 +37,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def each_set(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """``shingle_sets`` for any amount of text, a slice at a time."""
+    return (own for part in slices(texts, 1 << 20) for own in shingle_sets(part, width))
+
+
 def keys_in_common(level: int) -> int:
     """How many keys two similar sets share at the level of the smaller one."""
     return 1 + (1 << level) // 5

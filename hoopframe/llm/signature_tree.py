@@ -3,6 +3,9 @@
 A node holds the OR of the token bitmaps below it and the range of their set sizes. Together these bound the
 overlap, and so the similarity, of any pair of sets under two nodes. The traversal starts at the two roots
 and descends only into node pairs whose bound reaches the threshold.
+
+Sizes are kept as ``needs``: at a threshold of ``p / q``, two sets are similar if ``2 * (p + q)`` times their overlap
+covers both needs, and the need of a whole set is ``2 * p`` times its size.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from hoopframe.llm.flat import count_marked, offsets_of, owners, places
 
@@ -20,6 +24,10 @@ FANOUT = 4
 BITS_PER_TOKEN = 16
 # How many 64-bit words of bitmaps are compared in one step.
 WORDS_AT_ONCE = 1 << 19
+# What a set weighs in a block beyond its tokens. This bounds the sets, and so the pairs, of one task.
+SET_WEIGHT = 1000
+# A node, a partner in its component, and a share of the rows that are linked to it.
+LINKS = "node long, partner long, n_linked long"
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -28,7 +36,8 @@ class Nodes(NamedTuple):
     """One level of a tree. ``folded`` is the most tokens that one set lost by their sharing a bit."""
 
     bitmaps: np.ndarray
-    smallest: np.ndarray
+    least_need: np.ndarray
+    most_need: np.ndarray
     largest: np.ndarray
     folded: np.ndarray
 
@@ -37,40 +46,45 @@ class Nodes(NamedTuple):
 
     def parents(self) -> Nodes:
         firsts = np.arange(0, len(self.bitmaps), FANOUT)
-        combine = (np.bitwise_or, np.minimum, np.maximum, np.maximum)
+        combine = (np.bitwise_or, np.minimum, np.maximum, np.maximum, np.maximum)
         return Nodes(*(how.reduceat(field, firsts) for how, field in zip(combine, self)))
 
 
 class SignedSets:
-    """Non-empty sets with their signatures. Tokens that only one set has cannot overlap and are left out."""
+    """Non-empty sets with their signatures. Tokens that only one set has cannot overlap and are left out.
+
+    Sets that stand for larger ones come with their ``needs``. Pairs that then need no overlap are passed over.
+    """
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array([len(tokens) for tokens in sets])
+    def __init__(self, sets: list[np.ndarray], needs: np.ndarray | None = None) -> None:
+        self._sizes, self._needs = np.array([len(tokens) for tokens in sets]), needs
         _, tokens, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         is_shared = holders[tokens] > 1
         self._tokens = (np.cumsum(holders > 1) - 1)[tokens[is_shared]]
-        self._offsets = offsets_of(count_marked(is_shared, offsets_of(self.sizes)))
+        self._offsets = offsets_of(count_marked(is_shared, offsets_of(self._sizes)))
         self._n_tokens = np.count_nonzero(holders > 1)
 
-        words = min(self._n_tokens, int(BITS_PER_TOKEN * self.sizes.mean())) // 64 + 1
+        words = min(self._n_tokens, int(BITS_PER_TOKEN * self._sizes.mean())) // 64 + 1
         bitmaps = np.zeros((len(sets), words), np.uint64)
         bits = np.uint64(1) << (self._tokens % 64).astype(np.uint64)
         np.bitwise_or.at(bitmaps, (owners(self._offsets), self._tokens // 64 % words), bits)
-        self.leaves = Nodes(bitmaps, self.sizes, self.sizes, np.diff(self._offsets) - _count_bits(bitmaps))
-        # Sets with the same lowest hash tend to be alike, and like sets under one node keep its bitmap sparse.
-        self._order = np.lexsort([self.sizes, [tokens[0] for tokens in sets]])
+        self._bitmaps, self._folded = bitmaps, np.diff(self._offsets) - _count_bits(bitmaps)
+        # Sets with the same first token tend to be alike, and like sets under one node keep its bitmap sparse.
+        self._order = np.lexsort([self._sizes, [tokens[0] for tokens in sets]])
 
     def similar_pairs(self, on_left: np.ndarray, ratio: Fraction) -> Iterator[Pairs]:
         """The similar pairs between the sets marked ``on_left`` and the others, or among all if all are."""
         left = self._order[on_left[self._order]]
         right = left if on_left.all() else self._order[~on_left[self._order]]
-        for first, second in traverse(self.leaves.take(left), self.leaves.take(right), ratio, mirrored=right is left):
+        needs = 2 * ratio.numerator * self._sizes if self._needs is None else self._needs
+        leaves = Nodes(self._bitmaps, needs, needs, self._sizes, self._folded)
+        for first, second in traverse(leaves.take(left), leaves.take(right), ratio, mirrored=right is left):
             first, second = left[first], right[second]
-            similar = _reaches(self._overlaps(first, second), self.sizes[first], self.sizes[second], ratio)
+            similar = _covers(self._overlaps(first, second), needs[first] + needs[second], ratio)
             yield first[similar], second[similar]
 
     def _overlaps(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        bitmaps = self.leaves.bitmaps
+        bitmaps = self._bitmaps
         if self._n_tokens <= 64 * bitmaps.shape[1]:
             return _count_bits(bitmaps[first] & bitmaps[second])
         overlaps, holder = np.zeros(len(first), int), np.full(self._n_tokens, -1, np.int32)
@@ -114,14 +128,28 @@ def traverse(left: Nodes, right: Nodes, ratio: Fraction, mirrored: bool) -> Iter
             yield first, second
 
 
+def as_links(pairs: Iterator[Pairs], rows: pa.Table) -> pa.Table:
+    """Boil the pairs of rows with ``node`` and ``copies`` down to ``LINKS`` as they come, so that none is kept."""
+    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    roots, n_linked = np.arange(len(node)), np.zeros(len(node), np.int64)
+    for first, second in pairs:
+        np.add.at(n_linked, first, copies[second])
+        np.add.at(n_linked, second, copies[first])
+        while (roots[first] != roots[second]).any():
+            np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+    return pa.table({"node": node, "partner": node[roots], "n_linked": n_linked}).filter(n_linked > 0)
+
+
 def _may_be_similar(ours: Nodes, theirs: Nodes, ratio: Fraction) -> np.ndarray:
     overlap = _count_bits(ours.bitmaps & theirs.bitmaps) + np.minimum(ours.folded, theirs.folded)
     overlap = np.minimum(overlap, np.minimum(ours.largest, theirs.largest))
-    return _reaches(overlap, np.maximum(ours.smallest, overlap), np.maximum(theirs.smallest, overlap), ratio)
+    return _covers(overlap, ours.least_need + theirs.least_need, ratio) & (ours.most_need + theirs.most_need > 0)
 
 
-def _reaches(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, ratio: Fraction) -> np.ndarray:
-    return ratio.denominator * overlap >= ratio.numerator * (size + other_size - overlap)
+def _covers(overlap: np.ndarray, needs: np.ndarray, ratio: Fraction) -> np.ndarray:
+    return 2 * (ratio.numerator + ratio.denominator) * overlap >= needs
 
 
 def _count_bits(bitmaps: np.ndarray) -> np.ndarray:

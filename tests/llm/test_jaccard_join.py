@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hoopframe.llm import signature_tree
+from hoopframe.llm import crowds, signature_tree
 from hoopframe.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from hoopframe.llm.queries import near_duplicate_components
 from hoopframe.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
@@ -110,6 +110,27 @@ def test_the_join_is_exact_across_blocks_cores_and_odd_rows(spark, as_if_large):
     assert_same_rows(tuples(jaccard_components(docs, 3, 0.9, block_shingles=25_000)), expected)
 
 
+def test_a_crowd_of_templated_texts_is_exact_and_few_sets_descend_into_other_blocks(spark, monkeypatch):
+    def counting(blocks, visits=crowds.visits):
+        work.extend([blocks.count() * blocks.select("block").distinct().count() / 2, visits(blocks).count()])
+        return visits(blocks)
+
+    # Each variant comes three times, with one further word changed, and is below the threshold of most others.
+    work, variants = [], [edited(prose(300, seed=8), 4, seed) for seed in range(200)]
+    texts = [edited(text, 1, 1000 + seed) for seed, text in enumerate(variants * 3)]
+    sets = [set(zip(*(text.split()[n:] for n in range(3)))) for text in texts]
+    links = [(a, b) for a, b in combinations(range(600), 2) if is_similar(sets[a], sets[b], Fraction(9, 10))]
+    label, degree = components(600, links), Counter(end for link in links for end in link)
+    monkeypatch.setattr(crowds, "visits", counting)
+    found = jaccard_components(documents(spark, texts), 3, 0.9, block_shingles=10_000)
+    assert tuples(found, "doc_id", "component_id", "n_links") == [(n, label[n], degree[n]) for n in range(600)]
+    assert work[1] < work[0] / 2
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert jaccard_components(documents(spark, [])).isEmpty()
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(200, seed=6), prose(200, seed=7)
     rows = [(9, text), (None, text), (4, edited(text, 2, 0)), (5, edited(text, 30, 1))]
