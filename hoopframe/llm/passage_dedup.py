@@ -10,6 +10,8 @@ their bucket's phrase: it is the phrase before it, and as much of the text after
 3. Only the buckets with different contexts fetch bytes. There the suffix arrays of dictionary and parse are
    combined, and neighbours in that order give the repeats to the byte.
 4. A crowded bucket is sorted in shards, and the distinct strings of its shards are then counted together.
+
+Every table on the way grows with the corpus, so none is broadcast and the plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.llm.columns import HASH_ENTRY_BYTES, document_key, settle, with_facts
+from hoopframe.llm.columns import document_key, settle, with_facts
 from hoopframe.llm.flat import GOLDEN, flat_bytes, slices
 from hoopframe.llm.prefix_free_parse import GRAM, as_binary, byte_rows, parse, rolling_hashes, suffix_array, widest_gap
-from hoopframe.operators.joins import broadcast_if_within, join_skewed
+from hoopframe.operators.joins import join_skewed
 
 # Texts are parsed in overlapping chunks of this size, whatever their lengths.
 CHUNK_BYTES = 1 << 18
@@ -50,8 +52,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, shard_contex
         raise ValueError(f"min_bytes must be at least {GRAM + 2}.")
     texts = docs.select(document_key(), _bytes_of_text().alias("data")).where(F.length("data") >= min_bytes)
     dictionary = _contexts(texts, min_bytes, ["phrase"]).groupBy("phrase").count()
-    repeated = settle(dictionary.where("count > 1").drop("count"))
-    repeated = broadcast_if_within(repeated, HASH_ENTRY_BYTES * repeated.count())
+    repeated = settle(dictionary.where("count > 1").drop("count")).hint("merge")
 
     key = ["phrase", "context"]
     occurrences = settle(_contexts(texts, min_bytes, [*key, *PLACE]).join(repeated, "phrase", "left_semi"))
@@ -60,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200, shard_contex
     in_copies = occurrences.join(distinct.where("copies > 1").hint("merge"), key, "left_semi").select(*PLACE)
 
     spans = in_copies.union(_repeats_within(_shards(distinct, texts, shard_contexts), in_copies, min_bytes))
-    return _without_spans(with_facts(docs, document_key(), _longest_runs(spans)))
+    return _without_spans(with_facts(docs, document_key(), _longest_runs(spans), may_broadcast=False))
 
 
 def _bytes_of_text() -> Column:
@@ -113,7 +114,8 @@ def _shards(distinct: DataFrame, texts: DataFrame, shard_contexts: int) -> DataF
     member = """named_struct('document', document, 'start', one.start, 'in_shard', one.shard IS NOT NULL,
                              'bytes', substring(whole, one.start + 1, one.end - one.start)) AS member"""
     members = f"transform(array(data), whole -> transform(wanted, one -> struct(one.phrase, one.shard, {member})))[0]"
-    fetched = with_facts(texts, F.col("document"), wanted).where("wanted IS NOT NULL").selectExpr(f"inline({members})")
+    beside = with_facts(texts, F.col("document"), wanted, may_broadcast=False).where("wanted IS NOT NULL")
+    fetched = beside.selectExpr(f"inline({members})")
     return fetched.groupBy("phrase", "shard").agg(F.collect_set("member").alias("members")).select("members")
 
 
