@@ -1,15 +1,19 @@
 """From raw documents to the token ids of a training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on
-all that the stage before it kept. All but the last return the columns of ``documents``.
+all that the stage before it kept. All but the last return the columns of ``documents``, and any further
+columns unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.bpe import decode_tokens, encode_texts
+from hoopframe.llm.bpe import encode_and_decode
 from hoopframe.llm.columns import preserving
 from hoopframe.llm.decontamination import find_contamination
 from hoopframe.llm.jaccard_join import drop_near_duplicates
@@ -23,7 +27,9 @@ from hoopframe.sources.workspace import new_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the labelled input documents.
 
-    A null text is judged as an empty one. Without any label the classifier is undecided, and all stay.
+    A null text is judged as an empty one. Unless both labels occur the classifier is undecided, and all stay.
+    Repeated rows stay or go together.
+    An empty table stays empty, and a very long text is read whole and must fit in a task.
     """
     model = train_quality_model(read_corpus_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "quality"))
     if not model.is_trained:
@@ -34,7 +40,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of like lines, bring ``n_chars`` up to date, and drop what this leaves blank.
 
-    A text that was null or blank before stays as it is.
+    A text that was null or blank before stays as it is. Rows equal in id and text are one document, and all get its
+    result. An empty table stays empty, and a very long text is read whole and must fit in a task.
     """
     emptied = F.expr(r"size(removed_lines) > 0 AND text NOT RLIKE r'\S'")
     kept = preserving(docs, lambda rows: deduplicate_lines(rows).where(~emptied))
@@ -42,22 +49,38 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies. Documents without words are copies of nothing."""
+    """Keep the lowest id of each group of near copies, null ids last.
+
+    A text that is null or has no words is a copy of nothing. Of other rows that are equal in id and text, one stays.
+    An empty table stays empty, and a very long text is read whole and must fit in a task.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item, or a shorter item whole."""
+    """Drop the documents that quote ten words in a row of a benchmark item, or a shorter item whole.
+
+    A null text quotes nothing and a null item is never quoted. Repeated rows stay or go together.
+    An empty table stays empty, and a very long text is read whole and must fit in a task.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return preserving(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text again. A null text has no tokens."""
-    codec = standard_codec()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), codec), codec)
-    results = ("bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trips")
-    return decoded.selectExpr("doc_id", "token_ids", *results)
+    """Each document's token ids, and whether they decode to its text again.
+
+    A null text has no tokens, and repeated rows stay repeated.
+    An empty table stays empty, and a very long text is read whole and must fit in a task.
+    """
+
+    def ids_and_digests(id_lists: pa.Array, decoded: list[str]) -> list:
+        return [id_lists, [hashlib.sha256(text.encode()).hexdigest() for text in decoded]]
+
+    schema = "token_ids array<int>, digest string"
+    encoded = encode_and_decode(docs.select("doc_id", "text"), standard_codec(), ids_and_digests, schema)
+    results = ("bigint(size(token_ids)) AS n_tokens", "digest = sha2(coalesce(text, ''), 256) AS round_trips")
+    return encoded.selectExpr("doc_id", "token_ids", *results)
 
 
 STAGES = [

@@ -223,6 +223,8 @@ def encode_and_decode(
     """
 
     def both_ways(texts: pa.Array) -> Sequence:
+        # Arrow would otherwise hold on to the working memory of earlier slices, also once the worker is idle.
+        pa.default_memory_pool().release_unused()
         id_lists = codec.encode(texts)
         return derive(id_lists, codec.decode(id_lists))
 
