@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current.
 
-Every job keeps its progress beside its table in the ``output`` folder, and picks up from there when it
-is started again. By default it works through what has arrived and stops; with ``interval`` it keeps
-running. No job sets a watermark, because rows count however late they are.
+Every job writes one partition of an ordinary Parquet table for each batch, and never rewrites an earlier one.
+It keeps its progress beside them in the ``output`` folder, and picks up from there when it is started again. By
+default it works through what has arrived and stops; with ``interval`` it keeps running. No job sets a watermark,
+because rows count however late they are.
 """
