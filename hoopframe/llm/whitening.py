@@ -2,13 +2,13 @@
 
 Equal vectors are merged before the only shuffle of the fit, so a vector that fills a third of the table costs as
 much as any other. Each task centres its vectors and multiplies them into a scatter matrix, and Spark adds those up
-cell by cell. Only that one matrix is decomposed outside the cluster. Each distinct vector is whitened once, and the
+row by row. Only that one matrix is decomposed outside the cluster. Each distinct vector is whitened once, and the
 results are joined back to the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from hoopframe.llm.flat import cut_items
 NUMBERS_AT_ONCE = 1 << 20
 # An eigenvalue below this share of the largest is rounding noise, which whitening would blow up.
 LEAST_VARIANCE = 1e-11
+ROW_TOTALS = "row long, total array<double>"
 
 
 class Whitening(NamedTuple):
@@ -108,30 +109,39 @@ def weighted_covariance(rows: DataFrame, column: str, weight: Column) -> tuple[n
     if not first or not first.vector:
         return np.zeros(0), np.zeros((0, 0))
     origin = np.array(first.vector, float)
-    sums = _add_up(weighted, lambda vectors, weights: np.append(weights @ (vectors - origin), weights.sum()))
+    (sums,) = _add_up(weighted, lambda vectors, weights: [np.append(weights @ (vectors - origin), weights.sum())])
     mean = origin + sums[:-1] / sums[-1]
 
     def scatter(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         centred = vectors - mean
         return (centred.T * weights) @ centred
 
-    return mean, _add_up(weighted, scatter).reshape(len(mean), -1) / sums[-1]
+    return mean, _add_up(weighted, scatter) / sums[-1]
 
 
-def _add_up(weighted: DataFrame, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flat sum of ``term`` over all slices of vectors and their weights."""
+def _add_up(weighted: DataFrame, term: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]) -> np.ndarray:
+    """The sum of the matrices that ``term`` gives for all slices of vectors and their weights."""
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+    def of_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             step = NUMBERS_AT_ONCE // len(batch["vector"][0]) + 1
             for part in (batch.slice(first, step) for first in range(0, len(batch), step)):
-                total = total + term(_as_matrix(part["vector"]), part["weight"].to_numpy()).ravel()
-        if np.ndim(total):
-            yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
+                yield from enumerate(term(_as_matrix(part["vector"]), part["weight"].to_numpy()))
 
-    cells = weighted.mapInArrow(per_task, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    return cells.toArrow().sort_by("cell")["value"].to_numpy()
+    def of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        return (pair for batch in batches for pair in zip(batch["row"].to_pylist(), _as_matrix(batch["total"])))
+
+    partial = weighted.mapInArrow(lambda batches: _row_totals(of_vectors(batches)), ROW_TOTALS)
+    whole = partial.repartition("row").mapInArrow(lambda batches: _row_totals(of_tasks(batches)), ROW_TOTALS)
+    return _as_matrix(whole.toArrow().sort_by("row")["total"].combine_chunks())
+
+
+def _row_totals(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for number, values in rows:
+        totals[number] = totals.get(number, 0) + values
+    if totals:
+        yield pa.record_batch({"row": list(totals), "total": list(totals.values())})
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
