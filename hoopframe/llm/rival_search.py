@@ -28,6 +28,8 @@ PAIRS_PER_LINE = 64
 # Splitting has to pay: the crowd must have shrunk to this share, or have so few changes left that it ends soon.
 SHRUNK_SHARE = 0.75
 FEW_CHANGES = 8
+# A line brings this many of its next rarer changes into a subgroup. A pair that shares one is found there instead.
+RARER_CHANGES = 6
 ANY_CROWD = "double('inf')"
 LINE = ("pivot", "line_id", "root")
 
@@ -36,7 +38,7 @@ def rival_pairs(lines: DataFrame, weight: int) -> DataFrame:
     """The pairs ``a`` and ``b`` under a ``pivot`` that have different roots and may be similar. None is lost."""
     usable = lines.selectExpr(
         *("pivot AS subgroup", *LINE, "margin", "0L AS weight", f"{weight}L * size(changes) AS gain"),
-        *("size(changes) AS further", f"{ANY_CROWD} AS crowd"),
+        *("size(changes) AS further", "cast(array() AS array<long>) AS rarer", f"{ANY_CROWD} AS crowd"),
     )
     found, changes_of, allowance = [], partial(_all_changes, lines, weight), PAIRS_PER_LINE * lines.count()
     pairs_before = None
@@ -65,9 +67,14 @@ def _merged_changes(held: DataFrame) -> DataFrame:
     contested = settle(counted.where("contested").drop("contested"))
     shared = look_up(held, contested, "change", HASH_ENTRY_BYTES * contested.count()).repartition("group", "line_id")
     merged = shared.groupBy("group", *LINE, "margin", "crowd", "subgroup", "holders", "most_slack")
-    commoner = "PARTITION BY group, line_id ORDER BY holders DESC, subgroup ROWS UNBOUNDED PRECEDING"
-    totals = (f"sum(weight) OVER ({commoner}) AS gain", f"count(*) OVER ({commoner}) - 1 AS further")
-    return merged.agg(F.sum("weight").alias("weight")).selectExpr("*", *totals)
+    order = "PARTITION BY group, line_id ORDER BY holders DESC, subgroup"
+    rarer = ", ".join(f"lead(subgroup, {step + 1}) OVER ({order})" for step in range(RARER_CHANGES))
+    return merged.agg(F.sum("weight").alias("weight")).selectExpr(
+        "*",
+        f"sum(weight) OVER ({order} ROWS UNBOUNDED PRECEDING) AS gain",
+        f"row_number() OVER ({order}) - 1 AS further",
+        f"array({rarer}) AS rarer",
+    )
 
 
 def _subgroups(usable: DataFrame) -> DataFrame:
@@ -93,10 +100,10 @@ def _subgroups(usable: DataFrame) -> DataFrame:
 
 def _pairs_within(members: DataFrame) -> DataFrame:
     in_crowd = "nvl(root <> largest, margin + gain >= 0) AS in_crowd"
-    ends = members.selectExpr("subgroup", f"struct({', '.join(LINE)}, margin, gain, {in_crowd}) AS a")
+    ends = members.selectExpr("subgroup", f"struct({', '.join(LINE)}, margin, gain, rarer, {in_crowd}) AS a")
     pairs = join_skewed(ends.where("a.in_crowd"), ends.withColumnRenamed("a", "b"), "subgroup").where(
         """a.root <> b.root AND (NOT b.in_crowd OR a.line_id < b.line_id)
-           AND a.margin + b.margin + 2 * least(a.gain, b.gain) >= 0"""
+           AND a.margin + b.margin + 2 * least(a.gain, b.gain) >= 0 AND arrays_overlap(a.rarer, b.rarer) IS NOT TRUE"""
     )
     return pairs.selectExpr("a.pivot", "least(a.line_id, b.line_id) AS a", "greatest(a.line_id, b.line_id) AS b")
 
