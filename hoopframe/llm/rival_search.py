@@ -22,9 +22,10 @@ from hoopframe.operators.joins import join_skewed
 
 # A subgroup is crowded if more lines than this would have to be joined to all its members.
 CROWDED_LINES = 6
-# A further level costs several shuffles. It is taken only if the crowds hold more pairs than this for each line,
-# and if the level before at least halved them, which it does not where lines draw on a small stock of changes.
+# A further level costs several shuffles, so it is taken only if the crowds hold more pairs than this for each line.
 PAIRS_PER_LINE = 64
+# Where the level before did not even halve the pairs, many more may follow. It then takes this many times as many.
+SLOW_PROGRESS_FACTOR = 128
 # Splitting has to pay: the crowd must have shrunk to this share, or have so few changes left that it ends soon.
 SHRUNK_SHARE = 0.75
 FEW_CHANGES = 8
@@ -41,13 +42,14 @@ def rival_pairs(lines: DataFrame, weight: int) -> DataFrame:
         *("size(changes) AS further", "cast(array() AS array<long>) AS rarer", f"{ANY_CROWD} AS crowd"),
     )
     found, changes_of, allowance = [], partial(_all_changes, lines, weight), PAIRS_PER_LINE * lines.count()
-    pairs_before = None
+    pairs_before = 0
     while True:
         subgroups = settle(_subgroups(usable))
         count, crowded_pairs = subgroups.selectExpr("count(*)", "nvl(sum(pairs) FILTER (WHERE split), 0)").first()
         members = look_up(usable.drop("crowd"), subgroups, "subgroup", 2 * HASH_ENTRY_BYTES * count)
         members = members.where("margin + gain + best_slack >= 0")
-        if not crowded_pairs or (pairs_before and not allowance < crowded_pairs <= pairs_before / 2):
+        bearable = allowance * (1 if 2 * crowded_pairs <= pairs_before else SLOW_PROGRESS_FACTOR) if found else 0
+        if crowded_pairs <= bearable:
             return reduce(DataFrame.union, found, _pairs_within(members)).distinct()
         found.append(_pairs_within(members.where("NOT split")))
         # Two lines that need share nothing further are both similar to the one with the widest margin.
