@@ -33,8 +33,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     This runs a job, so pass rows that are checkpointed or cheap to compute.
     """
-    width = " + ".join(_bytes(field.name, field.dataType) for field in rows.schema)
-    return broadcast_if_within(rows, rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0])
+    return broadcast_if_within(rows, _measure(rows))
 
 
 def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
@@ -42,6 +41,16 @@ def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES.value(rows.sparkSession) else rows.hint("merge")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop early the rows whose key is not ``wanted``, if the keys are measured as few enough to broadcast.
+
+    Otherwise all rows stay, as aggregating them costs less than shuffling them. A later join must do the selecting.
+    """
+    if _measure(wanted) > BROADCAST_BYTES.value(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for a step that costs far more than the size of its input suggests.
 
@@ -50,6 +59,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def _measure(rows: DataFrame) -> int:
+    width = " + ".join(_bytes(field.name, field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
+
+
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"

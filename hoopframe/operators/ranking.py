@@ -5,6 +5,7 @@ a large share of a table. Orders are SQL sort terms such as ``pts DESC`` (nulls
 ``team NULLS LAST``, and must tell any two different rows of a group apart.
 
 Those that count the groups first read their input more than once, so ``materialize`` a joined or parsed one.
+Or spare them the count with ``sizes``: a table of the keys and, last, the number of rows of each group.
 """
 
 from __future__ import annotations
@@ -42,12 +43,16 @@ def first_rows(rows: DataFrame, order: Sequence[str], limit: int, name: str = "r
     return best.selectExpr("*", f"row_number() OVER ({_window(['spark_partition_id()'], order)}) AS {name}")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Number all rows of each group from 1, in an int column."""
-    return running_total(rows, keys, order, "1", name).withColumn(name, F.expr(f"int({name})"))
+    return running_total(rows, keys, order, "1", name, sizes).withColumn(name, F.expr(f"int({name})"))
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, name: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """Add the sum of the non-null ``amount`` over each group's rows up to and including the current one.
 
     Without keys, the whole table is one large group.
@@ -59,13 +64,16 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], am
         keys,
         small=lambda part: part.selectExpr("*", f"{_sum_so_far(keys, order, amount)} AS {name}"),
         large=lambda part: _total_by_blocks(part, keys, order, amount, name),
+        sizes=sizes,
     )
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], small: Step, large: Step) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Step, large: Step, sizes: DataFrame | None = None
+) -> DataFrame:
     """Count the groups, and apply ``small`` to those that suit one task and ``large`` to any others."""
     group = f"struct({', '.join(keys)}) AS _group"
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
     oversized = materialize(sizes.where(f"_rows > {GROUP_ROWS.value(rows.sparkSession)}").selectExpr(group))
     if oversized.isEmpty():
         return small(rows)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopframe import Analyst
-from hoopframe.operators.joins import broadcast_if_small, join_skewed
+from hoopframe.operators import search
+from hoopframe.operators.joins import broadcast_if_small, join_skewed, prefilter
 from hoopframe.operators.leaders import answer_position_leaders
 from hoopframe.session import BROADCAST_BYTES
 from hoopframe.sources.tables import read_tables
@@ -45,6 +46,25 @@ def test_only_a_table_that_was_measured_as_small_is_broadcast(spark, limit, join
         assert join in executed_plan(join_skewed(spark.range(100), broadcast_if_small(texts), "id"))
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(1_000, 10), (10, 100)])
+def test_rows_are_dropped_early_only_by_keys_that_fit_in_a_broadcast(spark, limit, kept):
+    with settings(spark, {BROADCAST_BYTES.key: limit}):
+        assert prefilter(spark.range(100), spark.range(10)).count() == kept
+
+
+@pytest.mark.parametrize("name", ["career_search", "season_search"])
+def test_a_search_stores_its_matches_but_no_statistics(spark, monkeypatch, name):
+    stored = set()
+
+    def recording(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(search, "materialize", recording)
+    assert not QUERIES[name](spark, data_dir("sf0.001")).isEmpty()
+    assert stored <= {"fragment", "gram", "player", "bio_id"}
+
+
 def test_a_name_and_the_needed_columns_reach_the_scan(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(Analyst.from_folder(spark, data_dir("sf0.001")).career("Name Withheld"))
