@@ -1,9 +1,9 @@
 """Distributed union-find in DataFrame operations only.
 
 In each pass every set is hooked under its first neighbour, the paths are compressed, and the links are
-rewritten between the united sets, until none is left. The first pass orders nodes by number, which finishes
-a star around its lowest node at once. Later passes order them by a fresh hash, so that even a long chain
-shrinks by a constant share.
+rewritten between the united sets, until none is left. A set is hooked even if it comes before all its neighbours,
+so one pass finishes a star, wherever its hub stands in the order. The first pass orders nodes by number. Later
+passes order them by a fresh hash, so that even a long chain shrinks by a constant share.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     while n_links := links.count():
         # Once the links suit one task, a pass needs no shuffle. Each brings at most two nodes.
         links = links.coalesce(1) if n_links <= GROUP_ROWS.value(links.sparkSession) else links
-        hooked, size = _hook(links, seed=len(forest)), 2 * HASH_ENTRY_BYTES * n_links
-        parents = settle(_climb(hooked, [(hooked, size)] * COMPRESSION_STEPS))
+        size = 2 * HASH_ENTRY_BYTES * n_links
+        parents = settle(_hook(links, size, seed=len(forest)))
         links = settle(_relink(links, parents, size))
         forest.append((parents, size))
     if not forest:
@@ -51,10 +51,17 @@ def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     return settle(moved.unionByName(merged).distinct())
 
 
-def _hook(links: DataFrame, seed: int) -> DataFrame:
+def _hook(links: DataFrame, size: int, seed: int) -> DataFrame:
+    """Each node walks from first neighbour to first neighbour. Its ``parent`` is the earlier of its last two stops.
+
+    Two steps never lead to a later node, so a walk ends up swinging between two that are each other's first.
+    """
     order = f"xxhash64({{}}, {seed})".format if seed else str
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"if({order('a')} < {order('b')}, a, b) AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, {order('offer')}) AS parent"))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    firsts = ends.groupBy("node").agg(F.expr(f"min_by(neighbour, {order('neighbour')}) AS parent"))
+    walks = _climb(firsts, [(firsts, size)] * (COMPRESSION_STEPS - 1)).withColumn("previous", F.col("parent"))
+    earlier = f"if({order('previous')} < {order('parent')}, previous, parent) AS parent"
+    return _replace(walks, "parent", firsts, size).selectExpr("node", earlier)
 
 
 def _climb(nodes: DataFrame, steps: list[tuple[DataFrame, int]]) -> DataFrame:

@@ -1,8 +1,14 @@
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from unittest.mock import patch
 
-from hoopframe.llm.union_find import find_roots
+import pytest
+
+from hoopframe.llm import union_find
+from hoopframe.llm.union_find import add_links, find_roots
+from tests.llm.support import components
 from tests.support import tuples
 
 
@@ -14,3 +20,21 @@ def test_a_rising_chain_a_star_and_odd_links(spark, as_if_large):
         groups[root].append(node)
     assert sorted(groups.values()) == [[-2, -1], chain, star]
     assert all(root in members for root, members in groups.items())
+
+
+@pytest.mark.parametrize("hub", [0, 500, 999])
+def test_a_star_takes_one_pass_wherever_its_hub_stands(spark, hub):
+    with patch.object(union_find, "_hook", wraps=union_find._hook) as hook:
+        roots = tuples(find_roots(spark.range(1000).selectExpr("id AS a", f"{hub} AS b")), "root")
+    assert len(roots) == 1000 and len(set(roots)) == 1
+    assert hook.call_count == 1
+
+
+def test_random_links_added_in_two_lots_give_the_components_of_all(spark):
+    generator = random.Random(0)
+    links = [tuple(generator.sample(range(600), 2)) for _ in range(500)]
+    first, second = (spark.createDataFrame(lot, "a int, b int") for lot in (links[:300], links[300:]))
+    found = tuples(add_links(find_roots(first), second), "node", "root")
+    lowest, label = {root: node for node, root in reversed(found)}, components(600, links)
+    linked = sorted({node for link in links for node in link})
+    assert [(node, lowest[root]) for node, root in found] == [(node, label[node]) for node in linked]
