@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.models.linear import fit_linear
 from hoopframe.operators.careers import career_means
-from hoopframe.operators.joins import join_skewed
+from hoopframe.operators.joins import broadcast_if_small, join_skewed, prefilter
 from hoopframe.operators.requests import select_players
 from hoopframe.operators.similarity import CareerSpace, is_complete
 from hoopframe.sources.workspace import materialize
@@ -55,9 +55,16 @@ def backtest_similarity(
     those are ``shared``. In the second search all hidden careers carry estimates, as targets and as candidates.
     """
     known = CareerSpace.build(stats, bios)
-    early = select_players(stats.where(f"season < {int(first_known_season)}")).select("player").distinct()
-    rows = with_estimates(select_players(stats, early), first_known_season, join_skewed(stats, early, "player", "anti"))
+    is_early = F.col("season") < int(first_known_season)
+    early = materialize(select_players(stats.where(is_early)).select("player").distinct())
+    later = stats.where(~is_early)
+    # Few early careers last into the training seasons. Fitting reads its rows many times, so they are set apart once.
+    lasting = materialize(prefilter(later, early).select("player").distinct().join(early, "player", "left_semi"))
+    unhidden = join_skewed(later, broadcast_if_small(lasting), "player", "anti")
+    training = materialize(unhidden.select("season", *PREDICTORS, *ESTIMATED))
+    rows = with_estimates(prefilter(stats, early), first_known_season, training)
     estimates = career_means(rows.where("pts IS NOT NULL"), [f"{name}_estimate" for name in ESTIMATED])
+    estimates = estimates.join(early, "player", "left_semi")
     hidden = materialize(known.vectors.where(is_complete()).select("player", *ESTIMATED).join(estimates, "player"))
 
     beside = known.vectors.join(hidden.drop(*ESTIMATED), "player", "left")

@@ -96,7 +96,11 @@ class CareerSpace:
         """``target``, ``rank``, ``player`` and unrounded ``score`` of each chosen player's neighbours."""
         if isinstance(players, str) or limit < 1:
             return self._nearest_by_scan(self.targets(players), limit)
-        return self.index(limit, players).nearest(self.wanting(limit, players))
+        targets = self.wanting(limit, players)
+        if isinstance(players, DataFrame):
+            # The search reads its targets several times, and choosing them by a table is a join.
+            targets = materialize(targets)
+        return NeighbourIndex.build(self.candidates(targets), self.distance, limit).nearest(targets)
 
     def report(self, players: Players = None, limit: int = NEIGHBOURS) -> DataFrame:
         """``nearest`` with rounded scores, and with each neighbour's main averages."""
