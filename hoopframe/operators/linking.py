link_player_sources: settle most rows with one lookup by name

Symptom: The job shuffled nearly eight times its input, because every distinct player and season went through a choice among biographies, although most names have only one.
Evidence: For 1.28 million statistics rows (0.04 GB) it wrote and read 309 MB of shuffle; the table of 977,251 player seasons was shuffled five times, wider each time, before it was joined back.
Fix: Biographies and birthplaces are summed up per name and looked up once, with very frequent names dealt over several tasks; only rows with several candidates go on to the choice, and only the list of those frequent names is broadcast.
Effect: at 1 GB of input CPU 686 -> 502 s, shuffle 3.35 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 373 -> 172 MB; at 6 GB of input CPU 2234 -> 1417 s, shuffle 20.90 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.46 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 377 -> 344 MB; with hot keys, at 1 GB of input CPU 555 -> 489 s, shuffle 2.92 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.38 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 273 -> 172 MB.

@@ -7,12 +7,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.operators.joins import join_skewed
-from hoopframe.session import ship_with_tasks
+from hoopframe.operators.joins import broadcast_if_small, join_skewed, spread
+from hoopframe.session import GROUP_ROWS, ship_with_tasks
 from hoopframe.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
+COVERS = "(season BETWEEN bio.year_start AND bio.year_end) IS TRUE"
+
 
 def fold_names(names: pa.Array) -> pa.Array:
     """Names without accents, asterisks, capitals and stray spaces. Spark has no Unicode decomposition."""
@@ -24,36 +26,67 @@ def link_sources(stats: DataFrame, bios: DataFrame, origins: DataFrame) -> DataF
     """Every statistics row once, with the best of the ``candidates`` that have its folded name.
 
     The best biography is one whose years cover the season (``in_career``), then one spelt exactly alike, then
-    the first. A birthplace is given only if the name has just one. Each distinct name and season is decided
-    once, against the distinct spellings and careers of that name, so a common name multiplies no rows.
+    the first. A birthplace is given only if the name has just one. One lookup by name settles most rows;
+    only those with several candidates are shuffled again, to choose among them.
     """
-    asked = _with_folded_name(stats.select("player", "season").distinct())
-    careers = bios.groupBy("player", "year_start", "year_end").agg(
-        F.expr("count(*) AS listed"), F.expr("min(struct(bio_id, position)) AS bio")
-    )
-    careers = _with_folded_name(careers).withColumnRenamed("player", "bio_name")
-    covers = "(season BETWEEN year_start AND year_end) IS TRUE"
-    choice = f"min(struct(NOT {covers} AS outside, bio_name <> player AS respelt, bio, bio_name))"
-    best = join_skewed(asked, careers, "name", "left").groupBy("name", "player", "season")
-    best = best.agg(F.sum("listed").alias("listed"), F.expr(f"{choice} FILTER (WHERE listed > 0) AS best"))
-
-    places = _with_folded_name(origins.dropna(how="all", subset=["birth_city", "birth_state"]).distinct())
-    place = F.struct("birth_city", "birth_state")
-    only_places = places.groupBy("name").agg(F.when(F.min(place) == F.max(place), F.min(place)).alias("place"))
-    key = "struct(player, season) AS key"
-    links = join_skewed(best, only_places, "name", "left").selectExpr(key, "listed", "best", "place")
-    return join_skewed(stats.selectExpr("stat_id", key), links, "key", "left").selectExpr(
+    bios = _with_folded_name(bios.select("player", "bio_id", "position", "year_start", "year_end"))
+    bios = bios.selectExpr("name", "struct(bio_id, position, player AS bio_name, year_start, year_end) AS bio")
+    rows = materialize(_look_up(stats.select("stat_id", "player", "season"), _name_summaries(bios, origins)))
+    settled, contested = rows.where("(listed > 1) IS NOT TRUE"), materialize(rows.where("listed > 1"))
+    return settled.unionByName(_with_best_bio(contested, bios)).selectExpr(
         "stat_id",
-        "key.*",
+        "player",
+        "season",
         "coalesce(listed, 0) AS candidates",
-        "best.bio.bio_id",
-        "best.bio_name",
-        "best.bio.position",
-        "NOT best.outside AS in_career",
+        "bio.bio_id",
+        "bio.bio_name",
+        "bio.position",
+        f"if(listed > 0, {COVERS}, NULL) AS in_career",
         "place.*",
     )
 
 
+def _name_summaries(bios: DataFrame, origins: DataFrame) -> DataFrame:
+    """For each folded name: how many biographies are ``listed``, the first ``bio``, and its only ``place``."""
+    places = _with_folded_name(origins.dropna(how="all", subset=["birth_city", "birth_state"]))
+    places = places.selectExpr("name", "struct(birth_city, birth_state) AS place")
+    return bios.unionByName(places, allowMissingColumns=True).groupBy("name").agg(
+        F.expr("count(bio) AS listed"),
+        F.expr("min(bio) AS bio"),
+        F.expr("if(min(place) = max(place), min(place), NULL) AS place"),
+    )
+
+
+def _look_up(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add the summary of each row's name, if any. Each distinct spelling is folded once.
+
+    The rows of a very frequent spelling are dealt into shards, each of which gets a copy of its summary.
+    """
+    shards = F.expr(f"ceil(count(*) / {GROUP_ROWS.value(rows.sparkSession)}) AS shards")
+    spellings = _with_folded_name(rows.groupBy("player").agg(shards))
+    frequent = broadcast_if_small(spellings.where("shards > 1").drop("name"))
+    # Rows without a name match nothing, so any shard will do for them.
+    shard = "if(player IS NULL, stat_id, pmod(xxhash64(stat_id), coalesce(shards, 1))) AS shard"
+    dealt = join_skewed(rows, frequent, "player", "left").selectExpr(*rows.columns, shard)
+    copied = spellings.join(summaries, "name").withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+    return dealt.join(copied, ["player", "shard"], "left").drop("name", "shard", "shards")
+
+
+def _with_best_bio(rows: DataFrame, bios: DataFrame) -> DataFrame:
+    """Replace each row's ``bio`` by the best one for its spelling and season.
+
+    Each such pair is decided once, against the distinct spellings and careers of the name, so a common name
+    multiplies no rows.
+    """
+    asked = _with_folded_name(rows.select("player", "season").distinct())
+    rivals = join_skewed(bios, asked.select("name").distinct(), "name", "left_semi")
+    careers = rivals.groupBy("name", "bio.bio_name", "bio.year_start", "bio.year_end").agg(F.expr("min(bio) AS bio"))
+    best = F.expr(f"min(struct(NOT {COVERS} AS outside, bio.bio_name <> player AS respelt, bio)).bio AS bio")
+    choices = spread(asked, "name").join(careers, "name").groupBy("name", "player", "season").agg(best)
+    key = "struct(player, season) AS key"
+    return join_skewed(rows.drop("bio").selectExpr("*", key), choices.selectExpr(key, "bio"), "key").drop("key")
+
+
 def _with_folded_name(rows: DataFrame) -> DataFrame:
-    """Rows whose name folds to nothing are left out, since they match nothing."""
-    return materialize(rows.withColumn("name", F.arrow_udf(fold_names, "string")("player"))).where("name <> ''")
+    """A name that folds to nothing becomes null, so that it matches nothing."""
+    return materialize(rows.withColumn("name", F.nullif(F.arrow_udf(fold_names, "string")("player"), F.lit(""))))
