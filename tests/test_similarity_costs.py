@@ -9,7 +9,9 @@ import pytest
 
 from hoopframe.functions.box_tree import BoxTree
 from hoopframe.functions.distance import FEATURES, Axis, Distance
+from hoopframe.operators.neighbours import NeighbourIndex
 from hoopframe.operators.similarity import similar_players
+from hoopframe.session import GROUP_ROWS
 from tests.costs import NO_AUTOMATIC_BROADCAST, shuffled_rows
 from tests.support import settings, table, tuples
 from tests.test_similarity import SPACE, awkward_points
@@ -28,6 +30,19 @@ def test_lists_that_are_complete_in_their_cell_are_not_shuffled(spark):
     assert sum(shuffled) < len(found) / 2
 
 
+def test_targets_go_through_the_levels_of_cells_once(spark):
+    def points(count, seed):
+        axes = (f"rand({seed + n}) / {scale} AS {name}" for n, (name, scale) in enumerate(zip("xyz", (1, 100, 1))))
+        return spark.range(count).selectExpr(f"string(id + {seed}) AS player", "'all' AS pool", "1 AS wanted", *axes)
+
+    with settings(spark, {GROUP_ROWS.key: 2_000}):
+        index = NeighbourIndex.build(points(1_500, 0), SPACE, depth=1, cell_rows=60, fanout=4)
+        with shuffled_rows(spark) as shuffled:
+            assert len(tuples(index.nearly_nearest(points(20_000, 5_000), probes=1))) == 20_000
+    # One shuffle of the targets for each level, one for the search and one for the ranking.
+    assert index.cells.samples and sum(rows >= 20_000 for rows in shuffled) == len(index.cells.samples) + 2
+
+
 def test_a_margin_is_exactly_the_distance_to_the_next_box():
     points = awkward_points(900, seed=5)
     tree = BoxTree(points, SPACE, least=10)
